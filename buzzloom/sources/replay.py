@@ -1,0 +1,46 @@
+"""Backfill: feeding an archive to the streaming jobs in the order in which it landed."""
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from buzzloom.storage.files import Files
+
+MIN_SLICES = 3
+SLICE_ROWS_PER_CORE = 1_000_000
+
+
+class Replay:
+    """An archive's rows, unchanged, as a `stream` that advances one slice of `landed_at` at a time.
+
+    A slice is as many files as it needs, holds whole landings, and reaches the stream in one micro-batch.
+    The archive is sliced once; a replay that is opened on the same folder again goes on where it stopped.
+    """
+
+    def __init__(self, archive: DataFrame, folder: str):
+        spark = archive.sparkSession
+        self._files = Files(spark, folder)
+        self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
+        if not self._files.exists(self._waiting):
+            staged = f"{folder}/_staged/{uuid.uuid4().hex}"
+            _sliced(archive).write.partitionBy("slice").parquet(staged)
+            self._files.make_folder(self._delivered)
+            self._files.publish(staged, self._waiting)
+        reader = spark.readStream.schema(archive.schema).option("recursiveFileLookup", True)
+        self.stream = reader.parquet(self._delivered)
+
+    def advance(self) -> bool:
+        """Deliver the next slice; false when there is none left."""
+        slices = self._files.numbered(self._waiting, prefix="slice=")
+        if slices:
+            self._files.publish(f"{self._waiting}/slice={slices[0]}", f"{self._delivered}/{slices[0]}")
+        return bool(slices)
+
+
+def _sliced(archive: DataFrame) -> DataFrame:
+    second = F.unix_seconds("landed_at")
+    first, last, rows = archive.agg(F.min(second), F.max(second), F.count("*")).first()
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    slices = max(MIN_SLICES, rows // (SLICE_ROWS_PER_CORE * cores))
+    return archive.withColumn("slice", F.width_bucket(second, F.lit(first or 0), F.lit((last or 0) + 1), slices))

@@ -1,0 +1,185 @@
+"""The search service as a Spark format, `search_service`, for batch and stream reads.
+
+Options:
+    path        the feed: a Parquet file or folder, as an absolute path or a URI
+    query       the search's name, which every row carries as `query_name`
+    expression  what to search for; the name itself by default
+    since_id    the mark: only posts with a greater id are returned
+    searches    instead of those three, a JSON list of [query, expression, since_id], served by one scan
+    fields      the wanted post fields, separated by commas; all by default
+
+A stream's offset is the time up to which the feed has been indexed. Spark stores it only after a batch
+has reached its sink, and a post that is indexed late is still delivered.
+"""
+
+import json
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from buzzloom.functions.search import Search
+from buzzloom.schemas import POST_FIELDS
+from buzzloom.storage.files import Files
+from buzzloom.storage.named_files import arrow_file_system
+
+SPLIT_BYTES = 128 << 20
+_BEGINNING = -(2**62)
+
+
+class SearchFormat(DataSource):
+    """Register with `spark.dataSource.register(SearchFormat)`."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "search_service"
+
+    def schema(self) -> str:
+        wanted = [name.strip() for name in self.options.get("fields", ",".join(POST_FIELDS)).split(",")]
+        if unknown := [name for name in wanted if name not in POST_FIELDS]:
+            raise ValueError(f"unknown post fields: {', '.join(unknown)}")
+        return ", ".join(["query_name STRING", *(f"{name} {POST_FIELDS[name]}" for name in wanted)])
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _BatchReader(self.options, schema)
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _StreamReader(self.options, schema)
+
+
+def read_searches(
+    spark: SparkSession,
+    feed: str,
+    searches: Sequence[Search],
+    fields: Sequence[str] = tuple(POST_FIELDS),
+    streaming: bool = False,
+) -> DataFrame:
+    """Register the format and read the given searches through it."""
+    spark.dataSource.register(SearchFormat)
+    reader = (spark.readStream if streaming else spark.read).format(SearchFormat.name())
+    return reader.load(Files(spark, feed).uri(feed), searches=json.dumps(searches), fields=",".join(fields))
+
+
+@dataclass
+class _Split(InputPartition):
+    """Every `stride`-th row group of a file, and for a stream the microseconds (after, until] to deliver."""
+
+    path: str
+    first: int
+    stride: int
+    indexed: tuple[int, int] | None
+
+
+class _FeedReader:
+    def __init__(self, options: dict, schema: StructType):
+        self.feed = options["path"]
+        self.schema = schema
+        if "searches" in options:
+            searches = [Search(*search) for search in json.loads(options["searches"])]
+        else:
+            searches = [Search(options["query"], options.get("expression"), options.get("since_id"))]
+        self.searches = [(search.name, search.alternatives(), int(search.since_id or -1)) for search in searches]
+
+    def read(self, split: _Split | None) -> Iterator[pa.RecordBatch]:
+        if split is None:
+            return
+        schema = to_arrow_schema(self.schema)
+        fields = schema.names[1:]
+        columns = list({*fields, "id", "text", "referenced_tweets", "indexed_at"})
+        with self._open(split.path) as file:
+            groups = range(split.first, file.num_row_groups, split.stride)
+            for posts in file.iter_batches(row_groups=groups, columns=columns):
+                posts = _without_reposts(_indexed_within(posts, split.indexed))
+                ids = posts["id"].cast(pa.int64())
+                for name, alternatives, mark in self.searches:
+                    found = _matching(posts.filter(pc.greater(ids, mark)), alternatives).select(fields)
+                    if found.num_rows:
+                        yield found.add_column(0, "query_name", pa.repeat(name, found.num_rows)).cast(schema)
+
+    def _files(self) -> list[fs.FileInfo]:
+        system, path = arrow_file_system(self.feed)
+        if (only := system.get_file_info(path)).is_file:
+            return [only]
+        below = system.get_file_info(fs.FileSelector(path, recursive=True))
+        hidden = ("/_", "/.")
+        return [file for file in below if file.is_file and not any(m in file.path[len(path) :] for m in hidden)]
+
+    def _open(self, path: str) -> pq.ParquetFile:
+        return pq.ParquetFile(path, filesystem=arrow_file_system(self.feed)[0], coerce_int96_timestamp_unit="us")
+
+
+class _BatchReader(_FeedReader, DataSourceReader):
+    def partitions(self) -> list[_Split]:
+        return _splits(self._files(), None)
+
+
+class _StreamReader(_FeedReader, DataSourceStreamReader):
+    def __init__(self, options: dict, schema: StructType):
+        super().__init__(options, schema)
+        self._newest: dict[str, int] = {}
+
+    def initialOffset(self) -> dict:
+        return {"indexed_until": _BEGINNING}
+
+    def latestOffset(self) -> dict:
+        return {"indexed_until": max(map(self._indexed_until, self._files()), default=_BEGINNING)}
+
+    def partitions(self, start: dict, end: dict) -> list[_Split]:
+        after, until = start["indexed_until"], end["indexed_until"]
+        return _splits([file for file in self._files() if self._indexed_until(file) > after], (after, until))
+
+    def _indexed_until(self, file: fs.FileInfo) -> int:
+        if file.path not in self._newest:
+            with self._open(file.path) as opened:
+                groups = range(opened.num_row_groups)
+                self._newest[file.path] = max((_newest_in(opened, group) for group in groups), default=_BEGINNING)
+        return self._newest[file.path]
+
+
+def _splits(files: list[fs.FileInfo], indexed: tuple[int, int] | None) -> list[_Split]:
+    strides = ((file.path, file.size // SPLIT_BYTES + 1) for file in files)
+    return [_Split(path, first, stride, indexed) for path, stride in strides for first in range(stride)]
+
+
+def _newest_in(file: pq.ParquetFile, group: int) -> int:
+    """A row group's last indexing time, from the footer where it is recorded there."""
+    footer = file.metadata.row_group(group)
+    chunks = map(footer.column, range(footer.num_columns))
+    known = next(chunk.statistics for chunk in chunks if chunk.path_in_schema == "indexed_at")
+    times = pa.array([known.max]) if known and known.has_min_max else file.read_row_group(group, ["indexed_at"])[0]
+    return pc.max(_micros(times)).as_py() if len(times) else _BEGINNING
+
+
+def _micros(times: pa.Array) -> pa.Array:
+    return times.cast(pa.timestamp("us", "UTC")).cast(pa.int64())
+
+
+def _indexed_within(posts: pa.RecordBatch, span: tuple[int, int] | None) -> pa.RecordBatch:
+    if span is None:
+        return posts
+    indexed = _micros(posts["indexed_at"])
+    return posts.filter(pc.and_(pc.greater(indexed, span[0]), pc.less_equal(indexed, span[1])))
+
+
+def _without_reposts(posts: pa.RecordBatch) -> pa.RecordBatch:
+    links = posts["referenced_tweets"]
+    reposted = pc.equal(pc.struct_field(pc.list_flatten(links), "type"), "retweeted")
+    keep = np.ones(posts.num_rows, dtype=bool)
+    keep[pc.list_parent_indices(links).filter(reposted).to_numpy()] = False
+    return posts.filter(keep)
+
+
+def _matching(posts: pa.RecordBatch, alternatives: list[list[str]]) -> pa.RecordBatch:
+    def holds_all(patterns: list[str]) -> pa.Array:
+        return reduce(pc.and_, (pc.match_substring_regex(posts["text"], pattern) for pattern in patterns))
+
+    return posts.filter(reduce(pc.or_, map(holds_all, alternatives), pa.repeat(False, posts.num_rows)))
