@@ -22,6 +22,12 @@ def lengths(matrix: np.ndarray) -> np.ndarray:
     return np.sqrt(row_products(matrix, matrix))
 
 
+def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine of each row with the same row of the other matrix; NaN where either is zero."""
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return row_products(left, right) / (lengths(left) * lengths(right))
+
+
 def row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each row with the same row of the other matrix."""
     return np.einsum("ij,ij->i", left, right)

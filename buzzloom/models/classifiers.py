@@ -1,7 +1,7 @@
 """Text classifiers as they are served: the fitted production ones, and any model that is plugged in."""
 
 from collections.abc import Callable, Iterable, Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,30 @@ class Classifier(Protocol):
         """Offer SQL `name(text)`, the label, and `name_scored(text)`, the struct."""
 
 
+class TokenWeights(NamedTuple):
+    """One fitted label set as arrays: `weights` has a row for each token and a column for each label."""
+
+    labels: np.ndarray
+    priors: np.ndarray
+    vocabulary: pd.Index
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, parameters: pd.DataFrame) -> "TokenWeights":
+        labels = parameters[parameters["token"].isna()].set_index("label").sort_index()
+        seen = parameters[parameters["token"].notna()]
+        rows, vocabulary = pd.factorize(seen["token"], sort=True)
+        weights = np.tile(labels["log_unseen"].to_numpy(), (len(vocabulary), 1))
+        weights[rows, labels.index.get_indexer(seen["label"])] = seen["log_likelihood"]
+        return cls(labels.index.to_numpy(), labels["log_prior"].to_numpy(), vocabulary, weights)
+
+    def predict(self, prompts: pa.Array) -> pa.StructArray:
+        if not len(self.labels):
+            return predictions([None] * len(prompts))
+        evidence = known_tokens(prompts, self.vocabulary).distinct().sum_rows(self.weights, len(prompts))
+        return best_predictions(self.labels, np.round(self.priors + evidence, 6))
+
+
 class ServedClassifier:
     """A model that runs inside tasks on Arrow arrays of prompts: the texts followed by `suffix`."""
 
@@ -102,27 +126,8 @@ def load_classifiers(
     def classifier(label_set: str) -> Classifier:
         if label_set in too_large:
             return JoinedClassifier(parameters, label_set)
-        shared = spark.sparkContext.broadcast(_weights(loaded[loaded["label_set"] == label_set]))
+        shared = spark.sparkContext.broadcast(tuple(TokenWeights.of(loaded[loaded["label_set"] == label_set])))
         suffix = "" if label_set == GENERAL else PROMPT_SUFFIX
-        return ServedClassifier(lambda prompts: _predict(prompts, *shared.value), suffix)
+        return ServedClassifier(lambda prompts: TokenWeights(*shared.value).predict(prompts), suffix)
 
     return {label_set: classifier(label_set) for label_set in label_sets}
-
-
-def _weights(parameters: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, pd.Index, np.ndarray]:
-    """One set's labels, their priors, its vocabulary, and the matrix of weights per token and label."""
-    labels = parameters[parameters["token"].isna()].set_index("label").sort_index()
-    seen = parameters[parameters["token"].notna()]
-    rows, vocabulary = pd.factorize(seen["token"], sort=True)
-    weights = np.tile(labels["log_unseen"].to_numpy(), (len(vocabulary), 1))
-    weights[rows, labels.index.get_indexer(seen["label"])] = seen["log_likelihood"]
-    return labels.index.to_numpy(), labels["log_prior"].to_numpy(), vocabulary, weights
-
-
-def _predict(
-    prompts: pa.Array, labels: np.ndarray, priors: np.ndarray, vocabulary: pd.Index, weights: np.ndarray
-) -> pa.StructArray:
-    if not len(labels):
-        return predictions([None] * len(prompts))
-    evidence = known_tokens(prompts, vocabulary).distinct().sum_rows(weights, len(prompts))
-    return best_predictions(labels, np.round(priors + evidence, 6))

@@ -1,7 +1,9 @@
 """The word-vector encoder: a text's vector, and the phrases that lie closest to it."""
 
+import math
 from collections.abc import Callable
 from functools import cached_property
+from typing import Protocol
 
 import numpy as np
 import pandas as pd
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from buzzloom.functions.keyword_codec import encoding_sql
 from buzzloom.functions.text import tokens
-from buzzloom.functions.vectors import lengths, row_products, to_lists, to_matrix
+from buzzloom.functions.vectors import cosines, lengths, to_lists, to_matrix
 from buzzloom.models.serving import (
     MAX_MODEL_CELLS,
     ModelTooLarge,
@@ -32,6 +34,16 @@ KEYWORDS_TYPE = "ARRAY<STRUCT<entity: STRING, score: DOUBLE>>"
 _Kernel = Callable[[pa.Array, pd.Index, np.ndarray], pa.Array]
 
 
+class Extractor(Protocol):
+    """Finds a text's key phrases."""
+
+    def with_keywords(self, rows: DataFrame, name: str = "keywords") -> DataFrame:
+        """Add the scored phrases of `text`, best first, as a column of KEYWORDS_TYPE."""
+
+    def register(self, name: str) -> None:
+        """Offer SQL `name(text)`, the keywords as one encoded string, and `name_scored(text)`, an array."""
+
+
 class Encoder:
     """Encodes a text as the mean embedding of its known tokens.
 
@@ -59,15 +71,20 @@ class Encoder:
         return self._apply(_unit_vectors, "ARRAY<DOUBLE>", rows, name)
 
     def register(self, name: str) -> None:
-        """Offer SQL `name(text)`, the keywords as one encoded string, and `name_scored(text)`, an array."""
-        spark = self.word_vectors.sparkSession
-        spark.udf.register(f"{name}_scored", self._function(_best_phrases, KEYWORDS_TYPE))
-        define_sql_function(spark, name, encoding_sql(f"`{name}_scored`(text)"))
+        register_extractor(self.word_vectors.sparkSession, name, self._function(_best_phrases, KEYWORDS_TYPE))
+
+    @property
+    def dimensions(self) -> int:
+        """The length of a vector; 0 without a vocabulary."""
+        return self._shape[1]
+
+    @cached_property
+    def _shape(self) -> tuple[int, int]:
+        return self.word_vectors.selectExpr("count(*)", "coalesce(max(size(embedding)), 0)").first()
 
     @cached_property
     def _shared(self) -> Broadcast | None:
-        cells = self.word_vectors.agg(F.sum(F.size("embedding"))).first()[0] or 0
-        if cells > self.max_cells:
+        if math.prod(self._shape) > self.max_cells:
             return None
         return self.word_vectors.sparkSession.sparkContext.broadcast(_lexicon(self.word_vectors.toArrow()))
 
@@ -100,6 +117,12 @@ class Encoder:
         )
 
 
+def register_extractor(spark: SparkSession, name: str, keywords: TextFunction) -> None:
+    """Define the two SQL functions of an `Extractor`."""
+    spark.udf.register(f"{name}_scored", keywords)
+    define_sql_function(spark, name, encoding_sql(f"`{name}_scored`(text)"))
+
+
 def rank_phrases(
     texts: int, words: np.ndarray, text: np.ndarray, first: np.ndarray, second: np.ndarray, cosine: np.ndarray
 ) -> pa.ListArray:
@@ -137,6 +160,4 @@ def _best_phrases(texts: pa.Array, vocabulary: pd.Index, embeddings: np.ndarray)
     text, first, second = known.phrases()
     phrase = embeddings[first]
     phrase[second >= 0] += embeddings[second[second >= 0]]
-    with np.errstate(invalid="ignore", divide="ignore"):
-        cosine = row_products(phrase, whole[text]) / (lengths(phrase) * lengths(whole)[text])
-    return rank_phrases(len(texts), vocabulary.to_numpy(), text, first, second, cosine)
+    return rank_phrases(len(texts), vocabulary.to_numpy(), text, first, second, cosines(phrase, whole[text]))

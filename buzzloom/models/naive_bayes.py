@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzloom.functions.text import tokens
+from buzzloom.models.serving import MAX_MODEL_CELLS
 from buzzloom.operators.joins import look_up
 
 _LABEL = ["label_set", "label"]
@@ -57,19 +58,21 @@ def present_tokens(text: Column | str) -> Column:
     return F.array_distinct(tokens(text))
 
 
-def best_labels(rows: DataFrame, parameters: DataFrame) -> DataFrame:
+def best_labels(rows: DataFrame, parameters: DataFrame, max_cells: int = MAX_MODEL_CELLS) -> DataFrame:
     """Replace the `tokens` of each row by the `label` of its `label_set` with the greatest total, `score`.
 
     `confidence` is that label's softmax share. The other columns must identify the row. Totals are
     compared at 6 decimals, and ties go to the first label. The results are null for null tokens or a set
     without parameters.
 
-    The parameters are joined, so they can be of any size. While they are small Spark broadcasts them,
+    The parameters are joined, so they can be of any size. Up to `max_cells` numbers they are broadcast,
     and a row's tokens are summed before anything is shuffled.
     """
     identity = [name for name in rows.columns if name != "tokens"]
     labels = parameters.where("token IS NULL")
-    width = labels.groupBy("label_set").count().agg(F.max("count")).first()[0] or 1
+    sizes = parameters.groupBy("label_set").agg(F.expr("count_if(token IS NULL) AS labels"), F.expr("count(*) AS rows"))
+    width, size = sizes.selectExpr("coalesce(max(labels), 1)", "coalesce(sum(rows), 0)").first()
+    shared = F.broadcast if size * width <= max_cells else lambda table: table
 
     slot = F.row_number().over(Window.partitionBy("label_set").orderBy("label")) - 1
     slots = labels.select(*_LABEL, slot.alias("slot"))
@@ -81,7 +84,7 @@ def best_labels(rows: DataFrame, parameters: DataFrame) -> DataFrame:
     occurrences = rows.select(*identity, F.isnotnull("tokens").alias("has_text"), F.explode_outer("tokens").alias("token"))
     sums = ", ".join(f"sum(gain{at})" for at in range(width))
     evidence = (
-        look_up(occurrences, gains, ["label_set", "token"])
+        look_up(occurrences, shared(gains), ["label_set", "token"])
         .groupBy(*identity, "has_text")
         .agg(F.count("gain0").alias("known"), F.expr(f"array({sums}) AS gains"))
     )
@@ -91,7 +94,7 @@ def best_labels(rows: DataFrame, parameters: DataFrame) -> DataFrame:
     )
     total = "round(choice.log_prior + coalesce(known * choice.log_unseen + gains[slot], 0), 6)"
     return (
-        look_up(evidence, choices, ["label_set"])
+        look_up(evidence, shared(choices), ["label_set"])
         .withColumn("totals", F.expr(f"CASE WHEN has_text THEN transform(choices, (choice, slot) -> {total}) END"))
         .withColumn("score", F.array_max("totals"))
         .selectExpr(

@@ -1,0 +1,110 @@
+"""Pretrained neural language models, run inside tasks by ONNX Runtime.
+
+Executors need the packages `onnxruntime` and `tokenizers`; nothing else in the library does.
+"""
+
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from buzzloom.functions.vectors import cosines
+from buzzloom.models.classifiers import Classifier, ServedClassifier, best_predictions
+from buzzloom.models.encoder import KEYWORDS_TYPE, rank_phrases, register_extractor
+from buzzloom.models.serving import ModelTooLarge, text_function
+from buzzloom.models.token_arrays import Tokens, phrase_texts, split_tokens
+from buzzloom.storage.files import Files
+
+MAX_NETWORK_BYTES = 1 << 30
+_WINDOWS_PER_RUN = 128
+
+
+class Network:
+    """A folder's `model.onnx` and `tokenizer.json`, as a function from texts to one row of numbers each.
+
+    The model takes `input_ids` and `attention_mask`. Outputs per token are averaged. A text longer than
+    `window` tokens is read window by window and those are averaged too, so all of it counts.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, window: int = 512):
+        files, paths = Files(spark, folder), (f"{folder}/model.onnx", f"{folder}/tokenizer.json")
+        if sum(map(files.size, paths)) > MAX_NETWORK_BYTES:
+            raise ModelTooLarge(f"{folder} holds more than {MAX_NETWORK_BYTES} bytes")
+        self._shared = spark.sparkContext.broadcast(tuple(map(files.read_bytes, paths)))
+        self._window = window
+
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        encoded = self._tokenizer.encode_batch(texts.to_pylist())
+        windows = [(at, window) for at, first in enumerate(encoded) for window in (first, *first.overflowing)]
+        # Windows of similar length run together, which keeps padding low.
+        windows.sort(key=lambda entry: len(entry[1]))
+        owners, ids = np.array([at for at, _ in windows]), [window.ids for _, window in windows]
+        outputs = np.concatenate([self._run(ids[at : at + _WINDOWS_PER_RUN]) for at in range(0, len(ids), _WINDOWS_PER_RUN)])
+
+        weights = np.maximum(list(map(len, ids)), 1)
+        sums = np.zeros((len(texts), outputs.shape[1]))
+        np.add.at(sums, owners, outputs * weights[:, None])
+        return sums / np.bincount(owners, weights)[:, None]
+
+    def _run(self, windows: list[list[int]]) -> np.ndarray:
+        sizes = np.array(list(map(len, windows)))
+        mask = np.arange(max(sizes.max(), 1)) < sizes[:, None]
+        ids = np.zeros(mask.shape, dtype=np.int64)
+        ids[mask] = [token for window in windows for token in window]
+        inputs = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
+        output = self._session.run(None, {wanted.name: inputs[wanted.name] for wanted in self._session.get_inputs()})[0]
+        return output if output.ndim == 2 else (output * mask[:, :, None]).sum(axis=1) / np.maximum(sizes, 1)[:, None]
+
+    @cached_property
+    def _session(self):
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        return onnxruntime.InferenceSession(self._shared.value[0], options, ["CPUExecutionProvider"])
+
+    @cached_property
+    def _tokenizer(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_buffer(self._shared.value[1])
+        tokenizer.no_padding()
+        tokenizer.enable_truncation(self._window)
+        return tokenizer
+
+
+class NeuralExtractor:
+    """Keywords by a sentence encoder. It can take the place of the word-vector `Encoder` in the gold tables."""
+
+    def __init__(self, spark: SparkSession, folder: str, window: int = 512):
+        network = Network(spark, folder, window)
+        self._spark = spark
+        self._function = text_function(lambda texts: _closest_phrases(network, texts), KEYWORDS_TYPE)
+
+    def with_keywords(self, rows: DataFrame, name: str = "keywords") -> DataFrame:
+        """Add the one- and two-word phrases of `text` that, encoded on their own, are closest to the whole."""
+        return rows.withColumn(name, self._function("text"))
+
+    def register(self, name: str) -> None:
+        register_extractor(self._spark, name, self._function)
+
+
+def neural_classifier(spark: SparkSession, folder: str, window: int = 512) -> Classifier:
+    """A network that gives one logit per label, with the labels as `id2label` in the folder's `config.json`."""
+    network = Network(spark, folder, window)
+    names = Files(spark, folder).read_json(f"{folder}/config.json")["id2label"]
+    labels = np.array([names[number] for number in sorted(names, key=int)], dtype=object)
+    return ServedClassifier(lambda texts: best_predictions(labels, network(texts)))
+
+
+def _closest_phrases(network: Network, texts: pa.Array) -> pa.Array:
+    tokens, unsorted = split_tokens(texts)
+    words, places = np.unique(unsorted.to_numpy(zero_copy_only=False), return_inverse=True)
+    text, first, second = Tokens(tokens.text, places[tokens.word]).phrases()
+
+    # A phrase that several texts share is encoded once.
+    candidates = phrase_texts(words, first, second).dictionary_encode()
+    vectors = network(pa.concat_arrays([texts.cast(pa.string()), candidates.dictionary]))
+    cosine = cosines(vectors[len(texts) + candidates.indices.to_numpy()], vectors[text])
+    return rank_phrases(len(texts), words, text, first, second, cosine)

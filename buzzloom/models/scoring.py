@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from buzzloom.functions.posts import is_english, is_scorable
 from buzzloom.models.classifiers import Classifier, load_classifiers, save_classifiers
-from buzzloom.models.encoder import Encoder
+from buzzloom.models.encoder import Extractor
 from buzzloom.topics import GENERAL, TECHNOLOGIES
 
 KEYWORD_COLUMNS = ("twitter_query", "id", "pk_id", "text", "entity", "score")
@@ -83,7 +83,7 @@ def function_name(label_set: str) -> str:
     return f"{label_set}_classification"
 
 
-def keyword_rows(posts: DataFrame, encoder: Encoder) -> DataFrame:
+def keyword_rows(posts: DataFrame, extractor: Extractor) -> DataFrame:
     """Each English post with a text, once per keyword (`entity`, `score`), or once with nulls for none."""
-    extracted = encoder.with_keywords(posts.where(is_scorable()))
+    extracted = extractor.with_keywords(posts.where(is_scorable()))
     return extracted.select(*posts.columns, F.inline_outer("keywords")).withColumn("score", F.expr("float(score)"))

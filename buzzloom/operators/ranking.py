@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 Columns = Sequence[Column | str]
 
+_SHARDS = 4096
+
 
 def top_k(rows: DataFrame, keys: Columns, order: Columns, k: int, rank: str = "rank") -> DataFrame:
     """The first `k` rows of each group in the given order, with their `rank` from 1."""
@@ -26,3 +28,20 @@ def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
 def latest_per_key(rows: DataFrame, keys: Columns, sequence: Columns) -> DataFrame:
     """The whole row with the greatest sequence in each group; a null sorts below any value."""
     return first_per_key(rows, keys, [F.desc(column) for column in sequence])
+
+
+def top_k_with_total(rows: DataFrame, keys: Sequence[str], order: Columns, k: int, amount: str) -> DataFrame:
+    """`top_k`, with the sum of `amount` over the whole group as `total`, from one pass over the rows.
+
+    Each group is salted into shards. A shard hands on only its own first `k` rows and its subtotal.
+    """
+    shard = F.pmod(F.xxhash64(*rows.columns), _SHARDS)
+    in_shard = Window.partitionBy(*keys, "_shard")
+    leaders = (
+        rows.withColumn("_shard", shard)
+        .withColumn("_subtotal", F.sum(amount).over(in_shard))
+        .withColumn("_place", F.row_number().over(in_shard.orderBy(*order)))
+        .where(F.col("_place") <= k)
+        .withColumn("total", F.sum(F.expr("IF(_place = 1, _subtotal, 0)")).over(Window.partitionBy(*keys)))
+    )
+    return top_k(leaders.drop("_shard", "_subtotal", "_place"), keys, order, k)

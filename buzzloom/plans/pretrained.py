@@ -1,0 +1,21 @@
+"""Scoring the current posts with pretrained networks that you supply as ONNX folders."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from buzzloom.functions.posts import is_english
+from buzzloom.models.neural import NeuralExtractor, neural_classifier
+from buzzloom.models.scoring import KEYWORD_COLUMNS, keyword_rows
+from buzzloom.sources.tables import read_current_posts
+
+
+def topics_by_network(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Each English post's top topic under a pretrained classifier, with the classifier's confidence."""
+    posts = read_current_posts(spark, data_dir).where(is_english())
+    scored = neural_classifier(spark, model_dir).classify(posts, F.col("text"), "topic")
+    return scored.selectExpr("pk_id", "twitter_query", "topic.label AS class_general_label", "topic.score")
+
+
+def keywords_by_network(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Each English post's five key phrases under a pretrained sentence encoder, as rows of the keyword table."""
+    return keyword_rows(read_current_posts(spark, data_dir), NeuralExtractor(spark, model_dir)).select(*KEYWORD_COLUMNS)

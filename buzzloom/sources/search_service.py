@@ -11,8 +11,9 @@ from buzzloom.functions.posts import as_number, is_repost
 from buzzloom.functions.search import Search
 from buzzloom.functions.times import ISO_TIMES
 from buzzloom.operators.joins import look_up
-from buzzloom.operators.ordered import in_order, position
-from buzzloom.schemas import POST_FIELDS
+from buzzloom.operators.ordered import in_order, next_row, position
+from buzzloom.schemas import INCLUDES, POST, POST_FIELDS
+from buzzloom.sources.landing import LandingZone
 from buzzloom.sources.tables import read_table
 
 PAGE_SIZE = 100
@@ -63,9 +64,10 @@ class SearchService:
 
 
 def paginate(posts: DataFrame, fetch: Sequence[str]) -> DataFrame:
-    """Give the posts of each fetch their `position` and `page_no`, both from 1 and newest first."""
-    numbered = in_order(posts, fetch, [-as_number("id")], position=position())
-    return numbered.withColumn("page_no", F.expr(f"CAST((position - 1) DIV {PAGE_SIZE} + 1 AS INT)"))
+    """Give the posts of each fetch their `position` and `page_no`, from 1 and newest first, and `is_last`."""
+    numbered = in_order(posts, fetch, [-as_number("id")], position=position(), older=next_row("id"))
+    page_no = f"CAST((position - 1) DIV {PAGE_SIZE} + 1 AS INT) AS page_no"
+    return numbered.selectExpr(*posts.columns, "position", page_no, "older IS NULL AS is_last")
 
 
 def data_files(pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
@@ -73,11 +75,33 @@ def data_files(pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
     return _json_arrays(pages, fetch, F.struct(*POST_FIELDS), order="position")
 
 
-def collect_searches(search_queries: DataFrame) -> list[Search]:
-    """The rows of a table of searches. They are settings rather than data, and their number is checked."""
-    rows = search_queries.select("query_name", "expression", "since_id").take(MAX_SEARCHES + 1)
+def read_landed_pages(landing: LandingZone) -> DataFrame:
+    """The posts in a poller's files, each with its `page_no` and that page's `user` and `place` for it."""
+
+    def elements(kind: str, fields: str) -> DataFrame:
+        array = F.from_json("body", f"ARRAY<STRUCT<{fields}>>", ISO_TIMES)
+        return landing.read(kind).select("query_name", "file_id", "part", F.posexplode(array))
+
+    def page_no(place: str) -> str:
+        return f"CAST(part * {PAGES_PER_FILE} + {place} + 1 AS INT) AS page_no"
+
+    posts = elements("data", POST).selectExpr("query_name", "file_id", page_no(f"pos DIV {PAGE_SIZE}"), "col.*")
+    pages = elements("includes", INCLUDES).selectExpr("query_name", "file_id", page_no("pos"), "col.*")
+    page = ["query_name", "file_id", "page_no"]
+    users = pages.select(*page, F.explode("users").alias("user")).withColumn("author_id", F.col("user.id"))
+    places = pages.select(*page, F.explode("places").alias("place")).withColumn("place_id", F.col("place.id"))
+    placed = posts.withColumn("place_id", F.col("geo.place_id"))
+    return placed.join(users, [*page, "author_id"], "left").join(places, [*page, "place_id"], "left")
+
+
+def stored_searches(spark: SparkSession, data_dir: str, query_name: str | None = None) -> list[Search]:
+    """The named search of `search_queries`, or all. They are settings, not data, and their number is checked."""
+    table = read_table(spark, data_dir, "search_queries")
+    rows = (table if query_name is None else table.where(F.col("query_name") == query_name)).take(MAX_SEARCHES + 1)
     if len(rows) > MAX_SEARCHES:
-        raise ValueError(f"more than {MAX_SEARCHES} searches; divide them among several jobs")
+        raise ValueError(f"more than {MAX_SEARCHES} searches; run them by name")
+    if query_name is not None and not rows:
+        raise ValueError(f"there is no search named {query_name!r}")
     return [Search(*row) for row in rows]
 
 

@@ -49,13 +49,16 @@ class Files:
         if not self._system.rename(self._path(staged), destination):
             raise OSError(f"could not publish {staged} as {target}")
 
-    def read_json(self, path: str) -> Any:
+    def read_bytes(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self, path: str) -> Any:
+        return json.loads(self.read_bytes(path))
+
     def write_json(self, path: str, value: Any) -> None:
         """Create a small JSON file that appears whole or not at all."""
         staged = f"{path}.{uuid.uuid4().hex}"

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buzzloom.operators.versions import version_sequence
+from buzzloom.operators.versions import post_versions, rejection, version_sequence
+from buzzloom.schemas import SILVER_COLUMNS
 from buzzloom.session import together
 from buzzloom.storage.merge import upsert_latest
 from buzzloom.storage.table import SIGN, VERSION, Batch, KeyedTable, Table, by_id_range
+from buzzloom.topics import TECHNOLOGIES, Source
 
 # Stored beside each post, to settle which of two rows with the same id is the newer.
 ORDERING_COLUMNS = ("landed_at", "precedence")
@@ -58,3 +60,10 @@ class SilverTable:
     def changes(self) -> DataFrame:
         """A stream of the accepted posts (`_sign` 1) and of those they replaced (`_sign` -1)."""
         return self.table.changes().select(*self.columns, SIGN, VERSION)
+
+
+def checked_versions(
+    raw_posts: DataFrame, sources: Sequence[Source] = TECHNOLOGIES, columns: Sequence[str] = SILVER_COLUMNS
+) -> DataFrame:
+    """The sources' typed posts in the form that `SilverTable.merge` takes."""
+    return post_versions(raw_posts, sources).select(*columns, *ORDERING_COLUMNS, rejection().alias("reason"))

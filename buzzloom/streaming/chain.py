@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
-from buzzloom.models.encoder import Encoder
+from buzzloom.models.encoder import Encoder, Extractor
 from buzzloom.models.scoring import KEYWORDS_FUNCTION, Labeller, Routing
 from buzzloom.models.serving import ModelTooLarge
 from buzzloom.operators.versions import tag_folders
@@ -18,6 +18,7 @@ from buzzloom.session import together
 from buzzloom.sources.landing import LandingZone
 from buzzloom.sources.tables import read_table, stream_table
 from buzzloom.storage.files import Files
+from buzzloom.storage.table import Table, open_table
 from buzzloom.storage.workspace import new_folder
 from buzzloom.streaming.gold import GoldTable
 from buzzloom.streaming.silver import SilverLoad, restore_landing_zone
@@ -26,13 +27,21 @@ from buzzloom.topics import HASHTAG, KILNWORKS, TECHNOLOGIES
 
 _log = logging.getLogger(__name__)
 
+_TABLE_FOLDERS = {
+    "silver_posts": "silver/table",
+    "quarantine": "silver/quarantine",
+    "load_log": "silver/log",
+    "predictions": "predictions/table",
+    "keywords": "keywords/table",
+}
+
 
 class Chain:
     """A silver load and the gold tables of the given models, stored in numbered generations under `root`.
 
     `load` makes the silver load for a folder. A chain continues its newest generation; `full_refresh`
     starts a new one, which shares neither rows nor progress with the old. Readers who ask
-    `current_generation` keep seeing the old tables until the new ones have caught up.
+    `current_tables` keep seeing the old tables until the new ones have caught up.
     """
 
     def __init__(
@@ -41,11 +50,11 @@ class Chain:
         root: str,
         load: Callable[[str], SilverLoad],
         labeller: Labeller | None = None,
-        encoder: Encoder | None = None,
+        extractor: Extractor | None = None,
         full_refresh: bool = False,
     ):
         self.spark = spark
-        self._labeller, self._encoder = labeller, encoder
+        self._labeller, self._extractor = labeller, extractor
         self._files = Files(spark, root)
         newest = max(self._files.numbered(root), default=0)
         self.folder = f"{root}/{newest + 1 if full_refresh or not newest else newest}"
@@ -53,7 +62,7 @@ class Chain:
         self._load = load(f"{self.folder}/silver")
         self.silver = self._load.silver
         self.predictions = labeller and GoldTable.predictions(self.silver, f"{self.folder}/predictions", labeller)
-        self.keywords = encoder and GoldTable.keywords(self.silver, f"{self.folder}/keywords", encoder)
+        self.keywords = extractor and GoldTable.keywords(self.silver, f"{self.folder}/keywords", extractor)
         self._gold = [table for table in (self.predictions, self.keywords) if table]
 
     def catch_up(self) -> None:
@@ -75,18 +84,19 @@ class Chain:
         try:
             if self._labeller:
                 self._labeller.register(self.spark)
-            if self._encoder:
-                self._encoder.register(KEYWORDS_FUNCTION)
+            if self._extractor:
+                self._extractor.register(KEYWORDS_FUNCTION)
         except ModelTooLarge as reason:
             _log.warning("not all SQL functions are available: %s", reason)
 
 
-def current_generation(spark: SparkSession, root: str) -> str:
-    """The folder of the newest generation that has caught up at least once."""
+def current_tables(spark: SparkSession, root: str) -> dict[str, Table]:
+    """The tables, by name, of the newest generation that has caught up at least once."""
     files = Files(spark, root)
     for number in reversed(files.numbered(root)):
         if files.exists(f"{root}/{number}/_ready.json"):
-            return f"{root}/{number}"
+            paths = {name: f"{root}/{number}/{folder}" for name, folder in _TABLE_FOLDERS.items()}
+            return {name: open_table(spark, path) for name, path in paths.items() if files.exists(path)}
     raise FileNotFoundError(f"no generation under {root} has caught up yet")
 
 
@@ -113,12 +123,12 @@ def files_to_gold_continuous(
     archive = tag_folders(read_table(spark, data_dir, "landed_files"), TECHNOLOGIES)
     landing = LandingZone(spark, f"{folder}/landing")
     labeller = Labeller.publish(read_table(spark, data_dir, "labelled_posts"), f"{folder}/classifiers")
-    encoder = Encoder(read_table(spark, data_dir, "word_vectors"))
+    extractor = Encoder(read_table(spark, data_dir, "word_vectors"))
 
     is_early = F.col("landed_at") < restart_at
     for delivery in (is_early, ~is_early):
         landing.restore(archive.where(delivery))
-        chain = Chain(spark, f"{folder}/tables", partial(SilverLoad.from_files, landing), labeller, encoder)
+        chain = Chain(spark, f"{folder}/tables", partial(SilverLoad.from_files, landing), labeller, extractor)
         chain.catch_up()
     chain.register_functions()
 
@@ -153,14 +163,14 @@ def full_refresh_new_source(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     root = out_dir or new_folder(spark)
     raw_posts = stream_table(spark, data_dir, "raw_posts")
-    encoder = Encoder(read_table(spark, data_dir, "word_vectors"))
+    extractor = Encoder(read_table(spark, data_dir, "word_vectors"))
 
     tags = F.explode(F.lit([source.tag for source in TECHNOLOGIES]))
     rows = spark.range(1).select(F.explode(F.lit(["silver", "keywords"])).alias("table_name"))
     rows = rows.select("table_name", tags.alias("twitter_query"), F.lit("never").alias("seen"))
     for seen, sources in (("before", [KILNWORKS]), ("after", TECHNOLOGIES)):
         load = partial(SilverLoad.from_rows, raw_posts, sources=sources)
-        chain = Chain(spark, root, load, encoder=encoder, full_refresh=True)
+        chain = Chain(spark, root, load, extractor=extractor, full_refresh=True)
         chain.catch_up()
         for name, table in (("silver", chain.silver.table), ("keywords", chain.keywords.table)):
             rows = rows.union(table.read().select(F.lit(name), "twitter_query", F.lit(seen)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buzzloom.catalog import job
 from buzzloom.functions.times import calendar_features
-from buzzloom.models.encoder import Encoder
+from buzzloom.models.encoder import Encoder, Extractor
 from buzzloom.models.scoring import KEYWORD_COLUMNS, Labeller, keyword_rows
 from buzzloom.operators.ranking import latest_per_key
 from buzzloom.session import together
@@ -37,9 +37,9 @@ class GoldTable(StreamJob):
         return cls(silver, folder, labeller.predictions, comment)
 
     @classmethod
-    def keywords(cls, silver: SilverTable, folder: str, encoder: Encoder) -> "GoldTable":
+    def keywords(cls, silver: SilverTable, folder: str, extractor: Extractor) -> "GoldTable":
         comment = "The key phrases of English posts, scored by their closeness to the whole post"
-        return cls(silver, folder, lambda posts: keyword_rows(posts, encoder).select(*KEYWORD_COLUMNS), comment)
+        return cls(silver, folder, lambda posts: keyword_rows(posts, extractor).select(*KEYWORD_COLUMNS), comment)
 
     @classmethod
     def time_features(cls, silver: SilverTable, folder: str) -> "GoldTable":
@@ -72,8 +72,8 @@ def gold_keywords(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Keep each English post's five key phrases, scored by how close they are to the whole post."""
     folder = out_dir or new_folder(spark)
     silver = _load_silver(spark, data_dir, folder)
-    encoder = Encoder(read_table(spark, data_dir, "word_vectors"))
-    return _caught_up(GoldTable.keywords(silver, f"{folder}/keywords", encoder))
+    extractor = Encoder(read_table(spark, data_dir, "word_vectors"))
+    return _caught_up(GoldTable.keywords(silver, f"{folder}/keywords", extractor))
 
 
 @job

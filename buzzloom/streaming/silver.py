@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.post_json import typed_fields
-from buzzloom.operators.versions import flatten, post_versions, rejection, tag_folders
+from buzzloom.operators.versions import flatten, rejection, tag_folders
 from buzzloom.schemas import SILVER_COLUMNS, SINGLE_TOPIC_COLUMNS
 from buzzloom.sources.landing import LandingZone, split_into_posts
 from buzzloom.sources.replay import Replay
 from buzzloom.sources.tables import read_table
-from buzzloom.storage.silver_table import ORDERING_COLUMNS, SilverTable
+from buzzloom.storage.silver_table import ORDERING_COLUMNS, SilverTable, checked_versions
 from buzzloom.storage.table import Batch
 from buzzloom.storage.workspace import new_folder
 from buzzloom.streaming.stream_job import StreamJob, backfill, cached
@@ -35,8 +35,7 @@ class SilverLoad(StreamJob):
         columns: Sequence[str] = SILVER_COLUMNS,
     ) -> "SilverLoad":
         """Load from a stream of typed posts with their `query_name` and `landed_at`."""
-        versions = post_versions(raw_posts, sources)
-        return cls(versions.select(*columns, *ORDERING_COLUMNS, rejection().alias("reason")), folder, columns)
+        return cls(checked_versions(raw_posts, sources, columns), folder, columns)
 
     @classmethod
     def from_files(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from buzzloom.catalog import job
 from buzzloom.functions.posts import engagement
 from buzzloom.functions.times import utc_day
-from buzzloom.models.encoder import Encoder
+from buzzloom.models.encoder import Encoder, Extractor
 from buzzloom.models.scoring import keyword_rows
 from buzzloom.schemas import METRICS
 from buzzloom.sources.replay import Replay
@@ -46,7 +46,7 @@ class KeywordCounts(StreamJob):
 
     A maximum cannot be subtracted from, so each row also stores how many posts have each score. Scores
     have four decimals, which bounds that list however many posts share the keyword. A replaced post's
-    keywords are extracted again to withdraw them, so a new encoder needs a new folder.
+    keywords are extracted again to withdraw them, so a new extractor needs a new folder.
     """
 
     _KEYS = ("twitter_query", "day", "entity")
@@ -55,10 +55,10 @@ class KeywordCounts(StreamJob):
         "scores ARRAY<STRUCT<score: FLOAT, posts: BIGINT>>"
     )
 
-    def __init__(self, silver: SilverTable, folder: str, encoder: Encoder):
+    def __init__(self, silver: SilverTable, folder: str, extractor: Extractor):
         dated = silver.changes().where("created_at IS NOT NULL")
         super().__init__(dated.select("twitter_query", utc_day("created_at").alias("day"), "lang", "text", SIGN), folder)
-        self._encoder = encoder
+        self._extractor = extractor
         comment = "Daily keyword counts of the current posts"
         self.table = KeyedTable(self.spark, f"{folder}/table", self._SCHEMA, comment, self._KEYS, "unix_date(day)")
 
@@ -67,7 +67,7 @@ class KeywordCounts(StreamJob):
         return self.table.read().drop("scores")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        keywords = keyword_rows(rows.hint("rebalance"), self._encoder).where("entity IS NOT NULL")
+        keywords = keyword_rows(rows.hint("rebalance"), self._extractor).where("entity IS NOT NULL")
         with cached(keywords.select(*self._KEYS, "score", F.col(SIGN).alias("posts"))) as change:
             stored = self.table.lookup(change.select(*self._KEYS)).select(*self._KEYS, F.inline("scores"))
             per_score = change.unionByName(stored).groupBy(*self._KEYS, "score").agg(F.sum("posts").alias("posts"))

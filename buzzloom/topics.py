@@ -16,6 +16,7 @@ HASHTAG = Source("#MossgateData", "MossgateData")
 
 # The rivals. A post that lands in several folders at once belongs to the last one listed.
 TECHNOLOGIES = (KILNWORKS, HAILSTONE)
+RIVALS = tuple(source.tag for source in TECHNOLOGIES)
 
 # The label set of topics that are not tied to a technology.
 GENERAL = "general"
