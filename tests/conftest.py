@@ -3,6 +3,8 @@ import os
 import pytest
 
 from buzzloom.session import build_session
+from tests.building import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +32,13 @@ def data_dir():
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(str(tmp_path_factory.mktemp("odd")), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(str(tmp_path_factory.mktemp("empty")))
