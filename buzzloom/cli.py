@@ -12,7 +12,9 @@ from buzzloom.catalog import all_jobs
 from buzzloom.models.classifiers import save_classifiers
 from buzzloom.models.encoder import Encoder
 from buzzloom.models.scoring import KEYWORDS_FUNCTION, Labeller, Routing
+from buzzloom.plans.dashboard import audit_gold, publish_dashboard
 from buzzloom.plans.export import daily_snapshot_export
+from buzzloom.plans.file_quality import proposed_schema
 from buzzloom.plans.polling import poll_now
 from buzzloom.schemas import SILVER_COLUMNS
 from buzzloom.session import build_session
@@ -76,12 +78,15 @@ def _load(options: argparse.Namespace) -> None:
     """Load landed files into the silver table and, given models, into the gold tables."""
     spark = build_session()
     sources = options.source or TECHNOLOGIES
-    labeller = encoder = None
+    labeller = encoder = proposal = None
     if options.models:
         routes = {} if options.classifier else {source.tag: source.tag for source in sources}
         labeller = Labeller.load(spark, f"{options.models}/classifiers", Routing(routes, options.classifier))
         encoder = Encoder.load(spark, f"{options.models}/encoder")
-    load = partial(SilverLoad.from_files, LandingZone(spark, options.landing), sources=sources, columns=options.columns)
+    if options.schemas:
+        proposal = proposed_schema(spark, options.schemas, *(source.folder for source in sources))
+    landing = LandingZone(spark, options.landing)
+    load = partial(SilverLoad.from_files, landing, sources=sources, columns=options.columns, proposal=proposal)
     chain = Chain(spark, options.tables, load, labeller, encoder, options.full_refresh)
     if options.every:
         chain.run_continuously(options.every)
@@ -89,6 +94,22 @@ def _load(options: argparse.Namespace) -> None:
         chain.catch_up()
 
 
+def _dashboard(options: argparse.Namespace) -> DataFrame:
+    """Publish the dashboard's tables from those of `load`, and show its scorecard."""
+    return publish_dashboard(current_tables(build_session(), options.tables), options.out_dir)["scorecard"]
+
+
+def _tables(options: argparse.Namespace) -> None:
+    """List the tables of `load` with their versions and comments."""
+    for name, table in current_tables(build_session(), options.tables).items():
+        print(f"{name:14} version {table.version:<6} {table.comment}")
+
+
+def _audit(options: argparse.Namespace) -> DataFrame:
+    """Check that the gold tables of `load` agree with its silver table."""
+    return audit_gold(current_tables(build_session(), options.tables))
+
+
 def _sql(options: argparse.Namespace) -> DataFrame:
     """Run SQL over the tables of `load` and, given models, with the scoring functions."""
     spark = build_session()
@@ -114,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     data = shared("--data-dir", required=True, help="folder of input tables")
     landing = shared("--landing", required=True, help="root of the landing zone")
     tables = shared("--tables", required=True, help="root of the silver and gold tables")
-    tables.add_argument("--models", help="folder written by `fit`")
+    models = shared("--models", help="folder written by `fit`")
     result = shared("--save", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="rows to show")
 
@@ -135,13 +156,17 @@ def _parser() -> argparse.ArgumentParser:
     export = command(_export, data, result)
     export.add_argument("query_name")
     export.add_argument("--out-dir", required=True, help="root of the exports")
-    export.add_argument("--day", type=date.fromisoformat, help="the day that names the export; the feed's last by default")
+    export.add_argument("--day", type=date.fromisoformat, help="the day of the export; the feed's last by default")
     command(_fit, data).add_argument("--models", required=True, help="where to save the models")
-    load = command(_load, landing, tables)
-    load.add_argument("--source", type=_source, action="append", metavar="FOLDER=TAG", help="both technologies by default")
+    load = command(_load, landing, tables, models)
+    load.add_argument("--source", type=_source, action="append", help="FOLDER=TAG; both technologies by default")
     load.add_argument("--columns", nargs="+", default=SILVER_COLUMNS, help="columns that the silver table keeps")
+    load.add_argument("--schemas", help="out-dir of landed_schema_inference; keeps undeclared fields in `extra`")
     load.add_argument("--classifier", help="one label set for all posts, instead of each tag's own")
-    load.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often, as in '30 seconds'")
+    load.add_argument("--every", help="keep running and look for files this often, as in '30 seconds'")
     load.add_argument("--full-refresh", action="store_true", help="rebuild the tables from scratch")
-    command(_sql, tables, result).add_argument("statement")
+    command(_dashboard, tables, result).add_argument("--out-dir", required=True, help="where the dashboard reads")
+    command(_tables, tables)
+    command(_audit, tables, result)
+    command(_sql, tables, models, result).add_argument("statement")
     return parser

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from buzzloom.schemas import METRICS, POST_FIELDS
 
@@ -37,6 +38,12 @@ def typed_fields(post: str, names: Iterable[str] = POST_FIELDS) -> list[Column]:
     return [F.expr(f"{_field_sql(post, name)} AS {name}") for name in names]
 
 
+def extra_fields(post: str, proposal: StructType | None) -> dict[str, Column]:
+    """The column `extra`, a struct of the fields that a proposed schema adds to the declared ones, if it adds any."""
+    added = [field for field in proposal or () if field.name not in POST_FIELDS]
+    return {"extra": F.col(post).try_cast(StructType(added))} if added else {}
+
+
 def has_bad_value(post: str) -> Column:
     """Whether the VARIANT post has a creation time or a count that is present but unreadable."""
     bad_time = f"{_member(post, 'created_at', 'STRING')} IS NOT NULL AND {_field_sql(post, 'created_at')} IS NULL"

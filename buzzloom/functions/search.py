@@ -20,6 +20,13 @@ _TERM = re.compile(r'(?:"[^"]*"?|[^ "])+')
 _NOT_WORD = r"[^\p{L}\p{Nd}_]"
 
 
+class Term(NamedTuple):
+    """A term's `pattern`, and a piece of text that the lower-cased form of any match contains."""
+
+    pattern: str
+    clue: str
+
+
 class Search(NamedTuple):
     """A named search. Without an expression it looks for its own name; `since_id` is its mark."""
 
@@ -27,28 +34,36 @@ class Search(NamedTuple):
     expression: str | None = None
     since_id: str | None = None
 
-    def alternatives(self) -> list[list[str]]:
-        """Lists of patterns; a text matches when it holds every pattern of one list."""
-        terms = _TERM.findall(self.name if self.expression is None else self.expression)
-        groups = (group for is_separator, group in groupby(terms, "OR".__eq__) if not is_separator)
-        patterns = ([_term_pattern(term) for term in group] for group in groups)
-        return [group for group in patterns if all(group)]
-
-    def finds(self) -> Column:
-        """Whether a post's `text` matches and its `id` lies above the mark."""
-        text = F.col("text")
-        alternatives = (reduce(and_, map(text.rlike, group)) for group in self.alternatives())
-        matches = reduce(or_, alternatives, F.lit(False))
+    def alternatives(self) -> list[list[Term]]:
+        """Lists of terms; a text matches when it holds every term of one list."""
+        written = _TERM.findall(self.name if self.expression is None else self.expression)
+        groups = (group for is_separator, group in groupby(written, "OR".__eq__) if not is_separator)
+        alternatives = ([_term(text) for text in group] for group in groups)
+        return [terms for terms in alternatives if all(terms)]
+
+    def finds(self, lowered_text: Column) -> Column:
+        """Whether a post's `text` matches and its `id` lies above the mark.
+
+        The clues rule out most posts before a regular expression has to run.
+        """
+
+        def holds_all(terms: list[Term]) -> Column:
+            clues = [lowered_text.contains(term.clue) for term in terms]
+            return reduce(and_, [*clues, *(F.col("text").rlike(term.pattern) for term in terms)])
+
+        matches = reduce(or_, map(holds_all, self.alternatives()), F.lit(False))
         return matches if self.since_id is None else (as_number("id") > int(self.since_id)) & matches
 
 
-def _term_pattern(term: str) -> str | None:
-    """The term's words as consecutive whole words, ignoring ASCII case; None if it has no words."""
-    words = ["".join(map(_either_case, run)) for is_word, run in groupby(term, _in_word) if is_word]
+def _term(text: str) -> Term | None:
+    """The text's words as consecutive whole words, ignoring ASCII case; None if it has no words."""
+    words = ["".join(run) for is_word, run in groupby(text, _in_word) if is_word]
     if not words:
         return None
-    before = "#" if term.lstrip('"').startswith("#") else f"(?:^|{_NOT_WORD})"
-    return before + f"{_NOT_WORD}+".join(words) + f"(?:{_NOT_WORD}|$)"
+    before = "#" if text.lstrip('"').startswith("#") else f"(?:^|{_NOT_WORD})"
+    in_a_row = f"{_NOT_WORD}+".join("".join(map(_either_case, word)) for word in words)
+    clue = max(filter(str.isascii, words), key=len, default="").lower()
+    return Term(f"{before}{in_a_row}(?:{_NOT_WORD}|$)", clue)
 
 
 def _in_word(character: str) -> bool:

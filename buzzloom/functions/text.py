@@ -13,11 +13,16 @@ MAX_PROMPTS = 2047
 _ASCII_WHEN_LOWERED = "\u0130\u212a"
 
 
-def tokens(text: Column | str) -> Column:
+def tokens(text: str) -> Column:
     """The text's runs of two or more ASCII letters or digits, lower-cased and in order."""
+    return F.expr(tokens_sql(text))
+
+
+def tokens_sql(text: str) -> str:
+    """`tokens` as SQL, for the bodies of SQL functions."""
     for character in _ASCII_WHEN_LOWERED:
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]{2,}"), 0)
+        text = f"replace({text}, '{character}', ' ')"
+    return f"regexp_extract_all(lower({text}), '[a-z0-9]{{2,}}', 0)"
 
 
 def ascii_lower(text: Column | str) -> Column:

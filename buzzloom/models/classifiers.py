@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzloom.functions.text import PROMPT_SUFFIX
-from buzzloom.models.naive_bayes import best_labels, fit_complement, present_tokens
-from buzzloom.models.serving import MAX_MODEL_CELLS, ModelTooLarge, define_sql_function, text_function
+from buzzloom.functions.text import PROMPT_SUFFIX, tokens_sql
+from buzzloom.models.naive_bayes import best_labels, fit_complement, present_tokens, token_weights
+from buzzloom.models.serving import MAX_MODEL_CELLS, define_sql_function, register_text_function, text_function
 from buzzloom.models.token_arrays import known_tokens
 from buzzloom.operators.joins import look_up
 from buzzloom.storage.table import open_table
@@ -69,7 +69,7 @@ class ServedClassifier:
         return rows.withColumn(name, self._function(text))
 
     def register(self, spark: SparkSession, name: str) -> None:
-        spark.udf.register(f"{name}_scored", self._function)
+        register_text_function(spark, f"{name}_scored", self._function)
         define_sql_function(spark, name, f"`{name}_scored`(text).label")
 
 
@@ -89,7 +89,21 @@ class JoinedClassifier:
         return look_up(keyed, labels, ["_text"]).select(*rows.columns, name)
 
     def register(self, spark: SparkSession, name: str) -> None:
-        raise ModelTooLarge(f"the classifier of {self._label_set!r} is too large for a SQL function")
+        token_weights(self._parameters).createOrReplaceTempView(f"`{name}_weights`")
+        prediction = f"""
+            SELECT IF(count(*) = 0, NULL, named_struct(
+                'label', min_by(label, (-total, label)),
+                'score', try_divide(1, aggregate(collect_list(total), 0D, (odds, t) -> odds + exp(t - max(total))))
+            ))
+            FROM (
+                SELECT label, round(sum(weight), 6) AS total
+                FROM explode(array_union({tokens_sql("text")}, array(''))) AS words (token)
+                JOIN `{name}_weights` USING (token)
+                GROUP BY label
+            )
+        """
+        define_sql_function(spark, f"{name}_scored", prediction, PREDICTION_TYPE)
+        define_sql_function(spark, name, f"`{name}_scored`(text).label")
 
 
 def plug_in(model: Callable[[list[str]], Iterable[str]], suffix: str = PROMPT_SUFFIX) -> Classifier:

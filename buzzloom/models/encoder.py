@@ -14,16 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzloom.functions.keyword_codec import encoding_sql
-from buzzloom.functions.text import tokens
+from buzzloom.functions.text import tokens, tokens_sql
 from buzzloom.functions.vectors import cosines, lengths, to_lists, to_matrix
 from buzzloom.models.serving import (
     MAX_MODEL_CELLS,
-    ModelTooLarge,
     TextFunction,
     define_sql_function,
+    register_text_function,
     text_function,
 )
-from buzzloom.models.token_arrays import known_tokens, phrase_texts
+from buzzloom.models.token_arrays import Phrases, known_tokens, lists_per_text
 from buzzloom.operators.joins import look_up
 from buzzloom.storage.table import open_table
 from buzzloom.storage.workspace import store
@@ -71,7 +71,15 @@ class Encoder:
         return self._apply(_unit_vectors, "ARRAY<DOUBLE>", rows, name)
 
     def register(self, name: str) -> None:
-        register_extractor(self.word_vectors.sparkSession, name, self._function(_best_phrases, KEYWORDS_TYPE))
+        subqueries = []
+        if self._shared is None:
+            self.word_vectors.createOrReplaceTempView(f"`{name}_words`")
+            subqueries.append(f"""
+                SELECT collect_list(struct(word, embedding))
+                FROM explode(array_distinct({tokens_sql("text")})) AS tokens (word) JOIN `{name}_words` USING (word)
+            """)
+        keywords = self._function(_best_phrases, KEYWORDS_TYPE)
+        register_extractor(self.word_vectors.sparkSession, name, keywords, *subqueries)
 
     @property
     def dimensions(self) -> int:
@@ -89,21 +97,21 @@ class Encoder:
         return self.word_vectors.sparkSession.sparkContext.broadcast(_lexicon(self.word_vectors.toArrow()))
 
     def _function(self, kernel: _Kernel, returns: str) -> TextFunction:
-        shared = self._shared
-        if shared is None:
-            raise ModelTooLarge(f"the encoder holds more than {self.max_cells} numbers")
-        return text_function(lambda texts: kernel(texts, *shared.value), returns)
-
-    def _apply(self, kernel: _Kernel, returns: str, rows: DataFrame, name: str) -> DataFrame:
-        if self._shared is not None:
-            return rows.withColumn(name, self._function(kernel, returns)("text"))
+        """A function of a text and, unless the vocabulary is broadcast, of that text's own entries in it."""
+        if (shared := self._shared) is not None:
+            return text_function(lambda texts: kernel(texts, *shared.value), returns)
 
         def with_own_words(texts: pa.Array, entries: pa.Array) -> pa.Array:
             return kernel(texts, *_lexicon(pa.Table.from_struct_array(pc.list_flatten(entries))))
 
+        return text_function(with_own_words, returns)
+
+    def _apply(self, kernel: _Kernel, returns: str, rows: DataFrame, name: str) -> DataFrame:
+        function = self._function(kernel, returns)
+        if self._shared is not None:
+            return rows.withColumn(name, function("text"))
         supplied = look_up(rows.withColumn("_text", _text_key()), self._entries_per_text(rows), ["_text"])
-        result = text_function(with_own_words, returns)("text", "_entries")
-        return supplied.select(*rows.columns, result.alias(name))
+        return supplied.select(*rows.columns, function("text", "_entries").alias(name))
 
     def _entries_per_text(self, rows: DataFrame) -> DataFrame:
         words = F.explode(F.array_distinct(tokens("text"))).alias("word")
@@ -117,24 +125,20 @@ class Encoder:
         )
 
 
-def register_extractor(spark: SparkSession, name: str, keywords: TextFunction) -> None:
+def register_extractor(spark: SparkSession, name: str, keywords: TextFunction, *subqueries: str) -> None:
     """Define the two SQL functions of an `Extractor`."""
-    spark.udf.register(f"{name}_scored", keywords)
+    register_text_function(spark, f"{name}_scored", keywords, *subqueries)
     define_sql_function(spark, name, encoding_sql(f"`{name}_scored`(text)"))
 
 
-def rank_phrases(
-    texts: int, words: np.ndarray, text: np.ndarray, first: np.ndarray, second: np.ndarray, cosine: np.ndarray
-) -> pa.ListArray:
+def rank_phrases(texts: int, words: np.ndarray, phrases: Phrases, cosine: np.ndarray) -> pa.ListArray:
     """Per text, its best phrases by cosine to 4 decimals, then by spelling. `words` must be sorted."""
     score = np.round(cosine, 4) + 0.0
-    order = np.lexsort((first * (len(words) + 1) + second, -score, text))
+    order = np.lexsort((phrases.codes(), -score, phrases.text))
     order = order[np.isfinite(score[order])]
-    place = np.arange(len(order)) - np.searchsorted(text[order], text[order])
-    best = order[place < KEYWORDS_PER_POST]
-    entries = [phrase_texts(words, first[best], second[best]), pa.array(score[best])]
-    offsets = np.searchsorted(text[best], np.arange(texts + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(entries, ["entity", "score"]))
+    text = phrases.text[order]
+    best = order[np.arange(len(order)) - np.searchsorted(text, text) < KEYWORDS_PER_POST]
+    return lists_per_text(texts, phrases.text[best], entity=phrases.take(best).spelled(words), score=score[best])
 
 
 def _text_key() -> Column:
@@ -157,7 +161,7 @@ def _best_phrases(texts: pa.Array, vocabulary: pd.Index, embeddings: np.ndarray)
     """A cosine does not depend on length, so sums stand in for means."""
     known = known_tokens(texts, vocabulary)
     whole = known.sum_rows(embeddings, len(texts))
-    text, first, second = known.phrases()
-    phrase = embeddings[first]
-    phrase[second >= 0] += embeddings[second[second >= 0]]
-    return rank_phrases(len(texts), vocabulary.to_numpy(), text, first, second, cosines(phrase, whole[text]))
+    phrases = known.phrases()
+    vectors, is_pair = embeddings[phrases.first], phrases.second >= 0
+    vectors[is_pair] += embeddings[phrases.second[is_pair]]
+    return rank_phrases(len(texts), vocabulary.to_numpy(), phrases, cosines(vectors, whole[phrases.text]))

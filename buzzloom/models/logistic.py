@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buzzloom.operators.joins import look_up
 from buzzloom.session import together
 
 MAX_LABELS = 10_000
@@ -37,10 +38,11 @@ def fit_layers(examples: DataFrame, penalty: float) -> DataFrame:
 
 def with_probabilities(rows: DataFrame, layers: DataFrame) -> DataFrame:
     """Add `probabilities`, a map from each label of the row's `label_set`, and the most probable as `predicted`."""
-    per_set = layers.groupBy("label_set").agg(F.expr("sort_array(collect_list(struct(label, intercept, weights))) AS layer"))
+    units = F.sort_array(F.collect_list(F.struct("label", "intercept", "weights")))
+    per_set = layers.groupBy("label_set").agg(units.alias("layer"))
     logit = "aggregate(zip_with(unit.weights, features, (w, x) -> w * x), unit.intercept, (sum, term) -> sum + term)"
     return (
-        rows.join(per_set, "label_set", "left")
+        look_up(rows, per_set, ["label_set"])
         .withColumn("logits", F.expr(f"transform(layer, unit -> {logit})"))
         .withColumn("odds", F.expr("transform(logits, logit -> exp(logit - array_max(logits)))"))
         .withColumn("all_odds", F.expr("aggregate(odds, 0D, (sum, term) -> sum + term)"))
@@ -57,7 +59,9 @@ def _fit_layer(examples: DataFrame, label_set: str, labels: list[str], penalty:
     if len(labels) == 1:
         return [(label_set, labels[0], 0.0, [0.0] * len(own.first()["features"]))]
     number = F.array_position(F.lit(labels), F.col("label")) - 1
-    learner = LogisticRegression(family="multinomial", regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=1000)
+    learner = LogisticRegression(
+        family="multinomial", regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=1000
+    )
     model = learner.fit(own.select(number.alias("label"), array_to_vector("features").alias("features")))
     units = zip(labels, model.interceptVector.toArray(), model.coefficientMatrix.toArray())
     return [(label_set, *unit) for unit in units]

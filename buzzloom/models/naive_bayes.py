@@ -18,7 +18,7 @@ _LABEL = ["label_set", "label"]
 
 def usable_examples(labelled_posts: DataFrame) -> DataFrame:
     """The examples that have both a text and a label."""
-    return labelled_posts.dropna(subset=["text", "label"])
+    return labelled_posts.dropna(subset=["label_set", "text", "label"])
 
 
 def fit_multinomial(examples: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def fit_complement(examples: DataFrame) -> DataFrame:
     )
 
 
-def present_tokens(text: Column | str) -> Column:
+def present_tokens(text: str) -> Column:
     """Each token of the text once."""
     return F.array_distinct(tokens(text))
 
@@ -70,7 +70,7 @@ def best_labels(rows: DataFrame, parameters: DataFrame, max_cells: int = MAX_MOD
     """
     identity = [name for name in rows.columns if name != "tokens"]
     labels = parameters.where("token IS NULL")
-    sizes = parameters.groupBy("label_set").agg(F.expr("count_if(token IS NULL) AS labels"), F.expr("count(*) AS rows"))
+    sizes = parameters.groupBy("label_set").agg(F.expr("count_if(token IS NULL) AS labels"), F.count("*").alias("rows"))
     width, size = sizes.selectExpr("coalesce(max(labels), 1)", "coalesce(sum(rows), 0)").first()
     shared = F.broadcast if size * width <= max_cells else lambda table: table
 
@@ -81,7 +81,7 @@ def best_labels(rows: DataFrame, parameters: DataFrame, max_cells: int = MAX_MOD
         .groupBy("label_set", "token")
         .agg(*(F.expr(f"sum(IF(slot = {at}, log_likelihood - log_unseen, 0)) AS gain{at}") for at in range(width)))
     )
-    occurrences = rows.select(*identity, F.isnotnull("tokens").alias("has_text"), F.explode_outer("tokens").alias("token"))
+    occurrences = rows.selectExpr(*identity, "tokens IS NOT NULL AS has_text", "explode_outer(tokens) AS token")
     sums = ", ".join(f"sum(gain{at})" for at in range(width))
     evidence = (
         look_up(occurrences, shared(gains), ["label_set", "token"])
@@ -106,6 +106,16 @@ def best_labels(rows: DataFrame, parameters: DataFrame, max_cells: int = MAX_MOD
     )
 
 
+def token_weights(parameters: DataFrame) -> DataFrame:
+    """The `weight` of each of a set's tokens for each of its labels. The empty token carries the prior."""
+    labels = parameters.where("token IS NULL").select(*_LABEL, "log_unseen", "log_prior")
+    seen = parameters.groupBy("label_set", "token").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "log_likelihood"))).alias("seen")
+    )
+    weight = "IF(token IS NULL, log_prior, coalesce(seen[label], log_unseen)) AS weight"
+    return seen.join(labels, "label_set").selectExpr(*_LABEL, "coalesce(token, '') AS token", weight)
+
+
 def _token_statistics(examples: DataFrame, text_tokens: Column) -> DataFrame:
     """Counts per set, label and token, beside the totals of their token, their label and their set."""
     token = F.explode(F.array_append(text_tokens, F.lit(None).cast("string"))).alias("token")

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from buzzloom.functions.vectors import cosines
 from buzzloom.models.classifiers import Classifier, ServedClassifier, best_predictions
 from buzzloom.models.encoder import KEYWORDS_TYPE, rank_phrases, register_extractor
-from buzzloom.models.serving import ModelTooLarge, text_function
-from buzzloom.models.token_arrays import Tokens, phrase_texts, split_tokens
+from buzzloom.models.serving import text_function
+from buzzloom.models.token_arrays import Tokens, split_tokens
 from buzzloom.storage.files import Files
+from buzzloom.storage.named_files import arrow_file_system
 
-MAX_NETWORK_BYTES = 1 << 30
 _WINDOWS_PER_RUN = 128
 
 
@@ -24,14 +24,15 @@ class Network:
     """A folder's `model.onnx` and `tokenizer.json`, as a function from texts to one row of numbers each.
 
     The model takes `input_ids` and `attention_mask`. Outputs per token are averaged. A text longer than
-    `window` tokens is read window by window and those are averaged too, so all of it counts.
+    `window` tokens is read window by window and those are averaged too, so all of it counts. Each task
+    loads the files once, straight from shared storage.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window: int = 512):
-        files, paths = Files(spark, folder), (f"{folder}/model.onnx", f"{folder}/tokenizer.json")
-        if sum(map(files.size, paths)) > MAX_NETWORK_BYTES:
-            raise ModelTooLarge(f"{folder} holds more than {MAX_NETWORK_BYTES} bytes")
-        self._shared = spark.sparkContext.broadcast(tuple(map(files.read_bytes, paths)))
+        files = Files(spark, folder)
+        if missing := [name for name in ("model.onnx", "tokenizer.json") if not files.exists(f"{folder}/{name}")]:
+            raise FileNotFoundError(f"{folder} has no {' and no '.join(missing)}")
+        self._folder = files.uri(folder)
         self._window = window
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
@@ -40,7 +41,8 @@ class Network:
         # Windows of similar length run together, which keeps padding low.
         windows.sort(key=lambda entry: len(entry[1]))
         owners, ids = np.array([at for at, _ in windows]), [window.ids for _, window in windows]
-        outputs = np.concatenate([self._run(ids[at : at + _WINDOWS_PER_RUN]) for at in range(0, len(ids), _WINDOWS_PER_RUN)])
+        runs = range(0, len(ids), _WINDOWS_PER_RUN)
+        outputs = np.concatenate([self._run(ids[at : at + _WINDOWS_PER_RUN]) for at in runs])
 
         weights = np.maximum(list(map(len, ids)), 1)
         sums = np.zeros((len(texts), outputs.shape[1]))
@@ -56,19 +58,24 @@ class Network:
         output = self._session.run(None, {wanted.name: inputs[wanted.name] for wanted in self._session.get_inputs()})[0]
         return output if output.ndim == 2 else (output * mask[:, :, None]).sum(axis=1) / np.maximum(sizes, 1)[:, None]
 
+    def _read(self, name: str) -> bytes:
+        system, folder = arrow_file_system(self._folder)
+        with system.open_input_stream(f"{folder}/{name}") as stream:
+            return stream.readall()
+
     @cached_property
     def _session(self):
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        return onnxruntime.InferenceSession(self._shared.value[0], options, ["CPUExecutionProvider"])
+        return onnxruntime.InferenceSession(self._read("model.onnx"), options, ["CPUExecutionProvider"])
 
     @cached_property
     def _tokenizer(self):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_buffer(self._shared.value[1])
+        tokenizer = Tokenizer.from_buffer(self._read("tokenizer.json"))
         tokenizer.no_padding()
         tokenizer.enable_truncation(self._window)
         return tokenizer
@@ -100,11 +107,11 @@ def neural_classifier(spark: SparkSession, folder: str, window: int = 512) -> Cl
 
 def _closest_phrases(network: Network, texts: pa.Array) -> pa.Array:
     tokens, unsorted = split_tokens(texts)
-    words, places = np.unique(unsorted.to_numpy(zero_copy_only=False), return_inverse=True)
-    text, first, second = Tokens(tokens.text, places[tokens.word]).phrases()
+    words, places = np.unique(unsorted, return_inverse=True)
+    phrases = Tokens(tokens.text, places[tokens.word]).phrases()
 
     # A phrase that several texts share is encoded once.
-    candidates = phrase_texts(words, first, second).dictionary_encode()
+    candidates = phrases.spelled(words).dictionary_encode()
     vectors = network(pa.concat_arrays([texts.cast(pa.string()), candidates.dictionary]))
-    cosine = cosines(vectors[len(texts) + candidates.indices.to_numpy()], vectors[text])
-    return rank_phrases(len(texts), words, text, first, second, cosine)
+    cosine = cosines(vectors[len(texts) + candidates.indices.to_numpy()], vectors[phrases.text])
+    return rank_phrases(len(texts), words, phrases, cosine)

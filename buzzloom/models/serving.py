@@ -20,10 +20,6 @@ MAX_CALL_BYTES = 1 << 20
 TextFunction = Callable[..., Column]
 
 
-class ModelTooLarge(ValueError):
-    """The model does not fit in one task, so it can be joined with posts but not called as a function."""
-
-
 def text_function(model: Callable[..., pa.Array], returns: str) -> TextFunction:
     """A Spark function that applies `model(texts, *other_arguments)` to Arrow arrays.
 
@@ -45,9 +41,16 @@ def text_function(model: Callable[..., pa.Array], returns: str) -> TextFunction:
     return F.arrow_udf(apply, spark_type)
 
 
-def define_sql_function(spark: SparkSession, name: str, body: str) -> None:
-    """Make `name(text)` a SQL function of the session that returns a string."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(text STRING) RETURNS STRING RETURN {body}")
+def define_sql_function(spark: SparkSession, name: str, body: str, returns: str = "STRING") -> None:
+    """Make `name(text)` a SQL function of the session. Spark turns a subquery in its body into joins."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(text STRING) RETURNS {returns} RETURN {body}")
+
+
+def register_text_function(spark: SparkSession, name: str, function: TextFunction, *subqueries: str) -> None:
+    """Make a `text_function` the SQL function `name(text)`. The subqueries supply its other arguments."""
+    spark.udf.register(f"{name}_model", function)
+    arguments = ", ".join(["text", *(f"({subquery})" for subquery in subqueries)])
+    define_sql_function(spark, name, f"`{name}_model`({arguments})", function.returnType.simpleString())
 
 
 def _calls(sizes: np.ndarray) -> Iterator[slice]:

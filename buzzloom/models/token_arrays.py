@@ -18,6 +18,28 @@ _FOLDED = np.array(
 )
 
 
+class Phrases(NamedTuple):
+    """Words and word pairs: the number of each one's text, its words (`second` is -1 for one word) and count."""
+
+    text: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    occurrences: np.ndarray
+
+    def take(self, places: np.ndarray) -> "Phrases":
+        return Phrases(*(values[places] for values in self))
+
+    def spelled(self, words: np.ndarray) -> pa.Array:
+        """The phrases as text, given the words that their numbers stand for."""
+        head = pa.array(words[self.first], pa.string())
+        tail = pa.array(words[self.second], pa.string(), mask=self.second < 0)
+        return pc.binary_join_element_wise(head, tail, " ", null_handling="skip")
+
+    def codes(self) -> np.ndarray:
+        """One number per phrase. If the words are numbered in order, these sort as the phrases are spelled."""
+        return self.first * (self.second.max(initial=0) + 2) + self.second + 1
+
+
 class Tokens(NamedTuple):
     """All tokens of a batch in reading order: the number of each one's text, and of its word."""
 
@@ -29,14 +51,16 @@ class Tokens(NamedTuple):
         size = int(self.word.max(initial=0)) + 1
         return Tokens(*np.divmod(np.sort(pd.unique(self.text * size + self.word)), size))
 
-    def phrases(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's distinct words and consecutive pairs: text, first word, and second word or -1."""
+    def phrases(self) -> Phrases:
+        """Each text's distinct words and consecutive pairs."""
         follows = self.text[1:] == self.text[:-1]
         text = np.concatenate([self.text, self.text[1:][follows]])
         first = np.concatenate([self.word, self.word[:-1][follows]])
         second = np.concatenate([np.full_like(self.word, -1), self.word[1:][follows]])
-        new = ~pd.DataFrame({"text": text, "first": first, "second": second}).duplicated().to_numpy()
-        return text[new], first[new], second[new]
+        every = Phrases(text, first, second, np.ones_like(text))
+        keys = every.codes() * (text.max(initial=0) + 1) + text
+        _, places, occurrences = np.unique(pd.factorize(keys)[0], return_index=True, return_counts=True)
+        return every.take(places)._replace(occurrences=occurrences)
 
     def sum_rows(self, matrix: np.ndarray, texts: int) -> np.ndarray:
         """Per text, the sum of its words' rows of the matrix; zeros for a text without tokens."""
@@ -46,7 +70,7 @@ class Tokens(NamedTuple):
         return sums
 
 
-def split_tokens(texts: pa.Array) -> tuple[Tokens, pa.Array]:
+def split_tokens(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
     """The tokens of the texts, and the distinct words that they are numbered by."""
     texts = texts.cast(pa.large_string())
     validity, offsets, data = texts.buffers()
@@ -58,18 +82,18 @@ def split_tokens(texts: pa.Array) -> tuple[Tokens, pa.Array]:
     long_enough = pc.greater(pc.binary_length(words), 1)
     numbered = words.filter(long_enough).dictionary_encode()
     text = pc.list_parent_indices(runs).filter(long_enough).to_numpy()
-    return Tokens(text, numbered.indices.to_numpy().astype(np.int64)), numbered.dictionary.cast(pa.string())
+    word = numbered.indices.to_numpy().astype(np.int64)
+    return Tokens(text, word), numbered.dictionary.to_numpy(zero_copy_only=False)
 
 
 def known_tokens(texts: pa.Array, vocabulary: pd.Index) -> Tokens:
     """The tokens that are in the vocabulary, numbered by their place in it."""
     tokens, words = split_tokens(texts)
-    word = vocabulary.get_indexer(words.to_numpy(zero_copy_only=False))[tokens.word]
+    word = vocabulary.get_indexer(words)[tokens.word]
     return Tokens(tokens.text[word >= 0], word[word >= 0])
 
 
-def phrase_texts(words: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.Array:
-    """The phrases of `Tokens.phrases` spelled out."""
-    head = pa.array(words[first], pa.string())
-    tail = pa.array(words[second], pa.string(), mask=second < 0)
-    return pc.binary_join_element_wise(head, tail, " ", null_handling="skip")
+def lists_per_text(texts: int, text: np.ndarray, **fields: pa.Array | np.ndarray) -> pa.ListArray:
+    """One list of structs for each of the `texts`, from entries that are sorted by the number of their `text`."""
+    offsets = np.searchsorted(text, np.arange(texts + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))

@@ -22,7 +22,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     climbing = materialize(links.selectExpr("node", "parent", "parent AS root", "1L AS depth", "false AS arrived"))
     finished = []
     while True:
-        above = reduce(DataFrame.union, finished, climbing).selectExpr("node AS root", "struct(root, depth, arrived) AS up")
+        nodes = reduce(DataFrame.union, finished, climbing)
+        above = nodes.selectExpr("node AS root", "struct(root, depth, arrived) AS up")
         for _ in range(_JUMPS_PER_PASS):
             climbing = look_up(climbing, above, ["root"]).selectExpr(
                 "node",

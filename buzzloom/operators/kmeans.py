@@ -12,6 +12,7 @@ from buzzloom.operators.ranking import top_k
 
 MAX_GROUPS = 100
 _SEED_POINTS = 1000
+_SCORES_PER_BLOCK = 250_000
 # Coordinates are summed as whole multiples of this, because integer sums do not depend on their order.
 _QUANTUM = 2.0**-40
 
@@ -48,10 +49,14 @@ def cluster_groups(points: DataFrame, group: str, key: str, k: int, misplaced_sh
 def nearest_centres(matrix: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """The numbers of each row's `count` nearest centres, nearest first."""
     offsets = row_products(centres, centres) / 2
-    nearest = []
-    for rows in np.array_split(matrix, len(matrix) * len(centres) // 4_000_000 + 1):
-        nearest.append(take_greatest(rows @ centres.T - offsets, count)[0])
-    return np.concatenate(nearest)
+    blocks = in_blocks(matrix, len(centres))
+    return np.concatenate([take_greatest(rows @ centres.T - offsets, count)[0] for rows in blocks])
+
+
+def in_blocks(matrix: np.ndarray, scores_per_row: int) -> list[np.ndarray]:
+    """The rows in blocks whose scores take little memory."""
+    rows = _SCORES_PER_BLOCK // scores_per_row + 1
+    return np.split(matrix, range(rows, len(matrix), rows))
 
 
 def take_greatest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

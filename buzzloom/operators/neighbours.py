@@ -1,28 +1,54 @@
 """Approximate nearest neighbours among unit vectors, by an inverted file.
 
-Space is divided into cells around sampled centres. A point is stored in its nearest cell and looks in
+Space is divided into cells of about equal population. A point is stored in its nearest cell and looks in
 its nearest few, so the search is a join on the cell. Tasks compare matrices and hand on only each
 point's best matches; pairs never become rows.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzloom.functions.vectors import to_lists, to_matrix
+from buzzloom.functions.vectors import row_products, to_lists, to_matrix
 from buzzloom.operators.joins import look_up
-from buzzloom.operators.kmeans import nearest_centres, refine_centres, take_greatest
+from buzzloom.operators.kmeans import in_blocks, nearest_centres, refine_centres, take_greatest
 from buzzloom.operators.ranking import top_k
 from buzzloom.storage.workspace import materialize, materialize_and_measure
 
 POINTS_PER_CELL = 1000
-MAX_CELLS = 32_768
+MAX_CENTRES = 8192
 # One task compares at most about this many searching points with this many stored ones.
 TILE = 8192
-_SAMPLE_PER_CELL = 32
+_SAMPLE_PER_CENTRE = 32
+
+
+class _Cells(NamedTuple):
+    """A cell lies around the sum of a centre and an offset, so a few thousand of each make millions of cells."""
+
+    centres: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, cells: int) -> "_Cells":
+        centres = refine_centres(sample, sample[: min(cells, MAX_CENTRES)], steps=8)
+        residuals = sample - centres[nearest_centres(sample, centres)[:, 0]]
+        offsets = min(math.ceil(cells / MAX_CENTRES), MAX_CENTRES)
+        return cls(centres, refine_centres(residuals, residuals[-offsets:], steps=8))
+
+    def nearest(self, matrix: np.ndarray, count: int) -> np.ndarray:
+        """The numbers of each row's `count` nearest cells, nearest first."""
+        found, width = [], len(self.offsets)
+        for rows in in_blocks(matrix, count * max(self.offsets.shape)):
+            near = nearest_centres(rows, self.centres, count)
+            residuals = (rows[:, None] - self.centres[near]).reshape(-1, rows.shape[1])
+            squares = row_products(residuals, residuals)[:, None] + row_products(self.offsets, self.offsets)
+            best, _ = take_greatest((2 * residuals @ self.offsets.T - squares).reshape(len(rows), -1), count)
+            found.append(np.take_along_axis(near, best // width, axis=1) * width + best % width)
+        return np.concatenate(found)
 
 
 def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
@@ -31,37 +57,41 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     Returns `id`, `match_id`, their true cosine as `similarity`, and `rank` from 1.
     """
     # Copies of one vector search once. No more than k of them can be among anyone's best k.
-    copy = F.struct("group", "wanted_group", F.xxhash64("vector").alias("long"), F.hash("vector").alias("short"))
+    identity = ("group", "wanted_group", "vector")
+    copy = F.concat_ws(":", F.hex(F.xxhash64(*identity)), F.hash(*identity))
     points, measured = materialize_and_measure(points.withColumn("copy", copy), count=F.count("*"))
     cells = _nearest_cells(points, measured["count"])
     kept = materialize(top_k(points, ["copy"], ["id"], k).withColumn("cells", cells))
 
     stored = kept.selectExpr("group AS group", "cells[0] AS cell", "id AS match_id", "vector AS match")
-    searching = kept.where("rank = 1").selectExpr("wanted_group AS group", "explode(cells) AS cell", "copy AS copy", "vector AS query")
+    searching = kept.where("rank = 1").selectExpr(
+        "wanted_group AS group", "explode(cells) AS cell", "copy AS copy", "vector AS query"
+    )
     stored, searching = _tiled(stored, searching)
 
     def best_in_tile(searchers: pa.Table, candidates: pa.Table) -> pa.Table:
         return _best_matches(searchers, candidates, k)
 
     tile = ("group", "cell", "row", "column")
-    schema = f"copy {points.schema['copy'].dataType.simpleString()}, match_id STRING, similarity DOUBLE"
+    schema = "copy STRING, match_id STRING, similarity DOUBLE"
     found = searching.groupBy(*tile).cogroup(stored.groupBy(*tile)).applyInArrow(best_in_tile, schema)
     best = top_k(found, ["copy"], [F.desc("similarity"), "match_id"], k)
     return look_up(points.select("id", "copy"), best, ["copy"], "inner").drop("copy")
 
 
 def _nearest_cells(points: DataFrame, count: int) -> Column:
-    """The cells that a point's vector looks in, its own first."""
-    wanted = min(MAX_CELLS, count // POINTS_PER_CELL)
+    """The cells that a point's vector looks in, its own first. They are laid out from a sample of bounded size."""
+    wanted = count // POINTS_PER_CELL
     if wanted < 2:
         return F.array(F.lit(0))
-    drawn = points.select("vector").sample(min(1.0, wanted * _SAMPLE_PER_CELL / count), seed=0).toArrow()
+    share = min(wanted, MAX_CENTRES) * _SAMPLE_PER_CENTRE / count
+    drawn = points.select("vector").sample(min(share, 1.0), seed=0).toArrow()
     sample = np.random.default_rng(0).permutation(np.unique(to_matrix(drawn["vector"]), axis=0))
-    centres = points.sparkSession.sparkContext.broadcast(refine_centres(sample, sample[:wanted], steps=8))
+    shared = points.sparkSession.sparkContext.broadcast(tuple(_Cells.fit(sample, wanted)))
     probes = math.ceil(math.log2(wanted)) + 1
 
     def cells(vectors: pa.Array) -> pa.Array:
-        return to_lists(nearest_centres(to_matrix(vectors), centres.value, probes).astype(np.int32))
+        return to_lists(_Cells(*shared.value).nearest(to_matrix(vectors), probes).astype(np.int32))
 
     return F.arrow_udf(cells, "ARRAY<INT>")("vector")
 
@@ -73,15 +103,12 @@ def _tiled(stored: DataFrame, searching: DataFrame) -> tuple[DataFrame, DataFram
     def strips(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(cell).agg(F.ceil(F.count("*") / TILE).alias(name))
 
+    def placed(side: DataFrame, key: str, own: str, across: str) -> DataFrame:
+        strip, crossed = f"pmod(xxhash64({key}), {own}s) AS {own}", f"explode(sequence(0, {across}s - 1)) AS {across}"
+        return look_up(side, grid, cell, "inner").selectExpr(*side.columns, strip, crossed)
+
     grid = materialize(strips(stored, "columns").join(strips(searching, "rows"), cell))
-    return (
-        stored.join(grid, cell).selectExpr(
-            *cell, "match_id", "match", "pmod(xxhash64(match_id), columns) AS column", "explode(sequence(0, rows - 1)) AS row"
-        ),
-        searching.join(grid, cell).selectExpr(
-            *cell, "copy", "query", "pmod(xxhash64(copy), rows) AS row", "explode(sequence(0, columns - 1)) AS column"
-        ),
-    )
+    return placed(stored, "match_id", "column", "row"), placed(searching, "copy", "row", "column")
 
 
 def _best_matches(searchers: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
@@ -90,7 +117,7 @@ def _best_matches(searchers: pa.Table, candidates: pa.Table, k: int) -> pa.Table
     if searchers.num_rows and candidates.num_rows:
         candidates = candidates.sort_by("match_id")
         stored = to_matrix(candidates["match"]).T
-        blocks = np.array_split(to_matrix(searchers["query"]), searchers.num_rows // 256 + 1)
+        blocks = in_blocks(to_matrix(searchers["query"]), candidates.num_rows)
         columns, cosines = map(np.concatenate, zip(*(take_greatest(block @ stored, k) for block in blocks)))
         rows = np.repeat(np.arange(searchers.num_rows), columns.shape[1])
     matches = candidates["match_id"].take(columns.ravel())

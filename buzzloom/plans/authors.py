@@ -7,7 +7,7 @@ from buzzloom.catalog import job
 from buzzloom.functions.posts import as_number, engagement
 from buzzloom.operators.joins import look_up
 from buzzloom.operators.ordered import as_of_join, in_order, previous_row, with_validity
-from buzzloom.operators.ranking import latest_per_key, top_k_with_total
+from buzzloom.operators.ranking import latest_per_key, top_k, top_k_with_total
 from buzzloom.sources.tables import read_current_posts, read_table
 from buzzloom.storage.workspace import materialize, store
 
@@ -42,8 +42,9 @@ def latest_profiles(includes: DataFrame) -> DataFrame:
 def profile_history(includes: DataFrame) -> DataFrame:
     """One row for each stretch of time in which a user's names, location and badge stayed the same."""
     sightings = user_sightings(includes)
-    per_landing = latest_per_key(sightings, ["author_id", "landed_at"], _RECENCY).select("author_id", "landed_at", *_PROFILE)
-    compared = in_order(per_landing, ["author_id"], ["landed_at"], sample_from=sightings, before=previous_row(*_PROFILE))
+    landing = ["author_id", "landed_at"]
+    profiles = latest_per_key(sightings, landing, _RECENCY).select(*landing, *_PROFILE)
+    compared = in_order(profiles, ["author_id"], ["landed_at"], sample_from=sightings, before=previous_row(*_PROFILE))
     changes = materialize(compared.where(~F.struct(*_PROFILE).eqNullSafe(F.col("before"))).drop("before"))
     return with_validity(changes, ["author_id"], "landed_at").select("author_id", "valid_from", "valid_to", *_PROFILE)
 
@@ -63,7 +64,7 @@ def with_place(posts: DataFrame, includes: DataFrame) -> DataFrame:
 
 def reach_per_follower(posts: DataFrame, includes: DataFrame) -> DataFrame:
     """Each post's impressions, relative to the last follower count known when it was written."""
-    counts = user_sightings(includes).where("followers_count IS NOT NULL").select("author_id", "followers_count", *_RECENCY)
+    counts = user_sightings(includes).select("author_id", "followers_count", *_RECENCY).dropna()
     probes = posts.select("pk_id", "twitter_query", "author_id", "created_at", "impression_count")
     return as_of_join(probes, counts, "author_id", "created_at", "landed_at", ties=_RECENCY[1:]).selectExpr(
         "pk_id",
@@ -91,6 +92,17 @@ def most_active_authors(posts: DataFrame, count: int = 20) -> DataFrame:
     return leaders.withColumn("cumulative_share", so_far / F.col("total")).drop("total")
 
 
+def most_mentioned_users(posts: DataFrame, count: int = 20) -> DataFrame:
+    """The users whom the most other authors mention, per technology. One insistent author counts once."""
+    mentions = (
+        posts.select("twitter_query", "author_id", F.explode(F.array_distinct("entities.mentions.id")).alias("user_id"))
+        .where("user_id != author_id")
+        .groupBy("twitter_query", "user_id")
+        .agg(F.count_distinct("author_id").alias("authors"), F.count("*").alias("posts"))
+    )
+    return top_k(mentions, ["twitter_query"], [F.desc("authors"), F.desc("posts"), as_number("user_id")], count)
+
+
 def posts_by_country(placed_posts: DataFrame) -> DataFrame:
     """Posts, authors and places per technology and country, with the technology's share of the country."""
     return (
@@ -139,6 +151,12 @@ def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.select("twitter_query", "author_id", "rank", "username", *figures)
 
 
+@job
+def top_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty accounts that the most people address when they write about each technology."""
+    return most_mentioned_users(read_current_posts(spark, data_dir))
+
+
 @job
 def popularity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the technologies by the country that their posts were sent from."""

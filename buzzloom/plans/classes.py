@@ -1,6 +1,6 @@
 """Reports over the classes that the classifiers give the English posts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
@@ -52,6 +52,33 @@ def weekly_class_engagement(labelled: DataFrame) -> DataFrame:
     )
 
 
+def weekly_label_drift(labelled: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Per technology and week, how far the mix of labels lies from that of the examples the model learned from.
+
+    `drift` is the total variation distance: the share of posts whose label would have to change for the two
+    mixes to agree. `rising_label` is the label that exceeds its share of the examples the most.
+    """
+    week = ["twitter_query", "week_start"]
+    learned = parameters.where("token IS NULL").selectExpr(
+        "label_set AS twitter_query", "label", "occurrences / sum(occurrences) OVER (PARTITION BY label_set) AS learned"
+    )
+    counts = (
+        labelled.where("created_at IS NOT NULL")
+        .groupBy("twitter_query", week_start("created_at").alias("week_start"), "label")
+        .agg(F.count("*").alias("posts"))
+    )
+    return (
+        counts.join(learned, ["twitter_query", "label"])
+        .withColumn("excess", F.col("posts") / F.sum("posts").over(Window.partitionBy(week)) - F.col("learned"))
+        .groupBy(week)
+        .agg(
+            F.expr("sum(posts) AS posts"),
+            F.expr("sum(greatest(excess, 0)) AS drift"),
+            F.expr("min_by(label, (-excess, label)) AS rising_label"),
+        )
+    )
+
+
 def class_keywords(labelled: DataFrame, count: int = 10) -> DataFrame:
     """The most frequent of the `keywords` of each technology's classes, with their share of its posts."""
     counts = (
@@ -62,7 +89,8 @@ def class_keywords(labelled: DataFrame, count: int = 10) -> DataFrame:
     return (
         top_k_with_total(counts, ["twitter_query", "label"], [F.desc("posts"), "entity"], count, "first_rows")
         .where("entity IS NOT NULL")
-        .selectExpr("twitter_query", "label", "entity", "posts", "total AS class_posts", "posts / total AS share", "rank")
+        .withColumn("share", F.expr("posts / total"))
+        .selectExpr("twitter_query", "label", "entity", "posts", "total AS class_posts", "share", "rank")
     )
 
 
@@ -80,6 +108,13 @@ def class_engagement_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_class_engagement(with_own_class(posts, fit_baseline(spark, data_dir), "created_at", "engagement"))
 
 
+@job
+def label_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which weeks the talk moved away from what the classifiers learned, so that retraining is due."""
+    parameters = fit_baseline(spark, data_dir)
+    return weekly_label_drift(with_own_class(read_current_posts(spark, data_dir), parameters, "created_at"), parameters)
+
+
 @job
 def keywords_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each technology's baseline classes by their ten most frequent keywords."""

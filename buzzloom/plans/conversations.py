@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.posts import as_number, engagement, first_link, total
+from buzzloom.functions.times import HOUR, week_start
 from buzzloom.operators.graph import connected_components, find_roots, page_rank
 from buzzloom.operators.joins import look_up
 from buzzloom.operators.ranking import first_per_key
@@ -31,6 +32,29 @@ def summarise_conversations(posts: DataFrame, technology: str = KILNWORKS.tag) -
     )
 
 
+def first_reply_times(posts: DataFrame) -> DataFrame:
+    """Per technology and week, how many opening posts someone else answered, and how soon."""
+    timed = posts.dropna(subset=["conversation_id", "author_id", "created_at"])
+    openers = timed.where("pk_id = conversation_id").select("pk_id", "twitter_query", "author_id", "created_at")
+    first_words = (
+        timed.where("pk_id != conversation_id")
+        .groupBy(F.col("conversation_id").alias("pk_id"), F.col("author_id").alias("replier"))
+        .agg(F.min("created_at").alias("replied_at"))
+    )
+    answers = look_up(first_words, openers, ["pk_id"], "inner").where("replier != author_id")
+    wait = F.greatest(F.unix_seconds("replied_at") - F.unix_seconds("created_at"), F.lit(0))
+    return (
+        openers.join(answers.groupBy("pk_id").agg(F.min(wait).alias("wait")), "pk_id", "left")
+        .groupBy("twitter_query", week_start("created_at").alias("week_start"))
+        .agg(
+            F.count("*").alias("opened"),
+            F.count("wait").alias("answered"),
+            F.count_if(F.col("wait") <= HOUR).alias("answered_in_hour"),
+            F.avg("wait").alias("avg_wait_seconds"),
+        )
+    )
+
+
 def reply_chains(raw_posts: DataFrame) -> DataFrame:
     """Each post's parent, the first collected post of its chain, and whether the chain goes on beyond that."""
     linked = raw_posts.select("landed_at", "query_name", *_node_and_target(first_link("replied_to")))
@@ -49,7 +73,9 @@ def reply_chains(raw_posts: DataFrame) -> DataFrame:
 def cascades(feed_posts: DataFrame) -> DataFrame:
     """Per original post, all that descends from it through reposts and quotes."""
     link = first_link("retweeted", "quoted")
-    posts = feed_posts.select(*_node_and_target(link), link["type"].alias("kind"), "author_id", "public_metrics.impression_count")
+    posts = feed_posts.select(
+        *_node_and_target(link), link["type"].alias("kind"), "author_id", "public_metrics.impression_count"
+    )
     return (
         posts.join(find_roots(_parent_links(posts)), "node")
         .groupBy(F.expr("string(root) AS root_id"))
@@ -82,7 +108,8 @@ def mutual_circles(posts: DataFrame) -> DataFrame:
         .where("is_mutual")
     )
     members = connected_components(partners)
-    degrees = partners.selectExpr("explode(array(high, low)) AS node").groupBy("node").agg(F.count("*").alias("partners"))
+    ends = partners.selectExpr("explode(array(high, low)) AS node")
+    degrees = ends.groupBy("node").agg(F.count("*").alias("partners"))
     sizes = members.groupBy("component").agg(F.count("*").alias("community_size"))
     return look_up(members.join(degrees, "node"), sizes, ["component"]).selectExpr(
         "string(node) AS author_id", "string(component) AS community_id", "community_size", "partners"
@@ -95,6 +122,13 @@ def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_conversations(read_current_posts(spark, data_dir))
 
 
+@job
+def first_reply_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how often and how fast each technology's community answers a new post."""
+    columns = ("pk_id", "twitter_query", "conversation_id", "author_id", "created_at")
+    return first_reply_times(materialize(read_current_posts(spark, data_dir).select(*columns)))
+
+
 @job
 def reply_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every reply up to the first collected post of its chain, however deep that is."""

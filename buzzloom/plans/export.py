@@ -25,6 +25,7 @@ _COLUMNS = "id STRING, text STRING, created_at TIMESTAMP, lang STRING, " + ", ".
 _CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -53,7 +54,8 @@ class SnapshotExport:
         def write_json(files: DataFrame, kind: str) -> None:
             write_named_files(files.withColumn("path", json_path(kind, F.lit(f"{day:%Y%m%d}"))), staged)
 
-        number = F.array_position(F.lit([search.name for search in searches]).cast("array<string>"), F.col("query_name"))
+        names = F.lit([search.name for search in searches]).cast("array<string>")
+        number = F.array_position(names, F.col("query_name"))
         flat = matches.selectExpr(
             "id", "nullif(text, '') AS text", "created_at", "nullif(lang, '') AS lang", "public_metrics.*", "query_name"
         )

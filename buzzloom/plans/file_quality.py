@@ -18,11 +18,14 @@ from buzzloom.operators.versions import rejection
 from buzzloom.sources.landing import split_into_posts
 from buzzloom.sources.tables import read_table
 from buzzloom.storage.table import open_table
-from buzzloom.storage.workspace import materialize, new_folder, store
+from buzzloom.storage.workspace import materialize, store
 
 # One bit per kind of JSON scalar. Only a 64-bit integer without fraction or exponent is read as `int`.
 _KINDS = {bool: 1, int: 2, float: 4, Decimal: 4, str: 8}
-_DATA_TYPE = "CASE WHEN kinds = 1 THEN 'boolean' WHEN kinds = 2 THEN 'bigint' WHEN kinds IN (4, 6) THEN 'double' ELSE 'string' END"
+_DATA_TYPE = (
+    "CASE WHEN kinds = 1 THEN 'boolean' WHEN kinds = 2 THEN 'bigint' "
+    "WHEN kinds IN (4, 6) THEN 'double' ELSE 'string' END AS data_type"
+)
 
 # The way to a value: a key for each object passed, and None for each list.
 _Steps = tuple[str | None, ...]
@@ -64,7 +67,7 @@ def infer_fields(files: DataFrame, groups: Sequence[str]) -> DataFrame:
     Posts are first counted by shape, and only one post of each shape is walked. A list of mixed types
     hides its members from the shape, so a post with one stands for itself.
     """
-    posts = split_into_posts(files).where("status = 'ok'").withColumn("shape", F.schema_of_variant("post"))
+    posts = split_into_posts(files).where("position IS NOT NULL").withColumn("shape", F.schema_of_variant("post"))
     shapes = posts.groupBy(*groups, "shape", F.expr("IF(contains(shape, 'VARIANT'), (file_id, position), NULL)")).agg(
         F.first("post").alias("example"),
         F.count("*").alias("posts"),
@@ -82,7 +85,7 @@ def infer_fields(files: DataFrame, groups: Sequence[str]) -> DataFrame:
             F.max("last_landed_at").alias("last_landed_at"),
             F.min("steps").alias("steps"),
         )
-        .selectExpr(*groups, "path", f"{_DATA_TYPE} AS data_type", "posts", "first_landed_at", "last_landed_at", "steps")
+        .selectExpr(*groups, "path", _DATA_TYPE, "posts", "first_landed_at", "last_landed_at", "steps")
     )
 
 
@@ -93,12 +96,16 @@ def propose_schemas(fields: DataFrame) -> DataFrame:
     return listed.select("query_name", F.pandas_udf(_schemas_of, "STRING")("fields").alias("schema"))
 
 
-def proposed_schema(spark: SparkSession, path: str, query_name: str) -> StructType:
-    """The stored proposal for one folder, as a JSON reader or `BronzeIngest` takes it."""
-    proposal = open_table(spark, path).read().where(F.col("query_name") == query_name).first()
-    if proposal is None:
-        raise ValueError(f"no schema was proposed for {query_name!r}")
-    return StructType.fromDDL(proposal["schema"])
+def proposed_schema(spark: SparkSession, path: str, *query_names: str) -> StructType:
+    """The stored proposals for the folders, as the loads take them. A field has the first folder's type for it."""
+    stored = dict(open_table(spark, path).read().where(F.col("query_name").isin(*query_names)).collect())
+    fields = {}
+    for query_name in query_names:
+        if query_name not in stored:
+            raise ValueError(f"no schema was proposed for {query_name!r}")
+        for field in StructType.fromDDL(stored[query_name]):
+            fields.setdefault(field.name, field)
+    return StructType(list(fields.values()))
 
 
 def weekly_drift(fields: DataFrame) -> DataFrame:

@@ -1,72 +1,23 @@
-"""Keywords without an encoder, keywords from outside, and the reports over keywords."""
+"""Keywords from an outside extractor, and the reports over keywords."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.keyword_codec import entry_entity, entry_score, split_entries
 from buzzloom.functions.posts import is_scorable
-from buzzloom.functions.text import tokens
 from buzzloom.functions.times import week_start
-from buzzloom.models.encoder import KEYWORDS_PER_POST, Encoder
+from buzzloom.models.encoder import KEYWORDS_PER_POST, Encoder, Extractor
 from buzzloom.models.scoring import keyword_rows
-from buzzloom.models.token_arrays import phrase_texts, split_tokens
 from buzzloom.operators.joins import look_up
 from buzzloom.operators.ranking import top_k
 from buzzloom.sources.tables import read_current_posts, read_table
 from buzzloom.storage.workspace import materialize, materialize_and_measure, store
 from buzzloom.topics import RIVALS
 
-# Counting this beside a post's phrases gives the number of posts, as the row whose phrase is null.
-_THE_POST = "array(CAST(NULL AS STRING))"
-
-
-def rarest_phrases(posts: DataFrame, count: int = KEYWORDS_PER_POST) -> DataFrame:
-    """Each post's best words and word pairs by tf-idf over the given posts."""
-    occurrences = (
-        posts.select("pk_id", "twitter_query", F.concat(tokens("text"), F.expr(_THE_POST)).alias("words"))
-        .selectExpr("*", "posexplode(words) AS (at, word)")
-        .selectExpr("*", "explode(array_distinct(array(word, coalesce(word || ' ' || get(words, at + 1), word)))) AS entity")
-    )
-    frequencies = occurrences.groupBy("pk_id", "twitter_query", "entity").agg(F.count("*").alias("tf"))
-    spread = frequencies.groupBy("entity").agg(F.count("*").alias("df"))
-
-    # Most phrases occur in one post. Leaving them out keeps the joined table small, and loses nothing.
-    repeated, measured = materialize_and_measure(spread.where("df > 1"), posts=F.max("df"))
-    score = F.round(F.col("tf") * F.log((measured["posts"] or 1) / F.coalesce("df", F.lit(1))), 6)
-    scored = frequencies.where("entity IS NOT NULL").join(repeated, "entity", "left").withColumn("score", score)
-    best = top_k(scored, ["pk_id"], [F.desc("score"), "entity"], count)
-    return best.select("pk_id", "twitter_query", "entity", "score", "rank")
-
-
-def frequent_phrases(posts: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """The words and word pairs in at least `share` of a technology's posts, by lossy counting.
-
-    A task does not report a phrase that is in less than `error` of a batch, which keeps the long tail out
-    of the shuffle. A count is thus too low by less than `error` of all posts, and never too high.
-    """
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tag in batch["twitter_query"].unique():
-                phrases, counts = _count_phrases(batch["text"].filter(pc.equal(batch["twitter_query"], tag)), error)
-                yield pa.record_batch({"twitter_query": pa.repeat(tag, len(counts)), "phrase": phrases, "posts": counts})
-
-    counts = materialize(
-        posts.select("twitter_query", "text")
-        .mapInArrow(count_batches, "twitter_query STRING, phrase STRING, posts BIGINT")
-        .groupBy("twitter_query", "phrase")
-        .agg(F.sum("posts").alias("posts"))
-    )
-    totals = counts.where("phrase IS NULL").selectExpr("twitter_query", "posts AS total_posts")
-    is_frequent = F.col("posts") >= F.col("total_posts") * (share - error)
-    return counts.where("phrase IS NOT NULL").join(totals, "twitter_query").where(is_frequent)
-
 
 def decode_responses(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """An extractor's answers as keyword rows, and the calls whose `response` could not be read to its end.
@@ -111,56 +62,53 @@ def fastest_growing_keywords(keywords: DataFrame, count: int = 10) -> DataFrame:
 
 def keyword_leanings(posts: DataFrame, rivals: Sequence[str] = RIVALS) -> DataFrame:
     """How much more often each keyword is the first rival's, from posts with a list of `keywords`."""
-    one, other = (f"{tag}_posts" for tag in rivals)
+    # A null keyword is counted with each post's own, so the same pass gives the number of posts.
+    counted = "explode(IF(size(keywords) > 0, array_append(keywords, string(NULL)), NULL)) AS entity"
+    per_rival = {f"{tag}_posts": F.count_if(F.col("twitter_query") == tag) for tag in rivals}
     counts, totals = materialize_and_measure(
-        posts.selectExpr("twitter_query", f"explode(IF(size(keywords) > 0, keywords || {_THE_POST}, NULL)) AS entity")
+        posts.selectExpr("twitter_query", counted)
         .groupBy("entity")
-        .agg(*(F.count_if(F.col("twitter_query") == tag).alias(f"{tag}_posts") for tag in rivals)),
-        **{name: F.zeroifnull(F.max(name)) for name in (one, other)},
+        .agg(*(count.alias(name) for name, count in per_rival.items())),
+        **{name: F.zeroifnull(F.max(name)) for name in per_rival},
     )
-    rates = [(F.col(name) + 0.5) / (totals[name] + 1) for name in (one, other)]
-    return counts.where("entity IS NOT NULL").withColumn("ratio", rates[0] / rates[1])
+    one, other = ((F.col(name) + 0.5) / (totals[name] + 1) for name in per_rival)
+    return counts.where("entity IS NOT NULL").withColumn("ratio", one / other)
 
 
 def keyword_lift(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     """Keywords without a common word that come from the same posts, from posts with a list of `keywords`.
 
-    A post has at most five keywords and so at most ten pairs. Pairs, single keywords and posts are all
-    counted in one aggregation.
+    A post has at most five keywords and so at most ten pairs. One aggregation counts the pairs, the single
+    keywords (`entity_b` null) and the posts (both null).
     """
-    partners = "filter(keywords, b -> a < b AND NOT arrays_overlap(split(a, ' '), split(b, ' ')))"
-    items = f"transform(keywords || {_THE_POST}, a -> transform({partners} || {_THE_POST}, b -> (a, b)))"
+    places = range(KEYWORDS_PER_POST)
+
+    def item(first: int, second: int) -> str:
+        entities = f"named_struct('entity_a', get(keywords, {first}), 'entity_b', get(keywords, {second}))"
+        return f"IF(size(keywords) > {max(first, second, 0)}, {entities}, NULL)"
+
+    items = [item(-1, -1), *(item(at, -1) for at in places), *(item(*pair) for pair in combinations(places, 2))]
     counts = materialize(
-        posts.selectExpr("twitter_query", f"inline(IF(size(keywords) > 0, flatten({items}), NULL)) AS (entity_a, entity_b)")
-        .groupBy("twitter_query", "entity_a", "entity_b")
+        posts.withColumn("keywords", F.sort_array("keywords"))
+        .selectExpr("twitter_query", f"explode(array({', '.join(items)})) AS item")
+        .where("item IS NOT NULL")
+        .groupBy("twitter_query", "item.entity_a", "item.entity_b")
         .agg(F.count("*").alias("posts"))
+        .where(F.col("posts") >= min_posts)
     )
-    pairs = counts.where(F.col("entity_b").isNotNull() & (F.col("posts") >= min_posts))
     singles = counts.where("entity_b IS NULL").drop("entity_b")
     totals = singles.where("entity_a IS NULL").selectExpr("twitter_query", "double(posts) AS all_posts")
-    return (
-        pairs.join(singles.toDF("twitter_query", "entity_a", "posts_a"), ["twitter_query", "entity_a"])
-        .join(singles.toDF("twitter_query", "entity_b", "posts_b"), ["twitter_query", "entity_b"])
-        .join(totals, "twitter_query")
-        .selectExpr(*counts.columns, "posts_a", "posts_b", "posts * all_posts / (double(posts_a) * posts_b) AS lift")
-    )
+    pairs = counts.where("NOT arrays_overlap(split(entity_a, ' '), split(entity_b, ' '))")
+    for side in "ab":
+        keys = ["twitter_query", f"entity_{side}"]
+        pairs = look_up(pairs, singles.toDF(*keys, f"posts_{side}"), keys)
+    lift = "posts * all_posts / (double(posts_a) * posts_b) AS lift"
+    return look_up(pairs, totals, ["twitter_query"]).selectExpr(*counts.columns, "posts_a", "posts_b", lift)
 
 
-def with_keyword_list(posts: DataFrame, encoder: Encoder) -> DataFrame:
+def with_keyword_list(posts: DataFrame, extractor: Extractor) -> DataFrame:
     """The English posts with a text, each with the list of its `keywords`."""
-    return encoder.with_keywords(posts.where(is_scorable())).withColumn("keywords", F.col("keywords.entity"))
-
-
-@job
-def keywords_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each English post's five key phrases by how rare they are in the whole collection."""
-    return rarest_phrases(read_current_posts(spark, data_dir).where(is_scorable()))
-
-
-@job
-def frequent_phrases_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words and word pairs that occur in at least one percent of a technology's English posts."""
-    return frequent_phrases(read_current_posts(spark, data_dir).where(is_scorable()))
+    return extractor.with_keywords(posts.where(is_scorable())).withColumn("keywords", F.col("keywords.entity"))
 
 
 @job
@@ -197,14 +145,3 @@ def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _posts_and_encoder(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoder]:
     return read_current_posts(spark, data_dir), Encoder(read_table(spark, data_dir, "word_vectors"))
-
-
-def _count_phrases(texts: pa.Array, min_share: float) -> tuple[pa.Array, np.ndarray]:
-    """The phrases in at least a share of the texts with their counts, then null with the number of texts."""
-    all_tokens, words = split_tokens(texts)
-    _, first, second = all_tokens.phrases()
-    codes, counts = np.unique(first * (len(words) + 1) + second + 1, return_counts=True)
-    common = counts >= min_share * len(texts)
-    first, second = np.divmod(codes[common], len(words) + 1)
-    phrases = phrase_texts(words.to_numpy(zero_copy_only=False), first, second - 1)
-    return pa.concat_arrays([phrases, pa.nulls(1, pa.string())]), np.append(counts[common], len(texts))

@@ -25,10 +25,8 @@ def post_vectors(posts: DataFrame, encoder: Encoder) -> DataFrame:
 def closest_rival_posts(vectors: DataFrame, count: int = 5, rivals: Sequence[str] = RIVALS) -> DataFrame:
     """For each post, the posts about the other technology with the greatest cosine; the search is approximate."""
     one, other = rivals
-    tag = F.col("twitter_query")
-    points = vectors.select(
-        F.col("pk_id").alias("id"), tag.alias("group"), F.when(tag == one, other).otherwise(one).alias("wanted_group"), "vector"
-    )
+    rival = F.when(F.col("group") == one, other).otherwise(one)
+    points = vectors.selectExpr("pk_id AS id", "twitter_query AS group", "vector").withColumn("wanted_group", rival)
     return nearest_neighbours(points, count).selectExpr("id AS pk_id", "match_id AS match_pk_id", "similarity", "rank")
 
 

@@ -1,6 +1,6 @@
 """Checks on the collection itself: how the marks moved, what was missed, and how late posts land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
@@ -60,24 +60,46 @@ def missed_posts(snapshots: DataFrame, raw_posts: DataFrame) -> DataFrame:
     return look_up(missed, marks, ["query_name"]).withColumn("below_mark", below_mark).drop("mark")
 
 
+def vanished_posts(snapshots: DataFrame, raw_posts: DataFrame, window_days: int = 7) -> DataFrame:
+    """The posts that their search's next snapshot should still have held, but that were never seen again.
+
+    `reason` is 'edited' if a newer version has landed, else 'deleted'.
+    """
+    day = ["query_name", "last_snapshot"]
+    next_day = F.lead("last_snapshot").over(Window.partitionBy("query_name").orderBy("last_snapshot"))
+    days = snapshots.select("query_name", "snapshot_date").distinct().toDF(*day).withColumn("missing_from", next_day)
+    last_seen = snapshots.groupBy("query_name", "id").agg(
+        F.max("snapshot_date").alias("last_snapshot"), F.max_by("created_at", "snapshot_date").alias("created_at")
+    )
+    vanished = look_up(last_seen, days, day).where(F.datediff("missing_from", utc_day("created_at")) < window_days)
+    replaced = (
+        raw_posts.select(as_number("id").alias("newer"), F.explode("edit_history_tweet_ids").alias("id"))
+        .where(as_number("id") < F.col("newer"))
+        .select("id", F.lit("edited").alias("reason"))
+        .distinct()
+    )
+    return look_up(vanished, replaced, ["id"]).selectExpr(
+        "query_name", "id", "created_at", "last_snapshot", "missing_from", "coalesce(reason, 'deleted') AS reason"
+    )
+
+
 def landing_delays(raw_posts: DataFrame, late_after_seconds: int = HOUR) -> DataFrame:
     """Per folder and day, the seconds from writing to first landing. The quantiles come from a sketch."""
     first_landings = raw_posts.groupBy("query_name", "id").agg(
         F.min("landed_at").alias("landed_at"), F.min_by("created_at", "landed_at").alias("created_at")
     )
     delay = F.floor((F.unix_micros("landed_at") - F.unix_micros("created_at")) / 1_000_000)
+    quantiles = F.percentile_approx(delay, [0.5, 0.95], accuracy=2000)
     return (
         first_landings.where("created_at IS NOT NULL")
         .groupBy("query_name", utc_day("landed_at").alias("day"))
         .agg(
             F.count("*").alias("posts"),
             F.count_if(delay > late_after_seconds).alias("late_posts"),
-            F.percentile_approx(delay, [0.5, 0.95], accuracy=2000).alias("quantiles"),
+            quantiles[0].alias("p50_delay"),
+            quantiles[1].alias("p95_delay"),
             F.max(delay).alias("max_delay"),
         )
-        .selectExpr(
-            "query_name", "day", "posts", "late_posts", "quantiles[0] AS p50_delay", "quantiles[1] AS p95_delay", "max_delay"
-        )
     )
 
 
@@ -117,6 +139,12 @@ def realtime_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return missed_posts(read_table(spark, data_dir, "snapshot_posts"), read_table(spark, data_dir, "raw_posts"))
 
 
+@job
+def deleted_posts_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that dropped out of the daily snapshots before their time, and whether an edit explains it."""
+    return vanished_posts(read_table(spark, data_dir, "snapshot_posts"), read_table(spark, data_dir, "raw_posts"))
+
+
 @job
 def landing_delay_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """How near to real time posts are landed, per search and day."""

@@ -76,7 +76,7 @@ def fetch_runs(matches: DataFrame, searches: Sequence[Search], runs: DataFrame)
         .withColumn("mark_before", F.greatest(as_number("since_id"), F.lag("mark_after").over(in_turn)))
     )
     above_mark = F.col("mark_before").isNull() | (as_number("id") > F.col("mark_before"))
-    fetched = offered.join(marked.select("run_id", "mark_before"), "run_id").where(above_mark)
+    fetched = look_up(offered, marked.select("run_id", "mark_before"), ["run_id"]).where(above_mark)
 
     count = F.zeroifnull("count")
     status = F.concat(F.when(count > 0, "Updated at ").otherwise("No update at "), utc_stamp("started_at"))
@@ -190,7 +190,8 @@ def _offer_to_runs(matches: DataFrame, runs: DataFrame) -> DataFrame:
     hours = F.sequence(time_slot(F.coalesce("after", "started_at"), HOUR), time_slot("started_at", HOUR))
     spans = materialize(runs.select("query_name", "run_id", "after", "started_at", F.explode(hours).alias("hour")))
     first_hours = spans.where("after IS NULL").selectExpr("query_name", "hour AS first_hour")
-    filed = matches.join(first_hours, "query_name").withColumn("hour", F.greatest(time_slot("indexed_at", HOUR), "first_hour"))
+    hour = F.greatest(time_slot("indexed_at", HOUR), "first_hour")
+    filed = look_up(matches, first_hours, ["query_name"], "inner").withColumn("hour", hour)
     return (
         look_up(filed, spans, ["query_name", "hour"], "inner")
         .where("indexed_at <= started_at AND (after IS NULL OR indexed_at > after)")

@@ -1,15 +1,22 @@
-"""Publishing the models: save, load again, offer to SQL, and try on the silver posts."""
+"""Publishing the models: save, load again, offer to SQL, try on the silver posts, and promote."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.keyword_codec import encoding_sql
 from buzzloom.functions.posts import as_number
 from buzzloom.models.classifiers import load_classifiers, save_classifiers
 from buzzloom.models.encoder import Encoder
+from buzzloom.models.naive_bayes import best_labels, present_tokens, usable_examples
 from buzzloom.models.scoring import KEYWORDS_FUNCTION, Labeller, function_name
+from buzzloom.operators.joins import matching, not_matching
 from buzzloom.schemas import SILVER_COLUMNS
 from buzzloom.sources.tables import read_current_posts, read_table
+from buzzloom.storage.files import Files
+from buzzloom.storage.table import open_table
 from buzzloom.storage.workspace import materialize, new_folder
 from buzzloom.topics import GENERAL, RIVALS
 
@@ -30,12 +37,41 @@ def publish_extractor(word_vectors: DataFrame, path: str) -> None:
     Encoder.load(word_vectors.sparkSession, path).register(KEYWORDS_FUNCTION)
 
 
+def promote_if_no_worse(staging: str, production: str, tests: DataFrame) -> DataFrame:
+    """Put each staged classifier into production unless the one there labels more of the `tests` correctly.
+
+    Returns both counts and the decision per staged label set. All sets are replaced in one step.
+    """
+    spark, tests = tests.sparkSession, usable_examples(tests)
+    staged, serving = open_table(spark, staging).read(), open_table(spark, production)
+    bags = tests.select("example_id", "label_set", F.expr("label AS given"), present_tokens("text").alias("tokens"))
+
+    def correct(parameters: DataFrame, name: str) -> DataFrame:
+        return best_labels(bags, parameters).groupBy("label_set").agg(F.expr(f"count_if(label = given) AS {name}"))
+
+    decisions = materialize(
+        staged.select("label_set")
+        .distinct()
+        .join(tests.groupBy("label_set").agg(F.count("*").alias("tests")), "label_set", "left")
+        .join(correct(serving.read(), "production_correct"), "label_set", "left")
+        .join(correct(staged, "staged_correct"), "label_set", "left")
+        .fillna(0)
+        .withColumn("promoted", F.expr("staged_correct >= production_correct"))
+    )
+    promoted = decisions.where("promoted").select("label_set")
+    serving.replace(matching(staged, promoted).union(not_matching(serving.read(), promoted)))
+    return decisions
+
+
 def try_models(posts: DataFrame, labeller: Labeller, encoder: Encoder, count: int = 10) -> DataFrame:
     """Every model's answer for the newest few posts. They are set aside first, so no other post is scored."""
     newest = posts.orderBy(as_number("id").desc(), as_number("pk_id").desc()).limit(count)
     sample = materialize(newest.select("pk_id", "id", "twitter_query", "text"))
     return encoder.with_keywords(labeller.with_labels(sample)).selectExpr(
-        *sample.columns, "class_general_label AS class_general", "class_openai", f"{encoding_sql('keywords')} AS keywords"
+        *sample.columns,
+        "class_general_label AS class_general",
+        "class_openai",
+        f"{encoding_sql('keywords')} AS keywords",
     )
 
 
@@ -73,6 +109,27 @@ def model_smoke_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return try_models(read_current_posts(spark, data_dir), labeller, encoder)
 
 
+@job
+def model_promotion_gate(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_until: datetime = datetime(2024, 2, 19, tzinfo=UTC),
+    test_from: datetime = datetime(2024, 3, 11, tzinfo=UTC),
+) -> DataFrame:
+    """Retrain the classifiers, and promote those that do no worse than production on the newest examples.
+
+    `out_dir` is a folder of models. If it has none yet, those of the examples before `first_until` go there first.
+    """
+    folder, examples = out_dir or new_folder(spark), read_table(spark, data_dir, "labelled_posts")
+    staging, production = f"{folder}/staging", f"{folder}/classifiers"
+    if not Files(spark, folder).exists(production):
+        save_classifiers(examples.where(F.col("labelled_at") < first_until), production)
+    is_test = F.coalesce(F.col("labelled_at") >= test_from, F.lit(False))
+    save_classifiers(examples.where(~is_test), staging)
+    return promote_if_no_worse(staging, production, examples.where(is_test))
+
+
 def _select_from_silver(spark: SparkSession, data_dir: str, expression: str) -> DataFrame:
     read_current_posts(spark, data_dir).select(*SILVER_COLUMNS).createOrReplaceTempView(SILVER_VIEW)
     return spark.sql(f"SELECT pk_id, twitter_query, {expression} FROM {SILVER_VIEW}")

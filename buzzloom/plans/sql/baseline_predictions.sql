@@ -2,7 +2,10 @@
 -- uses: current_posts, post_tokens, baseline_models
 WITH cases AS (
     SELECT *, unnest(['all', 'early']) AS model
-    FROM (SELECT pk_id, twitter_query, text, unnest(['general', twitter_query]) AS label_set FROM current_posts WHERE lang = 'en')
+    FROM (
+        SELECT pk_id, twitter_query, text, unnest(['general', twitter_query]) AS label_set
+        FROM current_posts WHERE lang = 'en'
+    )
 ), evidence AS (
     SELECT pk_id, model, label_set, label, sum(log_likelihood) AS log_likelihood
     FROM cases JOIN post_tokens USING (pk_id) JOIN baseline_models USING (model, label_set, token) GROUP BY ALL

@@ -5,7 +5,8 @@ WITH RECURSIVE entries AS (
     UNION ALL
     SELECT call_id, id, entry_no + 1, regexp_extract(
         entry.rest,
-        $$(?s)^, \{'entity': ('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"), 'score': (nan|[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\}(.*)$$,
+        $$(?s)^, \{'entity': ('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"), $$
+            || $$'score': (nan|[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\}(.*)$$,
         ['quoted', 'score', 'rest']
     ) AS taken
     FROM entries WHERE taken['score'] <> ''

@@ -7,7 +7,8 @@ WITH keywords AS (
     FROM gold_keywords WHERE entity IS NOT NULL
 )
 SELECT
-    a.twitter_query, a.entity AS entity_a, b.entity AS entity_b, count(*) AS posts, a.alone AS posts_a, b.alone AS posts_b,
+    a.twitter_query, a.entity AS entity_a, b.entity AS entity_b, count(*) AS posts,
+    a.alone AS posts_a, b.alone AS posts_b,
     count(*) * a.all_posts / (a.alone * b.alone) AS lift
 FROM keywords AS a JOIN keywords AS b ON a.pk_id = b.pk_id AND a.entity < b.entity
 WHERE NOT list_has_any(string_split(a.entity, ' '), string_split(b.entity, ' '))

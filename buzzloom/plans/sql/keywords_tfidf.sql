@@ -6,8 +6,10 @@ WITH phrases AS (
     FROM post_tokens WHERE lang = 'en'
 ), scored AS (
     SELECT pk_id, twitter_query, entity, round(
-        count(*) * ln((SELECT count(text) FROM current_posts WHERE lang = 'en') / count(*) OVER (PARTITION BY entity)), 6
+        count(*) * ln((SELECT count(text) FROM current_posts WHERE lang = 'en') / count(*) OVER (PARTITION BY entity)),
+        6
     ) AS score
     FROM phrases WHERE entity IS NOT NULL GROUP BY pk_id, twitter_query, entity
 )
-SELECT *, (row_number() OVER (PARTITION BY pk_id ORDER BY score DESC, entity))::INT AS rank FROM scored QUALIFY rank <= 5
+SELECT *, (row_number() OVER (PARTITION BY pk_id ORDER BY score DESC, entity))::INT AS rank
+FROM scored QUALIFY rank <= 5

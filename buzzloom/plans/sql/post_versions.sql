@@ -6,6 +6,6 @@ SELECT
     public_metrics.reply_count, public_metrics.retweet_count,
     reply_settings, text,
     list_min(edit_history_tweet_ids::BIGINT[])::VARCHAR AS pk_id,
-    landed_at, geo.place_id
+    landed_at, geo.place_id, entities
 FROM raw_posts
 WHERE query_name IN ('kilnworks', 'hailstonedb')

@@ -7,6 +7,7 @@ WITH RECURSIVE posts AS (
 ), chains AS (
     SELECT id, parent_id, id AS root_id, 0 AS depth, target IS NOT NULL AS is_broken FROM linked WHERE parent_id IS NULL
     UNION ALL
-    SELECT linked.id, linked.parent_id, root_id, depth + 1, is_broken FROM linked JOIN chains ON linked.parent_id = chains.id
+    SELECT linked.id, linked.parent_id, root_id, depth + 1, is_broken
+    FROM linked JOIN chains ON linked.parent_id = chains.id
 )
 SELECT * FROM chains

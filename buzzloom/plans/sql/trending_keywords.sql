@@ -8,5 +8,6 @@ WITH counts AS (
     LEFT JOIN (SELECT twitter_query, week_start + 7 AS week_start, entity, posts AS earlier FROM counts)
         USING (twitter_query, week_start, entity)
 )
-SELECT *, (row_number() OVER (PARTITION BY twitter_query, week_start ORDER BY growth DESC, posts DESC, entity))::INT AS rank
+SELECT *,
+    (row_number() OVER (PARTITION BY twitter_query, week_start ORDER BY growth DESC, posts DESC, entity))::INT AS rank
 FROM compared WHERE posts > previous_posts QUALIFY rank <= 10

@@ -3,7 +3,8 @@ WITH days AS (
     SELECT twitter_query, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
     FROM newest_posts GROUP BY twitter_query
 ), counts AS (
-    SELECT twitter_query, day, count(pk_id) AS posts FROM days LEFT JOIN newest_posts USING (twitter_query, day) GROUP BY ALL
+    SELECT twitter_query, day, count(pk_id) AS posts
+    FROM days LEFT JOIN newest_posts USING (twitter_query, day) GROUP BY ALL
 )
 SELECT
     *,

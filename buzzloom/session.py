@@ -25,6 +25,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_default(spark: SparkSession, setting: str, value: str | int) -> None:
+    """Give a setting a value in this session, unless the cluster or the user has chosen one."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent actions at the same time and return their results in order.
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from buzzloom.functions.post_json import array_of_objects
 from buzzloom.functions.times import utc_stamp
-from buzzloom.sources.tables import batch_bytes
+from buzzloom.session import set_default
+from buzzloom.sources.tables import file_stream
 from buzzloom.storage.files import Files
 from buzzloom.storage.named_files import write_named_files
 
@@ -24,6 +25,9 @@ from buzzloom.storage.named_files import write_named_files
 _UNSAFE = r"[%/\\:*?\[\]{},=\x00-\x1f]|^[._]"
 _FILE_NAME = r"^(\d{8}_\d{6})(\.\d{6})?(?:_(-?\d+))?(?:_(\d+))?\.json$"
 
+_WHOLE_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_TASKS_PER_CORE = 2
+
 
 class LandingZone:
     """The landing folders under one root."""
@@ -50,17 +54,22 @@ class LandingZone:
         """The files that have landed so far, in the columns of `stream`."""
         pattern = f"{self.root}/*/{kind}"
         paths = [pattern] if Files(self.spark, self.root).any_match(pattern) else []
-        return _with_origin(self.spark.read.text(paths, wholetext=True))
+        return _with_origin(self.spark.read.load(paths, "binaryFile", _WHOLE_FILE))
 
     def stream(self, folders: Sequence[str] | None = None) -> DataFrame:
         """Each data file of the given folders, or of all, once and as it lands.
 
         A row holds the file's `body` and its origin: `query_name`, `file_name`, `landed_at`, `file_id`
         and `part`. A file that is named otherwise counts as landed when it was last modified.
+
+        Landed files are many and small, and Spark would list each in a task of its own and read only a
+        few per task. A micro-batch is bounded per core, so a few tasks per core do for both.
         """
+        tasks = _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        set_default(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
         pattern = "*" if folders is None else "{" + ",".join(map(folder_name, folders)) + "}"
-        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark))
-        return _with_origin(reader.text(f"{self.root}/{pattern}/data", wholetext=True))
+        files = file_stream(self.spark).load(f"{self.root}/{pattern}/data", "binaryFile", _WHOLE_FILE)
+        return _with_origin(files).coalesce(tasks)
 
 
 def split_into_posts(files: DataFrame) -> DataFrame:
@@ -78,6 +87,14 @@ def split_into_posts(files: DataFrame) -> DataFrame:
     )
 
 
+def holds_something() -> Column:
+    """Whether a row of `split_into_posts` is a post or a corrupt file.
+
+    A filter on `status` alone would be moved ahead of the split, and every file would be parsed twice.
+    """
+    return F.expr("position IS NOT NULL OR status = 'corrupt'")
+
+
 def folder_name(query_name: str) -> str:
     """The folder of a search: its name, as far as that is safe in a path."""
     return re.sub(_UNSAFE, lambda unsafe: f"%{ord(unsafe.group()):02X}", query_name)
@@ -115,5 +132,5 @@ def _with_origin(texts: DataFrame) -> DataFrame:
         f"coalesce({named_time}, _metadata.file_modification_time) AS landed_at",
         f"TRY_CAST({piece(3)} AS BIGINT) AS file_id",
         f"coalesce(TRY_CAST({piece(4)} AS INT), 0) AS part",
-        "value AS body",
+        "CAST(content AS STRING) AS body",
     )

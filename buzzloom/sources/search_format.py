@@ -27,7 +27,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from buzzloom.functions.search import Search
+from buzzloom.functions.search import Search, Term
 from buzzloom.schemas import POST_FIELDS
 from buzzloom.storage.files import Files
 from buzzloom.storage.named_files import arrow_file_system
@@ -178,8 +178,8 @@ def _without_reposts(posts: pa.RecordBatch) -> pa.RecordBatch:
     return posts.filter(keep)
 
 
-def _matching(posts: pa.RecordBatch, alternatives: list[list[str]]) -> pa.RecordBatch:
-    def holds_all(patterns: list[str]) -> pa.Array:
-        return reduce(pc.and_, (pc.match_substring_regex(posts["text"], pattern) for pattern in patterns))
+def _matching(posts: pa.RecordBatch, alternatives: list[list[Term]]) -> pa.RecordBatch:
+    def holds_all(terms: list[Term]) -> pa.Array:
+        return reduce(pc.and_, (pc.match_substring_regex(posts["text"], term.pattern) for term in terms))
 
     return posts.filter(reduce(pc.or_, map(holds_all, alternatives), pa.repeat(False, posts.num_rows)))

@@ -41,11 +41,12 @@ class SearchService:
 
         One scan of the feed serves many searches, and nothing is shuffled.
         """
-        originals = self.posts.where(~is_repost())
+        originals = self.posts.where(~is_repost()).withColumn("_lowered", F.lower("text"))
 
         def scan(some: Sequence[Search]) -> DataFrame:
-            names = F.array(*(F.when(search.finds(), search.name) for search in some)).cast("array<string>")
-            return originals.withColumn("query_name", F.explode(names)).where("query_name IS NOT NULL")
+            names = F.array(*(F.when(search.finds(F.col("_lowered")), search.name) for search in some))
+            found = originals.withColumn("query_name", F.explode(names.cast("array<string>")))
+            return found.where("query_name IS NOT NULL").drop("_lowered")
 
         starts = range(0, max(len(searches), 1), _SEARCHES_PER_SCAN)
         return reduce(DataFrame.union, (scan(searches[at : at + _SEARCHES_PER_SCAN]) for at in starts))

@@ -1,6 +1,7 @@
 """The input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from buzzloom.operators.versions import newest_versions, post_versions
 from buzzloom.schemas import INPUT_TABLES
@@ -19,15 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its present and future files, in batches that the cluster can hold."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes(spark))
+    """An input table as a stream of its present and future files."""
     # A stream takes a single file only through a pattern, hence the braces.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return file_stream(spark).schema(INPUT_TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """The input size at which a backlog is cut into several micro-batches."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that cuts a backlog into batches that the cluster can hold, and skips no file for its age."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def read_current_posts(spark: SparkSession, data_dir: str) -> DataFrame:

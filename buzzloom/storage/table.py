@@ -75,10 +75,8 @@ class Table:
         return reader.parquet(f"{self.path}/versions")
 
     def register(self, name: str) -> None:
-        """Let SQL read the table's present rows by name, as a temporary view that carries the comment."""
-        self.read().createOrReplaceTempView(f"{name}_rows")
-        comment = self.comment.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} COMMENT '{comment}' AS TABLE {name}_rows")
+        """Let this session's SQL read the table's present rows by name."""
+        self.read().createOrReplaceTempView(name)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows and return them as stored."""

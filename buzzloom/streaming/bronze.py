@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from buzzloom.catalog import job
-from buzzloom.functions.post_json import typed_fields
+from buzzloom.functions.post_json import extra_fields, typed_fields
 from buzzloom.operators.versions import flatten, union_tagged
 from buzzloom.schemas import SILVER_COLUMNS
-from buzzloom.sources.landing import LandingZone, split_into_posts
+from buzzloom.sources.landing import LandingZone, holds_something, split_into_posts
 from buzzloom.sources.tables import read_table, stream_table
 from buzzloom.storage.workspace import new_folder
 from buzzloom.streaming.stream_job import checkpointed
@@ -32,16 +33,21 @@ class BronzeIngest:
     """Appends every post of every landed file, once, to a Parquet table that is split by folder.
 
     Corrupt files go to the same table's `status=corrupt` partition. Posts and quarantine are thus written
-    in one pass and committed together.
+    in one pass and committed together. Given the `proposal` of a schema, posts keep its undeclared fields
+    too, in the column `extra`.
     """
 
-    def __init__(self, landing: LandingZone, folder: str):
+    def __init__(self, landing: LandingZone, folder: str, proposal: StructType | None = None):
         self._spark = landing.spark
         self._folder = folder
+        extra = extra_fields("post", proposal)
+        self._fields = (*BRONZE_FIELDS, *extra)
         self._rows = (
             split_into_posts(landing.stream())
-            .where("status != 'empty'")
-            .select("file_id", "file_name", "body", *typed_fields("post", BRONZE_FIELDS), "status", "query_name")
+            .select("*", *typed_fields("post", BRONZE_FIELDS))
+            .withColumns(extra)
+            .where(holds_something())
+            .select("file_id", "file_name", "body", *self._fields, "status", "query_name")
         )
 
     def start(self, interval: str | None = None) -> StreamingQuery:
@@ -51,7 +57,7 @@ class BronzeIngest:
 
     def posts(self) -> DataFrame:
         """The posts so far, nested as they landed, with the file and folder they came from."""
-        return self._stored().where("status = 'ok'").select("file_id", "query_name", *BRONZE_FIELDS)
+        return self._stored().where("status = 'ok'").select("file_id", "query_name", *self._fields)
 
     def quarantine(self) -> DataFrame:
         """The corrupt files so far, with their text."""

@@ -1,6 +1,5 @@
 """The whole chain as one job: load the silver table and keep predictions and keywords up with it."""
 
-import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from buzzloom.catalog import job
 from buzzloom.models.encoder import Encoder, Extractor
 from buzzloom.models.scoring import KEYWORDS_FUNCTION, Labeller, Routing
-from buzzloom.models.serving import ModelTooLarge
 from buzzloom.operators.versions import tag_folders
 from buzzloom.schemas import SINGLE_TOPIC_COLUMNS
 from buzzloom.session import together
@@ -25,8 +23,6 @@ from buzzloom.streaming.silver import SilverLoad, restore_landing_zone
 from buzzloom.streaming.stream_job import running
 from buzzloom.topics import HASHTAG, KILNWORKS, TECHNOLOGIES
 
-_log = logging.getLogger(__name__)
-
 _TABLE_FOLDERS = {
     "silver_posts": "silver/table",
     "quarantine": "silver/quarantine",
@@ -80,14 +76,11 @@ class Chain:
                 continue
 
     def register_functions(self) -> None:
-        """Make the chain's models callable from SQL, as far as they are small enough for that."""
-        try:
-            if self._labeller:
-                self._labeller.register(self.spark)
-            if self._extractor:
-                self._extractor.register(KEYWORDS_FUNCTION)
-        except ModelTooLarge as reason:
-            _log.warning("not all SQL functions are available: %s", reason)
+        """Make the chain's models callable from SQL."""
+        if self._labeller:
+            self._labeller.register(self.spark)
+        if self._extractor:
+            self._extractor.register(KEYWORDS_FUNCTION)
 
 
 def current_tables(spark: SparkSession, root: str) -> dict[str, Table]:

@@ -34,9 +34,11 @@ class AuthorPairing(StreamJob):
     )
 
     def __init__(self, posts: DataFrame, pages: DataFrame, folder: str, tolerance_seconds: int = 2):
-        users = pages.select("query_name", "landed_at", "page_id", F.posexplode_outer("users").alias("position", "user"))
-        sightings = users.selectExpr("*", "user.id AS author_id", "user.username", "user.public_metrics.followers_count")
-        super().__init__(posts.select(*_POST).unionByName(sightings.drop("user"), allowMissingColumns=True), folder)
+        page = ("query_name", "landed_at", "page_id")
+        sightings = pages.select(*page, F.posexplode_outer("users").alias("position", "user")).selectExpr(
+            *page, "position", "user.id AS author_id", "user.username", "user.public_metrics.followers_count"
+        )
+        super().__init__(posts.select(*_POST).unionByName(sightings, allowMissingColumns=True), folder)
         self._tolerance_seconds = tolerance_seconds
         self.table = Table(self.spark, f"{folder}/table", self._SCHEMA, "Landed posts with their author as landed")
         self.waiting = Table(self.spark, f"{folder}/waiting", self.stream.schema, "Rows that may yet find a partner")

@@ -4,14 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from buzzloom.catalog import job
-from buzzloom.functions.post_json import typed_fields
+from buzzloom.functions.post_json import extra_fields, typed_fields
 from buzzloom.operators.versions import flatten, rejection, tag_folders
 from buzzloom.schemas import SILVER_COLUMNS, SINGLE_TOPIC_COLUMNS
-from buzzloom.sources.landing import LandingZone, split_into_posts
+from buzzloom.sources.landing import LandingZone, holds_something, split_into_posts
 from buzzloom.sources.replay import Replay
-from buzzloom.sources.tables import read_table
+from buzzloom.sources.search_format import read_searches
+from buzzloom.sources.search_service import stored_searches
+from buzzloom.sources.tables import read_table, table_path
 from buzzloom.storage.silver_table import ORDERING_COLUMNS, SilverTable, checked_versions
 from buzzloom.storage.table import Batch
 from buzzloom.storage.workspace import new_folder
@@ -44,12 +47,18 @@ class SilverLoad(StreamJob):
         folder: str,
         sources: Sequence[Source] = TECHNOLOGIES,
         columns: Sequence[str] = SILVER_COLUMNS,
+        proposal: StructType | None = None,
     ) -> "SilverLoad":
-        """Load from landed JSON files. Corrupt files and rejected posts are quarantined with their text."""
+        """Load from landed JSON files. Corrupt files and rejected posts are quarantined with their text.
+
+        Given the `proposal` of a schema, the table keeps its undeclared fields too, in the column `extra`.
+        """
         files = tag_folders(landing.stream([source.folder for source in sources]), sources)
-        versions = flatten(split_into_posts(files).select("*", *typed_fields("post")))
+        extra = extra_fields("post", proposal)
+        columns = (*columns, *extra)
+        versions = flatten(split_into_posts(files).select("*", *typed_fields("post"))).withColumns(extra)
         checked = (
-            versions.where("status != 'empty'")
+            versions.where(holds_something())
             .withColumn("precedence", F.col("file_id"))
             .withColumn("reason", F.when(F.col("status") == "corrupt", "corrupt_file").otherwise(rejection()))
             .withColumn("content", F.expr("CASE WHEN reason IS NOT NULL THEN coalesce(to_json(post), body) END"))
@@ -90,6 +99,20 @@ def silver_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return load.silver.posts()
 
 
+@job
+def search_to_silver_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the technologies' searches straight into a silver table, with no landed files in between.
+
+    Unlike the poller, this also gets the posts that are indexed after newer ones.
+    """
+    folders = {source.folder for source in TECHNOLOGIES}
+    searches = [search for search in stored_searches(spark, data_dir) if search.name in folders]
+    found = read_searches(spark, table_path(data_dir, "feed_posts"), searches, streaming=True)
+    load = SilverLoad.from_rows(found.withColumn("landed_at", F.current_timestamp()), out_dir or new_folder(spark))
+    load.catch_up()
+    return load.silver.posts()
+
+
 def _load_files(
     spark: SparkSession, data_dir: str, folder: str, sources: Sequence[Source], columns: Sequence[str]
 ) -> DataFrame:

@@ -6,5 +6,8 @@ WITH paused AS (
 SELECT
     conversation_id, min(created_at) AS burst_start, max(created_at) AS burst_end,
     count(DISTINCT id) AS posts, count(DISTINCT author_id) AS authors
-FROM (SELECT *, count(*) FILTER (starts_burst) OVER (PARTITION BY conversation_id ORDER BY created_at) AS burst FROM paused)
+FROM (
+    SELECT *, count(*) FILTER (starts_burst) OVER (PARTITION BY conversation_id ORDER BY created_at) AS burst
+    FROM paused
+)
 GROUP BY conversation_id, burst HAVING posts >= 2

@@ -1,2 +1,2 @@
 -- uses: post_versions
-SELECT * EXCLUDE (landed_at, place_id) FROM post_versions
+SELECT * EXCLUDE (landed_at, place_id, entities) FROM post_versions

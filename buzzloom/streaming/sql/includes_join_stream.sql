@@ -1,5 +1,6 @@
 WITH sightings AS (
-    SELECT query_name, landed_at, page_id, unnest(users) AS entry, generate_subscripts(users, 1) AS place FROM landed_includes
+    SELECT query_name, landed_at, page_id, unnest(users) AS entry, generate_subscripts(users, 1) AS place
+    FROM landed_includes
 )
 SELECT post.query_name, id, post.landed_at, author_id, page_id, entry.username, entry.public_metrics.followers_count
 FROM raw_posts AS post

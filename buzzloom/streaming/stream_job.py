@@ -7,6 +7,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from buzzloom.session import set_default
 from buzzloom.sources.replay import Replay
 from buzzloom.storage.table import Batch
 
@@ -18,6 +19,8 @@ class StreamJob(ABC):
     that harmless, so a job can be stopped at any point and started again on the same folder.
     """
 
+    output_mode = "append"
+
     def __init__(self, stream: DataFrame, folder: str):
         self.spark = stream.sparkSession
         self.stream = stream
@@ -31,10 +34,13 @@ class StreamJob(ABC):
         """Look for new input every `interval`, such as '30 seconds'; without one, end when none is left."""
 
         def process(rows: DataFrame, number: int) -> None:
+            # The session is the stream's own copy. A cached batch lives too briefly to be worth compressing.
+            set_default(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false")
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.process(rows, Batch(stream_id, number))
 
-        return checkpointed(self.stream.writeStream.foreachBatch(process), self.folder, interval).start()
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(process)
+        return checkpointed(writer, self.folder, interval).start()
 
     def catch_up(self) -> None:
         """Process all input that is there now."""
@@ -52,7 +58,7 @@ def backfill(replays: Sequence[Replay], first: StreamJob, *downstream: StreamJob
     with running([first, *downstream], "0 seconds") as queries:
         while sum(replay.advance() for replay in replays):
             queries[0].processAllAvailable()
-        for query in queries[1:]:
+        for query in queries:
             query.processAllAvailable()
 
 

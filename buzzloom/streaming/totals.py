@@ -36,9 +36,9 @@ class LiveTotals(StreamJob):
         self.table = KeyedTable(self.spark, f"{folder}/table", self._SCHEMA, comment, ["twitter_query", "lang"])
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        sign = F.col(SIGN)
-        amounts = {"posts": sign, "impressions": sign * F.zeroifnull("impression_count"), "engagement": sign * engagement()}
-        add_to_totals(self.table, rows.withColumns(amounts), "posts", batch)
+        amounts = {"posts": F.lit(1), "impressions": F.zeroifnull("impression_count"), "engagement": engagement()}
+        signed = rows.withColumns({name: amount * F.col(SIGN) for name, amount in amounts.items()})
+        add_to_totals(self.table, signed, "posts", batch)
 
 
 class KeywordCounts(StreamJob):
@@ -56,8 +56,8 @@ class KeywordCounts(StreamJob):
     )
 
     def __init__(self, silver: SilverTable, folder: str, extractor: Extractor):
-        dated = silver.changes().where("created_at IS NOT NULL")
-        super().__init__(dated.select("twitter_query", utc_day("created_at").alias("day"), "lang", "text", SIGN), folder)
+        dated = silver.changes().where("created_at IS NOT NULL").withColumn("day", utc_day("created_at"))
+        super().__init__(dated.select("twitter_query", "day", "lang", "text", SIGN), folder)
         self._extractor = extractor
         comment = "Daily keyword counts of the current posts"
         self.table = KeyedTable(self.spark, f"{folder}/table", self._SCHEMA, comment, self._KEYS, "unix_date(day)")

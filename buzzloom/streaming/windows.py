@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
+from buzzloom.functions.posts import total
 from buzzloom.functions.text import ascii_lower
-from buzzloom.operators.ranking import top_k
+from buzzloom.functions.times import HOUR
+from buzzloom.operators.ranking import first_per_key, top_k
 from buzzloom.operators.versions import post_versions
 from buzzloom.session import together
 from buzzloom.sources.replay import Replay
@@ -16,59 +18,66 @@ from buzzloom.storage.workspace import new_folder
 from buzzloom.streaming.stream_job import StreamJob, backfill, cached
 
 
-class HourlyPopularity(StreamJob):
-    """Posts, impressions and likes per technology and hour, from flat post versions in `landed_at` order.
+class FirstLandings(StreamJob):
+    """Keeps each technology's posts as they first landed, from flat post versions in `landed_at` order.
 
     A row that lands more than `lateness_hours` after it was written, or has no creation time, goes to
-    `set_aside`. No later landing of a post can count, so Spark's state forgets the post from then on.
+    `set_aside` instead.
     """
 
     INPUT = ("twitter_query", "id", "created_at", "landed_at", "impression_count", "like_count")
-    _SCHEMA = "twitter_query STRING, window_start TIMESTAMP, posts BIGINT, impressions BIGINT, likes BIGINT"
 
     def __init__(self, versions: DataFrame, folder: str, lateness_hours: int = 24):
-        versions = versions.select(*self.INPUT)
+        super().__init__(versions.select(*self.INPUT), folder)
+        self.lateness_hours = lateness_hours
+        schema, keys = self.stream.schema, ["twitter_query", "id"]
+        comment = "Every post as it first landed in time"
+        self.table = KeyedTable(self.spark, f"{folder}/table", schema, comment, keys, by_id_range("id"))
+        self.set_aside = Table(self.spark, f"{folder}/set_aside", schema, "Rows that are late or timeless")
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
         delay = F.unix_micros("landed_at") - F.unix_micros("created_at")
-        checked = versions.withColumn("in_time", F.coalesce(delay <= lateness_hours * 3_600_000_000, F.lit(False)))
-
-        # The stream carries every row, and a marker for each post that it has not seen before. Spark follows
-        # the slower of the two watermarks, so a creation time in the future cannot make other rows late.
-        memory = f"{lateness_hours} hours 1 second"
-        markers = (
-            checked.where("in_time")
-            .selectExpr("twitter_query", "id", "greatest(created_at, landed_at) AS known_from")
-            .withWatermark("known_from", memory)
-            .dropDuplicatesWithinWatermark(["twitter_query", "id"])
-            .selectExpr("twitter_query", "id", "true AS in_time", "true AS is_new")
+        in_time = F.coalesce(delay <= self.lateness_hours * HOUR * 1_000_000, F.lit(False))
+        together(
+            rows.sparkSession,
+            lambda: insert_new(self.table, first_per_key(rows.where(in_time), self.table.keys, ["landed_at"]), batch),
+            lambda: self.set_aside.append(rows.where(~in_time), batch),
         )
-        super().__init__(checked.withWatermark("landed_at", memory).unionByName(markers, allowMissingColumns=True), folder)
 
-        keys = ["twitter_query", "window_start"]
-        comment = "Each technology's posts per hour"
-        self.table = KeyedTable(self.spark, f"{folder}/table", self._SCHEMA, comment, keys, by_hour("window_start"))
-        self.set_aside = Table(self.spark, f"{folder}/set_aside", versions.schema, "Rows that are late or timeless")
+
+class HourlyPopularity(StreamJob):
+    """Posts, impressions and likes per technology and hour.
+
+    Spark holds the totals of the open hours, and forgets an hour once no post can reach it in time.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, landings: FirstLandings, folder: str):
+        posts, lateness = landings.table.changes(), f"{landings.lateness_hours} hours"
+        # The clock adds a second watermark but no rows. Spark follows the slower of the two, so a creation
+        # time in the future cannot close the hours before it.
+        clock = posts.selectExpr("landed_at AS created_at").withWatermark("created_at", lateness)
+        hours = (
+            posts.withWatermark("created_at", lateness)
+            .unionByName(clock.where("created_at IS NULL"), allowMissingColumns=True)
+            .groupBy("twitter_query", F.window("created_at", "1 hour"))
+            .agg(
+                F.count("*").alias("posts"),
+                total("impression_count").alias("impressions"),
+                total("like_count").alias("likes"),
+            )
+            .selectExpr("twitter_query", "window.start AS window_start", "posts", "impressions", "likes")
+        )
+        super().__init__(hours, folder)
+        keys, comment = ["twitter_query", "window_start"], "Each technology's posts per hour"
+        self.table = KeyedTable(self.spark, f"{folder}/table", hours.schema, comment, keys, by_hour("window_start"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            first_landings = (
-                rows.where("in_time")
-                .groupBy("twitter_query", "id")
-                .agg(
-                    F.expr("count(is_new) AS posts"),
-                    F.expr("min_by(created_at, landed_at) AS created_at"),
-                    F.expr("min_by(coalesce(impression_count, 0), landed_at) AS impressions"),
-                    F.expr("min_by(coalesce(like_count, 0), landed_at) AS likes"),
-                )
-                .where("posts > 0")
-                .withColumn("window_start", F.window("created_at", "1 hour")["start"])
-            )
-            together(
-                rows.sparkSession,
-                lambda: add_to_totals(self.table, first_landings, "posts", batch),
-                lambda: self.set_aside.append(rows.where("NOT in_time"), batch),
-                # Spark saves its state only for rows that were read, and a repeated batch skips both writes.
-                rows.count,
-            )
+            # Spark saves its state only if the rows are read, which a repeated write would not do.
+            if rows.count():
+                self.table.put(rows.hint("rebalance"), batch)
 
 
 class HashtagWindows(StreamJob):
@@ -108,10 +117,11 @@ class HashtagWindows(StreamJob):
 def popularity_hourly_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each technology's posts per hour as they land, setting aside those more than a day late."""
     folder = out_dir or new_folder(spark)
-    versions = post_versions(read_table(spark, data_dir, "raw_posts")).select(*HourlyPopularity.INPUT)
+    versions = post_versions(read_table(spark, data_dir, "raw_posts")).select(*FirstLandings.INPUT)
     replay = Replay(versions, f"{folder}/input")
-    hourly = HourlyPopularity(replay.stream, f"{folder}/hourly")
-    backfill([replay], hourly)
+    landings = FirstLandings(replay.stream, f"{folder}/landings")
+    hourly = HourlyPopularity(landings, f"{folder}/hourly")
+    backfill([replay], landings, hourly)
     return hourly.table.read()
 
 

@@ -2,15 +2,20 @@
 
 import json
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from buzzloom.schemas import INPUT_TABLES, METRICS
+from buzzloom.storage.files import Files
 
 MONDAY = datetime(2024, 2, 5, tzinfo=UTC)
 
@@ -57,7 +62,8 @@ def json_body(*posts: dict) -> str:
 def arrow_table(schema: str, rows: list[dict] | list[tuple]) -> pa.Table:
     """Rows under a DDL schema, or under that of the named input table."""
     fields = to_arrow_schema(StructType.fromDDL(INPUT_TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: list[dict] | list[tuple]) -> DataFrame:
@@ -84,3 +90,29 @@ class Inbox:
         hidden = f"{self.path}/.incoming"
         pq.write_table(arrow_table(self._table, list(rows)), hidden)
         os.rename(hidden, f"{self.path}/{len(os.listdir(self.path))}.parquet")
+
+
+@contextmanager
+def failing_to_publish(path_part: str) -> Iterator[None]:
+    """Make a job stop after it has written rows, just before they would appear under a path with the given part."""
+    publish = Files.publish
+
+    def publish_or_fail(files: Files, staged: str, target: str) -> None:
+        if path_part in target:
+            raise OSError("made-up outage")
+        publish(files, staged, target)
+
+    with patch.object(Files, "publish", publish_or_fail), pytest.raises(Exception, match="made-up outage"):
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the length of a `with` block, after which they have Spark's defaults."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)

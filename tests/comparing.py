@@ -36,16 +36,19 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order."""
-    schema = expected.schema if isinstance(expected, DataFrame) else from_arrow_schema(expected.schema)
-    assert actual.schema.simpleString() == schema.simpleString(), f"{actual.schema} is not {schema}"
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} is not {_columns(expected)}"
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(map(_close, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual_rows) == len(expected_rows), f"got {len(actual_rows)} rows, expected {len(expected_rows)}"
 
 
+def _columns(result: DataFrame | pa.Table) -> str:
+    return (result.schema if isinstance(result, DataFrame) else from_arrow_schema(result.schema)).simpleString()
+
+
 def _in_utc(value):
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 

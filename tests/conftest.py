@@ -1,12 +1,45 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
+from buzzloom.catalog import all_jobs
 from buzzloom.session import build_session
 from tests.building import write_tables
+from tests.comparing import connect, defined_rows
 from tests.odd_tables import odd_tables
 
 
+class Collection:
+    """A folder of input tables and the jobs' results on it. Each job runs once, several at a time."""
+
+    def __init__(self, spark: SparkSession, kind: str, path: str, pool: ThreadPoolExecutor):
+        self.kind = kind
+        self.path = path
+        self._spark, self._pool, self._jobs = spark, pool, all_jobs()
+        self._started: dict[str, Future] = {}
+
+    def start(self, job: str) -> Future:
+        if job not in self._started:
+            self._started[job] = self._pool.submit(lambda: self._jobs[job](self._spark, self.path).toArrow())
+        return self._started[job]
+
+    def result(self, job: str) -> pa.Table:
+        return self.start(job).result()
+
+    def rows(self, job: str) -> list[dict]:
+        return self.result(job).to_pylist()
+
+    def defined(self, name: str) -> list[dict]:
+        """The rows of a SQL definition."""
+        return defined_rows(name, self.path).to_pylist()
+
+    def input(self, table: str) -> list[dict]:
+        return connect(self.path).sql(f"FROM {table}").to_arrow_table().to_pylist()
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC, with daylight saving, to expose any reliance on it."""
@@ -17,7 +50,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            "spark.log.level": "ERROR",
+            "spark.log.level": "OFF",
         },
     )
     yield session
@@ -25,15 +58,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
-@pytest.fixture
-def folder(tmp_path):
-    return str(tmp_path)
-
-
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     return write_tables(str(tmp_path_factory.mktemp("odd")), **odd_tables())
@@ -42,3 +70,21 @@ def odd_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(str(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture(scope="session", params=["odd", "sample", "empty"])
+def collection(request, spark):
+    """Each collection in turn. The jobs that the selected tests name in a `job` parameter are started ahead."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        tables = Collection(spark, request.param, request.getfixturevalue(f"{request.param}_dir"), pool)
+        for test in request.session.items:
+            parameters = test.callspec.params if hasattr(test, "callspec") else {}
+            if "job" in parameters and parameters.get("collection") == request.param:
+                tables.start(parameters["job"])
+        yield tables
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def folder(tmp_path):
+    return str(tmp_path)

@@ -6,7 +6,6 @@ are damaged on purpose.
 
 import json
 import random
-from datetime import timedelta
 
 from buzzloom.schemas import METRICS
 from tests.building import WORD_VECTORS, at, json_body
@@ -90,7 +89,8 @@ class _Dice(random.Random):
 
     def time(self):
         jitter = self.choice([0, 0, 0, 1e-6, 1, 2, 2 + 1e-6, 1800, 1800 + 1e-6, 3600, -1e-6])
-        return at(days=self.choice([0, 0, 1, 2, 5, 6, 7, 13, 14, 15, 35, 36]), hours=self.choice([0, 0, 23]), seconds=jitter)
+        day = self.choice([0, 0, 1, 2, 5, 6, 7, 13, 14, 15, 35, 36])
+        return at(days=day, hours=self.choice([0, 0, 23]), seconds=jitter)
 
     def user(self):
         return self.maybe(str(self.choice([5, 5, 5, 9, 11, 100, 2**62, *range(20, 40)])))
@@ -111,6 +111,7 @@ class _Dice(random.Random):
         def hashtag():
             return {"tag": self.choice(["Data", "data", "É", "é", "", None, *"abcdefghijkl"])}
 
+        mentions = [{"id": str(number % 30)}, None, {"id": str(number % 30)}, {"id": None}, {"id": "5"}][: number % 6]
         thread = [str(number), None, str(max(1, number - self.choice([0, 0, 0, 1, 2, 3])))]
         return {
             "id": str(number),
@@ -126,7 +127,7 @@ class _Dice(random.Random):
             "edit_history_tweet_ids": self.choice([thread] * 12 + [None, [], [None], ["2"]]),
             "referenced_tweets": self.some(link, 2),
             "geo": self.maybe({"place_id": self.choice(["0a", "0b", "0c", "ff", None])}, 0.4),
-            "entities": self.maybe({"hashtags": self.some(hashtag, 6)}),
+            "entities": self.maybe({"hashtags": self.some(hashtag, 6), "mentions": mentions}),
         }
 
     def account(self, user):
@@ -142,14 +143,16 @@ class _Dice(random.Random):
 
     def place(self, place):
         code = self.choice(["XA", "xa", None])
-        return {"id": place, "full_name": self.choice(['Port "A"', "Hill", None]), "country_code": code, "place_type": "city"}
+        name = self.choice(['Port "A"', "Hill", None])
+        return {"id": place, "full_name": name, "country_code": code, "place_type": "city"}
 
 
 def odd_tables(seed: int = 0) -> dict[str, list]:
     dice = _Dice(seed)
     landings = {(dice.randint(1, 250), dice.choice(FOLDERS), dice.time()): None for _ in range(600)}
     raw_posts = [{**dice.post(number), "query_name": name, "landed_at": time} for number, name, time in landings]
-    seen = {(dice.randint(230, 270), dice.choice(FOLDERS[3:5] + ["unpolled"]), dice.time().date()): None for _ in range(200)}
+    polled_daily = [*FOLDERS[3:5], "unpolled"]
+    seen = {(dice.randint(230, 270), dice.choice(polled_daily), dice.time().date()): None for _ in range(200)}
     snapshots = [{**dice.post(number), "query_name": name, "snapshot_date": day} for number, name, day in seen]
     labels = {"general": ["b", "a", "B"], "kilnworks": ["praise", "complaint"], "other": ["only"]}
     examples = [
@@ -176,7 +179,11 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
             for name in (*(search[0] for search in SEARCHES), "unknown")
             for minutes in (-5000, 100, 100, 100.01, 130, 200, 9000)[dice.randint(0, 1) : dice.randint(6, 7)]
         ],
-        "labelled_posts": [*examples, (900, "general", "!", "wordless", None), (901, "hailstone", "?", "late", at(days=40))],
+        "labelled_posts": [
+            *examples,
+            (900, "general", "!", "wordless", None),
+            (901, "hailstone", "?", "late", at(days=40)),
+        ],
         "extractor_calls": [(number, str(number // 2), text) for number, text in enumerate(AWKWARD_RESPONSES)],
         "word_vectors": list(WORD_VECTORS.items()),
     }
@@ -196,7 +203,8 @@ def _body(dice: _Dice) -> str:
     posts = json.loads(json_body(*(dice.post(number) for number in dice.sample(range(1, 120), 8))))
     posts[0].pop("id")
     posts[1]["created_at"] = dice.choice(["unknown", 1707091200, None])
-    posts[2]["public_metrics"] = {"like_count": dice.choice(["n/a", "12", 1.5, 1.0, True, [1], None]), "reply_count": -3}
+    not_a_count = dice.choice(["n/a", "12", 1.5, 1.0, True, [1], None])
+    posts[2]["public_metrics"] = {"like_count": not_a_count, "reply_count": -3}
     posts[3][dice.choice(["source", "withheld"])] = dice.choice([True, 1, 0.5, {"codes": ["XA"]}])
     posts[4]["public_metrics"] = {"like_count": 1, "bookmark_count": dice.choice([1, "n/a"])}
     return json.dumps(posts, ensure_ascii=dice.random() < 0.5)
