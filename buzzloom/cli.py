@@ -3,12 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from buzzloom.catalog import all_jobs
+from buzzloom.catalog import Job, all_jobs
 from buzzloom.models.classifiers import save_classifiers
 from buzzloom.models.encoder import Encoder
 from buzzloom.models.scoring import KEYWORDS_FUNCTION, Labeller, Routing
@@ -43,16 +44,23 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    """Tell what a job does and which parameters it takes."""
+    function = _job(options.job)
+    print(inspect.getdoc(function))
+    for parameter in _parameters(function).values():
+        print(f"  {parameter.name} (default: {parameter.default})")
+
+
 def _run(options: argparse.Namespace) -> DataFrame:
     """Run a job on a folder of input tables."""
-    function = all_jobs().get(options.job)
-    if function is None:
-        raise SystemExit(f"there is no job named {options.job!r}; see `buzzloom list`")
-    if options.out_dir is None:
-        return function(build_session(), options.data_dir)
-    if "out_dir" not in inspect.signature(function).parameters:
-        raise SystemExit(f"{options.job} keeps no tables of its own; use --save to store its result")
-    return function(build_session(), options.data_dir, options.out_dir)
+    function = _job(options.job)
+    parameters = _parameters(function)
+    given = dict(options.set, **({"out_dir": options.out_dir} if options.out_dir else {}))
+    if unknown := given.keys() - parameters.keys():
+        raise SystemExit(f"{options.job} takes no {', '.join(sorted(unknown))}; see `buzzloom describe {options.job}`")
+    arguments = {name: _parsed(text, parameters[name].annotation) for name, text in given.items()}
+    return function(build_session(), options.data_dir, **arguments)
 
 
 def _poll(options: argparse.Namespace) -> DataFrame:
@@ -121,6 +129,24 @@ def _sql(options: argparse.Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
+def _job(name: str) -> Job:
+    if (function := all_jobs().get(name)) is None:
+        raise SystemExit(f"there is no job named {name!r}; see `buzzloom list`")
+    return function
+
+
+def _parameters(function: Job) -> dict[str, inspect.Parameter]:
+    """A job's parameters after `spark` and `data_dir`."""
+    return dict(list(inspect.signature(function).parameters.items())[2:])
+
+
+def _parsed(text: str, annotation: type) -> object:
+    """The text as a value of a parameter's type. A time without a zone is in UTC."""
+    kind = next(iter(get_args(annotation)), annotation)
+    value = kind.fromisoformat(text) if kind in (date, datetime) else kind(text)
+    return value.replace(tzinfo=value.tzinfo or UTC) if kind is datetime else value
+
+
 def _source(text: str) -> Source:
     folder, _, tag = text.rpartition("=")
     return Source(folder or tag, tag)
@@ -149,9 +175,11 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_list)
+    command(_describe).add_argument("job")
     run = command(_run, data, result)
     run.add_argument("job")
     run.add_argument("--out-dir", help="where the job keeps its tables and its progress")
+    run.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a job parameter")
     command(_poll, data, landing, result).add_argument("query_name")
     export = command(_export, data, result)
     export.add_argument("query_name")

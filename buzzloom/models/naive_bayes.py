@@ -21,9 +21,16 @@ def usable_examples(labelled_posts: DataFrame) -> DataFrame:
     return labelled_posts.dropna(subset=["label_set", "text", "label"])
 
 
+def count_tokens(examples: DataFrame, text_tokens: Column, *also_by: str) -> DataFrame:
+    """The `occurrences` of each `token` per set and label. The null token occurs once in every example."""
+    token = F.explode(F.array_append(text_tokens, F.lit(None).cast("string")))
+    occurrences = examples.select(*_LABEL, *also_by, token.alias("token"))
+    return occurrences.groupBy(occurrences.columns).agg(F.count("*").alias("occurrences"))
+
+
 def fit_multinomial(examples: DataFrame) -> DataFrame:
     """The baseline: multinomial naive Bayes over token counts, with add-one smoothing."""
-    return _token_statistics(examples, tokens("text")).selectExpr(
+    return _with_totals(count_tokens(usable_examples(examples), tokens("text"))).selectExpr(
         *_LABEL,
         "token",
         "occurrences",
@@ -34,7 +41,12 @@ def fit_multinomial(examples: DataFrame) -> DataFrame:
 
 
 def fit_complement(examples: DataFrame) -> DataFrame:
-    """The production learner: complement naive Bayes over `present_tokens` (Rennie et al., ICML 2003).
+    """The production learner: complement naive Bayes over `present_tokens`."""
+    return complement_parameters(count_tokens(usable_examples(examples), present_tokens("text")))
+
+
+def complement_parameters(counts: DataFrame) -> DataFrame:
+    """Complement naive Bayes (Rennie et al., ICML 2003) from the result of `count_tokens`.
 
     A token speaks for a label as far as it is rare in all other labels. Those have far more examples,
     which makes small and uneven label sets much easier to learn. The evidence is spread over the other
@@ -43,7 +55,7 @@ def fit_complement(examples: DataFrame) -> DataFrame:
     other_tokens = "set_tokens - label_tokens + vocabulary"
     # The term ln(token_total + 1) is the same for every label; with it, unseen tokens share one value.
     rarity = "ln((token_total + 1) / (token_total - occurrences + 1))"
-    return _token_statistics(examples, present_tokens("text")).selectExpr(
+    return _with_totals(counts).selectExpr(
         *_LABEL,
         "token",
         "occurrences",
@@ -116,17 +128,14 @@ def token_weights(parameters: DataFrame) -> DataFrame:
     return seen.join(labels, "label_set").selectExpr(*_LABEL, "coalesce(token, '') AS token", weight)
 
 
-def _token_statistics(examples: DataFrame, text_tokens: Column) -> DataFrame:
-    """Counts per set, label and token, beside the totals of their token, their label and their set."""
-    token = F.explode(F.array_append(text_tokens, F.lit(None).cast("string"))).alias("token")
+def _with_totals(counts: DataFrame) -> DataFrame:
+    """The counts beside the totals of their token, their label and their set."""
     same_token = Window.partitionBy("label_set", "token")
-    counts = (
-        usable_examples(examples)
-        .select(*_LABEL, token)
-        .groupBy(*_LABEL, "token")
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("token_total", F.sum("occurrences").over(same_token))
-        .withColumn("stands_for_token", F.col("label") == F.min("label").over(same_token))
+    counts = counts.withColumns(
+        {
+            "token_total": F.sum("occurrences").over(same_token),
+            "stands_for_token": F.col("label") == F.min("label").over(same_token),
+        }
     )
     totals = (
         counts.groupBy(_LABEL)

@@ -118,19 +118,30 @@ def posts_by_country(placed_posts: DataFrame) -> DataFrame:
 
 @job
 def author_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the author table: each user's latest profile."""
+    """Build the author table: each user's latest profile.
+
+    A user lands with every page that holds a post of theirs. The last of these sightings supplies the whole
+    profile, and `sightings` counts them all.
+    """
     return store(latest_profiles(_includes(spark, data_dir)), out_dir, "Each user's latest profile")
 
 
 @job
 def author_profile_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the table of how authors' names, locations and badges changed."""
+    """Build the table of how authors' names, locations and badges changed.
+
+    A row is valid from the landing that first showed its values until the one that changed them. Follower
+    counts change all the time and start no row.
+    """
     return store(profile_history(_includes(spark, data_dir)), out_dir, "Each user's profiles over time")
 
 
 @job
 def posts_with_author_and_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand each current post with its author and its place."""
+    """Expand each current post with its author and its place.
+
+    Both are taken as they last landed. A post whose author or place never landed stays, with nulls.
+    """
     includes = _includes(spark, data_dir)
     expanded = with_place(with_author(read_current_posts(spark, data_dir), includes), includes)
     author = ("author_id", "username", "verified", "followers_count")
@@ -139,13 +150,21 @@ def posts_with_author_and_place(spark: SparkSession, data_dir: str) -> DataFrame
 
 @job
 def followers_at_post_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each current post its author's follower count at the time, and its impressions per follower."""
+    """Give each current post its author's follower count at the time, and its impressions per follower.
+
+    The count is the last that had landed when the post was written, so followers that the post itself won do
+    not dilute its reach.
+    """
     return reach_per_follower(read_current_posts(spark, data_dir), _includes(spark, data_dir))
 
 
 @job
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each technology's twenty most active authors, and how much of its talk they make up."""
+    """Each technology's twenty most active authors, and how much of its talk they make up.
+
+    `cumulative_share` adds up the authors down to this rank. Many posts with few `distinct_texts` give a robot
+    away.
+    """
     leaders = with_author(most_active_authors(read_current_posts(spark, data_dir)), _includes(spark, data_dir))
     figures = ("posts", "distinct_texts", "engagement", "cumulative_share")
     return leaders.select("twitter_query", "author_id", "rank", "username", *figures)
@@ -153,13 +172,20 @@ def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def top_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty accounts that the most people address when they write about each technology."""
+    """The twenty accounts that the most people address when they write about each technology.
+
+    Accounts rank by the distinct other `authors` who mention them, then by `posts`.
+    """
     return most_mentioned_users(read_current_posts(spark, data_dir))
 
 
 @job
 def popularity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the technologies by the country that their posts were sent from."""
+    """Compare the technologies by the country that their posts were sent from.
+
+    `share` is the technology's part of both technologies' posts from there. Most posts name no known place;
+    they form the row with a null `country_code`.
+    """
     return posts_by_country(with_place(read_current_posts(spark, data_dir), _includes(spark, data_dir)))
 
 

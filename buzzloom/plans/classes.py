@@ -96,27 +96,43 @@ def class_keywords(labelled: DataFrame, count: int = 10) -> DataFrame:
 
 @job
 def class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each technology's English posts divide over the production classifiers' labels."""
+    """Show how each technology's English posts divide over the production classifiers' labels.
+
+    `classifier` is 'general' for topics and 'technology' for the technology's own classes. Posts without a
+    label have a row too, so each classifier's shares add up to 1.
+    """
     labeller = Labeller.publish(read_table(spark, data_dir, "labelled_posts"), new_folder(spark))
     return class_shares(labeller.predictions(read_current_posts(spark, data_dir)))
 
 
 @job
 def class_engagement_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each technology's baseline classes, such as complaints or praise, from week to week."""
+    """Follow each technology's baseline classes, such as complaints or praise, from week to week.
+
+    One row per technology, week and class, with its share of the week's labelled posts and the engagement that
+    they drew.
+    """
     posts = read_current_posts(spark, data_dir).withColumn("engagement", engagement())
     return weekly_class_engagement(with_own_class(posts, fit_baseline(spark, data_dir), "created_at", "engagement"))
 
 
 @job
 def label_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which weeks the talk moved away from what the classifiers learned, so that retraining is due."""
+    """Show in which weeks the talk moved away from what the classifiers learned, so that retraining is due.
+
+    One row per technology and week. `drift` runs from 0, when the baseline's classes are mixed as in its
+    examples, towards 1.
+    """
     parameters = fit_baseline(spark, data_dir)
     return weekly_label_drift(with_own_class(read_current_posts(spark, data_dir), parameters, "created_at"), parameters)
 
 
 @job
 def keywords_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each technology's baseline classes by their ten most frequent keywords."""
+    """Describe each technology's baseline classes by their ten most frequent keywords.
+
+    `share` is the part of the class's posts that have the keyword. It shows what the complaints or the praise
+    are about.
+    """
     posts = with_keyword_list(read_current_posts(spark, data_dir), Encoder(read_table(spark, data_dir, "word_vectors")))
     return class_keywords(with_own_class(posts, fit_baseline(spark, data_dir), "keywords"))

@@ -118,38 +118,62 @@ def mutual_circles(posts: DataFrame) -> DataFrame:
 
 @job
 def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each conversation among the current posts."""
+    """Summarise each conversation among the current posts.
+
+    Its posts, participants, time span and engagement. `opener_id` is the author of the post that began it, and
+    null if that post was not collected.
+    """
     return summarise_conversations(read_current_posts(spark, data_dir))
 
 
 @job
 def first_reply_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how often and how fast each technology's community answers a new post."""
+    """Compare how often and how fast each technology's community answers a new post.
+
+    Of the conversations `opened` in a week, those are `answered` in which someone but the opener wrote. The
+    wait is that for the first such post.
+    """
     columns = ("pk_id", "twitter_query", "conversation_id", "author_id", "created_at")
     return first_reply_times(materialize(read_current_posts(spark, data_dir).select(*columns)))
 
 
 @job
 def reply_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every reply up to the first collected post of its chain, however deep that is."""
+    """Follow every reply up to the first collected post of its chain, however deep that is.
+
+    One row per post id of any folder. `depth` counts the steps to `root_id`, and `is_broken` tells that the
+    root itself answers a post that cannot be followed.
+    """
     return reply_chains(read_table(spark, data_dir, "raw_posts"))
 
 
 @job
 def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each post of the feed spread through reposts, quotes and quotes of quotes."""
+    """Measure how far each post of the feed spread through reposts, quotes and quotes of quotes.
+
+    One row per post that began a cascade, with the number, depth, authors and impressions of all that descends
+    from it.
+    """
     return cascades(read_table(spark, data_dir, "feed_posts"))
 
 
 @job
 def author_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the users around each technology by the replies they draw from other influential users."""
+    """Rank the users around each technology by the replies they draw from other influential users.
+
+    `influence` is PageRank with damping 0.85 over who replies to whom, weighted by the number of replies. It
+    sums to 1 per technology. Replies to oneself do not count.
+    """
     return reply_influence(read_current_posts(spark, data_dir))
 
 
 @job
 def reply_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group authors into circles that are connected by replies in both directions."""
+    """Group authors into circles that are connected by replies in both directions.
+
+    Two users are `partners` if each has replied to the other, and a circle is all who are linked through
+    partners. It is named after its least user id.
+    """
     return mutual_circles(read_current_posts(spark, data_dir))
 
 

@@ -97,7 +97,11 @@ def audit_gold(tables: Mapping[str, Table]) -> DataFrame:
 
 @job
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring silver and gold up to date, publish the dashboard's tables from them, and return its scorecard."""
+    """Bring silver and gold up to date, publish the dashboard's tables from them, and return its scorecard.
+
+    The scorecard has one row per technology and week: its posts, authors and engagement, and its most frequent
+    topic, class and keyword.
+    """
     folder = out_dir or new_folder(spark)
     labeller = Labeller.publish(read_table(spark, data_dir, "labelled_posts"), f"{folder}/classifiers")
     load = partial(SilverLoad.from_rows, stream_table(spark, data_dir, "raw_posts"))

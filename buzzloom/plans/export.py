@@ -1,6 +1,5 @@
 """The daily poller: each search's whole window as a flat CSV beside the raw JSON."""
 
-import uuid
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -15,7 +14,7 @@ from buzzloom.schemas import METRICS
 from buzzloom.session import together
 from buzzloom.sources.landing import folder_name, json_path
 from buzzloom.sources.search_service import SearchService, data_files, paginate, stored_searches
-from buzzloom.storage.files import Files
+from buzzloom.storage.files import Files, staging_folder
 from buzzloom.storage.named_files import write_named_files
 from buzzloom.storage.workspace import materialize, new_folder
 
@@ -47,27 +46,28 @@ class SnapshotExport:
 
     def write(self, service: SearchService, searches: Sequence[Search], day: date) -> None:
         """Export all that the searches match, whatever their marks, from one scan of the feed."""
-        fetch, staged = ["query_name"], f"{self.root}/_staged/{uuid.uuid4().hex}"
-        matches = materialize(service.find([search._replace(since_id=None) for search in searches]))
+        # While they are staged, searches go by their number, because names need not be safe as partitions.
+        names = F.lit([search.name for search in searches]).cast("array<string>")
+        found = service.find([search._replace(since_id=None) for search in searches])
+        matches = materialize(found.withColumn("_search", F.array_position(names, F.col("query_name"))))
+        fetch, staged = ["_search"], staging_folder(self.root)
         pages = paginate(matches, fetch)
 
         def write_json(files: DataFrame, kind: str) -> None:
-            write_named_files(files.withColumn("path", json_path(kind, F.lit(f"{day:%Y%m%d}"))), staged)
+            stem = F.format_string(f"_search=%d/{kind}/{day:%Y%m%d}", "_search")
+            write_named_files(files.withColumn("path", json_path(stem)), f"{staged}/json")
 
-        names = F.lit([search.name for search in searches]).cast("array<string>")
-        number = F.array_position(names, F.col("query_name"))
         flat = matches.selectExpr(
-            "id", "nullif(text, '') AS text", "created_at", "nullif(lang, '') AS lang", "public_metrics.*", "query_name"
+            "id", "nullif(text, '') AS text", "created_at", "nullif(lang, '') AS lang", "public_metrics.*", "_search"
         )
-        csv = flat.withColumn("query_name", number).write.options(**_CSV).partitionBy("query_name")
         together(
             self.spark,
-            lambda: csv.csv(f"{staged}/_csv"),
+            lambda: flat.write.options(**_CSV).partitionBy("_search").csv(f"{staged}/csv"),
             lambda: write_json(data_files(pages, fetch), "data"),
             lambda: write_json(service.includes_files(pages, fetch), "includes"),
         )
-        for at, search in enumerate(searches, start=1):
-            self._publish(f"{staged}/{folder_name(search.name)}", f"{staged}/_csv/query_name={at}", search.name, day)
+        for number, search in enumerate(searches, start=1):
+            self._publish(f"{staged}/json/_search={number}", f"{staged}/csv/_search={number}", search.name, day)
 
     def folder(self, query_name: str, day: date) -> str | None:
         """The revision that is in force, if the day was exported."""
@@ -106,7 +106,11 @@ def daily_snapshot_export(
     query_name: str | None = None,
     day: date | None = None,
 ) -> DataFrame:
-    """Export one search, or all, under `day` and return the CSV rows. The day defaults to the feed's last."""
+    """Export one search, or all, under `day` and return the CSV rows. The day defaults to the feed's last.
+
+    Marks play no part, so the export catches what the real-time poller missed and shows counts as they have
+    grown. CSV cannot tell an empty text from a missing one, so both come back as null.
+    """
     service = SearchService.from_tables(spark, data_dir)
     searches = stored_searches(spark, data_dir, query_name)
     day = day or service.posts.agg(utc_day(F.coalesce(F.max("indexed_at"), F.current_timestamp()))).first()[0]

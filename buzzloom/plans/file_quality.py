@@ -132,7 +132,11 @@ def weekly_drift(fields: DataFrame) -> DataFrame:
 
 @job
 def landed_files_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every landed file and post, and quarantine those that cannot be loaded with their text and reason."""
+    """Check every landed file and post, and quarantine those that cannot be loaded with their text and reason.
+
+    One row per file, whose `status` is 'ok', 'empty' or 'corrupt'. Its posts are counted as lacking an id,
+    lacking an edit history, or accepted; `bad_values` are accepted posts with an unreadable time or count.
+    """
     checked = materialize(check_posts(read_table(spark, data_dir, "landed_files")))
     rejected = checked.where("reason IS NOT NULL").select("file_id", "query_name", "position", "reason", "content")
     store(rejected, out_dir, "Corrupt files and rejected posts")
@@ -141,7 +145,12 @@ def landed_files_validation(spark: SparkSession, data_dir: str, out_dir: str | N
 
 @job
 def landed_schema_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List every field in each folder's landed JSON, and store a schema proposal for the folder."""
+    """List every field in each folder's landed JSON, and store a schema proposal for the folder.
+
+    One row per folder and path to a value, such as `entities.hashtags[].tag`, with the narrowest type that fits
+    all its values, the posts that have it, and when it was first and last seen. The loads use a declared
+    schema; this shows what that leaves out, and `proposed_schema` lets them keep it.
+    """
     fields = materialize(infer_fields(read_table(spark, data_dir, "landed_files"), ["query_name"]))
     store(propose_schemas(fields), out_dir, "The schema that each folder's landed JSON suggests")
     return fields.drop("steps")
@@ -149,7 +158,11 @@ def landed_schema_inference(spark: SparkSession, data_dir: str, out_dir: str | N
 
 @job
 def schema_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that appear, vanish or change type in the landed files from week to week."""
+    """The fields that appear, vanish or change type in the landed files from week to week.
+
+    Each folder's week is compared with its last earlier week that had posts. This warns of changes in the
+    service that the loads would silently turn into nulls.
+    """
     files = read_table(spark, data_dir, "landed_files").withColumn("week_start", week_start("landed_at"))
     return weekly_drift(materialize(infer_fields(files, ["query_name", "week_start"])))
 

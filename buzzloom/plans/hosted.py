@@ -33,15 +33,17 @@ def completion_requests(posts: DataFrame, size: int = MAX_PROMPTS) -> DataFrame:
 
 
 def label_remotely(
-    posts: DataFrame, service: HostedService, models: Mapping[str, str], path: str, parallel_calls: int = 8
+    posts: DataFrame, service: HostedService, models: Mapping[str, str], path: str, parallel_calls: int | None = None
 ) -> DataFrame:
-    """Label each post with the hosted model of its technology, with at most `parallel_calls` under way.
+    """Label each post with the hosted model of its technology. `parallel_calls` keeps to a rate limit.
 
     Calls are slow and paid for. A repeated text is sent once, and the answers are stored at `path` before
     they are used, so that no retry of a later step asks again.
     """
     question = ["twitter_query", "text"]
-    asked = posts.select(question).distinct().repartition(parallel_calls)
+    asked = posts.select(question).distinct()
+    if parallel_calls:
+        asked = asked.repartition(parallel_calls)
     labels = [F.lit(None).cast("string")]
     for at, (tag, model) in enumerate(models.items()):
         own_text = F.when(F.col("twitter_query") == tag, F.col("text"))
@@ -67,7 +69,11 @@ def classify_with_hosted_models(
 
 @job
 def prompt_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the English posts as requests for an outside classifier, and return each post's place in them."""
+    """Store the English posts as requests for an outside classifier, and return each post's place in them.
+
+    A request holds up to 2047 prompts of one technology, in the order of their ids. `batch_no` and
+    `batch_position` count from 0 and lead from an answer back to its post.
+    """
     requests = store(completion_requests(read_current_posts(spark, data_dir)), out_dir, "Batched completion requests")
     entries = requests.selectExpr("*", "posexplode(arrays_zip(pk_ids, prompt)) AS (batch_position, entry)")
     return entries.selectExpr("entry.pk_ids AS pk_id", "twitter_query", "batch_no", "batch_position", "entry.prompt")

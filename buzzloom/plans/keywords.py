@@ -113,7 +113,11 @@ def with_keyword_list(posts: DataFrame, extractor: Extractor) -> DataFrame:
 
 @job
 def keyword_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn an outside extractor's encoded answers into typed rows, and quarantine the damaged answers."""
+    """Turn an outside extractor's encoded answers into typed rows, and quarantine the damaged answers.
+
+    One row per entry, numbered from 1. An answer is read up to its first irregularity, so a cut-off one keeps
+    its whole entries. One without any gives a row with `entry_no` 0.
+    """
     keywords, damaged = decode_responses(read_table(spark, data_dir, "extractor_calls"))
     store(damaged, out_dir, "Extractor answers that could not be read to their end")
     return keywords
@@ -121,25 +125,41 @@ def keyword_decode(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 @job
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each technology's twenty most frequent keywords with their mean score."""
+    """Each technology's twenty most frequent keywords with their mean score.
+
+    The keywords are those of `gold_keywords`, so only a post's current version counts. Ties go to the first in
+    alphabetical order.
+    """
     return most_frequent_keywords(keyword_rows(*_posts_and_encoder(spark, data_dir)))
 
 
 @job
 def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten keywords per technology and week that grew most against the week before."""
+    """The ten keywords per technology and week that grew most against the week before.
+
+    `growth` is (posts + 1) / (previous posts + 1), which keeps new keywords finite and stops single mentions
+    from leading. Only keywords that gained posts are ranked.
+    """
     return fastest_growing_keywords(keyword_rows(*_posts_and_encoder(spark, data_dir)))
 
 
 @job
 def distinctive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which keywords belong more to one technology than to the other."""
+    """Show which keywords belong more to one technology than to the other.
+
+    `ratio` compares a keyword's smoothed shares of the two technologies' posts with keywords. Above 1 it leans
+    to the first technology, below 1 to the second.
+    """
     return keyword_leanings(with_keyword_list(*_posts_and_encoder(spark, data_dir)))
 
 
 @job
 def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keywords that are extracted from the same posts, per technology, with their lift."""
+    """The keywords that are extracted from the same posts, per technology, with their lift.
+
+    A pair needs two posts and no word in common. `lift` is how many times more often the two occur together
+    than they would by chance.
+    """
     return keyword_lift(with_keyword_list(*_posts_and_encoder(spark, data_dir)))
 
 

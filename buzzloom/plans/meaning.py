@@ -37,13 +37,21 @@ def themes(vectors: DataFrame, count: int = 11) -> DataFrame:
 
 @job
 def similar_posts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each English post, the five posts about the rival technology that are closest in meaning."""
+    """For each English post, the five posts about the rival technology that are closest in meaning.
+
+    `similarity` is the true cosine of the two posts' vectors. Only nearby posts are compared, so a few of the
+    closest can be missed.
+    """
     return closest_rival_posts(_vectors(spark, data_dir))
 
 
 @job
 def post_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover eleven themes in each technology's English posts, as many as it has hand-made classes."""
+    """Discover eleven themes in each technology's English posts, as many as it has hand-made classes.
+
+    K-means over the posts' unit vectors. One row per post that has a vector, with its `cluster` and its squared
+    `distance` to that cluster's mean; the nearest posts are the most typical.
+    """
     return themes(_vectors(spark, data_dir))
 
 

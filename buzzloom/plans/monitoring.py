@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from buzzloom.catalog import job
 from buzzloom.functions.posts import as_number
 from buzzloom.functions.times import HOUR, utc_day
-from buzzloom.operators.joins import look_up
+from buzzloom.operators.joins import look_up, not_matching
 from buzzloom.operators.ordered import in_order, max_before
 from buzzloom.operators.versions import post_versions, version_sequence
 from buzzloom.plans.polling import RunLog
@@ -46,7 +46,7 @@ def missed_posts(snapshots: DataFrame, raw_posts: DataFrame) -> DataFrame:
     """The snapshots' posts that never landed. Those `below_mark` are out of the real-time poller's reach."""
     post = ["query_name", "id"]
     missed = (
-        snapshots.join(raw_posts.select(post).distinct(), post, "left_anti")
+        not_matching(snapshots, raw_posts.select(post).distinct())
         .groupBy(post)
         .agg(
             F.min("snapshot_date").alias("first_snapshot"),
@@ -125,7 +125,11 @@ def shared_threads(versions: DataFrame) -> DataFrame:
 
 @job
 def high_water_marks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild each folder's mark landing by landing, and store the last one for the poller of `out_dir`."""
+    """Rebuild each folder's mark landing by landing, and store the last one for the poller of `out_dir`.
+
+    For recovering a poller whose marks were lost. A row shows a landing's size, the mark before and after it,
+    and how many of its distinct posts were above that mark (`new_posts`) or not (`old_posts`).
+    """
     raw_posts = read_table(spark, data_dir, "raw_posts")
     landings = materialize(landing_sizes(raw_posts))
     last_marks = landings.groupBy("query_name").agg(F.expr("string(max(newest)) AS mark_after"))
@@ -135,23 +139,39 @@ def high_water_marks(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 @job
 def realtime_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts that the daily poller saw but the real-time poller never landed."""
+    """The posts that the daily poller saw but the real-time poller never landed.
+
+    One row per folder and post, as its last snapshot showed it. A post `below_mark` needs a backfill, because
+    polling only asks for newer ids.
+    """
     return missed_posts(read_table(spark, data_dir, "snapshot_posts"), read_table(spark, data_dir, "raw_posts"))
 
 
 @job
 def deleted_posts_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts that dropped out of the daily snapshots before their time, and whether an edit explains it."""
+    """The posts that dropped out of the daily snapshots before their time, and whether an edit explains it.
+
+    A post counts if it was under seven days old on the next snapshot day of its search. The 'deleted' ones are
+    candidates for removal from the stored tables.
+    """
     return vanished_posts(read_table(spark, data_dir, "snapshot_posts"), read_table(spark, data_dir, "raw_posts"))
 
 
 @job
 def landing_delay_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How near to real time posts are landed, per search and day."""
+    """How near to real time posts are landed, per search and day.
+
+    A post's delay is the seconds from its writing to its first landing, and it is late after an hour. The
+    median and the 95th percentile are estimated; the counts and the maximum are exact.
+    """
     return landing_delays(read_table(spark, data_dir, "raw_posts"))
 
 
 @job
 def shared_posts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each technology's daily count falls short because a post that both searches find is kept once."""
+    """How far each technology's daily count falls short because a post that both searches find is kept once.
+
+    Of the threads that a technology's search `found`, some are `shared` with the rival. It `kept` those that
+    carry its tag in the silver table and `lost` the rest.
+    """
     return shared_threads(post_versions(read_table(spark, data_dir, "raw_posts")))

@@ -60,13 +60,21 @@ def frequent_phrases(posts: DataFrame, share: float = 0.01, error: float = 0.001
 
 @job
 def keywords_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each English post's five key phrases by how rare they are in the whole collection."""
+    """Each English post's five key phrases by how rare they are in the whole collection.
+
+    A phrase is a word or two in a row. Its score is its occurrences in the post times ln(posts / posts that
+    hold it). Unlike the encoder, this also finds names and new words.
+    """
     return rarest_phrases(read_current_posts(spark, data_dir).where(is_scorable()))
 
 
 @job
 def frequent_phrases_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words and word pairs that occur in at least one percent of a technology's English posts."""
+    """The words and word pairs that occur in at least one percent of a technology's English posts.
+
+    A post counts once per phrase. `posts` can be too low by up to a thousandth of `total_posts`, so phrases
+    just under the threshold are listed too rather than any above it missed.
+    """
     return frequent_phrases(read_current_posts(spark, data_dir).where(is_scorable()))
 
 

@@ -140,14 +140,22 @@ def page_summaries(matches: DataFrame, searches: Sequence[Search]) -> DataFrame:
 
 @job
 def search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts that match each stored search, reposts left out and marks ignored."""
+    """The posts that match each stored search, reposts left out and marks ignored.
+
+    One row per search and post. Use it to see what a search would catch before it is polled;
+    `buzzloom.functions.search` explains how searches are written.
+    """
     searches = [search._replace(since_id=None) for search in stored_searches(spark, data_dir)]
     return SearchService.from_tables(spark, data_dir).find(searches).select("query_name", "id", "created_at", "text")
 
 
 @job
 def cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages in which the `search_service` source serves each search's posts above its mark."""
+    """The pages in which the `search_service` source serves each search's posts above its mark.
+
+    Pages hold 100 posts, newest first. A row gives a page's size, its first and last id and whether another
+    page follows, which tells how many requests the next poll will take.
+    """
     searches = stored_searches(spark, data_dir)
     matches = read_searches(spark, table_path(data_dir, "feed_posts"), searches, fields=["id"])
     return page_summaries(materialize(matches), searches)
@@ -155,7 +163,11 @@ def cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def poll_run_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Log what each scheduled run fetches and how it moves the mark, without landing anything."""
+    """Log what each scheduled run fetches and how it moves the mark, without landing anything.
+
+    A dry run of `poll_and_land` with one row per run. A run fetches the matches that were indexed by its start
+    and lie above the mark. Runs that are already in the log of `out_dir` are not logged again.
+    """
     run_log = RunLog(spark, f"{out_dir or new_folder(spark)}/dry_run")
     searches = run_log.resume(stored_searches(spark, data_dir))
     matches = SearchService.from_tables(spark, data_dir).find(searches).select("query_name", "id", "indexed_at")
@@ -168,7 +180,12 @@ def poll_run_status(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def poll_and_land(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, query_name: str | None = None
 ) -> DataFrame:
-    """Carry out the scheduled runs of one search, or of all, and return what lies in the landed files."""
+    """Carry out the scheduled runs of one search, or of all, and return what lies in the landed files.
+
+    One row per search and landed post, with the run and page that fetched it and the author and place that came
+    with that page. `out_dir` is the landing zone. A post that is indexed only after the mark has passed it is
+    never fetched; `realtime_gap_check` finds those.
+    """
     landing = LandingZone(spark, out_dir or new_folder(spark))
     searches = stored_searches(spark, data_dir, query_name)
     poll(SearchService.from_tables(spark, data_dir), landing, searches, read_table(spark, data_dir, "poll_runs"))

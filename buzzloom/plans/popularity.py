@@ -212,61 +212,100 @@ def gains_between_snapshots(snapshots: DataFrame) -> DataFrame:
 
 @job
 def popularity_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the dashboard's table of each technology's posts, authors and engagement per day."""
+    """Build the dashboard's table of each technology's posts, authors and engagement per day.
+
+    Each thread counts once, in any language, with missing counts as 0. Posts without a creation time have a row
+    with a null day, so the totals agree with the silver table.
+    """
     return store(daily_totals(read_current_posts(spark, data_dir)), out_dir, "Each technology's popularity per day")
 
 
 @job
 def share_of_voice_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the technologies week by week in their share of posts and of engagement."""
+    """Compare the technologies week by week in their share of posts and of engagement.
+
+    Engagement is likes, quotes, replies and reposts together. Shares cancel out what moves both technologies
+    alike; `previous_post_share` is that of the calendar week before.
+    """
     return share_of_voice(read_current_posts(spark, data_dir))
 
 
 @job
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a technology is discussed far more than in the week before."""
+    """Flag the days on which a technology is discussed far more than in the week before.
+
+    One row per technology and day, quiet days included. A spike lies more than three standard deviations above
+    the mean of the seven days before, so the first seven days have none.
+    """
     return daily_spikes(read_current_posts(spark, data_dir))
 
 
 @job
 def language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of the talk the English-only models cover."""
+    """Show how much of the talk the English-only models cover.
+
+    `level` tells whether a row is for a technology and language, a technology, a language or the total. Only
+    posts with a text whose `lang` is exactly 'en' are scorable.
+    """
     return coverage_by_language(read_current_posts(spark, data_dir))
 
 
 @job
 def activity_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which hours of the week each technology is discussed and gets engagement."""
+    """Show at which hours of the week each technology is discussed and gets engagement.
+
+    A full grid for a heat map: each technology, UTC weekday (1 for Sunday) and hour, with posts or without.
+    """
     return weekly_rhythm(read_current_posts(spark, data_dir))
 
 
 @job
 def top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten posts with the most engagement per technology and week."""
+    """The ten posts with the most engagement per technology and week.
+
+    These are the posts behind a peak in the totals. Of two equally engaging posts, the older thread ranks
+    higher.
+    """
     return most_engaging_posts(read_current_posts(spark, data_dir))
 
 
 @job
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per week, the authors who are loyal to one technology, follow both or change sides."""
+    """Count, per week, the authors who are loyal to one technology, follow both or change sides.
+
+    An author changes sides by writing about one technology only, after writing only about the other in their
+    last active week. `new_authors` have never written before.
+    """
     return weekly_audiences(read_current_posts(spark, data_dir))
 
 
 @job
 def distinct_authors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each technology's distinct authors per day, over the last week and to date."""
+    """Estimate each technology's distinct authors per day, over the last week and to date.
+
+    Distinct counts cannot be added up over days, but their sketches can. The week is the day and the six before
+    it; the standard error is 0.8%.
+    """
     return author_reach(read_current_posts(spark, data_dir))
 
 
 @job
 def impression_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the typical and the extreme reach of each technology's posts per week."""
+    """Estimate the typical and the extreme reach of each technology's posts per week.
+
+    A few viral posts dominate any mean, so this gives the median and the 90th and 99th percentile of
+    impressions. The number of posts and the maximum are exact.
+    """
     return impression_quantiles(read_current_posts(spark, data_dir))
 
 
 @job
 def engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many impressions, likes and reposts each post gains between daily fetches."""
+    """Measure how many impressions, likes and reposts each post gains between daily fetches.
+
+    One row per snapshot of a post but its first, with the post's age, which shows how quickly attention fades.
+    A gain can be negative, and is null if either count is missing.
+    """
     return gains_between_snapshots(read_table(spark, data_dir, "snapshot_posts"))
 
 

@@ -60,7 +60,11 @@ def opener_features(posts: DataFrame, history: DataFrame) -> DataFrame:
 
 @job
 def current_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the silver table in one batch: the newest version of every post about either technology."""
+    """Build the silver table in one batch: the newest version of every post about either technology.
+
+    One row per edit thread. The greatest id wins, then the latest landing, which has the freshest counts, then
+    the technology listed last. Rows without an edit history are quarantined and counted.
+    """
     versions = checked_versions(read_table(spark, data_dir, "raw_posts"))
     silver = SilverTable(spark, out_dir or new_folder(spark), versions.schema, SILVER_COLUMNS)
     silver.merge(versions)
@@ -69,7 +73,11 @@ def current_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 @job
 def silver_daily_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the silver table as it was before the last day, merge that day, and tell each post's fate."""
+    """Store the silver table as it was before the last day, merge that day, and tell each post's fate.
+
+    `action` is 'inserted' for a new thread, 'updated' if the day's row replaced the stored one, 'stale' if the
+    day brought only older versions, and otherwise 'untouched'.
+    """
     raw_posts = read_table(spark, data_dir, "raw_posts")
     last_day = raw_posts.agg(time_slot(F.max("landed_at"), DAY)).first()[0] or 0
     is_increment = F.col("landed_at") >= F.timestamp_seconds(F.lit(last_day * DAY))
@@ -82,14 +90,22 @@ def silver_daily_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @job
 def post_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the table of all collected versions of each post about the technologies."""
+    """Build the table of all collected versions of each post about the technologies.
+
+    A version is valid from its own creation until the next one's. `text_changed` tells real rewordings from
+    edits that left the text alone.
+    """
     history = version_history(post_versions(read_table(spark, data_dir, "raw_posts")))
     return store(history, out_dir, "Every collected version of every post")
 
 
 @job
 def time_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each reply the calendar features of its conversation's opening post, as they were at the time."""
+    """Give each reply the calendar features of its conversation's opening post, as they were at the time.
+
+    `feature_time` is the creation time of the opener's last version up to the reply, so nothing leaks in from
+    later edits. The features are null if no such version was collected.
+    """
     history = read_table(spark, data_dir, "raw_posts").select(
         thread_key().alias("pk_id"), F.col("created_at").alias("valid_from"), *calendar_features("created_at")
     )

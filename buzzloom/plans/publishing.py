@@ -77,7 +77,11 @@ def try_models(posts: DataFrame, labeller: Labeller, encoder: Encoder, count: in
 
 @job
 def topic_model_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the general topic classifier and label all silver posts with it from SQL."""
+    """Publish the general topic classifier and label all silver posts with it from SQL.
+
+    The session gains `general_classification(text)` and the view `silver_posts`. `score` is the model's
+    confidence in its label, from 0 to 1.
+    """
     publish_classifiers(read_table(spark, data_dir, "labelled_posts"), out_dir or new_folder(spark), GENERAL)
     scored = _select_from_silver(spark, data_dir, f"{function_name(GENERAL)}_scored(text) AS topic")
     return scored.selectExpr("pk_id", "twitter_query", "topic.label AS class_general", "topic.score")
@@ -85,7 +89,11 @@ def topic_model_publish(spark: SparkSession, data_dir: str, out_dir: str | None
 
 @job
 def technology_model_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each technology's classifier and label all silver posts with both from SQL."""
+    """Publish each technology's classifier and label all silver posts with both from SQL.
+
+    The session gains `<technology>_classification(text)`. Each post has one row per classifier, whatever its
+    language and technology, so that the two can be compared.
+    """
     publish_classifiers(read_table(spark, data_dir, "labelled_posts"), out_dir or new_folder(spark), *RIVALS)
     calls = ", ".join(f"'{tag}', {function_name(tag)}(text)" for tag in RIVALS)
     labelled = _select_from_silver(spark, data_dir, f"map({calls}) AS labels")
@@ -96,14 +104,21 @@ def technology_model_publish(spark: SparkSession, data_dir: str, out_dir: str |
 
 @job
 def keyword_function_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the keyword extractor and encode the keywords of all silver posts with it from SQL."""
+    """Publish the keyword extractor and encode the keywords of all silver posts with it from SQL.
+
+    The session gains `keywords_extraction(text)`. It returns the phrases of `gold_keywords` as one string in
+    the form of `buzzloom.functions.keyword_codec`, empty if there are none.
+    """
     publish_extractor(read_table(spark, data_dir, "word_vectors"), out_dir or new_folder(spark))
     return _select_from_silver(spark, data_dir, f"{KEYWORDS_FUNCTION}(text) AS keywords")
 
 
 @job
 def model_smoke_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try freshly fitted models on the ten newest posts, before they are promoted."""
+    """Try freshly fitted models on the ten newest posts, before they are promoted.
+
+    Shows each text beside its topic, its class and its keywords, for a person to look over.
+    """
     labeller = Labeller.publish(read_table(spark, data_dir, "labelled_posts"), new_folder(spark))
     encoder = Encoder(read_table(spark, data_dir, "word_vectors"))
     return try_models(read_current_posts(spark, data_dir), labeller, encoder)

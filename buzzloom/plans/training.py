@@ -12,7 +12,8 @@ from buzzloom.models.encoder import Encoder
 from buzzloom.models.logistic import fit_layers, with_probabilities
 from buzzloom.models.naive_bayes import (
     best_labels,
-    fit_complement,
+    complement_parameters,
+    count_tokens,
     fit_multinomial,
     present_tokens,
     usable_examples,
@@ -67,14 +68,19 @@ def cross_validate(examples: DataFrame, folds: int = 5) -> DataFrame:
     """
     examples = usable_examples(examples).select("example_id", "label_set", "text", "label")
     by_text = examples.groupBy("label_set", "text").agg(F.pmod(F.min("example_id"), folds).cast("int").alias("fold"))
-    folded = materialize(look_up(examples, by_text, ["label_set", "text"]).withColumnRenamed("label_set", "own_set"))
-
-    other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
-    training = folded.withColumn("left_out", other_folds).withColumn("label_set", F.expr("left_out || ':' || own_set"))
-    tests = folded.withColumn("tokens", present_tokens("text")).selectExpr(
-        "example_id", "own_set", "fold", "label AS given", "fold || ':' || own_set AS label_set", "tokens"
+    folded = look_up(examples, by_text, ["label_set", "text"])
+    bags = materialize(folded.withColumn("tokens", present_tokens("text")).drop("text"))
+
+    # A fold is counted once, and its counts go to the models of all other folds.
+    training = (
+        count_tokens(bags, F.col("tokens"), "fold")
+        .withColumn("left_out", F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold"))))
+        .groupBy(F.concat_ws(":", "left_out", "label_set").alias("label_set"), "label", "token")
+        .agg(F.sum("occurrences").alias("occurrences"))
     )
-    return best_labels(tests, materialize(fit_complement(training))).selectExpr(
+    tests = bags.withColumnsRenamed({"label_set": "own_set", "label": "given"})
+    tests = tests.withColumn("label_set", F.concat_ws(":", "fold", "own_set"))
+    return best_labels(tests, materialize(complement_parameters(training))).selectExpr(
         "example_id", "own_set AS label_set", "fold", "given AS label", "label AS predicted"
     )
 
@@ -101,13 +107,21 @@ def fit_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 @job
 def naive_bayes_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the baseline classifier of every label set, store it, and return its parameters per token."""
+    """Fit the baseline classifier of every label set, store it, and return its parameters per token.
+
+    The baseline is multinomial naive Bayes with add-one smoothing. One row per set, label and token seen
+    together; `buzzloom.models.naive_bayes` explains the columns.
+    """
     return fit_baseline(spark, data_dir, out_dir).where("token IS NOT NULL")
 
 
 @job
 def naive_bayes_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every English post with the general baseline classifier and with its own technology's."""
+    """Label every English post with the general baseline classifier and with its own technology's.
+
+    Two rows per post. `score` is the best label's log prior plus the log likelihood of the tokens that the set
+    knows.
+    """
     return baseline_labels(read_current_posts(spark, data_dir), fit_baseline(spark, data_dir))
 
 
@@ -115,13 +129,21 @@ def naive_bayes_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_bayes_holdout_report(
     spark: SparkSession, data_dir: str, test_from: datetime = datetime(2024, 3, 11, tzinfo=UTC)
 ) -> DataFrame:
-    """Test the baseline classifiers on the examples that were labelled after their training data."""
+    """Test the baseline classifiers on the examples that were labelled after their training data.
+
+    Splitting at `test_from` imitates production, where a model meets later posts than it learned from. One row
+    per set and label with its precision, recall and F1.
+    """
     return holdout_report(read_table(spark, data_dir, "labelled_posts"), F.col("labelled_at") >= test_from)
 
 
 @job
 def classifier_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate how well the production learner labels unseen texts, and store its accuracy per set and fold."""
+    """Estimate how well the production learner labels unseen texts, and store its accuracy per set and fold.
+
+    One row per example, with one of five folds and the label `predicted` by a model of the other four. Examples
+    whose two labels differ are worth a second look.
+    """
     predictions = materialize(cross_validate(read_table(spark, data_dir, "labelled_posts")))
     accuracy = predictions.groupBy("label_set", "fold").agg(
         F.count("*").alias("examples"), F.expr("count_if(predicted = label) / count(*) AS accuracy")
@@ -134,7 +156,11 @@ def classifier_cross_validation(spark: SparkSession, data_dir: str, out_dir: str
 def encoder_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, penalty: float = 0.0005
 ) -> DataFrame:
-    """Fit and store a classification layer on the fixed encoder per label set, and show how each example fits."""
+    """Fit and store a classification layer on the fixed encoder per label set, and show how each example fits.
+
+    The layer is a multinomial logistic regression on the text's unit vector. A low `label_probability` points
+    to an example that is hard or wrongly labelled.
+    """
     encoder = Encoder(read_table(spark, data_dir, "word_vectors"))
     encoded = encoder.with_vector(usable_examples(read_table(spark, data_dir, "labelled_posts")))
     features = F.coalesce("vector", F.array_repeat(F.lit(0.0), encoder.dimensions or 1))
@@ -152,7 +178,11 @@ def model_upgrade_rescore(
     out_dir: str | None = None,
     old_until: datetime = datetime(2024, 2, 19, tzinfo=UTC),
 ) -> DataFrame:
-    """Replace the baseline of the early examples with one of all examples, and report how the labels moved."""
+    """Replace the baseline of the early examples with one of all examples, and report how the labels moved.
+
+    One row per technology, label set, old label and new label. It shows how much of a jump on the dashboard is
+    due to the model. The stored predictions carry their `model_version`.
+    """
     folder = out_dir or new_folder(spark)
     examples, posts = read_table(spark, data_dir, "labelled_posts"), read_current_posts(spark, data_dir)
     old = promote_and_rescore(examples.where(F.col("labelled_at") < old_until), posts, folder)

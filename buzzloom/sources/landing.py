@@ -39,8 +39,8 @@ class LandingZone:
     def land(self, files: DataFrame, kind: str = "data") -> None:
         """Write one file per row of `query_name`, `landed_at`, `file_id`, `part` and `body`."""
         micros = F.pmod(F.unix_micros("landed_at"), 1_000_000)
-        name = F.format_string("%s.%06d_%d", utc_stamp("landed_at"), micros, "file_id")
-        write_named_files(files.withColumn("path", json_path(kind, name)), self.root)
+        stem = F.format_string(f"%s/{kind}/%s.%06d_%d", _folder_column(), utc_stamp("landed_at"), micros, "file_id")
+        write_named_files(files.withColumn("path", json_path(stem)), self.root)
 
     def restore(self, archived_files: DataFrame) -> None:
         """Put the rows of the `landed_files` archive back as files, to load them again.
@@ -100,7 +100,7 @@ def folder_name(query_name: str) -> str:
     return re.sub(_UNSAFE, lambda unsafe: f"%{ord(unsafe.group()):02X}", query_name)
 
 
-def folder_column() -> Column:
+def _folder_column() -> Column:
     """`folder_name` of the column `query_name`."""
 
     def encoded(character: Column, at: Column) -> Column:
@@ -110,10 +110,9 @@ def folder_column() -> Column:
     return F.array_join(F.transform(F.split("query_name", ""), encoded), "")
 
 
-def json_path(kind: str, name: Column) -> Column:
-    """The path, below a root, of the file for a row's `query_name` and `part`."""
-    part = F.expr("IF(part = 0, '', concat('_', part))")
-    return F.concat(folder_column(), F.lit(f"/{kind}/"), name, part, F.lit(".json"))
+def json_path(stem: Column) -> Column:
+    """The path of a row's file: the stem, the row's `part` unless it is the first, and `.json`."""
+    return F.concat(stem, F.expr("IF(part = 0, '', concat('_', part))"), F.lit(".json"))
 
 
 def _with_origin(texts: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
 """Backfill: feeding an archive to the streaming jobs in the order in which it landed."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzloom.storage.files import Files
+from buzzloom.storage.files import Files, staging_folder
 
 MIN_SLICES = 3
 SLICE_ROWS_PER_CORE = 1_000_000
@@ -23,7 +21,7 @@ class Replay:
         self._files = Files(spark, folder)
         self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
         if not self._files.exists(self._waiting):
-            staged = f"{folder}/_staged/{uuid.uuid4().hex}"
+            staged = staging_folder(folder)
             _sliced(archive).write.partitionBy("slice").parquet(staged)
             self._files.make_folder(self._delivered)
             self._files.publish(staged, self._waiting)

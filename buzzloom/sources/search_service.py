@@ -18,7 +18,7 @@ from buzzloom.sources.tables import read_table
 
 PAGE_SIZE = 100
 # A landed file is written and parsed in one piece, so a larger fetch continues in further files.
-PAGES_PER_FILE = 500
+PAGES_PER_FILE = 100
 
 MAX_SEARCHES = 10_000
 _SEARCHES_PER_SCAN = 100

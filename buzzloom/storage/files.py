@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing, suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,29 +43,29 @@ class Files:
 
     def publish(self, staged: str, target: str) -> None:
         """Make a staged file or folder visible under a new name, in one step."""
-        destination = self._path(target)
-        if self._system.exists(destination):
-            raise FileExistsError(f"{target} was published by another writer")
+        source, destination = self._path(staged), self._path(target)
         self._system.mkdirs(destination.getParent())
-        if not self._system.rename(self._path(staged), destination):
-            raise OSError(f"could not publish {staged} as {target}")
-
-    def read_bytes(self, path: str) -> bytes:
-        stream = self._system.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
+        moved = not self.exists(target) and self._system.rename(source, destination)
+        # If the target appeared a moment ago, Hadoop has moved the folder into it, where its name keeps it hidden.
+        if moved and (self._system.isFile(destination) or not self.exists(f"{target}/{source.getName()}")):
+            return
+        if self.exists(target):
+            raise FileExistsError(f"{target} was published by another writer")
+        raise OSError(f"could not publish {staged} as {target}")
 
     def read_json(self, path: str) -> Any:
-        return json.loads(self.read_bytes(path))
+        with closing(self._system.open(self._path(path))) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
 
     def write_json(self, path: str, value: Any) -> None:
-        """Create a small JSON file that appears whole or not at all."""
+        """Create a small JSON file that appears whole or not at all. One that exists is left alone."""
         staged = f"{path}.{uuid.uuid4().hex}"
-        stream = self._system.create(self._path(staged), False)
-        try:
+        with closing(self._system.create(self._path(staged), False)) as stream:
             stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()
-        self.publish(staged, path)
+        with suppress(FileExistsError):
+            self.publish(staged, path)
+
+
+def staging_folder(root: str) -> str:
+    """An unused path under `root` for something that is yet to be published. Spark's readers skip it."""
+    return f"{root}/_staged/_{uuid.uuid4().hex}"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzloom.operators.joins import not_matching
-from buzzloom.operators.ranking import latest_per_key
+from buzzloom.operators.ranking import first_per_key, latest_per_key
 from buzzloom.storage.table import SIGN, Batch, KeyedTable
 
 
@@ -38,10 +38,13 @@ def upsert_latest(
     return table.put(changes, batch)
 
 
-def insert_new(table: KeyedTable, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-    """Store one row for each key that the table has not seen yet."""
-    unseen = not_matching(rows, table.lookup(rows.select(table.keys)).select(table.keys))
-    return table.put(unseen.dropDuplicates(table.keys), batch)
+def insert_new(
+    table: KeyedTable, rows: DataFrame, batch: Batch | None = None, order: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Store one row for each key that the table has not seen yet: the first in `order`, or else any."""
+    firsts = first_per_key(rows, table.keys, order) if order else rows.dropDuplicates(table.keys)
+    stored = table.lookup(rows.select(table.keys))
+    return table.put(not_matching(firsts, stored.select(table.keys)), batch)
 
 
 def add_to_totals(table: KeyedTable, amounts: DataFrame, count: str, batch: Batch | None = None) -> DataFrame:

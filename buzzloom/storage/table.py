@@ -8,12 +8,13 @@ Spark alone has no MERGE, so every write goes to a folder of its own and is publ
     merged/<id>/                   several small writes, rewritten as one
 
 A write therefore costs what it changes, not what the table holds, and `versions/` doubles as the
-table's change feed. A table has one writer at a time. Like streaming checkpoints, it needs a file
-system that renames atomically.
+table's change feed. Several writers may append at once; any other write fails if it is overtaken. Like
+streaming checkpoints, a table needs a file system that renames atomically.
 """
 
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buzzloom.operators.joins import MAX_BROADCAST_KEYS, matching, not_matching
-from buzzloom.storage.files import Files
+from buzzloom.storage.files import Files, staging_folder
 
 VERSION = "_version"
 SIGN = "_sign"
@@ -79,8 +80,10 @@ class Table:
         self.read().createOrReplaceTempView(name)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows and return them as stored."""
-        return self._write(rows, batch, keep=True)
+        """Add rows and return them as stored. If another writer gets in first, they go after its rows."""
+        while True:
+            with suppress(FileExistsError):
+                return self._write(rows, batch, keep=True)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Make the rows the whole table and return them as stored."""
@@ -100,7 +103,7 @@ class Table:
             return self._scan([_version_folder(head.version)] if batch.number == applied else [])
 
         version = head.version + 1
-        folder, staged = _version_folder(version), f"{self.path}/_staged/{uuid.uuid4().hex}"
+        folder, staged = _version_folder(version), staging_folder(self.path)
         kept = self._compact(head.folders) if keep else {}
         self._file_rows(rows, version).write.parquet(staged)
         commit = _Commit(
@@ -196,7 +199,7 @@ class KeyedTable(Table):
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that match `wanted`, which holds the key columns or at least those of `cluster_by`."""
         folders = self._head().folders
-        rows = self._scan(list(folders))
+        rows, wanted = self._scan(list(folders)), wanted.distinct()
         if sum(folders.values()) >= PRUNE_FROM_BYTES:
             per_block = wanted.groupBy(F.expr(self._block_sql())).count()
             blocks = dict(per_block.take(MAX_LOOKUP_BLOCKS + 1))
@@ -214,7 +217,7 @@ class KeyedTable(Table):
         """
         if withdraw is not None:
             rows = _signed(rows).unionByName(withdraw.withColumn(SIGN, F.lit(-1)), allowMissingColumns=True)
-        return self.append(rows, batch)
+        return self._write(rows, batch, keep=True)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc(VERSION)))

@@ -74,7 +74,11 @@ def offer_flat_view(streams: Mapping[str, DataFrame], name: str) -> None:
 
 @job
 def bronze_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the landed files of all folders into a typed table that keeps every post, nested as it came."""
+    """Turn the landed files of all folders into a typed table that keeps every post, nested as it came.
+
+    Nothing is deduplicated or rejected, and each row names its file, so later tables can be traced back or
+    rebuilt without parsing JSON again. An unreadable time or count becomes null.
+    """
     folder = out_dir or new_folder(spark)
     landing = LandingZone(spark, f"{folder}/landing")
     landing.restore(read_table(spark, data_dir, "landed_files"))
@@ -85,7 +89,11 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 @job
 def flatten_posts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Offer both technologies as the streaming view `post_versions`, and store what SQL reads from it."""
+    """Offer both technologies as the streaming view `post_versions`, and store what SQL reads from it.
+
+    One row per landed row, old versions and repeats included, with the counts as columns and the thread key
+    `pk_id`. The view is for streaming SQL that wants every version, not only the newest.
+    """
     folder = out_dir or new_folder(spark)
     raw_posts = stream_table(spark, data_dir, "raw_posts")
     streams = {source.tag: raw_posts.where(F.col("query_name") == source.folder) for source in TECHNOLOGIES}

@@ -84,7 +84,11 @@ class ConversationBursts(StreamJob):
 
 @job
 def conversation_bursts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Detect bursts of two or more posts, at most half an hour apart, within conversations."""
+    """Detect bursts of two or more posts, at most half an hour apart, within conversations.
+
+    One row per burst, from all folders, with its span and its distinct posts and authors. Bursts tell live
+    discussions from threads that only collect stray replies.
+    """
     detector = ConversationBursts(stream_table(spark, data_dir, "raw_posts"), out_dir or new_folder(spark))
     detector.catch_up()
     return detector.bursts()

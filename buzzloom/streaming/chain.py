@@ -134,7 +134,11 @@ def files_to_gold_continuous(
 def single_topic_gold(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, classifier: str = KILNWORKS.tag
 ) -> DataFrame:
-    """Label one hashtag's English posts, all with the same `classifier`, and extract their keywords."""
+    """Label one hashtag's English posts, all with the same `classifier`, and extract their keywords.
+
+    For a search that has no labelled examples of its own. Returns the prediction table with each post's
+    keywords as a list, best first.
+    """
     folder = out_dir or new_folder(spark)
     examples = read_table(spark, data_dir, "labelled_posts")
     landing, labeller = together(

@@ -56,7 +56,11 @@ class GoldTable(StreamJob):
 
 @job
 def gold_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the English posts labelled with a general topic and with their own technology's class."""
+    """Keep the English posts labelled with a general topic and with their own technology's class.
+
+    The silver columns with `class_general_label` and `class_openai`, which are null for a post without text.
+    The classifiers are fitted from `labelled_posts`, saved, and loaded back for scoring.
+    """
     folder = out_dir or new_folder(spark)
     examples = read_table(spark, data_dir, "labelled_posts")
     silver, labeller = together(
@@ -69,7 +73,11 @@ def gold_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 @job
 def gold_keywords(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each English post's five key phrases, scored by how close they are to the whole post."""
+    """Keep each English post's five key phrases, scored by how close they are to the whole post.
+
+    Candidates are the words that the encoder knows and the pairs of them that follow each other. `score` is the
+    cosine between a phrase's mean vector and the post's. A post without any keeps one row with a null `entity`.
+    """
     folder = out_dir or new_folder(spark)
     silver = _load_silver(spark, data_dir, folder)
     extractor = Encoder(read_table(spark, data_dir, "word_vectors"))
@@ -78,7 +86,11 @@ def gold_keywords(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 @job
 def time_features_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a feature table with the UTC weekday and weekend flag of every current post."""
+    """Keep a feature table with the UTC weekday and weekend flag of every current post.
+
+    `day_of_week` runs from 1 for Sunday to 7 for Saturday. A post without a creation time has no weekday and is
+    not on a weekend.
+    """
     folder = out_dir or new_folder(spark)
     return _caught_up(GoldTable.time_features(_load_silver(spark, data_dir, folder), f"{folder}/time_features"))
 

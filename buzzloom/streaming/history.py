@@ -97,7 +97,11 @@ class FeatureHistory(StreamJob):
 
 @job
 def silver_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish every insert, edit and refresh of a post as an append-only feed."""
+    """Publish every insert, edit and refresh of a post as an append-only feed.
+
+    One row per thread and landing that changed it. An 'edit' brings a greater id than `previous_id`, a
+    'refresh' the same id again; a late older version is no change.
+    """
     folder = out_dir or new_folder(spark)
     versions = post_versions(read_table(spark, data_dir, "raw_posts")).select(*ChangeFeed.INPUT)
     replay = Replay(versions, f"{folder}/input")
@@ -108,7 +112,11 @@ def silver_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @job
 def time_features_history_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the full history of each post's calendar features, however late its versions arrive."""
+    """Keep the full history of each post's calendar features, however late its versions arrive.
+
+    One row per thread and creation time, from all folders, valid until the thread's next creation time. It lets
+    a model be given the features as they were at any moment.
+    """
     history = FeatureHistory(stream_table(spark, data_dir, "raw_posts"), out_dir or new_folder(spark))
     history.catch_up()
     return history.table.read()

@@ -12,7 +12,7 @@ from buzzloom.sources.replay import Replay
 from buzzloom.sources.tables import read_table
 from buzzloom.storage.table import Batch, Table
 from buzzloom.storage.workspace import new_folder
-from buzzloom.streaming.stream_job import StreamJob, backfill
+from buzzloom.streaming.stream_job import StreamJob, backfill, cached
 
 _POST = ("query_name", "id", "landed_at", "author_id")
 _PARTNER = ("page_id", "username", "followers_count")
@@ -44,15 +44,15 @@ class AuthorPairing(StreamJob):
         self.waiting = Table(self.spark, f"{folder}/waiting", self.stream.schema, "Rows that may yet find a partner")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        rows = rows.unionByName(self.waiting.read())
-        time, is_post = F.unix_micros("landed_at"), F.col("page_id").isNull()
-        clocks = rows.agg(*(F.coalesce(F.max(F.when(side, time)), F.lit(_NEVER)) for side in (is_post, ~is_post)))
-        posts_until, pages_until = clocks.first()
-        is_settled = time < min(posts_until, pages_until - self._tolerance_seconds * 1_000_000)
+        with cached(rows.unionByName(self.waiting.read())) as rows:
+            time, is_post = F.unix_micros("landed_at"), F.col("page_id").isNull()
+            clocks = rows.agg(*(F.coalesce(F.max(F.when(side, time)), F.lit(_NEVER)) for side in (is_post, ~is_post)))
+            posts_until, pages_until = clocks.first()
+            is_settled = time < min(posts_until, pages_until - self._tolerance_seconds * 1_000_000)
 
-        # In this order: should the job stop in between, the old waiting rows are still there for the retry.
-        self.table.append(self._paired(rows, is_settled), batch)
-        self.waiting.replace(rows.where(~is_settled), batch)
+            # In this order: should the job stop in between, the old waiting rows are still there for the retry.
+            self.table.append(self._paired(rows, is_settled), batch)
+            self.waiting.replace(rows.where(~is_settled), batch)
 
     def close(self) -> None:
         """Append the posts that are still waiting. Call it when both streams have ended."""
@@ -88,7 +88,11 @@ class AuthorPairing(StreamJob):
 
 @job
 def includes_join_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pair each landed post with its author's object from the same poll run."""
+    """Pair each landed post with its author's object from the same poll run.
+
+    Posts and authors land in separate files, up to two seconds apart. One row per distinct landed post, from
+    all folders; one whose author did not land in that time has nulls.
+    """
     folder = out_dir or new_folder(spark)
     posts, pages = together(
         spark,

@@ -77,9 +77,21 @@ def restore_landing_zone(spark: SparkSession, data_dir: str, root: str, sources:
     return landing
 
 
+def replayed_load(
+    raw_posts: DataFrame, folder: str, columns: Sequence[str] = SILVER_COLUMNS
+) -> tuple[Replay, SilverLoad]:
+    """A replay of archived posts, cut down to the given columns, and the load to `backfill` from it."""
+    replay = Replay(checked_versions(raw_posts, columns=columns), f"{folder}/input")
+    return replay, SilverLoad(replay.stream, f"{folder}/silver", columns)
+
+
 @job
 def silver_load_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load both technologies' landed files, each file once, into one table of newest post versions."""
+    """Load both technologies' landed files, each file once, into one table of newest post versions.
+
+    The archived files are put into a landing zone and streamed from there. Between rows with the same id, the
+    later landing wins, then the greater file id. Corrupt files and posts without keys are quarantined.
+    """
     return _load_files(spark, data_dir, out_dir or new_folder(spark), TECHNOLOGIES, SILVER_COLUMNS)
 
 
@@ -91,10 +103,13 @@ def single_topic_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @job
 def silver_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfill the silver table by streaming the archived post versions through it batch after batch."""
+    """Backfill the silver table by streaming the archived post versions through it batch after batch.
+
+    The table ends up equal to `current_posts` however the rows are batched, since a late older version never
+    replaces a newer one.
+    """
     folder = out_dir or new_folder(spark)
-    replay = Replay(read_table(spark, data_dir, "raw_posts"), f"{folder}/input")
-    load = SilverLoad.from_rows(replay.stream, f"{folder}/silver")
+    replay, load = replayed_load(read_table(spark, data_dir, "raw_posts"), folder)
     backfill([replay], load)
     return load.silver.posts()
 

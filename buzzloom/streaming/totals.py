@@ -13,17 +13,14 @@ from buzzloom.functions.times import utc_day
 from buzzloom.models.encoder import Encoder, Extractor
 from buzzloom.models.scoring import keyword_rows
 from buzzloom.schemas import METRICS
-from buzzloom.sources.replay import Replay
 from buzzloom.sources.tables import read_table
 from buzzloom.storage.merge import add_to_totals
 from buzzloom.storage.silver_table import SilverTable
 from buzzloom.storage.table import SIGN, Batch, KeyedTable
 from buzzloom.storage.workspace import new_folder
-from buzzloom.streaming.silver import SilverLoad
+from buzzloom.streaming.silver import replayed_load
 from buzzloom.streaming.stream_job import StreamJob, backfill, cached
 
-_IDENTITY = ("query_name", "landed_at", "id", "edit_history_tweet_ids")
-
 
 class LiveTotals(StreamJob):
     """Posts, impressions and engagement per technology and language."""
@@ -81,12 +78,13 @@ class KeywordCounts(StreamJob):
 
 @job
 def popularity_live_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep totals per technology and language right while edits and fresh counts replace earlier rows."""
+    """Keep totals per technology and language right while edits and fresh counts replace earlier rows.
+
+    After every batch the totals are those of the current posts. A group that loses its last post disappears.
+    """
     folder = out_dir or new_folder(spark)
-    archive = read_table(spark, data_dir, "raw_posts").select(*_IDENTITY, "lang", "public_metrics")
-    replay = Replay(archive, f"{folder}/input")
     columns = ("pk_id", "id", "twitter_query", "lang", *METRICS)
-    load = SilverLoad.from_rows(replay.stream, f"{folder}/silver", columns=columns)
+    replay, load = replayed_load(read_table(spark, data_dir, "raw_posts"), folder, columns)
     totals = LiveTotals(load.silver, f"{folder}/totals")
     backfill([replay], load, totals)
     return totals.table.read()
@@ -94,12 +92,14 @@ def popularity_live_totals(spark: SparkSession, data_dir: str, out_dir: str | No
 
 @job
 def keyword_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the daily keyword counts current as posts arrive and are edited."""
+    """Keep the daily keyword counts current as posts arrive and are edited.
+
+    One row per technology, day of writing and keyword, with its posts and its best score among them. An edit
+    withdraws the keywords of the version that it replaces.
+    """
     folder = out_dir or new_folder(spark)
-    archive = read_table(spark, data_dir, "raw_posts").select(*_IDENTITY, "created_at", "lang", "text")
-    replay = Replay(archive, f"{folder}/input")
     columns = ("pk_id", "id", "twitter_query", "created_at", "lang", "text")
-    load = SilverLoad.from_rows(replay.stream, f"{folder}/silver", columns=columns)
+    replay, load = replayed_load(read_table(spark, data_dir, "raw_posts"), folder, columns)
     counts = KeywordCounts(load.silver, f"{folder}/counts", Encoder(read_table(spark, data_dir, "word_vectors")))
     backfill([replay], load, counts)
     return counts.counts()

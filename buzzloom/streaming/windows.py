@@ -7,7 +7,7 @@ from buzzloom.catalog import job
 from buzzloom.functions.posts import total
 from buzzloom.functions.text import ascii_lower
 from buzzloom.functions.times import HOUR
-from buzzloom.operators.ranking import first_per_key, top_k
+from buzzloom.operators.ranking import top_k
 from buzzloom.operators.versions import post_versions
 from buzzloom.session import together
 from buzzloom.sources.replay import Replay
@@ -38,11 +38,12 @@ class FirstLandings(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         delay = F.unix_micros("landed_at") - F.unix_micros("created_at")
         in_time = F.coalesce(delay <= self.lateness_hours * HOUR * 1_000_000, F.lit(False))
-        together(
-            rows.sparkSession,
-            lambda: insert_new(self.table, first_per_key(rows.where(in_time), self.table.keys, ["landed_at"]), batch),
-            lambda: self.set_aside.append(rows.where(~in_time), batch),
-        )
+        with cached(rows):
+            together(
+                rows.sparkSession,
+                lambda: insert_new(self.table, rows.where(in_time), batch, order=["landed_at"]),
+                lambda: self.set_aside.append(rows.where(~in_time), batch),
+            )
 
 
 class HourlyPopularity(StreamJob):
@@ -115,7 +116,11 @@ class HashtagWindows(StreamJob):
 
 @job
 def popularity_hourly_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count each technology's posts per hour as they land, setting aside those more than a day late."""
+    """Count each technology's posts per hour as they land, setting aside those more than a day late.
+
+    Each post id counts once per technology, in the hour it was written and with the counts of its first
+    landing. An edit has an id of its own and counts again.
+    """
     folder = out_dir or new_folder(spark)
     versions = post_versions(read_table(spark, data_dir, "raw_posts")).select(*FirstLandings.INPUT)
     replay = Replay(versions, f"{folder}/input")
@@ -127,7 +132,11 @@ def popularity_hourly_stream(spark: SparkSession, data_dir: str, out_dir: str |
 
 @job
 def hashtag_sliding_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Track each search's ten leading hashtags over a day that slides forward every six hours."""
+    """Track each search's ten leading hashtags over a day that slides forward every six hours.
+
+    A post counts once per tag and window however often or late it lands. Tags are compared without regard to
+    ASCII case, and ties go to the first in alphabetical order.
+    """
     windows = HashtagWindows(stream_table(spark, data_dir, "raw_posts"), out_dir or new_folder(spark))
     windows.catch_up()
     return windows.leaders()

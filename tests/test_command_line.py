@@ -37,7 +37,11 @@ def test_from_polling_to_the_dashboard(spark, folder, capsys):
 def test_jobs_are_listed_and_run_by_name(spark, sample_dir, capsys):
     main(["list"])
     assert "gold_keywords" in capsys.readouterr().out
-    main(["run", "language_coverage", "--data-dir", sample_dir])
-    assert "scorable_posts" in capsys.readouterr().out
+    main(["describe", "daily_snapshot_export"])
+    assert "query_name (default: None)" in capsys.readouterr().out
+    main(["run", "daily_snapshot_export", "--data-dir", sample_dir, "--set", "day", "2031-01-02"])
+    assert "2031-01-02" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no out_dir"):
+        main(["run", "language_coverage", "--data-dir", sample_dir, "--out-dir", "unused"])
     with pytest.raises(SystemExit, match="no job named"):
         main(["run", "nothing", "--data-dir", sample_dir])

@@ -1,6 +1,6 @@
 """The jobs that fit and apply classifiers, against the same learners written out by hand."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from functools import cache
 
@@ -50,6 +50,18 @@ def test_english_posts_get_the_general_label_and_their_technologys(collection, j
     assert by_thread(collection.rows(job)) == by_thread(expected)
 
 
+@pytest.mark.parametrize("job", ["gold_predictions"])
+def test_most_posts_that_were_labelled_by_hand_get_that_label(collection, job):
+    if collection.kind != "sample":
+        pytest.skip("only the sample's labels follow from its texts")
+    examples, hits = grouped(usable_examples(collection), "label_set", "text"), defaultdict(list)
+    for post in collection.rows(job):
+        for label_set, column in (("general", "class_general_label"), (post["twitter_query"], "class_openai")):
+            if given := examples.get((label_set, post["text"])):
+                hits[label_set].append(post[column] in {example["label"] for example in given})
+    assert len(hits) == 3 and all(np.mean(own) >= 0.7 for own in hits.values())
+
+
 @pytest.mark.parametrize("job", ["single_topic_gold"])
 def test_a_single_topic_goes_to_the_default_classifier(collection, job):
     expected = [
@@ -126,8 +138,8 @@ def test_cross_validation_labels_each_fold_with_a_model_of_the_others(collection
     assert sorted(tuple(row.values()) for row in collection.rows(job)) == sorted(expected)
 
     for rows in grouped(collection.rows(job), "label_set").values():
-        if len(rows) >= 200:
-            assert np.mean([row["predicted"] == row["label"] for row in rows]) >= 0.4
+        least = 0.7 if len(rows) >= 2000 else 0.4 if len(rows) >= 200 else 0
+        assert np.mean([row["predicted"] == row["label"] for row in rows]) >= least
 
 
 @pytest.mark.parametrize("job", ["encoder_classifier"])

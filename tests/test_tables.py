@@ -1,10 +1,12 @@
 """Stored tables: atomic and repeatable writes, upserts, compaction and the shared working folder."""
 
 import random
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
+from buzzloom.session import together
 from buzzloom.storage import table as table_module
 from buzzloom.storage.merge import add_to_totals, insert_new, upsert_latest
 from buzzloom.storage.table import SIGN, Batch, KeyedTable, Table, open_table
@@ -44,6 +46,14 @@ def test_readers_see_neither_a_failed_write_nor_a_later_one(spark, folder, pairs
     assert table.superseded_folders() == [f"{folder}/versions/0000000001"]
 
 
+def test_writers_that_append_at_once_all_get_their_rows_in(spark, folder, pairs):
+    def append(key):
+        Table(spark, folder, PAIRS, "Pairs").append(pairs((key, 0)))
+
+    together(spark, *(partial(append, key) for key in range(5)))
+    assert rows_of(open_table(spark, folder).read()) == [(key, 0) for key in range(5)]
+
+
 def test_a_table_keeps_its_columns_keys_and_comment(spark, folder, keyed):
     reopened = open_table(spark, folder)
     assert (reopened.schema.names, reopened.keys) == (["key", "value"], ["key"])
