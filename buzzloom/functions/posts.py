@@ -12,7 +12,12 @@ def as_number(identifier: Column | str) -> Column:
 
 def thread_key() -> Column:
     """The id of the post's first version, which all its edits share; null without an edit history."""
-    return F.expr("CAST(array_min(TRY_CAST(edit_history_tweet_ids AS ARRAY<BIGINT>)) AS STRING)")
+    return thread_number().cast("string")
+
+
+def thread_number() -> Column:
+    """`thread_key` as a number, which is cheaper to sort and to shuffle."""
+    return F.expr("array_min(TRY_CAST(edit_history_tweet_ids AS ARRAY<BIGINT>))")
 
 
 def engagement() -> Column:

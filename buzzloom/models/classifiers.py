@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzloom.functions.text import PROMPT_SUFFIX, tokens_sql
-from buzzloom.models.naive_bayes import best_labels, fit_complement, present_tokens, token_weights
-from buzzloom.models.serving import MAX_MODEL_CELLS, define_sql_function, register_text_function, text_function
+from buzzloom.models.naive_bayes import best_labels, fit_complement, model_sizes, present_tokens, token_weights
+from buzzloom.models.serving import MAX_MODEL_BYTES, define_sql_function, register_text_function, text_function
 from buzzloom.models.token_arrays import known_tokens
 from buzzloom.operators.joins import look_up
 from buzzloom.storage.table import open_table
@@ -129,12 +129,11 @@ def save_classifiers(labelled_posts: DataFrame, path: str) -> None:
 
 
 def load_classifiers(
-    spark: SparkSession, path: str, label_sets: Sequence[str], max_cells: int = MAX_MODEL_CELLS
+    spark: SparkSession, path: str, label_sets: Sequence[str], max_bytes: int = MAX_MODEL_BYTES
 ) -> dict[str, Classifier]:
     """The saved classifiers of the given sets. A set without examples gives null labels."""
     parameters = open_table(spark, path).read().where(F.col("label_set").isin(list(label_sets)))
-    cells = parameters.groupBy("label_set").agg(F.expr("count(*) * count_if(token IS NULL)")).collect()
-    too_large = [label_set for label_set, at_most in cells if at_most > max_cells]
+    too_large = [size["label_set"] for size in model_sizes(parameters).collect() if size["bytes"] > max_bytes]
     loaded = parameters.where(~F.col("label_set").isin(too_large)).toArrow().to_pandas()
 
     def classifier(label_set: str) -> Classifier:

@@ -1,6 +1,5 @@
 """The word-vector encoder: a text's vector, and the phrases that lie closest to it."""
 
-import math
 from collections.abc import Callable
 from functools import cached_property
 from typing import Protocol
@@ -10,16 +9,17 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from buzzloom.functions.keyword_codec import encoding_sql
 from buzzloom.functions.text import tokens, tokens_sql
 from buzzloom.functions.vectors import cosines, lengths, to_lists, to_matrix
 from buzzloom.models.serving import (
-    MAX_MODEL_CELLS,
+    MAX_MODEL_BYTES,
     TextFunction,
     define_sql_function,
+    model_bytes,
     register_text_function,
     text_function,
 )
@@ -51,9 +51,9 @@ class Encoder:
     joined with the texts' tokens instead, with the same results.
     """
 
-    def __init__(self, word_vectors: DataFrame, max_cells: int = MAX_MODEL_CELLS):
+    def __init__(self, word_vectors: DataFrame, max_bytes: int = MAX_MODEL_BYTES):
         self.word_vectors = word_vectors.select("word", "embedding")
-        self.max_cells = max_cells
+        self.max_bytes = max_bytes
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoder":
@@ -84,15 +84,16 @@ class Encoder:
     @property
     def dimensions(self) -> int:
         """The length of a vector; 0 without a vocabulary."""
-        return self._shape[1]
+        return self._size["dimensions"]
 
     @cached_property
-    def _shape(self) -> tuple[int, int]:
-        return self.word_vectors.selectExpr("count(*)", "coalesce(max(size(embedding)), 0)").first()
+    def _size(self) -> Row:
+        width = F.zeroifnull(F.max(F.size("embedding")))
+        return self.word_vectors.agg(width.alias("dimensions"), model_bytes("word", width).alias("bytes")).first()
 
     @cached_property
     def _shared(self) -> Broadcast | None:
-        if math.prod(self._shape) > self.max_cells:
+        if self._size["bytes"] > self.max_bytes:
             return None
         return self.word_vectors.sparkSession.sparkContext.broadcast(_lexicon(self.word_vectors.toArrow()))
 

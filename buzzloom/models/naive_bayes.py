@@ -9,8 +9,9 @@ token, whose `occurrences` counts its examples, so that a label without any toke
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buzzloom.functions.nulls import present
 from buzzloom.functions.text import tokens
-from buzzloom.models.serving import MAX_MODEL_CELLS
+from buzzloom.models.serving import MAX_MODEL_BYTES, model_bytes
 from buzzloom.operators.joins import look_up
 
 _LABEL = ["label_set", "label"]
@@ -18,7 +19,7 @@ _LABEL = ["label_set", "label"]
 
 def usable_examples(labelled_posts: DataFrame) -> DataFrame:
     """The examples that have both a text and a label."""
-    return labelled_posts.dropna(subset=["label_set", "text", "label"])
+    return labelled_posts.where(present("label_set", "text", "label"))
 
 
 def count_tokens(examples: DataFrame, text_tokens: Column, *also_by: str) -> DataFrame:
@@ -70,22 +71,28 @@ def present_tokens(text: str) -> Column:
     return F.array_distinct(tokens(text))
 
 
-def best_labels(rows: DataFrame, parameters: DataFrame, max_cells: int = MAX_MODEL_CELLS) -> DataFrame:
+def model_sizes(parameters: DataFrame) -> DataFrame:
+    """Each set's number of `labels`, and the most `bytes` that its model takes in memory."""
+    labels = F.count_if(F.col("token").isNull())
+    return parameters.groupBy("label_set").agg(labels.alias("labels"), model_bytes("token", labels).alias("bytes"))
+
+
+def best_labels(rows: DataFrame, parameters: DataFrame, max_bytes: int = MAX_MODEL_BYTES) -> DataFrame:
     """Replace the `tokens` of each row by the `label` of its `label_set` with the greatest total, `score`.
 
     `confidence` is that label's softmax share. The other columns must identify the row. Totals are
     compared at 6 decimals, and ties go to the first label. The results are null for null tokens or a set
     without parameters.
 
-    The parameters are joined, so they can be of any size. Up to `max_cells` numbers they are broadcast,
+    The parameters are joined, so they can be of any size. Up to `max_bytes` they are broadcast,
     and a row's tokens are summed before anything is shuffled.
     """
     identity = [name for name in rows.columns if name != "tokens"]
     labels = parameters.where("token IS NULL")
-    sizes = parameters.groupBy("label_set").agg(F.expr("count_if(token IS NULL) AS labels"), F.count("*").alias("rows"))
-    width, size = sizes.selectExpr("coalesce(max(labels), 1)", "coalesce(sum(rows), 0)").first()
-    shared = F.broadcast if size * width <= max_cells else lambda table: table
+    width, size = model_sizes(parameters).selectExpr("coalesce(max(labels), 1)", "coalesce(sum(bytes), 0)").first()
+    shared = F.broadcast if size <= max_bytes else lambda table: table
 
+    # Each token becomes one row, with a column for what it adds to each label over an unseen token.
     slot = F.row_number().over(Window.partitionBy("label_set").orderBy("label")) - 1
     slots = labels.select(*_LABEL, slot.alias("slot"))
     gains = (
@@ -104,7 +111,7 @@ def best_labels(rows: DataFrame, parameters: DataFrame, max_cells: int = MAX_MOD
     choices = labels.groupBy("label_set").agg(
         F.sort_array(F.collect_list(F.struct("label", "log_prior", "log_unseen"))).alias("choices")
     )
-    total = "round(choice.log_prior + coalesce(known * choice.log_unseen + gains[slot], 0), 6)"
+    total = "rint((choice.log_prior + coalesce(known * choice.log_unseen + gains[slot], 0)) * 1e6) / 1e6"
     return (
         look_up(evidence, shared(choices), ["label_set"])
         .withColumn("totals", F.expr(f"CASE WHEN has_text THEN transform(choices, (choice, slot) -> {total}) END"))

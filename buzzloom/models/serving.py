@@ -12,14 +12,20 @@ from pyspark.sql.types import DataType
 
 from buzzloom.functions.text import MAX_PROMPTS
 
-# The most numbers that a model may hold to be broadcast: 256 MB of doubles.
-MAX_MODEL_CELLS = 32_000_000
+# A model that needs more memory than this is joined with the texts, not broadcast.
+MAX_MODEL_BYTES = 256 << 20
+_OVERHEAD_PER_WORD = 96
 # A call ends early at this much text, which bounds a model's working memory. No text is ever cut.
 MAX_CALL_BYTES = 1 << 20
 
 TextFunction = Callable[..., Column]
 
 
+def model_bytes(word: str, numbers_per_word: Column) -> Column:
+    """Aggregate: the most memory that a vocabulary takes, from at least one row per `word`."""
+    return F.zeroifnull(F.sum(F.octet_length(word))) + F.count("*") * (_OVERHEAD_PER_WORD + 8 * numbers_per_word)
+
+
 def text_function(model: Callable[..., pa.Array], returns: str) -> TextFunction:
     """A Spark function that applies `model(texts, *other_arguments)` to Arrow arrays.
 

@@ -1,8 +1,7 @@
-"""Graph algorithms as repeated joins. Each pass is written to shared storage, which cuts its lineage."""
+"""Trees and components by repeated joins. Each pass is written to shared storage, which cuts its lineage."""
 
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +9,6 @@ from buzzloom.operators.joins import look_up
 from buzzloom.storage.workspace import materialize, materialize_and_measure
 
 _JUMPS_PER_PASS = 3
-_STEPS_PER_PASS = 6
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -63,77 +61,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     centres = edges.select("low").distinct().selectExpr("low AS node", "low AS component")
     return centres.union(edges)
-
-
-def page_rank(edges: DataFrame, group: str, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """The weighted PageRank (`rank`) of each `node`, separately for each group's edges.
-
-    `edges` has one row per `source` and `target` with their `weight`. Every rank is within `tolerance` of
-    the fixed point, relative to its own size.
-
-    Teleports and dead ends both spread evenly, so the ranks are proportional to the solution of
-    x = 1 + A x, where A holds the damped shares of the edges. That takes no global sums, and if no node's
-    residual exceeds e, no node's relative error does.
-    """
-    links = materialize(_links(edges, group, damping))
-    state = links.where("share IS NULL").selectExpr(group, "node", "0D AS rank", "array(1D) AS residuals")
-    steps = range(_STEPS_PER_PASS + 1)
-    products = F.expr(f"array({', '.join(f'sum(residuals[{i}] * residuals[{j}])' for i in steps for j in steps)})")
-    newest = F.abs(F.element_at("residuals", -1))
-
-    last_only, extrapolate, size_before = np.eye(len(steps))[-1], True, np.inf
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            state = _push_residuals(state, links, group)
-        state, measured = materialize_and_measure(state, products=products, worst=F.max(newest), size=F.sum(newest))
-        # Scaling the ranks to a sum of 1 can double a relative error.
-        if (measured["worst"] or 0) <= tolerance / (2 + tolerance):
-            break
-        # Plain steps always converge, so they take over should extrapolation ever stall.
-        extrapolate, size_before = extrapolate and measured["size"] < size_before * damping, measured["size"]
-        state = _blend(state, _least_residual_weights(measured["products"]) if extrapolate else last_only)
-
-    ranks = _blend(state, last_only)
-    totals = ranks.groupBy(group).agg(F.sum("rank").alias("total"))
-    return look_up(ranks, totals, [group]).selectExpr(group, "node", "rank / total AS rank")
-
-
-def _links(edges: DataFrame, group: str, damping: float) -> DataFrame:
-    """Each edge with its damped `share`, and for each node a link to itself without one."""
-    sent = edges.groupBy(group, "source").agg(F.sum("weight").alias("sent"))
-    share = (F.col("weight") * damping / F.col("sent")).alias("share")
-    shares = look_up(edges, sent, [group, "source"]).select(group, F.col("source").alias("node"), "target", share)
-    nodes = edges.selectExpr(group, "explode(array(source, target)) AS node").distinct()
-    return shares.unionByName(nodes.withColumn("target", F.col("node")), allowMissingColumns=True)
-
-
-def _push_residuals(state: DataFrame, links: DataFrame, group: str) -> DataFrame:
-    """Append A times the newest residual. A node's own link carries its state, so the state is read once."""
-    return (
-        look_up(links, state, [group, "node"], "inner")
-        .groupBy(group, F.col("target").alias("node"))
-        .agg(
-            F.expr("first(rank) FILTER (WHERE share IS NULL) AS rank"),
-            F.expr(
-                "array_append(first(residuals) FILTER (WHERE share IS NULL), "
-                "coalesce(sum(share * element_at(residuals, -1)), 0)) AS residuals"
-            ),
-        )
-    )
-
-
-def _least_residual_weights(products: list[float]) -> np.ndarray:
-    """Weights, summing to 1, of the blend of a pass's iterates with the shortest residual."""
-    gram = np.reshape(products, (_STEPS_PER_PASS + 1, -1))
-    weights = np.linalg.solve(gram + 1e-10 * np.diag(np.diag(gram)), np.ones(len(gram)))
-    return weights / weights.sum()
-
-
-def _blend(state: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The state of a blend of iterates. Iterate i is `rank` plus the first i residuals, and has residual i."""
-
-    def combined(factors: np.ndarray) -> str:
-        return " + ".join(f"{factor:.17e} * residuals[{at}]" for at, factor in enumerate(factors))
-
-    rank, residual = combined(1 - np.cumsum(weights)), combined(weights)
-    return state.withColumns({"rank": F.expr(f"rank + {rank}"), "residuals": F.expr(f"array({residual})")})

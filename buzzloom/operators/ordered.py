@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from buzzloom.functions.nulls import present
+from buzzloom.storage.workspace import materialize
+
 ROWS_PER_RANGE = 50_000
 MAX_CUTS = 8192
 
@@ -113,11 +116,11 @@ def as_of_join(
     """
     details = [name for name in facts.columns if name not in (key, fact_time, *ties)]
     fact = F.struct(fact_time, *ties, *details)
-    events = facts.dropna(subset=[key, fact_time]).select(key, F.col(fact_time).alias("_time"), fact.alias("_fact"))
+    events = facts.where(present(key, fact_time)).select(key, F.col(fact_time).alias("_time"), fact.alias("_fact"))
 
     # Facts have a null turn and so come first. The hash lets probes of one instant be cut apart.
     turns = probes.withColumns({"_time": F.col(probe_time), "_turn": F.xxhash64(*probes.columns)})
-    timeline = turns.unionByName(events, allowMissingColumns=True)
+    timeline = materialize(turns.unionByName(events, allowMissingColumns=True))
     known = in_order(timeline, [key], ["_time", "_turn"], _latest=max_before("_fact"))
     return known.where("_turn IS NOT NULL").select(*probes.columns, "_latest.*")
 

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzloom.functions.posts import as_number, thread_key
+from buzzloom.functions.nulls import present
+from buzzloom.functions.posts import as_number, thread_key, thread_number
 from buzzloom.operators.ranking import latest_per_key
 from buzzloom.schemas import METRICS, POST_FIELDS
 from buzzloom.topics import TECHNOLOGIES, Source
@@ -50,6 +51,15 @@ def version_sequence() -> list[Column]:
     return [as_number("id"), F.col("landed_at"), F.col("precedence")]
 
 
+def most_recent_posts(versions: DataFrame, count: int) -> DataFrame:
+    """The current rows of the `count` threads with the greatest ids. Of the others only ids are shuffled."""
+    threads = versions.groupBy(thread_number().alias("thread")).agg(F.max(as_number("id")).alias("newest"))
+    recent = threads.where(present("thread", "newest")).orderBy(F.desc("newest"), F.desc("thread")).limit(count)
+    return newest_versions(versions.join(recent, thread_number() == F.col("thread"), "left_semi"))
+
+
 def newest_versions(versions: DataFrame) -> DataFrame:
-    """The newest row of each edit thread."""
-    return latest_per_key(versions.dropna(subset=["id", "pk_id"]), ["pk_id"], version_sequence())
+    """The newest row of each edit thread, partitioned by `pk_number`, its `pk_id` as a number."""
+    numbered = versions.withColumn("pk_number", thread_number()).where(present("id", "pk_number"))
+    newest = latest_per_key(numbered, ["pk_number"], version_sequence())
+    return newest.withColumn("pk_id", F.col("pk_number").cast("string"))

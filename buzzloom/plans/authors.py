@@ -64,7 +64,8 @@ def with_place(posts: DataFrame, includes: DataFrame) -> DataFrame:
 
 def reach_per_follower(posts: DataFrame, includes: DataFrame) -> DataFrame:
     """Each post's impressions, relative to the last follower count known when it was written."""
-    counts = user_sightings(includes).select("author_id", "followers_count", *_RECENCY).dropna()
+    counted = user_sightings(includes).where("followers_count IS NOT NULL")
+    counts = counted.select("author_id", "followers_count", *_RECENCY)
     probes = posts.select("pk_id", "twitter_query", "author_id", "created_at", "impression_count")
     return as_of_join(probes, counts, "author_id", "created_at", "landed_at", ties=_RECENCY[1:]).selectExpr(
         "pk_id",

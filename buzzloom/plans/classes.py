@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.posts import engagement, is_scorable
-from buzzloom.functions.text import tokens
 from buzzloom.functions.times import week_start
 from buzzloom.models.encoder import Encoder
 from buzzloom.models.naive_bayes import best_labels
 from buzzloom.models.scoring import Labeller
 from buzzloom.operators.ranking import top_k_with_total
 from buzzloom.plans.keywords import with_keyword_list
-from buzzloom.plans.training import fit_baseline
+from buzzloom.plans.training import fit_baseline, token_bags
 from buzzloom.sources.tables import read_current_posts, read_table
 from buzzloom.storage.workspace import new_folder
 
@@ -31,9 +30,7 @@ def class_shares(predictions: DataFrame) -> DataFrame:
 
 def with_own_class(posts: DataFrame, parameters: DataFrame, *kept: str) -> DataFrame:
     """The English posts that their technology's baseline can label: the `label` and the `kept` columns."""
-    bags = posts.where(is_scorable()).select(
-        "pk_id", "twitter_query", *kept, F.col("twitter_query").alias("label_set"), tokens("text").alias("tokens")
-    )
+    bags = token_bags(posts.where(is_scorable()), *kept).withColumn("label_set", F.col("twitter_query"))
     return best_labels(bags, parameters).where("label IS NOT NULL").select("pk_id", "twitter_query", "label", *kept)
 
 

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
+from buzzloom.functions.nulls import present
 from buzzloom.functions.posts import as_number, engagement, first_link, total
 from buzzloom.functions.times import HOUR, week_start
-from buzzloom.operators.graph import connected_components, find_roots, page_rank
+from buzzloom.operators.graph import connected_components, find_roots
 from buzzloom.operators.joins import look_up
+from buzzloom.operators.page_rank import page_rank
 from buzzloom.operators.ranking import first_per_key
 from buzzloom.sources.tables import read_current_posts, read_table
 from buzzloom.storage.workspace import materialize
@@ -34,7 +36,7 @@ def summarise_conversations(posts: DataFrame, technology: str = KILNWORKS.tag) -
 
 def first_reply_times(posts: DataFrame) -> DataFrame:
     """Per technology and week, how many opening posts someone else answered, and how soon."""
-    timed = posts.dropna(subset=["conversation_id", "author_id", "created_at"])
+    timed = posts.where(present("conversation_id", "author_id", "created_at"))
     openers = timed.where("pk_id = conversation_id").select("pk_id", "twitter_query", "author_id", "created_at")
     first_words = (
         timed.where("pk_id != conversation_id")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
+from buzzloom.functions.nulls import present
 from buzzloom.functions.posts import engagement, is_english, is_scorable
 from buzzloom.functions.times import week_start
 from buzzloom.models.encoder import Encoder
@@ -35,7 +36,7 @@ def weekly_scorecard(posts: DataFrame, predictions: DataFrame, keywords: DataFra
         return rows.where("created_at IS NOT NULL").withColumn("week_start", week_start("created_at"))
 
     def leader(rows: DataFrame, column: str, name: str) -> DataFrame:
-        counts = by_week(rows.dropna(subset=[column])).groupBy(*_WEEK, F.col(column).alias(name)).count()
+        counts = by_week(rows.where(present(column))).groupBy(*_WEEK, F.col(column).alias(name)).count()
         return first_per_key(counts, _WEEK, [F.desc("count"), name]).drop("count")
 
     return (

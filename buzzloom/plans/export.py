@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from buzzloom.functions.search import Search
 from buzzloom.functions.times import ISO_TIMES, utc_day
 from buzzloom.schemas import METRICS
 from buzzloom.session import together
-from buzzloom.sources.landing import folder_name, json_path
+from buzzloom.sources.landing import folder_name, json_path, query_name_of_file
 from buzzloom.sources.search_service import SearchService, data_files, paginate, stored_searches
 from buzzloom.storage.files import Files, staging_folder
 from buzzloom.storage.named_files import write_named_files
@@ -77,14 +76,10 @@ class SnapshotExport:
 
     def read(self, query_names: Sequence[str], day: date) -> DataFrame:
         """The CSV rows of the searches' exports of that day."""
+        folders = filter(None, (self.folder(name, day) for name in query_names))
         reader = self.spark.read.schema(_COLUMNS).options(multiLine=True, **_CSV)
-
-        def rows(name: str, paths: list[str]) -> DataFrame:
-            return reader.csv(paths).select(F.lit(name).alias("query_name"), F.lit(day).alias("snapshot_date"), "*")
-
-        folders = {name: self.folder(name, day) for name in query_names}
-        exported = (rows(name, [f"{folder}/csv"]) for name, folder in folders.items() if folder)
-        return reduce(DataFrame.union, exported, rows("", []))
+        rows = reader.csv([f"{folder}/csv" for folder in folders])
+        return rows.select(query_name_of_file(depth=4), F.lit(day).alias("snapshot_date"), "*")
 
     def _publish(self, staged: str, csv: str, query_name: str, day: date) -> None:
         if self._files.exists(csv):

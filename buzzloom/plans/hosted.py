@@ -12,7 +12,7 @@ from buzzloom.models.hosted import HostedService, fine_tune, hosted_classifier
 from buzzloom.operators.joins import look_up
 from buzzloom.operators.ordered import in_order, position
 from buzzloom.sources.tables import read_current_posts, read_table
-from buzzloom.storage.workspace import new_folder, store
+from buzzloom.storage.workspace import materialize, new_folder, store
 from buzzloom.topics import RIVALS
 
 
@@ -21,7 +21,7 @@ def completion_requests(posts: DataFrame, size: int = MAX_PROMPTS) -> DataFrame:
 
     A request asks for one token per `prompt` at temperature 0; `pk_ids` tells whose prompts they are.
     """
-    texts = posts.where(is_scorable()).select("pk_id", "id", "twitter_query", "text")
+    texts = materialize(posts.where(is_scorable()).select("pk_id", "id", "twitter_query", "text"))
     numbered = in_order(texts, ["twitter_query"], [as_number("id"), as_number("pk_id")], position=position())
     entries = F.sort_array(F.collect_list(F.struct("position", "pk_id", prompt("text").alias("prompt"))))
     return numbered.groupBy("twitter_query", F.expr(f"(position - 1) DIV {size} AS batch_no")).agg(
@@ -63,8 +63,8 @@ def classify_with_hosted_models(
     """Have the service fine-tune a model on each technology's examples, and label the English posts with them."""
     folder = out_dir or new_folder(spark)
     models = fine_tune(service, read_table(spark, data_dir, "labelled_posts"), technologies)
-    posts = read_current_posts(spark, data_dir).where(is_scorable())
-    return label_remotely(posts, service, models, folder)
+    posts = read_current_posts(spark, data_dir).where(is_scorable()).select("pk_id", "twitter_query", "text")
+    return label_remotely(materialize(posts), service, models, folder)
 
 
 @job

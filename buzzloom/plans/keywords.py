@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.keyword_codec import entry_entity, entry_score, split_entries
+from buzzloom.functions.nulls import present
 from buzzloom.functions.posts import is_scorable
 from buzzloom.functions.times import week_start
 from buzzloom.models.encoder import KEYWORDS_PER_POST, Encoder, Extractor
@@ -50,7 +51,7 @@ def fastest_growing_keywords(keywords: DataFrame, count: int = 10) -> DataFrame:
     """Per technology and week, the keywords that grew most, from rows of `entity` and `created_at`."""
     week_before = Window.partitionBy("twitter_query", "entity").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     rising = (
-        keywords.dropna(subset=["entity", "created_at"])
+        keywords.where(present("entity", "created_at"))
         .groupBy("twitter_query", week_start("created_at").alias("week_start"), "entity")
         .agg(F.count("*").alias("posts"))
         .withColumn("previous_posts", F.zeroifnull(F.sum("posts").over(week_before)))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.keyword_codec import encoding_sql
-from buzzloom.functions.posts import as_number
 from buzzloom.models.classifiers import load_classifiers, save_classifiers
 from buzzloom.models.encoder import Encoder
 from buzzloom.models.naive_bayes import best_labels, present_tokens, usable_examples
 from buzzloom.models.scoring import KEYWORDS_FUNCTION, Labeller, function_name
 from buzzloom.operators.joins import matching, not_matching
+from buzzloom.operators.versions import most_recent_posts, post_versions
 from buzzloom.schemas import SILVER_COLUMNS
 from buzzloom.sources.tables import read_current_posts, read_table
 from buzzloom.storage.files import Files
@@ -63,10 +63,9 @@ def promote_if_no_worse(staging: str, production: str, tests: DataFrame) -> Data
     return decisions
 
 
-def try_models(posts: DataFrame, labeller: Labeller, encoder: Encoder, count: int = 10) -> DataFrame:
-    """Every model's answer for the newest few posts. They are set aside first, so no other post is scored."""
-    newest = posts.orderBy(as_number("id").desc(), as_number("pk_id").desc()).limit(count)
-    sample = materialize(newest.select("pk_id", "id", "twitter_query", "text"))
+def try_models(posts: DataFrame, labeller: Labeller, encoder: Encoder) -> DataFrame:
+    """Every model's answer for each post."""
+    sample = posts.select("pk_id", "id", "twitter_query", "text")
     return encoder.with_keywords(labeller.with_labels(sample)).selectExpr(
         *sample.columns,
         "class_general_label AS class_general",
@@ -95,11 +94,9 @@ def technology_model_publish(spark: SparkSession, data_dir: str, out_dir: str |
     language and technology, so that the two can be compared.
     """
     publish_classifiers(read_table(spark, data_dir, "labelled_posts"), out_dir or new_folder(spark), *RIVALS)
-    calls = ", ".join(f"'{tag}', {function_name(tag)}(text)" for tag in RIVALS)
-    labelled = _select_from_silver(spark, data_dir, f"map({calls}) AS labels")
-    return labelled.selectExpr("*", "explode(labels) AS (label_set, label)").select(
-        "pk_id", "label_set", "twitter_query", "label"
-    )
+    calls = ", ".join(f"{function_name(tag)}(text) AS {tag}" for tag in RIVALS)
+    labels = _select_from_silver(spark, data_dir, calls).unpivot(["pk_id", "twitter_query"], None, "label_set", "label")
+    return labels.select("pk_id", "label_set", "twitter_query", "label")
 
 
 @job
@@ -114,14 +111,16 @@ def keyword_function_publish(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 @job
-def model_smoke_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_smoke_sample(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Try freshly fitted models on the ten newest posts, before they are promoted.
 
-    Shows each text beside its topic, its class and its keywords, for a person to look over.
+    Shows each text beside its topic, its class and its keywords, for a person to look over. No other post is
+    scored.
     """
     labeller = Labeller.publish(read_table(spark, data_dir, "labelled_posts"), new_folder(spark))
     encoder = Encoder(read_table(spark, data_dir, "word_vectors"))
-    return try_models(read_current_posts(spark, data_dir), labeller, encoder)
+    posts = most_recent_posts(post_versions(read_table(spark, data_dir, "raw_posts")), count)
+    return try_models(posts, labeller, encoder)
 
 
 @job

@@ -27,9 +27,15 @@ from buzzloom.topics import GENERAL
 _BASELINE = "Multinomial naive Bayes parameters of every label set"
 
 
+def token_bags(posts: DataFrame, *kept: str) -> DataFrame:
+    """Each post's keys, `kept` columns and `tokens`. Where there is a `pk_number`, keeping it spares a shuffle."""
+    keys = [name for name in ("pk_id", "pk_number") if name in posts.columns]
+    return posts.select(*keys, "twitter_query", *kept, tokens("text").alias("tokens"))
+
+
 def baseline_labels(posts: DataFrame, parameters: DataFrame) -> DataFrame:
     """Two rows per English post: its baseline `label` and `score` in the general set and in its technology's."""
-    bags = posts.where(is_english()).select("pk_id", "twitter_query", tokens("text").alias("tokens"))
+    bags = token_bags(posts.where(is_english()))
     routed = bags.withColumn("label_set", F.explode(F.array(F.lit(GENERAL), "twitter_query")))
     return best_labels(routed, parameters).select("pk_id", "label_set", "twitter_query", "label", "score")
 

@@ -115,21 +115,26 @@ def json_path(stem: Column) -> Column:
     return F.concat(stem, F.expr("IF(part = 0, '', concat('_', part))"), F.lit(".json"))
 
 
-def _with_origin(texts: DataFrame) -> DataFrame:
-    def piece(group: int) -> str:
-        return f"regexp_extract(_metadata.file_name, r'{_FILE_NAME}', {group})"
+def query_name_of_file(depth: int) -> Column:
+    """The search of the file that a row was read from, whose folder lies `depth` levels above the file."""
 
-    def decoded(text: str) -> str:
-        return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+    def decoded(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
     # The path is a URL, whose encoding lies on top of the folder's own.
-    folder = decoded("split_part(_metadata.file_path, '/', -3)")
+    return decoded(decoded(F.expr(f"split_part(_metadata.file_path, '/', {-depth - 1})"))).alias("query_name")
+
+
+def _with_origin(files: DataFrame) -> DataFrame:
+    def piece(group: int) -> str:
+        return f"regexp_extract(_metadata.file_name, r'{_FILE_NAME}', {group})"
+
     named_time = f"try_to_timestamp(concat({piece(1)}, {piece(2)}, 'Z'), 'yyyyMMdd_HHmmss[.SSSSSS]X')"
-    return texts.selectExpr(
-        f"{decoded(folder)} AS query_name",
+    return files.select(
+        query_name_of_file(depth=2),
         "_metadata.file_name",
-        f"coalesce({named_time}, _metadata.file_modification_time) AS landed_at",
-        f"TRY_CAST({piece(3)} AS BIGINT) AS file_id",
-        f"coalesce(TRY_CAST({piece(4)} AS INT), 0) AS part",
-        "CAST(content AS STRING) AS body",
+        F.expr(f"coalesce({named_time}, _metadata.file_modification_time) AS landed_at"),
+        F.expr(f"TRY_CAST({piece(3)} AS BIGINT) AS file_id"),
+        F.expr(f"coalesce(TRY_CAST({piece(4)} AS INT), 0) AS part"),
+        F.col("content").cast("string").alias("body"),
     )

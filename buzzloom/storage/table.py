@@ -90,7 +90,10 @@ class Table:
         return self._write(rows, batch, keep=False)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer needs, for a retention policy to clear once no reader does."""
+        """Folders that the table no longer needs, for a retention policy to clear once no reader does.
+
+        `changes` is read from them too, so a job that is to follow the table must have caught up by then.
+        """
         head = self._head()
         versions = self._files.numbered(f"{self.path}/versions")
         earlier = {name for old in versions if old < head.version for name in self._read_commit(old).folders}

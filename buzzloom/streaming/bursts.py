@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
+from buzzloom.functions.nulls import present
 from buzzloom.functions.times import time_slot
 from buzzloom.operators.joins import look_up
 from buzzloom.sources.tables import stream_table
@@ -23,7 +24,7 @@ class ConversationBursts(StreamJob):
     _SCHEMA = "conversation_id STRING, burst_start TIMESTAMP, burst_end TIMESTAMP, posts BIGINT, authors BIGINT"
 
     def __init__(self, raw_posts: DataFrame, folder: str, gap_seconds: int = 1800):
-        posts = raw_posts.dropna(subset=["conversation_id", "created_at"]).select(
+        posts = raw_posts.where(present("conversation_id", "created_at")).select(
             "conversation_id", time_slot("created_at", gap_seconds).alias("slot"), "created_at", "id", "author_id"
         )
         super().__init__(posts, folder)

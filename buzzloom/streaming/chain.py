@@ -19,7 +19,7 @@ from buzzloom.storage.files import Files
 from buzzloom.storage.table import Table, open_table
 from buzzloom.storage.workspace import new_folder
 from buzzloom.streaming.gold import GoldTable
-from buzzloom.streaming.silver import SilverLoad, restore_landing_zone
+from buzzloom.streaming.silver import SilverLoad
 from buzzloom.streaming.stream_job import running
 from buzzloom.topics import HASHTAG, KILNWORKS, TECHNOLOGIES
 
@@ -141,12 +141,9 @@ def single_topic_gold(
     """
     folder = out_dir or new_folder(spark)
     examples = read_table(spark, data_dir, "labelled_posts")
-    landing, labeller = together(
-        spark,
-        lambda: restore_landing_zone(spark, data_dir, f"{folder}/landing", [HASHTAG]),
-        lambda: Labeller.publish(examples, f"{folder}/classifiers", Routing(default=classifier)),
-    )
-    load = partial(SilverLoad.from_files, landing, sources=[HASHTAG], columns=SINGLE_TOPIC_COLUMNS)
+    labeller = Labeller.publish(examples, f"{folder}/classifiers", Routing(default=classifier))
+    files = stream_table(spark, data_dir, "landed_files")
+    load = partial(SilverLoad.from_archive, files, sources=[HASHTAG], columns=SINGLE_TOPIC_COLUMNS)
     chain = Chain(spark, f"{folder}/tables", load, labeller, Encoder(read_table(spark, data_dir, "word_vectors")))
     chain.catch_up()
     return with_keyword_lists(chain.predictions.table.read(), chain.keywords.table.read())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
+from buzzloom.functions.nulls import present
 from buzzloom.functions.posts import as_number, thread_key
 from buzzloom.functions.times import calendar_features
 from buzzloom.operators.joins import look_up
@@ -76,10 +77,11 @@ class FeatureHistory(StreamJob):
         self.quarantine = Table(self.spark, f"{folder}/quarantine", self.stream.schema, "Rows without key or time")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        rejected = rows.where("pk_id IS NULL OR created_at IS NULL").hint("rebalance")
+        is_usable = present(*self.table.keys)
+        arrivals, rejected = rows.where(is_usable).select(self.table.keys), rows.where(~is_usable).hint("rebalance")
         together(
             rows.sparkSession,
-            lambda: self.table.put(self._changed_intervals(rows.select(self.table.keys).dropna()), batch),
+            lambda: self.table.put(self._changed_intervals(arrivals), batch),
             lambda: self.quarantine.append(rejected, batch),
         )
 

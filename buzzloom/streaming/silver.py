@@ -42,18 +42,27 @@ class SilverLoad(StreamJob):
 
     @classmethod
     def from_files(
+        cls, landing: LandingZone, folder: str, sources: Sequence[Source] = TECHNOLOGIES, **options
+    ) -> "SilverLoad":
+        """Load the sources' JSON files as they land. The options are those of `from_archive`."""
+        return cls.from_archive(landing.stream([source.folder for source in sources]), folder, sources, **options)
+
+    @classmethod
+    def from_archive(
         cls,
-        landing: LandingZone,
+        files: DataFrame,
         folder: str,
         sources: Sequence[Source] = TECHNOLOGIES,
         columns: Sequence[str] = SILVER_COLUMNS,
         proposal: StructType | None = None,
     ) -> "SilverLoad":
-        """Load from landed JSON files. Corrupt files and rejected posts are quarantined with their text.
+        """Load from a stream with one row per JSON file, in the columns of `landed_files`.
 
-        Given the `proposal` of a schema, the table keeps its undeclared fields too, in the column `extra`.
+        Corrupt files and rejected posts are quarantined with their text. Given the `proposal` of a schema,
+        the table keeps its undeclared fields too, in the column `extra`.
         """
-        files = tag_folders(landing.stream([source.folder for source in sources]), sources)
+        origin = [name for name in files.columns if name not in ("body", "landed_at")]
+        files = tag_folders(files, sources)
         extra = extra_fields("post", proposal)
         columns = (*columns, *extra)
         versions = flatten(split_into_posts(files).select("*", *typed_fields("post"))).withColumns(extra)
@@ -63,20 +72,13 @@ class SilverLoad(StreamJob):
             .withColumn("reason", F.when(F.col("status") == "corrupt", "corrupt_file").otherwise(rejection()))
             .withColumn("content", F.expr("CASE WHEN reason IS NOT NULL THEN coalesce(to_json(post), body) END"))
         )
-        return cls(checked.select(*columns, *ORDERING_COLUMNS, "reason", "file_name", "content"), folder, columns)
+        return cls(checked.select(*columns, *ORDERING_COLUMNS, "reason", *origin, "content"), folder, columns)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             self.silver.merge(rows, batch)
 
 
-def restore_landing_zone(spark: SparkSession, data_dir: str, root: str, sources: Sequence[Source]) -> LandingZone:
-    """A landing zone that holds the archived files of the sources."""
-    landing = LandingZone(spark, root)
-    landing.restore(tag_folders(read_table(spark, data_dir, "landed_files"), sources))
-    return landing
-
-
 def replayed_load(
     raw_posts: DataFrame, folder: str, columns: Sequence[str] = SILVER_COLUMNS
 ) -> tuple[Replay, SilverLoad]:
@@ -131,7 +133,8 @@ def search_to_silver_stream(spark: SparkSession, data_dir: str, out_dir: str | N
 def _load_files(
     spark: SparkSession, data_dir: str, folder: str, sources: Sequence[Source], columns: Sequence[str]
 ) -> DataFrame:
-    landing = restore_landing_zone(spark, data_dir, f"{folder}/landing", sources)
-    load = SilverLoad.from_files(landing, f"{folder}/silver", sources, columns)
+    landing = LandingZone(spark, f"{folder}/landing")
+    landing.restore(tag_folders(read_table(spark, data_dir, "landed_files"), sources))
+    load = SilverLoad.from_files(landing, f"{folder}/silver", sources, columns=columns)
     load.catch_up()
     return load.silver.posts()

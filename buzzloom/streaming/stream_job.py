@@ -48,9 +48,9 @@ class StreamJob(ABC):
 
 
 def checkpointed(writer: DataStreamWriter, folder: str, interval: str | None) -> DataStreamWriter:
-    """The writer with its checkpoint under `folder` and the trigger of `StreamJob.start`."""
+    """The writer, named after `folder`, with its checkpoint there and the trigger of `StreamJob.start`."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    return writer.queryName(folder).option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
 
 
 def backfill(replays: Sequence[Replay], first: StreamJob, *downstream: StreamJob) -> None:

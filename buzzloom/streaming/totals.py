@@ -64,8 +64,10 @@ class KeywordCounts(StreamJob):
         return self.table.read().drop("scores")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        keywords = keyword_rows(rows.hint("rebalance"), self._extractor).where("entity IS NOT NULL")
-        with cached(keywords.select(*self._KEYS, "score", F.col(SIGN).alias("posts"))) as change:
+        # Equal texts are extracted once, and a post that only got fresh counts cancels out.
+        texts = rows.groupBy("twitter_query", "day", "lang", "text").agg(F.sum(SIGN).alias("posts"))
+        keywords = keyword_rows(texts.where("posts != 0"), self._extractor).where("entity IS NOT NULL")
+        with cached(keywords.select(*self._KEYS, "score", "posts")) as change:
             stored = self.table.lookup(change.select(*self._KEYS)).select(*self._KEYS, F.inline("scores"))
             per_score = change.unionByName(stored).groupBy(*self._KEYS, "score").agg(F.sum("posts").alias("posts"))
             updated = per_score.groupBy(*self._KEYS).agg(

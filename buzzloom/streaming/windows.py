@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
+from buzzloom.functions.nulls import present
 from buzzloom.functions.posts import total
 from buzzloom.functions.text import ascii_lower
 from buzzloom.functions.times import HOUR
@@ -93,7 +94,7 @@ class HashtagWindows(StreamJob):
     def __init__(self, raw_posts: DataFrame, folder: str, length: str = "24 hours", slide: str = "6 hours"):
         uses = (
             raw_posts.select("query_name", "id", "created_at", F.explode("entities.hashtags.tag").alias("tag"))
-            .dropna(subset=["created_at", "tag"])
+            .where(present("created_at", "tag"))
             .withColumn("tag", ascii_lower("tag"))
             .select("query_name", F.window("created_at", length, slide)["start"].alias("window_start"), "tag", "id")
         )

@@ -2,17 +2,21 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, strategies
 from hypothesis import settings as trials
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from buzzloom.functions.keyword_codec import encoding_sql
 from buzzloom.functions.text import tokens
 from buzzloom.models.classifiers import JoinedClassifier, load_classifiers, plug_in, save_classifiers
 from buzzloom.models.encoder import Encoder
+from buzzloom.models.neural import Network
 from buzzloom.models.scoring import Labeller, Routing
 from buzzloom.models.token_arrays import split_tokens
 from buzzloom.plans.hosted import classify_with_hosted_models, completion_requests
@@ -48,7 +52,7 @@ def test_spark_tokens_are_those_of_the_plain_rule(texts):
 def test_a_classifier_answers_alike_broadcast_or_joined_and_from_sql(spark, folder, odd_dir, texts, label_set):
     save_classifiers(read_table(spark, odd_dir, "labelled_posts"), folder)
     served = load_classifiers(spark, folder, [label_set])[label_set]
-    joined = load_classifiers(spark, folder, [label_set], max_cells=0)[label_set]
+    joined = load_classifiers(spark, folder, [label_set], max_bytes=0)[label_set]
     assert isinstance(joined, JoinedClassifier) == (label_set == "general")
 
     expected = served.classify(texts, F.col("text"), "answer").select("text", "answer.*").toArrow()
@@ -61,7 +65,7 @@ def test_a_classifier_answers_alike_broadcast_or_joined_and_from_sql(spark, fold
 def test_an_encoder_answers_alike_broadcast_or_joined_and_from_sql(spark, texts):
     words = frame(spark, "word_vectors", list(WORD_VECTORS.items()))
     results = []
-    for encoder in (Encoder(words), Encoder(words, max_cells=0)):
+    for encoder in (Encoder(words), Encoder(words, max_bytes=0)):
         encoder.register("phrases")
         assert_same(texts.selectExpr("text", "phrases_scored(text) AS keywords"), encoder.with_keywords(texts))
         results.append((rows_of(texts.selectExpr("text", "phrases(text)")), rows_of(encoder.with_vector(texts))))
@@ -136,3 +140,20 @@ def test_a_worse_classifier_stays_out_of_production(spark, folder):
     assert rows_of(decisions) == [("better", 1, 0, 1, True), ("worse", 1, 1, 0, False)]
     for classifier in load_classifiers(spark, f"{folder}/production", ["better", "worse", "untouched"]).values():
         assert classifier.classify(spark.range(1), F.lit("kiln"), "answer").first()["answer"]["label"] == "right"
+
+
+def test_a_network_reads_a_long_text_to_its_end(spark, folder):
+    tokenizer = Tokenizer(models.WordLevel({"zero": 0, "ten": 10}, unk_token="zero"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(f"{folder}/tokenizer.json")
+    with pytest.raises(FileNotFoundError, match="model.onnx"):
+        Network(spark, folder)
+
+    Path(folder, "model.onnx").touch()
+    echo_ids = SimpleNamespace(
+        get_inputs=lambda: [SimpleNamespace(name="input_ids")],
+        run=lambda outputs, inputs: [inputs["input_ids"][:, :, None]],
+    )
+    with patch("onnxruntime.InferenceSession", return_value=echo_ids):
+        means = Network(spark, folder, window=4)(pa.array(["zero " * 9 + "ten", "", "ten"]))
+    assert means.tolist() == [[1.0], [0.0], [10.0]]

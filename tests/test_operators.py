@@ -9,9 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from buzzloom.operators import neighbours, ordered
-from buzzloom.operators.graph import connected_components, find_roots, page_rank
+from buzzloom.operators.graph import connected_components, find_roots
 from buzzloom.operators.kmeans import cluster_groups
 from buzzloom.operators.ordered import as_of_join, in_order, max_before, next_row, position, previous_row
+from buzzloom.operators.page_rank import page_rank
 from buzzloom.operators.ranking import top_k_with_total
 from tests import by_hand
 from tests.building import at, frame, settings
@@ -37,7 +38,7 @@ def unit_vectors(count):
 def test_split_windows_equal_plain_ones(spark, dice, small_ranges):
     keys = ["hot"] * 20 + [None] * 5 + list("abcdefghijklmnop")
     values = [(dice.choice(keys), at(microseconds=n), dice.choice([None, dice.randrange(n + 1)])) for n in range(2000)]
-    rows = frame(spark, "key STRING, time TIMESTAMP, value INT", [*values, ("hot", None, 1)])
+    rows = frame(spark, "key STRING, time TIMESTAMP, value INT", [*values, ("hot", None, 1)]).repartition(3)
     group = Window.partitionBy("key").orderBy("time")
     expected = rows.select(
         "*",

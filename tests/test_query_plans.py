@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from buzzloom.catalog import all_jobs
 from buzzloom.functions.search import Search
+from buzzloom.models.naive_bayes import fit_complement
 from buzzloom.operators.joins import look_up
 from buzzloom.plans.keywords import top_keywords
 from buzzloom.plans.polling import search_matches
@@ -29,7 +31,8 @@ def test_current_posts_take_one_shuffle_and_shed_old_versions_before_it(spark, s
     plan = plan_of(read_current_posts(spark, sample_dir))
     assert plan.count("Exchange") == 1
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
-    assert "PushedFilters: [In(query_name" in plan
+    (pushed,) = re.findall(r"PushedFilters: \[(.*)\], ReadSchema", plan)
+    assert "In(query_name" in pushed and "IsNotNull(id)" in pushed
 
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark, sample_dir, plan_of):
@@ -58,6 +61,24 @@ def test_the_extractor_runs_once_and_after_the_language_filter(spark, sample_dir
     assert plan.index("ArrowEvalPython") < plan.index("= en)")
 
 
+@pytest.mark.parametrize(
+    "name", ["topic_model_publish", "technology_model_publish", "keyword_function_publish", "class_mix"]
+)
+def test_models_see_each_post_once(spark, sample_dir, plan_of, name):
+    assert plan_of(all_jobs()[name](spark, sample_dir)).count("ArrowEvalPython") == 1
+
+
+def test_the_smoke_sample_is_chosen_before_anything_is_scored(spark, sample_dir, plan_of):
+    plan = plan_of(all_jobs()["model_smoke_sample"](spark, sample_dir))
+    assert plan.rindex("ArrowEvalPython") < plan.index("BroadcastHashJoin") < plan.index("limit=10")
+
+
+def test_fitting_reads_the_examples_once(spark, sample_dir, plan_of):
+    parameters = fit_complement(read_table(spark, sample_dir, "labelled_posts"))
+    parameters.collect()
+    assert plan_of(parameters).partition("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_a_landed_file_is_parsed_once(spark, sample_dir, plan_of):
     posts = split_into_posts(read_table(spark, sample_dir, "landed_files")).where(holds_something())
     assert plan_of(posts).count("from_json") == 1
