@@ -22,6 +22,7 @@ from buzzloom.session import build_session
 from buzzloom.sources.landing import LandingZone
 from buzzloom.sources.search_service import SearchService, stored_searches
 from buzzloom.sources.tables import read_table
+from buzzloom.streaming.archive import archive
 from buzzloom.streaming.chain import Chain, current_tables
 from buzzloom.streaming.silver import SilverLoad
 from buzzloom.topics import TECHNOLOGIES, Source
@@ -29,7 +30,10 @@ from buzzloom.topics import TECHNOLOGIES, Source
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    result = options.command(options)
+    try:
+        result = options.command(options)
+    except (ValueError, FileNotFoundError) as problem:
+        raise SystemExit(f"buzzloom: {problem}") from problem
     if result is None:
         return
     if options.save:
@@ -58,7 +62,7 @@ def _run(options: argparse.Namespace) -> DataFrame:
     parameters = _parameters(function)
     given = dict(options.set, **({"out_dir": options.out_dir} if options.out_dir else {}))
     if unknown := given.keys() - parameters.keys():
-        raise SystemExit(f"{options.job} takes no {', '.join(sorted(unknown))}; see `buzzloom describe {options.job}`")
+        raise ValueError(f"{options.job} takes no {', '.join(sorted(unknown))}; see `buzzloom describe {options.job}`")
     arguments = {name: _parsed(text, parameters[name].annotation) for name, text in given.items()}
     return function(build_session(), options.data_dir, **arguments)
 
@@ -70,6 +74,11 @@ def _poll(options: argparse.Namespace) -> DataFrame:
     return poll_now(SearchService.from_tables(spark, options.data_dir), LandingZone(spark, options.landing), search)
 
 
+def _archive(options: argparse.Namespace) -> None:
+    """Append the newly landed files to the input tables that `run` reads."""
+    archive(LandingZone(build_session(), options.landing), options.data_dir)
+
+
 def _export(options: argparse.Namespace) -> DataFrame:
     """Export one search's whole window as dated CSV and JSON."""
     return daily_snapshot_export(build_session(), options.data_dir, options.out_dir, options.query_name, options.day)
@@ -131,7 +140,7 @@ def _sql(options: argparse.Namespace) -> DataFrame:
 
 def _job(name: str) -> Job:
     if (function := all_jobs().get(name)) is None:
-        raise SystemExit(f"there is no job named {name!r}; see `buzzloom list`")
+        raise ValueError(f"there is no job named {name!r}; see `buzzloom list`")
     return function
 
 
@@ -181,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out-dir", help="where the job keeps its tables and its progress")
     run.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a job parameter")
     command(_poll, data, landing, result).add_argument("query_name")
+    command(_archive, data, landing)
     export = command(_export, data, result)
     export.add_argument("query_name")
     export.add_argument("--out-dir", required=True, help="root of the exports")

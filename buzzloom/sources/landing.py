@@ -56,8 +56,8 @@ class LandingZone:
         paths = [pattern] if Files(self.spark, self.root).any_match(pattern) else []
         return _with_origin(self.spark.read.load(paths, "binaryFile", _WHOLE_FILE))
 
-    def stream(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """Each data file of the given folders, or of all, once and as it lands.
+    def stream(self, folders: Sequence[str] | None = None, kind: str = "data") -> DataFrame:
+        """Each file of the given folders, or of all, once and as it lands.
 
         A row holds the file's `body` and its origin: `query_name`, `file_name`, `landed_at`, `file_id`
         and `part`. A file that is named otherwise counts as landed when it was last modified.
@@ -68,7 +68,7 @@ class LandingZone:
         tasks = _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
         set_default(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
         pattern = "*" if folders is None else "{" + ",".join(map(folder_name, folders)) + "}"
-        files = file_stream(self.spark).load(f"{self.root}/{pattern}/data", "binaryFile", _WHOLE_FILE)
+        files = file_stream(self.spark).load(f"{self.root}/{pattern}/{kind}", "binaryFile", _WHOLE_FILE)
         return _with_origin(files).coalesce(tasks)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from buzzloom.operators.versions import newest_versions, post_versions
 from buzzloom.schemas import INPUT_TABLES
+from buzzloom.storage.files import Files
 
 # A micro-batch takes up to this much input for every core of the cluster.
 BATCH_BYTES_PER_CORE = 256 << 20
@@ -21,8 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its present and future files."""
-    # A stream takes a single file only through a pattern, hence the braces.
-    return file_stream(spark).schema(INPUT_TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    path = table_path(data_dir, name)
+    if Files(spark, path).is_file(path):
+        # A stream takes a single file only through a pattern, hence the braces.
+        path = table_path(data_dir, f"{{{name}}}")
+    return file_stream(spark).schema(INPUT_TABLES[name]).parquet(path)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

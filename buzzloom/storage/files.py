@@ -22,6 +22,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def any_match(self, pattern: str) -> bool:
         """Whether some path fits a glob pattern."""
         return bool(self._system.globStatus(self._path(pattern)))
@@ -47,7 +50,7 @@ class Files:
         self._system.mkdirs(destination.getParent())
         moved = not self.exists(target) and self._system.rename(source, destination)
         # If the target appeared a moment ago, Hadoop has moved the folder into it, where its name keeps it hidden.
-        if moved and (self._system.isFile(destination) or not self.exists(f"{target}/{source.getName()}")):
+        if moved and (self.is_file(target) or not self.exists(f"{target}/{source.getName()}")):
             return
         if self.exists(target):
             raise FileExistsError(f"{target} was published by another writer")

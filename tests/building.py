@@ -71,10 +71,10 @@ def frame(spark: SparkSession, schema: str, rows: list[dict] | list[tuple]) -> D
 
 
 def write_tables(folder: str, **tables: list) -> str:
-    """A folder of input tables; those that are not given are empty."""
+    """A folder that holds the given input tables."""
     os.makedirs(folder, exist_ok=True)
-    for name in INPUT_TABLES:
-        pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet", row_group_size=200)
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet", row_group_size=200)
     return folder
 
 

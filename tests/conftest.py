@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from buzzloom.catalog import all_jobs
+from buzzloom.schemas import INPUT_TABLES
 from buzzloom.session import build_session
 from tests.building import write_tables
 from tests.comparing import connect, defined_rows
@@ -69,7 +70,7 @@ def odd_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
-    return write_tables(str(tmp_path_factory.mktemp("empty")))
+    return write_tables(str(tmp_path_factory.mktemp("empty")), **dict.fromkeys(INPUT_TABLES, []))
 
 
 @pytest.fixture(scope="session", params=["odd", "sample", "empty"])

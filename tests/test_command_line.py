@@ -3,6 +3,7 @@
 import pytest
 
 from buzzloom.cli import main
+from buzzloom.plans.file_quality import landed_files_validation
 from tests.building import WORD_VECTORS, at, post, write_tables
 from tests.comparing import rows_of
 
@@ -10,7 +11,9 @@ from tests.comparing import rows_of
 def test_from_polling_to_the_dashboard(spark, folder, capsys):
     data = write_tables(
         f"{folder}/in",
-        feed_posts=[post(1, text="kiln fire", indexed_at=at()), post(2, text="kiln ice", indexed_at=at())],
+        feed_posts=[post(1, author_id="7", indexed_at=at()), post(2, text="kiln ice", indexed_at=at())],
+        feed_users=[{"id": "7", "username": "ada"}],
+        feed_places=[],
         search_queries=[("#kiln", "kiln", None)],
         labelled_posts=[(1, "general", "fire", "heat"), (2, "general", "ice", "cold"), (3, "mood", "kiln", "glad")],
         word_vectors=list(WORD_VECTORS.items()),
@@ -23,6 +26,11 @@ def test_from_polling_to_the_dashboard(spark, folder, capsys):
 
     assert "Updated at" in shown("poll", "#kiln", "--data-dir", data, landing)
     assert "No update at" in shown("poll", "#kiln", "--data-dir", data, landing)
+    for _ in range(2):
+        main(["archive", "--data-dir", data, landing])
+    assert "ada" in shown("run", "author_profiles", "--data-dir", data)
+    assert rows_of(landed_files_validation(spark, data).select("query_name", "accepted")) == [("#kiln", 2)]
+
     main(["fit", "--data-dir", data, models])
     main(["load", landing, tables, models, "--source", "#kiln=kiln", "--classifier", "mood"])
     assert "The newest version of every post" in shown("tables", tables)

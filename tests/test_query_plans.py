@@ -14,7 +14,8 @@ from buzzloom.plans.popularity import top_posts, volume_spikes
 from buzzloom.sources.landing import holds_something, split_into_posts
 from buzzloom.sources.search_service import SearchService
 from buzzloom.sources.tables import read_current_posts, read_table
-from tests.building import settings
+from buzzloom.streaming.stream_job import StreamJob
+from tests.building import Inbox, post, settings
 
 
 @pytest.fixture
@@ -84,14 +85,26 @@ def test_a_landed_file_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(posts).count("from_json") == 1
 
 
-def test_a_hot_key_of_a_look_up_is_split_over_tasks(spark, plan_of):
+def test_a_hot_key_of_a_look_up_is_split_over_tasks_in_batch_jobs_and_micro_batches(spark, folder, plan_of):
+    def plan_of_skewed_join(session):
+        facts = session.range(90_000, numPartitions=8).selectExpr("IF(id % 9 = 0, id, 0) AS key", "xxhash64(id) AS a")
+        joined = look_up(facts, facts.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 90_000
+        return plan_of(joined)
+
+    class Probe(StreamJob):
+        def process(self, rows, batch):
+            self.plan = plan_of_skewed_join(rows.sparkSession)
+
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
+    inbox = Inbox(spark, folder)
+    inbox.deliver(post(1))
     with settings(spark, small_limits):
-        facts = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 9 = 0, id, 0) AS key", "xxhash64(id) AS fact")
-        joined = look_up(facts, facts.groupBy("key").count(), ["key"])
-        assert len(joined.collect()) == 90_000
-        assert "skew=true" in plan_of(joined)
+        probe = Probe(inbox.stream, folder)
+        probe.catch_up()
+        assert "skew=true" in plan_of_skewed_join(spark)
+        assert "skew=true" in probe.plan
