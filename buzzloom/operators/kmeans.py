@@ -36,7 +36,7 @@ def cluster_groups(points: DataFrame, group: str, key: str, k: int, misplaced_sh
     def place(groups: pa.Array, vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
         clusters, distances = np.zeros(len(matrix), dtype=np.int32), np.zeros(len(matrix))
-        for name, rows in _rows_by_group(groups):
+        for name, rows in rows_by_group(groups):
             clusters[rows] = nearest_centres(matrix[rows], centres[name])[:, 0]
             offsets = matrix[rows] - means[name][clusters[rows]]
             distances[rows] = row_products(offsets, offsets)
@@ -77,11 +77,18 @@ def refine_centres(sample: np.ndarray, centres: np.ndarray, steps: int) -> np.nd
     return centres
 
 
+def rows_by_group(groups: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
+    """Each distinct value with the numbers of the rows that hold it."""
+    numbered = groups.dictionary_encode()
+    for number, name in enumerate(numbered.dictionary.to_pylist()):
+        yield name, np.flatnonzero(numbered.indices.to_numpy() == number)
+
+
 def _seed_centres(points: DataFrame, group: str, key: str, k: int) -> _Centres:
     """Starting centres from each group's points with the least hashes: the best of a few k-means++ runs."""
     drawn = top_k(points.select(group, key, "vector"), [group], [F.xxhash64(key), key], _SEED_POINTS)
     sample = drawn.orderBy("rank").limit(MAX_GROUPS * _SEED_POINTS).toArrow()
-    groups = dict(_rows_by_group(sample[group].combine_chunks()))
+    groups = dict(rows_by_group(sample[group].combine_chunks()))
     if len(groups) > MAX_GROUPS:
         raise ValueError(f"more than {MAX_GROUPS} groups to cluster; divide them among several calls")
 
@@ -108,7 +115,7 @@ def _lloyd_pass(points: DataFrame, group: str, centres: _Centres, before: _Centr
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, rows in _rows_by_group(batch[group]):
+            for name, rows in rows_by_group(batch[group]):
                 matrix, k = to_matrix(batch["vector"])[rows], len(centres[name])
                 clusters = nearest_centres(matrix, centres[name])[:, 0]
                 moved = np.bincount(clusters[clusters != nearest_centres(matrix, before[name])[:, 0]], minlength=k)
@@ -139,9 +146,3 @@ def _sums_by_cluster(matrix: np.ndarray, clusters: np.ndarray, k: int) -> tuple[
     sums = np.zeros((k, matrix.shape[1]), dtype=matrix.dtype)
     np.add.at(sums, clusters, matrix)
     return sums, np.bincount(clusters, minlength=k)
-
-
-def _rows_by_group(groups: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
-    numbered = groups.dictionary_encode()
-    for number, name in enumerate(numbered.dictionary.to_pylist()):
-        yield name, np.flatnonzero(numbered.indices.to_numpy() == number)

@@ -6,6 +6,7 @@ point's best matches; pairs never become rows.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,15 +16,18 @@ from pyspark.sql import functions as F
 
 from buzzloom.functions.vectors import row_products, to_lists, to_matrix
 from buzzloom.operators.joins import look_up
-from buzzloom.operators.kmeans import in_blocks, nearest_centres, refine_centres, take_greatest
+from buzzloom.operators.kmeans import in_blocks, nearest_centres, refine_centres, rows_by_group, take_greatest
 from buzzloom.operators.ranking import top_k
 from buzzloom.storage.workspace import materialize, materialize_and_measure
 
-POINTS_PER_CELL = 1000
-MAX_CENTRES = 8192
+POINTS_PER_CELL = 6000
+MAX_CENTRES = 4096
 # One task compares at most about this many searching points with this many stored ones.
 TILE = 8192
-_SAMPLE_PER_CENTRE = 32
+_SAMPLE_PER_CENTRE = 64
+_TRIALS = 400
+# With fewer cells than this, searching everything is as cheap.
+_MIN_CELLS = 4
 
 
 class _Cells(NamedTuple):
@@ -50,17 +54,30 @@ class _Cells(NamedTuple):
             found.append(np.take_along_axis(near, best // width, axis=1) * width + best % width)
         return np.concatenate(found)
 
+    def probes_needed(self, queries: np.ndarray, matches: np.ndarray, recall: float) -> int:
+        """In how many cells the queries must look to find the share `recall` of their matches."""
 
-def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
+        def share_found(probes: int) -> float:
+            return (self.nearest(queries, probes) == self.nearest(matches, probes)[:, :1]).any(axis=1).mean()
+
+        probes = 2
+        while len(queries) and share_found(probes) < recall:
+            probes = math.ceil(probes * 1.2)
+        return probes
+
+
+def nearest_neighbours(points: DataFrame, k: int, recall: float = 0.92) -> DataFrame:
     """For each point (`id`, `group`, `wanted_group`, `vector`), up to `k` close points of its wanted group.
 
-    Returns `id`, `match_id`, their true cosine as `similarity`, and `rank` from 1.
+    Returns `id`, `match_id`, their true cosine as `similarity`, and `rank` from 1. About the share `recall` of
+    the true neighbours is found, at any size: a few hundred points are searched exactly to see how many cells
+    that takes.
     """
     # Copies of one vector search once. No more than k of them can be among anyone's best k.
     identity = ("group", "wanted_group", "vector")
     copy = F.concat_ws(":", F.hex(F.xxhash64(*identity)), F.hash(*identity))
     points, measured = materialize_and_measure(points.withColumn("copy", copy), count=F.count("*"))
-    cells = _nearest_cells(points, measured["count"])
+    cells = _nearest_cells(points, measured["count"], k, recall)
     kept = materialize(top_k(points, ["copy"], ["id"], k).withColumn("cells", cells))
 
     stored = kept.selectExpr("group AS group", "cells[0] AS cell", "id AS match_id", "vector AS match")
@@ -79,16 +96,18 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     return look_up(points.select("id", "copy"), best, ["copy"], "inner").drop("copy")
 
 
-def _nearest_cells(points: DataFrame, count: int) -> Column:
+def _nearest_cells(points: DataFrame, count: int, k: int, recall: float) -> Column:
     """The cells that a point's vector looks in, its own first. They are laid out from a sample of bounded size."""
     wanted = count // POINTS_PER_CELL
-    if wanted < 2:
+    if wanted < _MIN_CELLS:
         return F.array(F.lit(0))
-    share = min(wanted, MAX_CENTRES) * _SAMPLE_PER_CENTRE / count
-    drawn = points.select("vector").sample(min(share, 1.0), seed=0).toArrow()
-    sample = np.random.default_rng(0).permutation(np.unique(to_matrix(drawn["vector"]), axis=0))
-    shared = points.sparkSession.sparkContext.broadcast(tuple(_Cells.fit(sample, wanted)))
-    probes = math.ceil(math.log2(wanted)) + 1
+    sample_size = max(min(wanted, MAX_CENTRES) * _SAMPLE_PER_CENTRE, _TRIALS)
+    drawn = points.select("wanted_group", "vector").sample(min(sample_size / count, 1.0), seed=0).toArrow()
+    random = np.random.default_rng(0)
+    layout = _Cells.fit(random.permutation(np.unique(to_matrix(drawn["vector"]), axis=0)), wanted)
+    trials = drawn.take(random.permutation(drawn.num_rows)[:_TRIALS])
+    probes = layout.probes_needed(*_exact_pairs(trials, points, k), recall)
+    shared = points.sparkSession.sparkContext.broadcast(tuple(layout))
 
     def cells(vectors: pa.Array) -> pa.Array:
         return to_lists(_Cells(*shared.value).nearest(to_matrix(vectors), probes).astype(np.int32))
@@ -96,6 +115,24 @@ def _nearest_cells(points: DataFrame, count: int) -> Column:
     return F.arrow_udf(cells, "ARRAY<INT>")("vector")
 
 
+def _exact_pairs(trials: pa.Table, points: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of the trial points beside those of their true neighbours, from one pass over all points."""
+    queries, wanted = to_matrix(trials["vector"]), trials["wanted_group"].to_numpy()
+
+    def best_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group, rows in rows_by_group(batch["group"]):
+                asking, stored = np.flatnonzero(wanted == group), to_matrix(batch["vector"])[rows]
+                columns, cosines = take_greatest(queries[asking] @ stored.T, k)
+                trial, match = asking.repeat(columns.shape[1]), to_lists(stored[columns.ravel()])
+                yield pa.record_batch({"trial": trial, "similarity": cosines.ravel(), "match": match})
+
+    schema = "trial BIGINT, similarity DOUBLE, match ARRAY<DOUBLE>"
+    found = points.select("group", "vector").mapInArrow(best_in_batches, schema)
+    best = top_k(found, ["trial"], [F.desc("similarity")], k).toArrow()
+    return queries[best["trial"].to_numpy()], to_matrix(best["match"])
+
+
 def _tiled(stored: DataFrame, searching: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split crowded cells into a grid: a stored point joins one `column` of it, a searching one one `row`."""
     cell = ["group", "cell"]

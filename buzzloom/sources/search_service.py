@@ -22,6 +22,7 @@ PAGES_PER_FILE = 100
 
 MAX_SEARCHES = 10_000
 _SEARCHES_PER_SCAN = 100
+_MAX_ID_DIGITS = 19
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,10 @@ class SearchService:
         One scan of the feed serves many searches, and nothing is shuffled.
         """
         originals = self.posts.where(~is_repost()).withColumn("_lowered", F.lower("text"))
+        marks = [search.since_id or "" for search in searches]
+        if {len(mark) for mark in marks} == {_MAX_ID_DIGITS}:
+            # No id is longer, so a greater one is greater as text too, and Parquet can skip the older posts.
+            originals = originals.where(F.col("id") > min(marks))
 
         def scan(some: Sequence[Search]) -> DataFrame:
             names = F.array(*(F.when(search.finds(F.col("_lowered")), search.name) for search in some))

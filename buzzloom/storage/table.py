@@ -8,7 +8,7 @@ Spark alone has no MERGE, so every write goes to a folder of its own and is publ
     merged/<id>/                   several small writes, rewritten as one
 
 A write therefore costs what it changes, not what the table holds, and `versions/` doubles as the
-table's change feed. Several writers may append at once; any other write fails if it is overtaken. Like
+table's change feed. Several writers may append at once, but a keyed table has one writer at a time. Like
 streaming checkpoints, a table needs a file system that renames atomically.
 """
 

@@ -50,6 +50,13 @@ def test_all_searches_share_one_scan_and_need_no_shuffle(spark, sample_dir, plan
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
+def test_a_mark_of_full_length_reaches_the_scan(spark, sample_dir, plan_of):
+    service, mark = SearchService.from_tables(spark, sample_dir), 10**18
+    newer = service.find([Search("kilnworks", since_id=str(mark))])
+    assert f"GreaterThan(id,{mark})" in plan_of(newer)
+    assert newer.count() == service.find([Search("kilnworks")]).where(f"bigint(id) > {mark}").count() > 0
+
+
 def test_hundreds_of_searches_can_run_together(spark, sample_dir):
     service = SearchService.from_tables(spark, sample_dir)
     searches = [Search(f"search {number}", f"kilnworks OR word{number}") for number in range(250)]
