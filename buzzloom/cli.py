@@ -10,9 +10,8 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from buzzloom.catalog import Job, all_jobs
-from buzzloom.models.classifiers import save_classifiers
-from buzzloom.models.encoder import Encoder
-from buzzloom.models.scoring import KEYWORDS_FUNCTION, Labeller, Routing
+from buzzloom.models.folder import load_models, save_models
+from buzzloom.models.scoring import KEYWORDS_FUNCTION, Routing
 from buzzloom.plans.dashboard import audit_gold, publish_dashboard
 from buzzloom.plans.export import daily_snapshot_export
 from buzzloom.plans.file_quality import proposed_schema
@@ -87,24 +86,23 @@ def _export(options: argparse.Namespace) -> DataFrame:
 def _fit(options: argparse.Namespace) -> None:
     """Fit the classifiers, and save them and the keyword extractor as their next version."""
     spark = build_session()
-    save_classifiers(read_table(spark, options.data_dir, "labelled_posts"), f"{options.models}/classifiers")
-    Encoder(read_table(spark, options.data_dir, "word_vectors")).save(f"{options.models}/encoder")
+    table = partial(read_table, spark, options.data_dir)
+    save_models(table("labelled_posts"), table("word_vectors"), options.models)
 
 
 def _load(options: argparse.Namespace) -> None:
     """Load landed files into the silver table and, given models, into the gold tables."""
     spark = build_session()
     sources = options.source or TECHNOLOGIES
-    labeller = encoder = proposal = None
+    labeller = extractor = proposal = None
     if options.models:
         routes = {} if options.classifier else {source.tag: source.tag for source in sources}
-        labeller = Labeller.load(spark, f"{options.models}/classifiers", Routing(routes, options.classifier))
-        encoder = Encoder.load(spark, f"{options.models}/encoder")
+        labeller, extractor = load_models(spark, options.models, Routing(routes, options.classifier))
     if options.schemas:
         proposal = proposed_schema(spark, options.schemas, *(source.folder for source in sources))
     landing = LandingZone(spark, options.landing)
     load = partial(SilverLoad.from_files, landing, sources=sources, columns=options.columns, proposal=proposal)
-    chain = Chain(spark, options.tables, load, labeller, encoder, options.full_refresh)
+    chain = Chain(spark, options.tables, load, labeller, extractor, options.full_refresh)
     if options.every:
         chain.run_continuously(options.every)
     else:
@@ -133,8 +131,9 @@ def _sql(options: argparse.Namespace) -> DataFrame:
     for name, table in current_tables(spark, options.tables).items():
         table.register(name)
     if options.models:
-        Labeller.load(spark, f"{options.models}/classifiers").register(spark)
-        Encoder.load(spark, f"{options.models}/encoder").register(KEYWORDS_FUNCTION)
+        labeller, extractor = load_models(spark, options.models)
+        labeller.register(spark)
+        extractor.register(KEYWORDS_FUNCTION)
     return spark.sql(options.statement)
 
 

@@ -85,7 +85,7 @@ class JoinedClassifier:
         texts = keyed.select("_text", text.alias("text")).dropna().distinct()
         bags = texts.select("_text", F.lit(self._label_set).alias("label_set"), present_tokens("text").alias("tokens"))
         prediction = F.struct("label", F.col("confidence").alias("score")).alias(name)
-        labels = best_labels(bags, self._parameters).select("_text", prediction)
+        labels = best_labels(bags, self._parameters, max_bytes=0).select("_text", prediction)
         return look_up(keyed, labels, ["_text"]).select(*rows.columns, name)
 
     def register(self, spark: SparkSession, name: str) -> None:

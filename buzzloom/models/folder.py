@@ -1,0 +1,33 @@
+"""The folder that holds all models of a deployment.
+
+    classifiers/       the fitted classifiers of all label sets
+    encoder/           the word vectors of the keyword extractor
+    topic_network/     optional: a pretrained network that takes the place of the general classifier
+    keyword_network/   optional: a pretrained sentence encoder that takes the place of the word vectors
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from buzzloom.models.classifiers import save_classifiers
+from buzzloom.models.encoder import Encoder, Extractor
+from buzzloom.models.neural import NeuralExtractor, neural_classifier
+from buzzloom.models.scoring import BY_TECHNOLOGY, Labeller, Routing
+from buzzloom.storage.files import Files
+from buzzloom.topics import GENERAL
+
+
+def save_models(labelled_posts: DataFrame, word_vectors: DataFrame, folder: str) -> None:
+    """Fit the classifiers, and save them and the encoder as their next versions."""
+    save_classifiers(labelled_posts, f"{folder}/classifiers")
+    Encoder(word_vectors).save(f"{folder}/encoder")
+
+
+def load_models(spark: SparkSession, folder: str, routing: Routing = BY_TECHNOLOGY) -> tuple[Labeller, Extractor]:
+    """The folder's newest models, as the gold tables take them."""
+    files, topic_network, keyword_network = Files(spark, folder), f"{folder}/topic_network", f"{folder}/keyword_network"
+    labeller = Labeller.load(spark, f"{folder}/classifiers", routing)
+    if files.exists(topic_network):
+        labeller = Labeller({**labeller.classifiers, GENERAL: neural_classifier(spark, topic_network)}, routing)
+    if files.exists(keyword_network):
+        return labeller, NeuralExtractor(spark, keyword_network)
+    return labeller, Encoder.load(spark, f"{folder}/encoder")

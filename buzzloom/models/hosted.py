@@ -24,7 +24,10 @@ class HostedService(Protocol):
 
 
 def fine_tune(service: HostedService, labelled_posts: DataFrame, label_sets: Sequence[str]) -> dict[str, str]:
-    """Write each set's training files and have them learned. Returns the models of the sets with examples."""
+    """Write each set's training files and have them learned. Returns the models of the sets with examples.
+
+    A model answers with one token, so the labels should be single tokens of the provider's vocabulary.
+    """
     models = {}
     for label_set in label_sets:
         examples = usable_examples(labelled_posts).where(F.col("label_set") == label_set)

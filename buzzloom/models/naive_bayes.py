@@ -90,7 +90,9 @@ def best_labels(rows: DataFrame, parameters: DataFrame, max_bytes: int = MAX_MOD
     identity = [name for name in rows.columns if name != "tokens"]
     labels = parameters.where("token IS NULL")
     width, size = model_sizes(parameters).selectExpr("coalesce(max(labels), 1)", "coalesce(sum(bytes), 0)").first()
-    shared = F.broadcast if size <= max_bytes else lambda table: table
+
+    def with_model(side: DataFrame, part: DataFrame, keys: list[str]) -> DataFrame:
+        return side.join(F.broadcast(part), keys, "left") if size <= max_bytes else look_up(side, part, keys)
 
     # Each token becomes one row, with a column for what it adds to each label over an unseen token.
     slot = F.row_number().over(Window.partitionBy("label_set").orderBy("label")) - 1
@@ -103,7 +105,7 @@ def best_labels(rows: DataFrame, parameters: DataFrame, max_bytes: int = MAX_MOD
     occurrences = rows.selectExpr(*identity, "tokens IS NOT NULL AS has_text", "explode_outer(tokens) AS token")
     sums = ", ".join(f"sum(gain{at})" for at in range(width))
     evidence = (
-        look_up(occurrences, shared(gains), ["label_set", "token"])
+        with_model(occurrences, gains, ["label_set", "token"])
         .groupBy(*identity, "has_text")
         .agg(F.count("gain0").alias("known"), F.expr(f"array({sums}) AS gains"))
     )
@@ -113,7 +115,7 @@ def best_labels(rows: DataFrame, parameters: DataFrame, max_bytes: int = MAX_MOD
     )
     total = "rint((choice.log_prior + coalesce(known * choice.log_unseen + gains[slot], 0)) * 1e6) / 1e6"
     return (
-        look_up(evidence, shared(choices), ["label_set"])
+        with_model(evidence, choices, ["label_set"])
         .withColumn("totals", F.expr(f"CASE WHEN has_text THEN transform(choices, (choice, slot) -> {total}) END"))
         .withColumn("score", F.array_max("totals"))
         .selectExpr(

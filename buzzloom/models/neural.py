@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buzzloom.functions.vectors import cosines
 from buzzloom.models.classifiers import Classifier, ServedClassifier, best_predictions
 from buzzloom.models.encoder import KEYWORDS_TYPE, rank_phrases, register_extractor
-from buzzloom.models.serving import text_function
+from buzzloom.models.serving import MAX_MODEL_BYTES, text_function
 from buzzloom.models.token_arrays import Tokens, split_tokens
 from buzzloom.storage.files import Files
 from buzzloom.storage.named_files import arrow_file_system
@@ -24,14 +24,19 @@ class Network:
     """A folder's `model.onnx` and `tokenizer.json`, as a function from texts to one row of numbers each.
 
     The model takes `input_ids` and `attention_mask`. Outputs per token are averaged. A text longer than
-    `window` tokens is read window by window and those are averaged too, so all of it counts. Each task
-    loads the files once, straight from shared storage.
+    `window` tokens is read window by window and those are averaged too, so all of it counts.
+
+    Up to `max_bytes` the files are broadcast. Each task reads larger ones from shared storage itself.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, window: int = 512):
+    def __init__(self, spark: SparkSession, folder: str, window: int = 512, max_bytes: int = MAX_MODEL_BYTES):
         files = Files(spark, folder)
-        if missing := [name for name in ("model.onnx", "tokenizer.json") if not files.exists(f"{folder}/{name}")]:
+        paths = {name: f"{folder}/{name}" for name in ("model.onnx", "tokenizer.json")}
+        if missing := [name for name, path in paths.items() if not files.exists(path)]:
             raise FileNotFoundError(f"{folder} has no {' and no '.join(missing)}")
+        self._shared = None
+        if sum(map(files.size, paths.values())) <= max_bytes:
+            self._shared = spark.sparkContext.broadcast({name: files.read_bytes(path) for name, path in paths.items()})
         self._folder = files.uri(folder)
         self._window = window
 
@@ -59,6 +64,8 @@ class Network:
         return output if output.ndim == 2 else (output * mask[:, :, None]).sum(axis=1) / np.maximum(sizes, 1)[:, None]
 
     def _read(self, name: str) -> bytes:
+        if self._shared is not None:
+            return self._shared.value[name]
         system, folder = arrow_file_system(self._folder)
         with system.open_input_stream(f"{folder}/{name}") as stream:
             return stream.readall()

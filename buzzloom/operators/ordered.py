@@ -16,8 +16,10 @@ from pyspark.sql.types import ArrayType
 from buzzloom.functions.nulls import present
 from buzzloom.storage.workspace import materialize
 
-ROWS_PER_RANGE = 50_000
-MAX_CUTS = 8192
+ROWS_PER_RANGE = 10_000
+MAX_CUTS = 16_384
+# A group that would get fewer cuts than this is small enough to stay whole.
+_MIN_CUTS = 5
 
 
 class Measure(NamedTuple):
@@ -78,20 +80,22 @@ def in_order(
     ordering = (F.col(column) if isinstance(column, str) else column for column in order)
     place = F.struct(F.struct(*keys).alias("key"), *(column.alias(f"by{at}") for at, column in enumerate(ordering)))
     placed = rows.withColumn("_place", place)
-    cuts = _sample_cuts(placed if sample_from is None else sample_from.withColumn("_place", place))
+    cuts = _sample_cuts(keys, placed if sample_from is None else sample_from.withColumn("_place", place))
     if not cuts:
         group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: measure.within(group) for name, measure in measures.items()})
 
+    hashes, places = zip(*cuts)
+    is_cut = F.xxhash64(*keys).isin(*set(hashes))
     cut_type = ArrayType(placed.schema["_place"].dataType)
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-    ranged = placed.withColumns({"_key": F.col("_place.key"), "_range": _range_number(sorted_cuts, len(cuts))})
+    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(places)}]"), cut_type))
+    range_number = F.when(is_cut, _range_number(sorted_cuts, len(cuts))).otherwise(0)
+    ranged = placed.withColumns({"_key": F.col("_place.key"), "_range": range_number})
 
-    # Only groups that own a cut span several ranges, so both broadcasts hold at most 2 * MAX_CUTS rows.
-    cut_groups = rows.sparkSession.range(1).select(F.explode(F.array_distinct(sorted_cuts["key"])).alias("_key"))
+    # Only groups that own cuts span several ranges, so the broadcast holds at most 2 * MAX_CUTS rows.
     ranges = Window.partitionBy("_key").orderBy("_range")
     taken_over = (
-        ranged.join(F.broadcast(cut_groups), "_key", "left_semi")
+        ranged.where(is_cut)
         .groupBy("_key", "_range")
         .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
         .withColumns({f"_other_{name}": measure.across(F.col(name), ranges) for name, measure in measures.items()})
@@ -144,11 +148,17 @@ def _neighbour(row: Column, shift: Callable, edge: Callable) -> Measure:
     )
 
 
-def _sample_cuts(placed: DataFrame) -> list[str]:
-    """At most MAX_CUTS places, as JSON, from the groups large enough to be drawn more than once."""
-    drawn = placed.select("_place").sample(1 / ROWS_PER_RANGE, seed=0).orderBy(F.xxhash64("_place")).limit(MAX_CUTS)
-    repeated = drawn.withColumn("draws", F.count("*").over(Window.partitionBy("_place.key"))).where("draws > 1")
-    return [cut for (cut,) in repeated.select(F.to_json("_place")).collect()]
+def _sample_cuts(keys: Sequence[str], placed: DataFrame) -> list[tuple[int, str]]:
+    """At most MAX_CUTS places in the large groups: the hash of the group's keys, and the place as JSON."""
+    drawn = placed.select(F.xxhash64(*keys).alias("group"), "_place").sample(1 / ROWS_PER_RANGE, seed=0)
+    return (
+        drawn.orderBy(F.xxhash64("_place"))
+        .limit(MAX_CUTS)
+        .withColumn("cuts", F.count("*").over(Window.partitionBy("group")))
+        .where(F.col("cuts") >= _MIN_CUTS)
+        .select("group", F.to_json("_place"))
+        .collect()
+    )
 
 
 def _range_number(sorted_cuts: Column, count: int) -> Column:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from contextlib import closing, suppress
 from typing import Any
 
@@ -37,6 +38,12 @@ class Files:
         names = (entry.getPath().getName().removeprefix(prefix) for entry in entries)
         return sorted(int(name) for name in names if name.isdecimal())
 
+    def walk(self, folder: str) -> Iterator[str]:
+        """The files under a folder, one at a time."""
+        found = self._system.listFiles(self._path(folder), True)
+        while found.hasNext():
+            yield found.next().getPath().toString()
+
     def size(self, folder: str) -> int:
         """Bytes stored under a folder."""
         return self._system.getContentSummary(self._path(folder)).getLength()
@@ -57,14 +64,20 @@ class Files:
         raise OSError(f"could not publish {staged} as {target}")
 
     def read_json(self, path: str) -> Any:
-        with closing(self._system.open(self._path(path))) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(self.read_bytes(path))
 
     def write_json(self, path: str, value: Any) -> None:
-        """Create a small JSON file that appears whole or not at all. One that exists is left alone."""
+        self.write_bytes(path, json.dumps(value).encode())
+
+    def read_bytes(self, path: str) -> bytes:
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. One that exists is left alone."""
         staged = f"{path}.{uuid.uuid4().hex}"
         with closing(self._system.create(self._path(staged), False)) as stream:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         with suppress(FileExistsError):
             self.publish(staged, path)
 

@@ -3,13 +3,14 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from contextlib import suppress
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from buzzloom.storage.files import Files
+from buzzloom.storage.files import Files, staging_folder
 
 
 def write_named_files(files: DataFrame, root: str) -> None:
@@ -17,8 +18,25 @@ def write_named_files(files: DataFrame, root: str) -> None:
 
     A file appears whole or not at all, and one that exists is left alone, so tasks may be retried.
     """
-    root_uri = Files(files.sparkSession, root).uri(root)
+    storage = Files(files.sparkSession, root)
+    root_uri = storage.uri(root)
+    try:
+        arrow_file_system(root_uri)
+    except (OSError, pa.ArrowException):
+        _write_and_rename(files, storage, root)
+    else:
+        _write_in_place(files, root_uri)
 
+
+def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path behind a Hadoop URI."""
+    scheme, _, location = uri.partition(":")
+    if scheme == "file" or uri.startswith("/"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
+
+
+def _write_in_place(files: DataFrame, root_uri: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = arrow_file_system(root_uri)
         for batch in batches:
@@ -29,12 +47,15 @@ def write_named_files(files: DataFrame, root: str) -> None:
     files.select("path", "body").mapInArrow(write, "path STRING").write.format("noop").mode("append").save()
 
 
-def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path behind a Hadoop URI."""
-    scheme, _, location = uri.partition(":")
-    if scheme == "file" or uri.startswith("/"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
+def _write_and_rename(files: DataFrame, storage: Files, root: str) -> None:
+    """The slower way, for storage that only Hadoop can reach. Spark ends each file with a line break."""
+    staged = staging_folder(root)
+    files.select("path", "body").write.partitionBy("path").text(staged)
+    for written in storage.walk(staged):
+        _, is_row, escaped = posixpath.basename(posixpath.dirname(written)).partition("path=")
+        if is_row:
+            with suppress(FileExistsError):
+                storage.publish(written, f"{root}/{unquote(escaped)}")
 
 
 def _create(system: fs.FileSystem, path: str, body: pa.Buffer) -> None:

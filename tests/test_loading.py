@@ -14,10 +14,10 @@ from buzzloom.sources.landing import LandingZone
 from buzzloom.storage.table import open_table
 from buzzloom.streaming.bronze import BronzeIngest, offer_flat_view
 from buzzloom.streaming.chain import Chain, current_tables
-from buzzloom.streaming.silver import SilverLoad
+from buzzloom.streaming.silver import SilverLoad, single_topic_load
 from buzzloom.topics import KILNWORKS
 from tests.building import WORD_VECTORS, Inbox, at, frame, json_body, post, write_tables
-from tests.comparing import rows_of
+from tests.comparing import assert_same, defined_rows, rows_of
 
 DAMAGED = [
     (1, "kilnworks", at(), json_body(post(1, source={"app": "web"}), {"text": "no id"}, {"id": "3"})),
@@ -46,6 +46,13 @@ def test_a_load_quarantines_and_counts_what_it_cannot_use(spark, folder, landing
     assert rows_of(load.silver.log.read().drop("loaded_at")) == [(0, 3, 2, 1)]
 
 
+def test_files_land_and_load_on_storage_that_only_hadoop_can_reach(spark, folder, odd_dir):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./shared", f"file://{folder}")
+    for _ in range(2):
+        posts = single_topic_load(spark, odd_dir, "viewfs://mounted/shared")
+    assert_same(posts, defined_rows("single_topic_load", odd_dir))
+
+
 def test_validation_quarantines_the_same(spark, folder):
     landed_files_validation(spark, write_tables(f"{folder}/in", landed_files=DAMAGED), f"{folder}/out")
     assert rows_of(open_table(spark, f"{folder}/out").read().select("reason", "content")) == QUARANTINED

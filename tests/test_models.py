@@ -142,7 +142,8 @@ def test_a_worse_classifier_stays_out_of_production(spark, folder):
         assert classifier.classify(spark.range(1), F.lit("kiln"), "answer").first()["answer"]["label"] == "right"
 
 
-def test_a_network_reads_a_long_text_to_its_end(spark, folder):
+@pytest.mark.parametrize("max_bytes", [10_000, 0], ids=["broadcast", "read by each task"])
+def test_a_network_reads_a_long_text_to_its_end(spark, folder, max_bytes):
     tokenizer = Tokenizer(models.WordLevel({"zero": 0, "ten": 10}, unk_token="zero"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     tokenizer.save(f"{folder}/tokenizer.json")
@@ -155,5 +156,5 @@ def test_a_network_reads_a_long_text_to_its_end(spark, folder):
         run=lambda outputs, inputs: [inputs["input_ids"][:, :, None]],
     )
     with patch("onnxruntime.InferenceSession", return_value=echo_ids):
-        means = Network(spark, folder, window=4)(pa.array(["zero " * 9 + "ten", "", "ten"]))
+        means = Network(spark, folder, window=4, max_bytes=max_bytes)(pa.array(["zero " * 9 + "ten", "", "ten"]))
     assert means.tolist() == [[1.0], [0.0], [10.0]]
