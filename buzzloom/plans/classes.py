@@ -78,6 +78,7 @@ def weekly_label_drift(labelled: DataFrame, parameters: DataFrame) -> DataFrame:
 
 def class_keywords(labelled: DataFrame, count: int = 10) -> DataFrame:
     """The most frequent of the `keywords` of each technology's classes, with their share of its posts."""
+    # Every post has one first row, keywords or not, so those rows add up to the size of its class.
     counts = (
         labelled.select("twitter_query", "label", F.posexplode_outer("keywords").alias("at", "entity"))
         .groupBy("twitter_query", "label", "entity")

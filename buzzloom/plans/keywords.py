@@ -1,7 +1,6 @@
 """Keywords from an outside extractor, and the reports over keywords."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from buzzloom.functions.keyword_codec import entry_entity, entry_score, split_en
 from buzzloom.functions.nulls import present
 from buzzloom.functions.posts import is_scorable
 from buzzloom.functions.times import week_start
-from buzzloom.models.encoder import KEYWORDS_PER_POST, Encoder, Extractor
+from buzzloom.models.encoder import Encoder, Extractor
 from buzzloom.models.scoring import keyword_rows
 from buzzloom.operators.joins import look_up
 from buzzloom.operators.ranking import top_k
@@ -79,32 +78,26 @@ def keyword_leanings(posts: DataFrame, rivals: Sequence[str] = RIVALS) -> DataFr
 def keyword_lift(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     """Keywords without a common word that come from the same posts, from posts with a list of `keywords`.
 
-    A post has at most five keywords and so at most ten pairs. One aggregation counts the pairs, the single
-    keywords (`entity_b` null) and the posts (both null).
+    A post has at most five keywords and so at most ten pairs.
     """
-    places = range(KEYWORDS_PER_POST)
-
-    def item(first: int, second: int) -> str:
-        entities = f"named_struct('entity_a', get(keywords, {first}), 'entity_b', get(keywords, {second}))"
-        return f"IF(size(keywords) > {max(first, second, 0)}, {entities}, NULL)"
-
-    items = [item(-1, -1), *(item(at, -1) for at in places), *(item(*pair) for pair in combinations(places, 2))]
-    counts = materialize(
-        posts.withColumn("keywords", F.sort_array("keywords"))
-        .selectExpr("twitter_query", f"explode(array({', '.join(items)})) AS item")
-        .where("item IS NOT NULL")
-        .groupBy("twitter_query", "item.entity_a", "item.entity_b")
-        .agg(F.count("*").alias("posts"))
-        .where(F.col("posts") >= min_posts)
+
+    def counted(rows: DataFrame, *entities: str) -> DataFrame:
+        counts = rows.groupBy("twitter_query", *entities).agg(F.count("*").alias("posts"))
+        return counts.where(F.col("posts") >= min_posts)
+
+    posts = materialize(posts.select("twitter_query", "keywords")).where("size(keywords) > 0")
+    with_one = posts.withColumn("entity_a", F.explode("keywords"))
+    with_two = with_one.withColumn("entity_b", F.explode("keywords")).where(
+        "entity_a < entity_b AND NOT arrays_overlap(split(entity_a, ' '), split(entity_b, ' '))"
     )
-    singles = counts.where("entity_b IS NULL").drop("entity_b")
-    totals = singles.where("entity_a IS NULL").selectExpr("twitter_query", "double(posts) AS all_posts")
-    pairs = counts.where("NOT arrays_overlap(split(entity_a, ' '), split(entity_b, ' '))")
+    singles, pairs = counted(with_one, "entity_a"), counted(with_two, "entity_a", "entity_b")
+
+    compared = look_up(pairs, counted(posts).toDF("twitter_query", "all_posts"), ["twitter_query"])
     for side in "ab":
         keys = ["twitter_query", f"entity_{side}"]
-        pairs = look_up(pairs, singles.toDF(*keys, f"posts_{side}"), keys)
-    lift = "posts * all_posts / (double(posts_a) * posts_b) AS lift"
-    return look_up(pairs, totals, ["twitter_query"]).selectExpr(*counts.columns, "posts_a", "posts_b", lift)
+        compared = look_up(compared, singles.toDF(*keys, f"posts_{side}"), keys)
+    lift = "double(posts) * all_posts / (double(posts_a) * posts_b) AS lift"
+    return compared.selectExpr(*pairs.columns, "posts_a", "posts_b", lift)
 
 
 def with_keyword_list(posts: DataFrame, extractor: Extractor) -> DataFrame:

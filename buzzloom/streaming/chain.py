@@ -1,6 +1,6 @@
 """The whole chain as one job: load the silver table and keep predictions and keywords up with it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -21,7 +21,7 @@ from buzzloom.storage.workspace import new_folder
 from buzzloom.streaming.gold import GoldTable
 from buzzloom.streaming.silver import SilverLoad
 from buzzloom.streaming.stream_job import running
-from buzzloom.topics import HASHTAG, KILNWORKS, TECHNOLOGIES
+from buzzloom.topics import HASHTAG, KILNWORKS, RIVALS, TECHNOLOGIES, Source
 
 _TABLE_FOLDERS = {
     "silver_posts": "silver/table",
@@ -93,7 +93,7 @@ def current_tables(spark: SparkSession, root: str) -> dict[str, Table]:
     raise FileNotFoundError(f"no generation under {root} has caught up yet")
 
 
-def with_keyword_lists(posts: DataFrame, keywords: DataFrame) -> DataFrame:
+def with_stored_keywords(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Add `keywords`, each post's phrases from a keyword table, best first."""
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("score"), "entity")))
     lists = keywords.where("entity IS NOT NULL").groupBy("pk_id").agg(ranked["entity"].alias("keywords"))
@@ -127,7 +127,7 @@ def files_to_gold_continuous(
 
     labels = chain.predictions.table.read().select("pk_id", "class_general_label", "class_openai")
     posts = chain.silver.posts().select("pk_id", "id", "twitter_query", "lang").join(labels, "pk_id", "left")
-    return with_keyword_lists(posts, chain.keywords.table.read())
+    return with_stored_keywords(posts, chain.keywords.table.read())
 
 
 @job
@@ -146,7 +146,7 @@ def single_topic_gold(
     load = partial(SilverLoad.from_archive, files, sources=[HASHTAG], columns=SINGLE_TOPIC_COLUMNS)
     chain = Chain(spark, f"{folder}/tables", load, labeller, Encoder(read_table(spark, data_dir, "word_vectors")))
     chain.catch_up()
-    return with_keyword_lists(chain.predictions.table.read(), chain.keywords.table.read())
+    return with_stored_keywords(chain.predictions.table.read(), chain.keywords.table.read())
 
 
 @job
@@ -159,15 +159,18 @@ def full_refresh_new_source(spark: SparkSession, data_dir: str, out_dir: str | N
     raw_posts = stream_table(spark, data_dir, "raw_posts")
     extractor = Encoder(read_table(spark, data_dir, "word_vectors"))
 
-    tags = F.explode(F.lit([source.tag for source in TECHNOLOGIES]))
-    rows = spark.range(1).select(F.explode(F.lit(["silver", "keywords"])).alias("table_name"))
-    rows = rows.select("table_name", tags.alias("twitter_query"), F.lit("never").alias("seen"))
-    for seen, sources in (("before", [KILNWORKS]), ("after", TECHNOLOGIES)):
+    def rebuilt(sources: Sequence[Source]) -> DataFrame:
         load = partial(SilverLoad.from_rows, raw_posts, sources=sources)
         chain = Chain(spark, root, load, extractor=extractor, full_refresh=True)
         chain.catch_up()
-        for name, table in (("silver", chain.silver.table), ("keywords", chain.keywords.table)):
-            rows = rows.union(table.read().select(F.lit(name), "twitter_query", F.lit(seen)))
-    return rows.groupBy("table_name", "twitter_query").agg(
-        F.expr("count_if(seen = 'before') AS rows_before"), F.expr("count_if(seen = 'after') AS rows_after")
-    )
+        return _row_counts("silver", chain.silver.table).union(_row_counts("keywords", chain.keywords.table))
+
+    before = rebuilt([KILNWORKS]).withColumnRenamed("rows", "rows_before")
+    after = rebuilt(TECHNOLOGIES).withColumnRenamed("rows", "rows_after")
+    return before.join(after, ["table_name", "twitter_query"])
+
+
+def _row_counts(name: str, table: Table) -> DataFrame:
+    """The table's `rows` for each technology, also one that has none."""
+    counts = table.read().agg(*(F.count_if(F.col("twitter_query") == tag).alias(tag) for tag in RIVALS))
+    return counts.withColumn("table_name", F.lit(name)).unpivot("table_name", list(RIVALS), "twitter_query", "rows")

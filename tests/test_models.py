@@ -1,6 +1,7 @@
 """Serving models: from SQL and from code, broadcast or joined, fitted here or plugged in. Texts are made up."""
 
 import json
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -22,10 +23,12 @@ from buzzloom.models.token_arrays import split_tokens
 from buzzloom.plans.hosted import classify_with_hosted_models, completion_requests
 from buzzloom.plans.keywords import decode_responses
 from buzzloom.plans.publishing import promote_if_no_worse
-from buzzloom.sources.tables import read_table
+from buzzloom.sources.tables import read_table, stream_table
+from buzzloom.streaming.chain import Chain
+from buzzloom.streaming.silver import SilverLoad
 from tests import by_hand
 from tests.building import WORD_VECTORS, frame, post, write_tables
-from tests.comparing import assert_same, rows_of
+from tests.comparing import assert_same, defined_rows, rows_of
 from tests.odd_tables import AWKWARD_TEXTS
 
 
@@ -72,6 +75,16 @@ def test_an_encoder_answers_alike_broadcast_or_joined_and_from_sql(spark, texts)
     assert results[0] == results[1]
 
 
+def test_models_that_are_too_large_to_broadcast_keep_the_same_gold_tables(spark, folder, odd_dir):
+    served = Labeller.publish(read_table(spark, odd_dir, "labelled_posts"), f"{folder}/models")
+    joined = Labeller(load_classifiers(spark, f"{folder}/models", list(served.classifiers), max_bytes=0))
+    load = partial(SilverLoad.from_rows, stream_table(spark, odd_dir, "raw_posts"))
+    chain = Chain(spark, folder, load, joined, Encoder(read_table(spark, odd_dir, "word_vectors"), max_bytes=0))
+    chain.catch_up()
+    assert_same(chain.predictions.table.read(), served.predictions(chain.silver.posts()))
+    assert_same(chain.keywords.table.read(), defined_rows("gold_keywords", odd_dir))
+
+
 def test_encoded_keywords_decode_to_themselves_and_damage_is_set_aside(spark):
     keywords = [("don't", 0.5), ("x}, y", -0.25), ('back\\slash "q"', 0.0625), ("", 1.0), ("none", None)]
     typed = frame(spark, "keywords ARRAY<STRUCT<entity: STRING, score: DOUBLE>>", [(keywords,)])
