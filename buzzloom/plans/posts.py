@@ -76,7 +76,8 @@ def silver_daily_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Store the silver table as it was before the last day, merge that day, and tell each post's fate.
 
     `action` is 'inserted' for a new thread, 'updated' if the day's row replaced the stored one, 'stale' if the
-    day brought only older versions, and otherwise 'untouched'.
+    day brought only older versions, and otherwise 'untouched'. A second run on the same `out_dir` changes no row,
+    and so finds the whole day 'stale'.
     """
     raw_posts = read_table(spark, data_dir, "raw_posts")
     last_day = raw_posts.agg(time_slot(F.max("landed_at"), DAY)).first()[0] or 0
