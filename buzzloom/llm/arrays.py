@@ -200,3 +200,19 @@ def find_lines(texts: Texts) -> Words:
     before = np.searchsorted(feeds, texts.bounds)
     starts = np.insert(feeds + 1, before[:-1], texts.bounds[:-1])
     return Words(starts, np.insert(feeds, before[1:], texts.bounds[1:]), before + np.arange(len(before)))
+
+
+def merge_spans(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal runs that the spans of each owner cover, in order. Spans that touch are one run."""
+    starts, ends = np.sort(owner << 32 | starts), np.sort(owner << 32 | ends)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    return starts[opens] >> 32, starts[opens] & 0xFFFFFFFF, ends[np.roll(opens, -1)] & 0xFFFFFFFF
+
+
+def without_spans(texts: Texts, owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Texts:
+    """The texts less some byte ranges, which are in order, apart, and counted from the start of their text."""
+    edges = (np.column_stack([starts, ends]) + texts.bounds[owner, None]).ravel()
+    kept = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(texts.data)))
+    removed = bounds_of(ends - starts)[np.searchsorted(owner, np.arange(len(texts.bounds)))]
+    return Texts(texts.data[kept], texts.bounds - removed)

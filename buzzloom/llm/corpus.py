@@ -1,12 +1,11 @@
 """What the corpus operators share: reading documents, naming rows, and storing intermediate results."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzloom.operators.joins import look_up
 from buzzloom.sources.tables import table_path
 from buzzloom.storage.workspace import materialize
 
@@ -46,6 +45,13 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator and return only the input's columns. Extra ones keep their values, whatever their names."""
+    standard = [field.split()[0] for field in DOCUMENTS.split(", ")]
+    names = [name if name in standard else f"_extra_{at}" for at, name in enumerate(docs.columns)]
+    return operator(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Store rows in the shared folder, and have Spark release the shuffles behind them, which nothing reads again."""
     with _releasing_shuffles(rows.sparkSession):
@@ -81,13 +87,6 @@ class Corpus:
         """One of `rows`, which carry the key, for each document."""
         return rows if self._numbers is None else rows.dropDuplicates([self.key])
 
-    def copies(self) -> DataFrame:
-        """The `key` of each document whose whole text an earlier one has, with the earliest as `original`."""
-        digests = stage(self.texts.select("key", F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")))
-        groups = digests.groupBy("digest").agg(F.min("key").alias("original"), F.count("*").alias("size"))
-        members = look_up(digests, groups.where("size > 1"), ["digest"], "inner")
-        return stage(members.where("key != original").select("key", "original"))
-
     def with_ids(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace the keys in a column by the ids of their documents."""
         if self._numbers is None:

@@ -45,14 +45,11 @@ def order_minhash(text: Column, slots: int = 64, kmer_bytes: int = 8, picks: int
     return signatures(text)
 
 
-def likeness(one: Column | str, other: Column | str, slots: int = 64) -> Column:
+def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of slots in which two fingerprints agree: 1 for equal texts, near 0 for unrelated ones."""
-
-    def slot(fingerprint: Column | str, number: Column) -> Column:
-        return F.substring(F.to_binary(fingerprint, F.lit("utf-8")), number * _SLOT_DIGITS + 1, _SLOT_DIGITS)
-
-    numbers = F.sequence(F.lit(0), F.lit(slots - 1))
-    return F.size(F.filter(numbers, lambda number: slot(one, number) == slot(other, number))) / slots
+    slots = (F.regexp_extract_all(fingerprint, F.lit("." * _SLOT_DIGITS), 0) for fingerprint in (one, other))
+    agreeing = F.filter(F.zip_with(*slots, lambda own, theirs: own == theirs), lambda agrees: agrees)
+    return F.size(agreeing) * _SLOT_DIGITS / F.length(one)
 
 
 def _kmers(texts: arrays.Texts, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -83,6 +83,8 @@ class Mixer:
         wanted = np.array([tokens for values in targets.values() for tokens in values.values()], float)
         multipliers = np.zeros(len(wanted))
         dual, shrink = self._dual(targets, wanted, multipliers), 1.0
+        if (wanted > self._max_copies * (dual.gradient + wanted) * (1 + _TOLERANCE)).any():
+            raise ValueError(f"some target needs more than {self._max_copies} copies of its documents")
         for _ in range(_MAX_STEPS):
             if (np.abs(dual.gradient) <= _TOLERANCE * wanted).all():
                 return self._tilted(targets, multipliers).select("cell", "tokens", "rate")

@@ -10,16 +10,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzloom.llm.bpe import BytePairCodec
-from buzzloom.llm.corpus import read_documents, text_or_empty, with_fields
+from buzzloom.llm.corpus import read_documents, stage, text_or_empty, with_fields
+from buzzloom.llm.jaccard_join import similarity_components
 from buzzloom.llm.language import fit_languages, identify_languages
+from buzzloom.llm.line_dedup import remove_repeated_lines
 from buzzloom.llm.mixing import Mixer, capped_targets
+from buzzloom.llm.passage_dedup import remove_repeated_passages
+from buzzloom.llm.quality import judge_documents, measure_documents
 from buzzloom.llm.sharding import record_size, write_shards
+from buzzloom.llm.suffix_dedup import remove_repeated_bytes
 
 SHARDS = 24
 # The weights that the sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100-byte string stays only where it first occurs."""
+    docs = read_documents(spark, data_dir).withColumn("n_bytes", F.octet_length(text_or_empty()).cast("long"))
+    return remove_repeated_bytes(docs).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "removed_spans",
+    )
+
+
+def robust_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the base rules and is normal for its language and source."""
+    judged = judge_documents(stage(measure_documents(read_documents(spark, data_dir)).drop("text")))
+    base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *base, "base_failed", "kept", "distance")
+
+
+def chained_passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has, at least four fifths alike."""
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir))
+    count = F.size("passages").cast("long").alias("n_passages")
+    return cleaned.select("doc_id", "n_words", "n_removed_words", count, "passages", "text")
+
+
+def metric_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where documents link if their 5-word shingles have a Jaccard index of 0.8 or more."""
+    return similarity_components(read_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def segment_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line, exactly or within up to three edits."""
+    cleaned = remove_repeated_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_removed_lines", "removed_lines", "text")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again: the number of tokens, and digests of the ids and of the decoded text."""
     codec = BytePairCodec(spark)
