@@ -1,4 +1,7 @@
-"""K-means for several groups of unit vectors at once, with the same result however the rows are partitioned."""
+"""K-means for a few groups of unit vectors at once, with the same result however the rows are partitioned.
+
+Every pass reads all points, also those that choose the starting centres. Only the centres leave the cluster.
+"""
 
 from collections.abc import Iterator
 
@@ -10,8 +13,6 @@ from pyspark.sql import functions as F
 from buzzloom.functions.vectors import row_products, to_lists, to_matrix
 from buzzloom.operators.ranking import top_k
 
-MAX_GROUPS = 100
-_SEED_POINTS = 1000
 _SCORES_PER_BLOCK = 250_000
 # Coordinates are summed as whole multiples of this, because integer sums do not depend on their order.
 _QUANTUM = 2.0**-40
@@ -25,7 +26,7 @@ def cluster_groups(points: DataFrame, group: str, key: str, k: int, misplaced_sh
     `points` has a `vector`, and is read once per pass. Passes go on until at most `misplaced_share` of
     each group lies nearer to another cluster's mean than to its own.
     """
-    centres = _seed_centres(points, group, key, k)
+    centres = _seed_centres(points, group, key, k, first_round=1)
     means = _lloyd_pass(points, group, centres, centres)[0]
     while True:
         next_means, misplaced = _lloyd_pass(points, group, means, centres)
@@ -46,6 +47,15 @@ def cluster_groups(points: DataFrame, group: str, key: str, k: int, misplaced_sh
     return points.withColumn("_placed", placed).select(*points.columns, "_placed.*")
 
 
+def fit_centres(points: DataFrame, key: str, k: int, passes: int) -> np.ndarray | None:
+    """Up to `k` centres with about equal numbers of points around them; None without points."""
+    together = points.withColumn("_group", F.lit(""))
+    centres = _seed_centres(together, "_group", key, k, first_round=k)
+    for _ in range(passes):
+        centres = _lloyd_pass(together, "_group", centres, centres)[0]
+    return centres.get("")
+
+
 def nearest_centres(matrix: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """The numbers of each row's `count` nearest centres, nearest first."""
     offsets = row_products(centres, centres) / 2
@@ -69,14 +79,6 @@ def take_greatest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarra
     return np.stack(columns, axis=1), np.stack(values, axis=1)
 
 
-def refine_centres(sample: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
-    """Lloyd's algorithm on a sample."""
-    for _ in range(steps):
-        sums, sizes = _sums_by_cluster(sample, nearest_centres(sample, centres)[:, 0], len(centres))
-        centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
-    return centres
-
-
 def rows_by_group(groups: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
     """Each distinct value with the numbers of the rows that hold it."""
     numbered = groups.dictionary_encode()
@@ -84,28 +86,32 @@ def rows_by_group(groups: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
         yield name, np.flatnonzero(numbered.indices.to_numpy() == number)
 
 
-def _seed_centres(points: DataFrame, group: str, key: str, k: int) -> _Centres:
-    """Starting centres from each group's points with the least hashes: the best of a few k-means++ runs."""
-    drawn = top_k(points.select(group, key, "vector"), [group], [F.xxhash64(key), key], _SEED_POINTS)
-    sample = drawn.orderBy("rank").limit(MAX_GROUPS * _SEED_POINTS).toArrow()
-    groups = dict(rows_by_group(sample[group].combine_chunks()))
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups to cluster; divide them among several calls")
-
-    def best_run(matrix: np.ndarray) -> np.ndarray:
-        runs = [refine_centres(matrix, _spread_out(matrix, k, seed), steps=20) for seed in range(4)]
-        return min(runs, key=lambda run: np.square(matrix - run[nearest_centres(matrix, run)[:, 0]]).sum())
-
-    return {name: best_run(to_matrix(sample["vector"])[rows]) for name, rows in groups.items()}
+def _seed_centres(points: DataFrame, group: str, key: str, k: int, first_round: int) -> _Centres:
+    """Up to `k` distinct points of each group, drawn in rounds that double their number (after k-means||).
 
+    A point's chance is in proportion to its squared distance from those drawn before. The draw is a ranking by
+    hashes, so it needs no random state.
+    """
+    centres: _Centres = {}
 
-def _spread_out(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Up to `k` distinct rows, each drawn in proportion to its squared distance from those before."""
-    random, chosen, gaps = np.random.default_rng(seed), [], np.full(len(sample), 4.0)
-    while len(chosen) < k and gaps.any():
-        chosen.append(sample[random.choice(len(sample), p=gaps / gaps.sum())])
-        gaps = np.minimum(gaps, np.square(sample - chosen[-1]).sum(axis=1).round(9))
-    return np.array(chosen)
+    def gaps(groups: pa.Array, vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors).copy()
+        for name, rows in rows_by_group(groups):
+            matrix[rows] -= centres[name][nearest_centres(matrix[rows], centres[name])[:, 0]]
+        return pa.array(row_products(matrix, matrix).round(9))
+
+    drawn = 0
+    while drawn < k:
+        wanted = min(drawn or first_round, k - drawn)
+        gap = F.arrow_udf(gaps, "DOUBLE")(group, "vector") if centres else F.lit(1.0)
+        chance = (F.pmod(F.xxhash64(key, F.lit(drawn)), 2**50) + 0.5) / 2**50
+        ranked = points.select(group, key, "vector", (gap / -F.log(chance)).alias("merit"))
+        chosen = top_k(ranked, [group], [F.desc("merit"), key], wanted).toArrow()
+        for name, rows in rows_by_group(chosen[group].combine_chunks()):
+            vectors = to_matrix(chosen["vector"])[rows]
+            centres[name] = np.unique(np.vstack([vectors, centres.get(name, vectors)]), axis=0)
+        drawn += wanted
+    return centres
 
 
 def _lloyd_pass(points: DataFrame, group: str, centres: _Centres, before: _Centres) -> tuple[_Centres, float]:
@@ -118,11 +124,12 @@ def _lloyd_pass(points: DataFrame, group: str, centres: _Centres, before: _Centr
             for name, rows in rows_by_group(batch[group]):
                 matrix, k = to_matrix(batch["vector"])[rows], len(centres[name])
                 clusters = nearest_centres(matrix, centres[name])[:, 0]
-                moved = np.bincount(clusters[clusters != nearest_centres(matrix, before[name])[:, 0]], minlength=k)
+                earlier = clusters if before is centres else nearest_centres(matrix, before[name])[:, 0]
+                moved = np.bincount(clusters[clusters != earlier], minlength=k)
                 sums, sizes = _sums_by_cluster(np.rint(matrix / _QUANTUM).astype(np.int64), clusters, k)
                 yield pa.record_batch(
                     {"name": [name] * k, "cluster": np.arange(k), "size": sizes, "moved": moved, "sums": to_lists(sums)}
-                )
+                ).filter(sizes > 0)
 
     dimensions = range(next(iter(centres.values())).shape[1])
     sums = ", ".join(f"double(sum(CAST(sums[{at}] AS DECIMAL(28))))" for at in dimensions)
@@ -131,7 +138,6 @@ def _lloyd_pass(points: DataFrame, group: str, centres: _Centres, before: _Centr
         .mapInArrow(partial_sums, "name STRING, cluster BIGINT, size BIGINT, moved BIGINT, sums ARRAY<BIGINT>")
         .groupBy("name", "cluster")
         .agg(F.sum("size").alias("size"), F.sum("moved").alias("moved"), F.expr(f"array({sums}) AS sums"))
-        .where("size > 0")
         .toArrow()
         .to_pandas()
     )

@@ -1,84 +1,42 @@
 """Approximate nearest neighbours among unit vectors, by an inverted file.
 
-Space is divided into cells of about equal population. A point is stored in its nearest cell and looks in
-its nearest few, so the search is a join on the cell. Tasks compare matrices and hand on only each
-point's best matches; pairs never become rows.
+Spark divides space into cells of about equal population, by k-means over all points. A point is stored in its
+nearest cell and looks in its nearest few, so the search is a join on the cell. The cells grow with the root of the
+number of points, and the looks with its logarithm. Tasks compare matrices and hand on only each point's best
+matches; pairs never become rows.
 """
 
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzloom.functions.vectors import row_products, to_lists, to_matrix
+from buzzloom.functions.vectors import to_lists, to_matrix
 from buzzloom.operators.joins import look_up
-from buzzloom.operators.kmeans import in_blocks, nearest_centres, refine_centres, rows_by_group, take_greatest
+from buzzloom.operators.kmeans import fit_centres, in_blocks, nearest_centres, take_greatest
 from buzzloom.operators.ranking import top_k
 from buzzloom.storage.workspace import materialize, materialize_and_measure
 
-POINTS_PER_CELL = 6000
-MAX_CENTRES = 4096
+# Bounds the broadcast of the cells' centres.
+MAX_CELLS = 1 << 16
 # One task compares at most about this many searching points with this many stored ones.
 TILE = 8192
-_SAMPLE_PER_CENTRE = 64
-_TRIALS = 400
-# With fewer cells than this, searching everything is as cheap.
-_MIN_CELLS = 4
+_FITTING_PASSES = 3
 
 
-class _Cells(NamedTuple):
-    """A cell lies around the sum of a centre and an offset, so a few thousand of each make millions of cells."""
-
-    centres: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, cells: int) -> "_Cells":
-        centres = refine_centres(sample, sample[: min(cells, MAX_CENTRES)], steps=8)
-        residuals = sample - centres[nearest_centres(sample, centres)[:, 0]]
-        offsets = min(math.ceil(cells / MAX_CENTRES), MAX_CENTRES)
-        return cls(centres, refine_centres(residuals, residuals[-offsets:], steps=8))
-
-    def nearest(self, matrix: np.ndarray, count: int) -> np.ndarray:
-        """The numbers of each row's `count` nearest cells, nearest first."""
-        found, width = [], len(self.offsets)
-        for rows in in_blocks(matrix, count * max(self.offsets.shape)):
-            near = nearest_centres(rows, self.centres, count)
-            residuals = (rows[:, None] - self.centres[near]).reshape(-1, rows.shape[1])
-            squares = row_products(residuals, residuals)[:, None] + row_products(self.offsets, self.offsets)
-            best, _ = take_greatest((2 * residuals @ self.offsets.T - squares).reshape(len(rows), -1), count)
-            found.append(np.take_along_axis(near, best // width, axis=1) * width + best % width)
-        return np.concatenate(found)
-
-    def probes_needed(self, queries: np.ndarray, matches: np.ndarray, recall: float) -> int:
-        """In how many cells the queries must look to find the share `recall` of their matches."""
-
-        def share_found(probes: int) -> float:
-            return (self.nearest(queries, probes) == self.nearest(matches, probes)[:, :1]).any(axis=1).mean()
-
-        probes = 2
-        while len(queries) and share_found(probes) < recall:
-            probes = math.ceil(probes * 1.2)
-        return probes
-
-
-def nearest_neighbours(points: DataFrame, k: int, recall: float = 0.92) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, effort: float = 1.5) -> DataFrame:
     """For each point (`id`, `group`, `wanted_group`, `vector`), up to `k` close points of its wanted group.
 
-    Returns `id`, `match_id`, their true cosine as `similarity`, and `rank` from 1. About the share `recall` of
-    the true neighbours is found, at any size: a few hundred points are searched exactly to see how many cells
-    that takes.
+    Returns `id`, `match_id`, their true cosine as `similarity`, and `rank` from 1. A point looks in `effort` more cells
+    for every doubling of their number; more effort finds more of the true neighbours.
     """
     # Copies of one vector search once. No more than k of them can be among anyone's best k.
     identity = ("group", "wanted_group", "vector")
-    copy = F.concat_ws(":", F.hex(F.xxhash64(*identity)), F.hash(*identity))
-    points, measured = materialize_and_measure(points.withColumn("copy", copy), count=F.count("*"))
-    cells = _nearest_cells(points, measured["count"], k, recall)
-    kept = materialize(top_k(points, ["copy"], ["id"], k).withColumn("cells", cells))
+    points = materialize(points.withColumn("copy", F.concat_ws(":", F.hex(F.xxhash64(*identity)), F.hash(*identity))))
+    kept, measured = materialize_and_measure(top_k(points, ["copy"], ["id"], k), count=F.count("*"))
+    kept = materialize(kept.withColumn("cells", _nearest_cells(kept, measured["count"], effort)))
 
     stored = kept.selectExpr("group AS group", "cells[0] AS cell", "id AS match_id", "vector AS match")
     searching = kept.where("rank = 1").selectExpr(
@@ -96,43 +54,18 @@ def nearest_neighbours(points: DataFrame, k: int, recall: float = 0.92) -> DataF
     return look_up(points.select("id", "copy"), best, ["copy"], "inner").drop("copy")
 
 
-def _nearest_cells(points: DataFrame, count: int, k: int, recall: float) -> Column:
-    """The cells that a point's vector looks in, its own first. They are laid out from a sample of bounded size."""
-    wanted = count // POINTS_PER_CELL
-    if wanted < _MIN_CELLS:
-        return F.array(F.lit(0))
-    sample_size = max(min(wanted, MAX_CENTRES) * _SAMPLE_PER_CENTRE, _TRIALS)
-    drawn = points.select("wanted_group", "vector").sample(min(sample_size / count, 1.0), seed=0).toArrow()
-    random = np.random.default_rng(0)
-    layout = _Cells.fit(random.permutation(np.unique(to_matrix(drawn["vector"]), axis=0)), wanted)
-    trials = drawn.take(random.permutation(drawn.num_rows)[:_TRIALS])
-    probes = layout.probes_needed(*_exact_pairs(trials, points, k), recall)
-    shared = points.sparkSession.sparkContext.broadcast(tuple(layout))
+def _nearest_cells(points: DataFrame, count: int, effort: float) -> Column:
+    """The cells that a point's vector looks in, its own first."""
+    wanted = min(math.isqrt(count) // 2 + 1, MAX_CELLS)
+    probes = 1 + math.ceil(effort * math.log2(wanted))
+    centres = points.sparkSession.sparkContext.broadcast(fit_centres(points, "id", wanted, _FITTING_PASSES))
 
     def cells(vectors: pa.Array) -> pa.Array:
-        return to_lists(_Cells(*shared.value).nearest(to_matrix(vectors), probes).astype(np.int32))
+        return to_lists(nearest_centres(to_matrix(vectors), centres.value, probes).astype(np.int32))
 
     return F.arrow_udf(cells, "ARRAY<INT>")("vector")
 
 
-def _exact_pairs(trials: pa.Table, points: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors of the trial points beside those of their true neighbours, from one pass over all points."""
-    queries, wanted = to_matrix(trials["vector"]), trials["wanted_group"].to_numpy()
-
-    def best_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group, rows in rows_by_group(batch["group"]):
-                asking, stored = np.flatnonzero(wanted == group), to_matrix(batch["vector"])[rows]
-                columns, cosines = take_greatest(queries[asking] @ stored.T, k)
-                trial, match = asking.repeat(columns.shape[1]), to_lists(stored[columns.ravel()])
-                yield pa.record_batch({"trial": trial, "similarity": cosines.ravel(), "match": match})
-
-    schema = "trial BIGINT, similarity DOUBLE, match ARRAY<DOUBLE>"
-    found = points.select("group", "vector").mapInArrow(best_in_batches, schema)
-    best = top_k(found, ["trial"], [F.desc("similarity")], k).toArrow()
-    return queries[best["trial"].to_numpy()], to_matrix(best["match"])
-
-
 def _tiled(stored: DataFrame, searching: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split crowded cells into a grid: a stored point joins one `column` of it, a searching one one `row`."""
     cell = ["group", "cell"]

@@ -107,10 +107,9 @@ def test_page_rank_converges_on_rings_hubs_and_dead_ends(spark):
     assert ranks == pytest.approx(by_hand.page_rank(edges), rel=0.001)
 
 
-@pytest.mark.parametrize("max_centres", [1000, 8], ids=["one level of cells", "two levels"])
-def test_neighbours_are_found_across_cells_tiles_and_copies(spark, monkeypatch, max_centres):
-    for limit, value in {"POINTS_PER_CELL": 40, "TILE": 50, "MAX_CENTRES": max_centres}.items():
-        monkeypatch.setattr(neighbours, limit, value)
+@pytest.mark.parametrize("tile", [20, 8192])
+def test_neighbours_are_found_across_cells_tiles_and_copies(spark, monkeypatch, tile):
+    monkeypatch.setattr(neighbours, "TILE", tile)
     vectors = unit_vectors(1500)
     vectors[1000:] = vectors[0]
     points = [(str(n), "ab"[n % 2], "ba"[n % 2], vector.tolist()) for n, vector in enumerate(vectors)]
