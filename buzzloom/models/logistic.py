@@ -8,10 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzloom.operators.joins import look_up
 from buzzloom.session import together
 
-MAX_LABELS = 10_000
 _WEIGHTS = pa.schema(
     {"label_set": pa.string(), "label": pa.string(), "intercept": pa.float64(), "weights": pa.list_(pa.float64())}
 )
@@ -23,11 +21,8 @@ def fit_layers(examples: DataFrame, penalty: float) -> DataFrame:
     Minimises the mean log loss plus `penalty` times the sum of squared weights. Intercepts are free, and
     features are used as they are.
     """
-    labels = examples.select("label_set", "label").distinct().take(MAX_LABELS + 1)
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} labels")
     by_set: dict[str, list[str]] = {}
-    for label_set, label in sorted(labels):
+    for label_set, label in sorted(examples.select("label_set", "label").distinct().collect()):
         by_set.setdefault(label_set, []).append(label)
 
     spark = examples.sparkSession
@@ -42,7 +37,7 @@ def with_probabilities(rows: DataFrame, layers: DataFrame) -> DataFrame:
     per_set = layers.groupBy("label_set").agg(units.alias("layer"))
     logit = "aggregate(zip_with(unit.weights, features, (w, x) -> w * x), unit.intercept, (sum, term) -> sum + term)"
     return (
-        look_up(rows, per_set, ["label_set"])
+        rows.join(F.broadcast(per_set), "label_set", "left")
         .withColumn("logits", F.expr(f"transform(layer, unit -> {logit})"))
         .withColumn("odds", F.expr("transform(logits, logit -> exp(logit - array_max(logits)))"))
         .withColumn("all_odds", F.expr("aggregate(odds, 0D, (sum, term) -> sum + term)"))

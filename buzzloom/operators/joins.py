@@ -5,20 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buzzloom.functions.nulls import present
+
 # The most rows of keys alone that may be broadcast, once they have been counted.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def look_up(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left", spread_nulls_by: str | None = None
+) -> DataFrame:
     """Give each fact the columns of the one row of `details` with its keys; null keys match nothing.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle. Details that were just grouped by these keys would not, and the hot key would stay in
-    one task. Joining on a hash of the keys as well gives both sides a shuffle of their own.
+    one task. Joining on a hash of the keys as well gives both sides a shuffle of their own. Where many facts
+    have a null key, name a column to spread those by.
     """
-    spread = F.xxhash64(*keys)
-    joined = facts.withColumn("_spread", spread).join(details.withColumn("_spread", spread), ["_spread", *keys], how)
-    return joined.drop("_spread")
+    spread = own_spread = F.xxhash64(*keys)
+    if spread_nulls_by:
+        own_spread = F.when(present(*keys), spread).otherwise(F.xxhash64(spread_nulls_by))
+    facts, details = facts.withColumn("_spread", own_spread), details.withColumn("_spread", spread)
+    return facts.join(details, ["_spread", *keys], how).drop("_spread")
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _LAST_STEP_ONLY = np.eye(len(_RESIDUALS))[-1]
 
 
 def page_rank(edges: DataFrame, group: str, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """The `rank` of each `node`, separately for each group's edges. A group's ranks sum to 1.
+    """The `rank` of each `node`, separately for each of a few groups of edges. A group's ranks sum to 1.
 
     `edges` has one row per `source` and `target` with their `weight`. Every rank is within `tolerance` of
     the fixed point, relative to its own size.
@@ -48,7 +48,7 @@ def page_rank(edges: DataFrame, group: str, damping: float = 0.85, tolerance: fl
 
     ranks = _blend(state, _LAST_STEP_ONLY)
     totals = ranks.groupBy(group).agg(F.sum("rank").alias("total"))
-    return look_up(ranks, totals, [group]).selectExpr(group, "node", "rank / total AS rank")
+    return ranks.join(F.broadcast(totals), group).selectExpr(group, "node", "rank / total AS rank")
 
 
 def _links(edges: DataFrame, group: str, damping: float) -> DataFrame:

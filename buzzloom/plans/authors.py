@@ -59,7 +59,7 @@ def with_place(posts: DataFrame, includes: DataFrame) -> DataFrame:
     """Add each post's `place_id`, and that place's last seen `place_name`, `country_code` and `place_type`."""
     places = latest_per_key(_sightings(includes, "places"), ["id"], _RECENCY)
     details = places.selectExpr("id AS place_id", "full_name AS place_name", "country_code", "place_type")
-    return look_up(posts.withColumn("place_id", F.col("geo.place_id")), details, ["place_id"])
+    return look_up(posts.withColumn("place_id", F.col("geo.place_id")), details, ["place_id"], spread_nulls_by="id")
 
 
 def reach_per_follower(posts: DataFrame, includes: DataFrame) -> DataFrame:

@@ -55,9 +55,10 @@ def missed_posts(snapshots: DataFrame, raw_posts: DataFrame) -> DataFrame:
             F.max_by("text", "snapshot_date").alias("text"),
         )
     )
-    marks = raw_posts.groupBy("query_name").agg(F.max(as_number("id")).alias("mark"))
+    # One row for each search.
+    marks = F.broadcast(raw_posts.groupBy("query_name").agg(F.max(as_number("id")).alias("mark")))
     below_mark = F.coalesce(as_number("id") < F.col("mark"), F.lit(False))
-    return look_up(missed, marks, ["query_name"]).withColumn("below_mark", below_mark).drop("mark")
+    return missed.join(marks, "query_name", "left").withColumn("below_mark", below_mark).drop("mark")
 
 
 def vanished_posts(snapshots: DataFrame, raw_posts: DataFrame, window_days: int = 7) -> DataFrame:
