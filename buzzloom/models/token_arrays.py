@@ -19,12 +19,11 @@ _FOLDED = np.array(
 
 
 class Phrases(NamedTuple):
-    """Words and word pairs: the number of each one's text, its words (`second` is -1 for one word) and count."""
+    """Words and word pairs: the number of each one's text, and its words (`second` is -1 for one word)."""
 
     text: np.ndarray
     first: np.ndarray
     second: np.ndarray
-    occurrences: np.ndarray
 
     def take(self, places: np.ndarray) -> "Phrases":
         return Phrases(*(values[places] for values in self))
@@ -57,10 +56,9 @@ class Tokens(NamedTuple):
         text = np.concatenate([self.text, self.text[1:][follows]])
         first = np.concatenate([self.word, self.word[:-1][follows]])
         second = np.concatenate([np.full_like(self.word, -1), self.word[1:][follows]])
-        every = Phrases(text, first, second, np.ones_like(text))
+        every = Phrases(text, first, second)
         keys = every.codes() * (text.max(initial=0) + 1) + text
-        _, places, occurrences = np.unique(pd.factorize(keys)[0], return_index=True, return_counts=True)
-        return every.take(places)._replace(occurrences=occurrences)
+        return every.take(np.unique(pd.factorize(keys)[0], return_index=True)[1])
 
     def sum_rows(self, matrix: np.ndarray, texts: int) -> np.ndarray:
         """Per text, the sum of its words' rows of the matrix; zeros for a text without tokens."""

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.nulls import present
-from buzzloom.functions.posts import as_number, engagement, first_link, total
+from buzzloom.functions.posts import as_number, engagement, first_link, thread_number, total
 from buzzloom.functions.times import HOUR, week_start
 from buzzloom.operators.graph import connected_components, find_roots
 from buzzloom.operators.joins import look_up
 from buzzloom.operators.page_rank import page_rank
 from buzzloom.operators.ranking import first_per_key
+from buzzloom.operators.versions import newest_versions, post_versions
 from buzzloom.sources.tables import read_current_posts, read_table
 from buzzloom.storage.workspace import materialize
 from buzzloom.topics import KILNWORKS
@@ -35,7 +36,10 @@ def summarise_conversations(posts: DataFrame, technology: str = KILNWORKS.tag) -
 
 
 def first_reply_times(posts: DataFrame) -> DataFrame:
-    """Per technology and week, how many opening posts someone else answered, and how soon."""
+    """Per technology and week, how many opening posts someone else answered, and how soon.
+
+    An answer that is older than its opening post, whose first version was then never collected, has no known wait.
+    """
     timed = posts.where(present("conversation_id", "author_id", "created_at"))
     openers = timed.where("pk_id = conversation_id").select("pk_id", "twitter_query", "author_id", "created_at")
     first_words = (
@@ -44,13 +48,14 @@ def first_reply_times(posts: DataFrame) -> DataFrame:
         .agg(F.min("created_at").alias("replied_at"))
     )
     answers = look_up(first_words, openers, ["pk_id"], "inner").where("replier != author_id")
-    wait = F.greatest(F.unix_seconds("replied_at") - F.unix_seconds("created_at"), F.lit(0))
+    delay = F.min(F.unix_seconds("replied_at") - F.unix_seconds("created_at"))
     return (
-        openers.join(answers.groupBy("pk_id").agg(F.min(wait).alias("wait")), "pk_id", "left")
+        openers.join(answers.groupBy("pk_id").agg(delay.alias("delay")), "pk_id", "left")
+        .withColumn("wait", F.expr("IF(delay >= 0, delay, NULL)"))
         .groupBy("twitter_query", week_start("created_at").alias("week_start"))
         .agg(
             F.count("*").alias("opened"),
-            F.count("wait").alias("answered"),
+            F.count("delay").alias("answered"),
             F.count_if(F.col("wait") <= HOUR).alias("answered_in_hour"),
             F.avg("wait").alias("avg_wait_seconds"),
         )
@@ -133,10 +138,12 @@ def first_reply_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how often and how fast each technology's community answers a new post.
 
     Of the conversations `opened` in a week, those are `answered` in which someone but the opener wrote. The
-    wait is that for the first such post.
+    wait is that for the first such post, between the times at which the two were first written: edits don't count.
     """
-    columns = ("pk_id", "twitter_query", "conversation_id", "author_id", "created_at")
-    return first_reply_times(materialize(read_current_posts(spark, data_dir).select(*columns)))
+    versions = post_versions(read_table(spark, data_dir, "raw_posts"))
+    written = versions.groupBy(thread_number().alias("pk_number")).agg(F.min("created_at").alias("created_at"))
+    posts = newest_versions(versions).select("pk_number", "pk_id", "twitter_query", "conversation_id", "author_id")
+    return first_reply_times(materialize(posts.join(written, "pk_number")))
 
 
 @job

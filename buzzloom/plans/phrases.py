@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.posts import as_number, is_scorable
+from buzzloom.functions.text import tokens
 from buzzloom.models.encoder import KEYWORDS_PER_POST
-from buzzloom.models.serving import text_function
-from buzzloom.models.token_arrays import lists_per_text, split_tokens
+from buzzloom.models.token_arrays import split_tokens
 from buzzloom.operators.joins import look_up
 from buzzloom.operators.ranking import top_k
 from buzzloom.sources.tables import read_current_posts
@@ -21,10 +21,12 @@ from buzzloom.storage.workspace import materialize, materialize_and_measure
 
 def rarest_phrases(posts: DataFrame, count: int = KEYWORDS_PER_POST) -> DataFrame:
     """Each post's best words and word pairs by tf-idf over the given posts."""
-    posts, measured = materialize_and_measure(posts.select("pk_id", "twitter_query", "text"), posts=F.count("*"))
-    own_phrases = text_function(_term_frequencies, "ARRAY<STRUCT<entity: STRING, tf: INT>>")
     # Every phrase is sorted under its post, and numbers sort much faster than text.
-    frequencies = posts.select(as_number("pk_id").alias("post"), "twitter_query", F.inline(own_phrases("text")))
+    worded = posts.select(as_number("pk_id").alias("post"), "twitter_query", tokens("text").alias("words"))
+    worded, measured = materialize_and_measure(worded, posts=F.count("*"))
+    pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> word || ' ' || next)"
+    phrases = worded.selectExpr("post", "twitter_query", f"explode(concat(words, {pairs})) AS entity").dropna()
+    frequencies = materialize(phrases.groupBy(phrases.columns).agg(F.count("*").alias("tf")))
 
     # Most phrases occur in one post. Leaving them out keeps the joined table small, and loses nothing.
     repeated = materialize(frequencies.groupBy("entity").agg(F.count("*").alias("df")).where("df > 1"))
@@ -78,13 +80,6 @@ def frequent_phrases_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_phrases(read_current_posts(spark, data_dir).where(is_scorable()))
 
 
-def _term_frequencies(texts: pa.Array) -> pa.Array:
-    tokens, words = split_tokens(texts)
-    phrases = tokens.phrases()
-    phrases = phrases.take(np.argsort(phrases.text, kind="stable"))
-    return lists_per_text(len(texts), phrases.text, entity=phrases.spelled(words), tf=phrases.occurrences)
-
-
 def _common_phrases(texts: pa.Array, min_share: float) -> pa.RecordBatch:
     """Each `phrase` in at least a share of the texts with its `posts`; a null phrase stands for all the texts."""
     tokens, words = split_tokens(texts)
