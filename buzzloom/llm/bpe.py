@@ -4,7 +4,6 @@ Each is one pass without a shuffle. A task splits its texts into words, encodes
 `bpe_merges`), and gathers the words' ids back into texts. Only the vocabulary is broadcast.
 """
 
-import json
 import os
 from collections.abc import Iterator
 

@@ -21,10 +21,10 @@ _BLOCK_VALUES = 1 << 17
 
 def fingerprint_documents(docs: DataFrame, slots: int = 64, kmer_bytes: int = 8, picks: int = 2) -> DataFrame:
     """Add each text's `fingerprint`; see `order_minhash`. Equal texts, and so repeated rows, get equal ones."""
-    return docs.withColumn("fingerprint", order_minhash(F.col("text"), slots, kmer_bytes, picks))
+    return docs.withColumn("fingerprint", order_minhash("text", slots, kmer_bytes, picks))
 
 
-def order_minhash(text: Column, slots: int = 64, kmer_bytes: int = 8, picks: int = 2) -> Column:
+def order_minhash(text: Column | str, slots: int = 64, kmer_bytes: int = 8, picks: int = 2) -> Column:
     """The signature of a whole text, as eight hexadecimal digits for each of its `slots`.
 
     A slot has a random order of its own on the numbered k-mers of UTF-8 bytes, and hashes the `picks` least. A

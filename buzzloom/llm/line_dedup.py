@@ -152,7 +152,8 @@ def _verify(rule: LineRule, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         later, earlier = later[searching], earlier[searching]
         # An edit changes the length by one at most, and two counts of characters.
         limits = rule.edits(np.minimum(lengths[later], lengths[earlier]))
-        near = np.flatnonzero((np.abs(lengths[later] - lengths[earlier]) <= limits) & (indexed[later] | indexed[earlier]))
+        meeting = indexed[later] | indexed[earlier]
+        near = np.flatnonzero(meeting & (np.abs(lengths[later] - lengths[earlier]) <= limits))
         near = near[np.abs(histograms[later[near]] - histograms[earlier[near]]).sum(axis=1) <= 2 * limits[near]]
         for one, other, limit in zip(later[near].tolist(), earlier[near].tolist(), limits[near].tolist()):
             repeats[one] = within_edits(contents[one], contents[other], limit)

@@ -73,9 +73,9 @@ def _find_passages(texts: DataFrame, min_words: int, min_identity: float) -> Dat
     offset = F.greatest(F.col("anchors")[1] - min_words, F.lit(0))
     size = F.element_at("anchors", -1) + min_words + SEED_WINDOW - offset
     part = F.substring("words", offset * _WORD.itemsize + 1, size * _WORD.itemsize)
-    fetched = words.selectExpr("key AS source", "words").join(chained, "source")
-    fetched = fetched.select("key", F.struct("source", "anchors", offset.alias("offset"), part.alias("part")).alias("c"))
-    work = words.select("key", "words").join(stage(fetched).groupBy("key").agg(F.collect_list("c").alias("all")), "key")
+    chain = F.struct("source", "anchors", offset.alias("offset"), part.alias("part")).alias("chain")
+    fetched = stage(words.selectExpr("key AS source", "words").join(chained, "source").select("key", chain))
+    work = words.select("key", "words").join(fetched.groupBy("key").agg(F.collect_list("chain").alias("chains")), "key")
     schema = ", ".join(f"{name} BIGINT" for name in ("key", "source_id", *Passage._fields))
     return stage(work.mapInArrow(partial(_align, min_words, min_identity), schema))
 
@@ -161,7 +161,7 @@ def _align(min_words: int, min_identity: float, batches: Iterator[pa.RecordBatch
     for batch in batches:
         rows = [
             (key.as_py(), *found)
-            for key, words, chained in zip(batch["key"], batch["words"], batch["all"])
+            for key, words, chained in zip(batch["key"], batch["words"], batch["chains"])
             for found in _align_document(words.as_py(), chained.as_py(), min_words, min_identity)
         ]
         names = ["key", "source_id", *Passage._fields]

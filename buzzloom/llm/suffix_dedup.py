@@ -4,7 +4,7 @@ One suffix array of a whole corpus would be many times its size, so it is built
 
 1. Each window of `min_bytes` chooses an anchor, the substring with the least hash. Equal windows choose equal anchors,
    and neighbouring windows mostly the same one; they form a fragment.
-2. A fragment whose anchor is unique in the corpus holds no repeat. Only the bytes of the others are shuffled, by anchor.
+2. A fragment whose anchor is unique in the corpus holds no repeat. Only the others are shuffled, by anchor.
 3. A task sorts the suffixes of its fragments. A window whose longest previous factor is the whole window goes.
 4. A crowded anchor is salted. The windows that survive in their share meet in a second round, dealt by their content.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents
 
 # Names that the operators use while they work.
-WORKING_NAMES = ("key", "_key", "_found", "_fields", "_identity", "hash", "count", "cell", "_cell", "_x", "group", "a.b")
+WORKING_NAMES = "key _key _found _fields _identity hash count cell _cell _x group a.b".split()
 
 
 @pytest.fixture(scope="session")

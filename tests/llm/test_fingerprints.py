@@ -36,7 +36,8 @@ def test_a_slot_hashes_its_least_numbered_kmers_in_text_order(text, picks):
 
 def test_likeness_falls_as_the_edits_grow(spark):
     text = prose(0, 400)
-    found = likenesses(spark, [*((text, with_typos(text, edits, 1)) for edits in (0, 5, 40, 200)), (text, prose(1, 400))])
+    others = [*(with_typos(text, edits, 1) for edits in (0, 5, 40, 200)), prose(1, 400)]
+    found = likenesses(spark, [(text, other) for other in others])
     assert found == sorted(set(found), reverse=True)
     assert found[0] == 1 and found[1] > 0.9 and found[-1] < 0.02
 

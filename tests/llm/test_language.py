@@ -41,8 +41,9 @@ def test_mixtures_get_their_languages_and_shares(apply, model):
 
 def test_the_penalty_decides_whether_a_few_words_make_a_language(apply, model):
     text = f"{prose(99, 400)} {prose(99, 8, LANGUAGES['bb'])}"
-    counts = [len(apply(partial(identify_languages, model=model, penalty=p), [text])[0]["languages"]) for p in (12, 1e4)]
-    assert counts == [2, 1]
+    for penalty, languages in ((12, 2), (10_000, 1)):
+        (row,) = apply(partial(identify_languages, model=model, penalty=penalty), [text])
+        assert len(row["languages"]) == languages
 
 
 def test_awkward_rows(apply, model):

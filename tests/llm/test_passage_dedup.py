@@ -63,8 +63,8 @@ def test_the_job_covers_every_exact_repeat_and_reports_only_true_passages(spark,
     for row in found:
         check_row(row, texts[row["doc_id"]], repeated)
         for passage in row["passages"]:
-            own = texts[row["doc_id"]].encode().lower().split()[passage["start"] : passage["end"]]
-            other = texts[passage["source_id"]].encode().lower().split()[passage["source_start"] : passage["source_end"]]
+            own, other = (texts[doc_id].encode().lower().split() for doc_id in (row["doc_id"], passage["source_id"]))
+            own, other = own[passage["start"] : passage["end"]], other[passage["source_start"] : passage["source_end"]]
             assert passage["source_id"] < row["doc_id"] and len(own) >= 50
             assert word_edits(own, other) <= passage["edits"] <= len(own) / 5
 
