@@ -10,19 +10,24 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from buzzloom.catalog import Job, all_jobs
-from buzzloom.models.folder import load_models, save_models
-from buzzloom.models.scoring import KEYWORDS_FUNCTION, Routing
-from buzzloom.plans.dashboard import audit_gold, publish_dashboard
+from buzzloom.models.encoder import Encoder
+from buzzloom.models.registry import PRODUCTION, STAGING, ModelRegistry
+from buzzloom.models.scoring import KEYWORDS_FUNCTION, Labeller, Routing
+from buzzloom.plans.dashboard import publish_dashboard
 from buzzloom.plans.export import daily_snapshot_export
 from buzzloom.plans.file_quality import proposed_schema
 from buzzloom.plans.polling import poll_now
+from buzzloom.plans.posts import refresh_metrics
+from buzzloom.plans.publishing import retrain_and_promote
+from buzzloom.plans.stored_gold import audit_gold
 from buzzloom.schemas import SILVER_COLUMNS
 from buzzloom.session import build_session
 from buzzloom.sources.landing import LandingZone
 from buzzloom.sources.search_service import SearchService, stored_searches
 from buzzloom.sources.tables import read_table
+from buzzloom.storage.generations import current_tables
 from buzzloom.streaming.archive import archive
-from buzzloom.streaming.chain import Chain, current_tables
+from buzzloom.streaming.chain import Chain
 from buzzloom.streaming.silver import SilverLoad
 from buzzloom.topics import TECHNOLOGIES, Source
 
@@ -83,11 +88,20 @@ def _export(options: argparse.Namespace) -> DataFrame:
     return daily_snapshot_export(build_session(), options.data_dir, options.out_dir, options.query_name, options.day)
 
 
-def _fit(options: argparse.Namespace) -> None:
-    """Fit the classifiers, and save them and the keyword extractor as their next version."""
+def _fit(options: argparse.Namespace) -> DataFrame | None:
+    """Publish the next version of the classifiers to Staging, and save the keyword extractor."""
     spark = build_session()
-    table = partial(read_table, spark, options.data_dir)
-    save_models(table("labelled_posts"), table("word_vectors"), options.models)
+    registry, table = ModelRegistry(spark, options.models), partial(read_table, spark, options.data_dir)
+    registry.publish_extractor(table("word_vectors"))
+    if options.test_from:
+        return retrain_and_promote(registry, table("labelled_posts"), _parsed(options.test_from, datetime))
+    return registry.promote(registry.publish(table("labelled_posts")), STAGING)
+
+
+def _promote(options: argparse.Namespace) -> None:
+    """Put classifiers into Production without a test: the named versions, or else all in Staging."""
+    registry = ModelRegistry(build_session(), options.models)
+    registry.promote(dict(options.use) or registry.stage(STAGING), PRODUCTION)
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -97,7 +111,7 @@ def _load(options: argparse.Namespace) -> None:
     labeller = extractor = proposal = None
     if options.models:
         routes = {} if options.classifier else {source.tag: source.tag for source in sources}
-        labeller, extractor = load_models(spark, options.models, Routing(routes, options.classifier))
+        labeller, extractor = _models(options, Routing(routes, options.classifier))
     if options.schemas:
         proposal = proposed_schema(spark, options.schemas, *(source.folder for source in sources))
     landing = LandingZone(spark, options.landing)
@@ -122,7 +136,15 @@ def _tables(options: argparse.Namespace) -> None:
 
 def _audit(options: argparse.Namespace) -> DataFrame:
     """Check that the gold tables of `load` agree with its silver table."""
-    return audit_gold(current_tables(build_session(), options.tables))
+    tables = current_tables(build_session(), options.tables)
+    return audit_gold(*(tables[name].read() for name in ("silver_posts", "predictions", "keywords")))
+
+
+def _refresh(options: argparse.Namespace) -> DataFrame:
+    """Update the silver table's counts from the daily snapshots. The next `load` passes them on to gold."""
+    spark = build_session()
+    snapshots = read_table(spark, options.data_dir, "snapshot_posts")
+    return refresh_metrics(current_tables(spark, options.tables)["silver_posts"], snapshots)
 
 
 def _sql(options: argparse.Namespace) -> DataFrame:
@@ -131,12 +153,23 @@ def _sql(options: argparse.Namespace) -> DataFrame:
     for name, table in current_tables(spark, options.tables).items():
         table.register(name)
     if options.models:
-        labeller, extractor = load_models(spark, options.models)
+        staged = ModelRegistry(spark, options.models).stage(options.stage)
+        labeller, extractor = _models(options, Routing(dict(zip(staged, staged))))
         labeller.register(spark)
         extractor.register(KEYWORDS_FUNCTION)
     return spark.sql(options.statement)
 
 
+def _models(options: argparse.Namespace, routing: Routing) -> tuple[Labeller, Encoder]:
+    registry = ModelRegistry(build_session(), options.models)
+    return registry.labeller(options.stage, routing, dict(options.use)), registry.extractor()
+
+
+def _choice(text: str) -> tuple[str, str | int]:
+    name, _, choice = text.rpartition("=")
+    return name, int(choice) if choice.isdecimal() else choice
+
+
 def _job(name: str) -> Job:
     if (function := all_jobs().get(name)) is None:
         raise ValueError(f"there is no job named {name!r}; see `buzzloom list`")
@@ -170,6 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     landing = shared("--landing", required=True, help="root of the landing zone")
     tables = shared("--tables", required=True, help="root of the silver and gold tables")
     models = shared("--models", help="folder written by `fit`")
+    models.add_argument("--stage", default=PRODUCTION, help="the stage whose classifiers score")
+    chosen = shared("--use", type=_choice, action="append", default=[], help="NAME=VERSION or NAME=STAGE")
     result = shared("--save", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="rows to show")
 
@@ -194,8 +229,11 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("query_name")
     export.add_argument("--out-dir", required=True, help="root of the exports")
     export.add_argument("--day", type=date.fromisoformat, help="the day of the export; the feed's last by default")
-    command(_fit, data).add_argument("--models", required=True, help="where to save the models")
-    load = command(_load, landing, tables, models)
+    fit = command(_fit, data, result)
+    fit.add_argument("--models", required=True, help="where to save the models")
+    fit.add_argument("--test-from", help="hold back the examples from this time on, and promote what passes on them")
+    command(_promote, chosen).add_argument("--models", required=True, help="folder written by `fit`")
+    load = command(_load, landing, tables, models, chosen)
     load.add_argument("--source", type=_source, action="append", help="FOLDER=TAG; both technologies by default")
     load.add_argument("--columns", nargs="+", default=SILVER_COLUMNS, help="columns that the silver table keeps")
     load.add_argument("--schemas", help="out-dir of landed_schema_inference; keeps undeclared fields in `extra`")
@@ -205,5 +243,6 @@ def _parser() -> argparse.ArgumentParser:
     command(_dashboard, tables, result).add_argument("--out-dir", required=True, help="where the dashboard reads")
     command(_tables, tables)
     command(_audit, tables, result)
-    command(_sql, tables, models, result).add_argument("statement")
+    command(_refresh, data, tables, result)
+    command(_sql, tables, models, chosen, result).add_argument("statement")
     return parser

@@ -15,6 +15,9 @@ from buzzloom.schemas import METRICS, POST_FIELDS
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOCAL_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_BASIC_TIME = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
+# The types that Spark gives such JSON values. An integer beyond 64 bits is a decimal of 19 digits or more.
+_INTEGER_OR_NULL = r"^(VOID|BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
 
 def array_of_objects(body: Column | str) -> Column:
@@ -48,10 +51,16 @@ def has_bad_value(post: str) -> Column:
     """Whether the VARIANT post has a creation time or a count that is present but unreadable."""
     bad_time = f"{_member(post, 'created_at', 'STRING')} IS NOT NULL AND {_field_sql(post, 'created_at')} IS NULL"
     counts = f"map_values({_member(post, 'public_metrics', 'MAP<STRING, VARIANT>')})"
-    bad_count = f"exists({counts}, value -> schema_of_variant(value) NOT IN ('BIGINT', 'VOID'))"
+    bad_count = f"exists({counts}, value -> schema_of_variant(value) NOT RLIKE r'{_INTEGER_OR_NULL}')"
     return F.expr(f"coalesce(({bad_time}) OR {bad_count}, false)")
 
 
+def scalar_count(json: Column) -> Column:
+    """The strings, numbers and booleans at any depth of compact JSON. Keys do not count."""
+    bare = F.regexp_replace(json, r'"(?:[^"\\]++|\\.)*+"', "s")
+    return F.regexp_count(bare, F.lit(r"[\[,:](?!null)[^\[\]{},:]++(?!:)")).cast("long")
+
+
 def _is_object(value: Column) -> Column:
     return value.try_cast("STRUCT<id: VARIANT>").isNotNull()
 
@@ -62,23 +71,22 @@ def _member(post: str, path: str, kind: str = "VARIANT") -> str:
 
 def _field_sql(post: str, name: str) -> str:
     if name == "created_at":
-        return _time_sql(_member(post, name, "STRING"))
+        return time_sql(_member(post, name, "STRING"))
     if name == "public_metrics":
-        counts = (f"'{count}', {_integer_sql(_member(post, f'{name}.{count}'))}" for count in METRICS)
+        counts = (f"'{count}', {integer_sql(_member(post, f'{name}.{count}'))}" for count in METRICS)
         is_object = f"{_member(post, name, 'STRUCT<id: VARIANT>')} IS NOT NULL"
         return f"CASE WHEN {is_object} THEN named_struct({', '.join(counts)}) END"
     return _member(post, name, POST_FIELDS[name])
 
 
-def _integer_sql(value: str) -> str:
+def integer_sql(value: str) -> str:
     """A plain cast would also accept `1.5`, `"12"` and `true`."""
     return f"CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN TRY_CAST({value} AS BIGINT) END"
 
 
-def _time_sql(text: str) -> str:
-    """An ISO-8601 time; seconds are optional, and one without a zone is in UTC."""
-    zoned = (
-        rf"CASE WHEN {text} RLIKE r'{_LOCAL_TIME}{_ZONE}\z' THEN {text} "
-        rf"WHEN {text} RLIKE r'{_LOCAL_TIME}\z' THEN concat({text}, 'Z') END"
-    )
+def time_sql(text: str) -> str:
+    """An ISO-8601 time, with or without separators; seconds are optional, and one without a zone is in UTC."""
+    with_seconds = f"regexp_replace({text}, r'{_BASIC_TIME}(?=[0-9])', '$0:')"
+    extended = f"regexp_replace({with_seconds}, r'{_BASIC_TIME}', '$1-$2-$3T$4:$5')"
+    zoned = rf"regexp_extract(regexp_replace({extended}, r'{_LOCAL_TIME}\z', '$0Z'), r'{_LOCAL_TIME}{_ZONE}\z', 0)"
     return f"TRY_CAST(regexp_replace({zoned}, '^(.{{16}})(?!:)', '$1:00') AS TIMESTAMP)"

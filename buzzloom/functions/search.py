@@ -1,8 +1,7 @@
 """Stored searches as regular expressions.
 
 A search is a list of terms that must all occur: words, `#tags` and "quoted phrases". A bare `OR`
-separates alternatives. The patterns mean the same to Spark and to Arrow, so the table scan and the
-`search_service` data source find the same posts.
+separates alternatives.
 """
 
 import re

@@ -1,6 +1,7 @@
 """Text classifiers as they are served: the fitted production ones, and any model that is plugged in."""
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -10,8 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzloom.functions.text import PROMPT_SUFFIX, tokens_sql
-from buzzloom.models.naive_bayes import best_labels, fit_complement, model_sizes, present_tokens, token_weights
+from buzzloom.functions.text import PROMPT_SUFFIX, tokens, tokens_sql
+from buzzloom.models.naive_bayes import (
+    best_labels,
+    fit_complement,
+    fit_multinomial,
+    model_sizes,
+    present_tokens,
+    token_weights,
+)
 from buzzloom.models.serving import MAX_MODEL_BYTES, define_sql_function, register_text_function, text_function
 from buzzloom.models.token_arrays import known_tokens
 from buzzloom.operators.joins import look_up
@@ -49,10 +57,11 @@ class TokenWeights(NamedTuple):
         weights[rows, labels.index.get_indexer(seen["label"])] = seen["log_likelihood"]
         return cls(labels.index.to_numpy(), labels["log_prior"].to_numpy(), vocabulary, weights)
 
-    def predict(self, prompts: pa.Array) -> pa.StructArray:
+    def predict(self, prompts: pa.Array, counts_repeats: bool) -> pa.StructArray:
         if not len(self.labels):
             return predictions([None] * len(prompts))
-        evidence = known_tokens(prompts, self.vocabulary).distinct().sum_rows(self.weights, len(prompts))
+        known = known_tokens(prompts, self.vocabulary)
+        evidence = (known if counts_repeats else known.distinct()).sum_rows(self.weights, len(prompts))
         return best_predictions(self.labels, np.round(self.priors + evidence, 6))
 
 
@@ -76,20 +85,22 @@ class ServedClassifier:
 class JoinedClassifier:
     """A fitted label set that is too large for a task. Its parameters are joined with the distinct texts."""
 
-    def __init__(self, parameters: DataFrame, label_set: str):
+    def __init__(self, parameters: DataFrame, label_set: str, counts_repeats: bool):
         self._parameters = parameters.where(F.col("label_set") == label_set)
-        self._label_set = label_set
+        self._label_set, self._counts_repeats = label_set, counts_repeats
 
     def classify(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         keyed = rows.withColumn("_text", F.unhex(F.sha2(text, 256)))
         texts = keyed.select("_text", text.alias("text")).dropna().distinct()
-        bags = texts.select("_text", F.lit(self._label_set).alias("label_set"), present_tokens("text").alias("tokens"))
+        bag = tokens("text") if self._counts_repeats else present_tokens("text")
+        bags = texts.select("_text", F.lit(self._label_set).alias("label_set"), bag.alias("tokens"))
         prediction = F.struct("label", F.col("confidence").alias("score")).alias(name)
         labels = best_labels(bags, self._parameters, max_bytes=0).select("_text", prediction)
         return look_up(keyed, labels, ["_text"]).select(*rows.columns, name)
 
     def register(self, spark: SparkSession, name: str) -> None:
         token_weights(self._parameters).createOrReplaceTempView(f"`{name}_weights`")
+        bag = f"{'concat' if self._counts_repeats else 'array_union'}({tokens_sql('text')}, array(''))"
         prediction = f"""
             SELECT IF(count(*) = 0, NULL, named_struct(
                 'label', min_by(label, (-total, label)),
@@ -97,7 +108,7 @@ class JoinedClassifier:
             ))
             FROM (
                 SELECT label, round(sum(weight), 6) AS total
-                FROM explode(array_union({tokens_sql("text")}, array(''))) AS words (token)
+                FROM explode({bag}) AS words (token)
                 JOIN `{name}_weights` USING (token)
                 GROUP BY label
             )
@@ -123,24 +134,40 @@ def best_predictions(labels: np.ndarray, totals: np.ndarray) -> pa.StructArray:
     return predictions(labels[totals.argmax(axis=1)], 1 / odds.sum(axis=1))
 
 
-def save_classifiers(labelled_posts: DataFrame, path: str) -> None:
-    """Fit the production learner on every label set and publish the result as the next version at `path`."""
-    store(fit_complement(labelled_posts), path, "Complement naive Bayes parameters of every label set")
+def save_classifiers(labelled_posts: DataFrame, path: str, baseline: bool = False) -> None:
+    """Fit every label set, with the production learner or the `baseline`, and store the next version at `path`."""
+    parameters = fit_multinomial(labelled_posts) if baseline else fit_complement(labelled_posts)
+    store(parameters.withColumn("counts_repeats", F.lit(baseline)), path, "Naive Bayes parameters of every label set")
 
 
 def load_classifiers(
     spark: SparkSession, path: str, label_sets: Sequence[str], max_bytes: int = MAX_MODEL_BYTES
 ) -> dict[str, Classifier]:
-    """The saved classifiers of the given sets. A set without examples gives null labels."""
-    parameters = open_table(spark, path).read().where(F.col("label_set").isin(list(label_sets)))
-    too_large = [size["label_set"] for size in model_sizes(parameters).collect() if size["bytes"] > max_bytes]
+    """The newest saved classifiers of the given sets."""
+    return serve_classifiers(open_table(spark, path).read(), label_sets, max_bytes)
+
+
+def serve_classifiers(
+    parameters: DataFrame, label_sets: Sequence[str], max_bytes: int = MAX_MODEL_BYTES
+) -> dict[str, Classifier]:
+    """Classifiers from saved parameters. A set without examples gives null labels.
+
+    The smallest sets are broadcast, up to `max_bytes` for all of them together. The others are joined.
+    """
+    parameters = parameters.where(F.col("label_set").isin(list(label_sets)))
+    sizes = sorted(model_sizes(parameters, "counts_repeats").collect(), key=lambda size: size["bytes"])
+    totals = accumulate(size["bytes"] for size in sizes)
+    too_large = [size["label_set"] for size, total in zip(sizes, totals) if total > max_bytes]
+    counting = {size["label_set"] for size in sizes if size["counts_repeats"]}
     loaded = parameters.where(~F.col("label_set").isin(too_large)).toArrow().to_pandas()
 
     def classifier(label_set: str) -> Classifier:
+        counts_repeats = label_set in counting
         if label_set in too_large:
-            return JoinedClassifier(parameters, label_set)
-        shared = spark.sparkContext.broadcast(tuple(TokenWeights.of(loaded[loaded["label_set"] == label_set])))
+            return JoinedClassifier(parameters, label_set, counts_repeats)
+        weights = TokenWeights.of(loaded[loaded["label_set"] == label_set])
+        shared = parameters.sparkSession.sparkContext.broadcast(tuple(weights))
         suffix = "" if label_set == GENERAL else PROMPT_SUFFIX
-        return ServedClassifier(lambda prompts: TokenWeights(*shared.value).predict(prompts), suffix)
+        return ServedClassifier(lambda prompts: TokenWeights(*shared.value).predict(prompts, counts_repeats), suffix)
 
     return {label_set: classifier(label_set) for label_set in label_sets}

@@ -37,6 +37,9 @@ _Kernel = Callable[[pa.Array, pd.Index, np.ndarray], pa.Array]
 class Extractor(Protocol):
     """Finds a text's key phrases."""
 
+    identity: str
+    """Differs between extractors that may give different phrases. A stored table is scored anew when it changes."""
+
     def with_keywords(self, rows: DataFrame, name: str = "keywords") -> DataFrame:
         """Add the scored phrases of `text`, best first, as a column of KEYWORDS_TYPE."""
 
@@ -86,10 +89,15 @@ class Encoder:
         """The length of a vector; 0 without a vocabulary."""
         return self._size["dimensions"]
 
+    @property
+    def identity(self) -> str:
+        return f"word vectors {self._size['digest']}"
+
     @cached_property
     def _size(self) -> Row:
-        width = F.zeroifnull(F.max(F.size("embedding")))
-        return self.word_vectors.agg(width.alias("dimensions"), model_bytes("word", width).alias("bytes")).first()
+        width, digest = F.zeroifnull(F.max(F.size("embedding"))), F.bit_xor(F.xxhash64("word", "embedding"))
+        measures = width.alias("dimensions"), model_bytes("word", width).alias("bytes"), digest.alias("digest")
+        return self.word_vectors.agg(*measures).first()
 
     @cached_property
     def _shared(self) -> Broadcast | None:

@@ -71,10 +71,11 @@ def present_tokens(text: str) -> Column:
     return F.array_distinct(tokens(text))
 
 
-def model_sizes(parameters: DataFrame) -> DataFrame:
+def model_sizes(parameters: DataFrame, *also_by: str) -> DataFrame:
     """Each set's number of `labels`, and the most `bytes` that its model takes in memory."""
     labels = F.count_if(F.col("token").isNull())
-    return parameters.groupBy("label_set").agg(labels.alias("labels"), model_bytes("token", labels).alias("bytes"))
+    sets = parameters.groupBy("label_set", *also_by)
+    return sets.agg(labels.alias("labels"), model_bytes("token", labels).alias("bytes"))
 
 
 def best_labels(rows: DataFrame, parameters: DataFrame, max_bytes: int = MAX_MODEL_BYTES) -> DataFrame:

@@ -1,5 +1,6 @@
 """The saved models together: which posts each one sees, and what the gold tables make of their answers."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from buzzloom.functions.posts import is_english, is_scorable
 from buzzloom.models.classifiers import Classifier, load_classifiers, save_classifiers
 from buzzloom.models.encoder import Extractor
+from buzzloom.storage.table import open_table
 from buzzloom.topics import GENERAL, TECHNOLOGIES
 
 KEYWORD_COLUMNS = ("twitter_query", "id", "pk_id", "text", "entity", "score")
@@ -27,6 +29,11 @@ class Routing:
         """The label sets that posts can be sent to."""
         return sorted({*self.routes.values(), self.default} - {None})
 
+    @property
+    def label_sets(self) -> list[str]:
+        """All label sets that are needed: the general one and the targets."""
+        return sorted({GENERAL, *self.targets})
+
     def label_set(self) -> Column:
         """The label set of a post."""
         routes = F.create_map(*(F.lit(name) for route in self.routes.items() for name in route))
@@ -38,20 +45,34 @@ BY_TECHNOLOGY = Routing({source.tag: source.tag for source in TECHNOLOGIES})
 
 @dataclass(frozen=True)
 class Labeller:
-    """The general classifier and the routed ones, by label set."""
+    """The general classifier and the routed ones, by label set.
+
+    `origin` and `versions` say which models these are. A stored table is scored anew when they change.
+    """
 
     classifiers: Mapping[str, Classifier]
     routing: Routing = BY_TECHNOLOGY
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, routing: Routing = BY_TECHNOLOGY) -> "Labeller":
-        return cls(load_classifiers(spark, path, [GENERAL, *routing.targets]), routing)
+    origin: str = ""
+    versions: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def publish(cls, labelled_posts: DataFrame, path: str, routing: Routing = BY_TECHNOLOGY) -> "Labeller":
         """Fit and save the classifiers, and return the copies that are loaded back."""
+        spark = labelled_posts.sparkSession
         save_classifiers(labelled_posts, path)
-        return cls.load(labelled_posts.sparkSession, path, routing)
+        versions = dict.fromkeys(routing.label_sets, open_table(spark, path).version)
+        return cls(load_classifiers(spark, path, routing.label_sets), routing, path, versions)
+
+    @property
+    def identity(self) -> str:
+        described = [self.origin, dict(self.versions), dict(self.routing.routes), self.routing.default]
+        return json.dumps(described, sort_keys=True)
+
+    def with_versions(self, predictions: DataFrame) -> DataFrame:
+        """Add `general_version` and `technology_version`, the versions of the two models that label each post."""
+        versions = F.create_map(*(F.lit(value) for entry in self.versions.items() for value in entry))
+        used = {"general_version": F.lit(GENERAL), "technology_version": self.routing.label_set()}
+        return predictions.withColumns({name: versions.cast("map<string, int>")[key] for name, key in used.items()})
 
     def with_labels(self, posts: DataFrame) -> DataFrame:
         """Add `class_general_label`, and `class_openai` from the classifier that the post is routed to.

@@ -12,7 +12,7 @@ from buzzloom.models.scoring import Labeller
 from buzzloom.operators.ranking import top_k_with_total
 from buzzloom.plans.keywords import with_keyword_list
 from buzzloom.plans.training import fit_baseline, token_bags
-from buzzloom.sources.tables import read_current_posts, read_table
+from buzzloom.sources.tables import read_current_posts, read_stored, read_table
 from buzzloom.storage.workspace import new_folder
 
 
@@ -97,8 +97,10 @@ def class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each technology's English posts divide over the production classifiers' labels.
 
     `classifier` is 'general' for topics and 'technology' for the technology's own classes. Posts without a
-    label have a row too, so each classifier's shares add up to 1.
+    label have a row too, so each classifier's shares add up to 1. Stored predictions are used as they are.
     """
+    if (stored := read_stored(spark, data_dir, "predictions")) is not None:
+        return class_shares(stored)
     labeller = Labeller.publish(read_table(spark, data_dir, "labelled_posts"), new_folder(spark))
     return class_shares(labeller.predictions(read_current_posts(spark, data_dir)))
 

@@ -1,4 +1,4 @@
-"""What is read from the stored silver and gold tables: the dashboard, and a check that they agree."""
+"""The dashboard's tables, made from the stored silver and gold tables."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.nulls import present
-from buzzloom.functions.posts import engagement, is_english, is_scorable
+from buzzloom.functions.posts import engagement
 from buzzloom.functions.times import week_start
 from buzzloom.models.encoder import Encoder
-from buzzloom.models.scoring import Labeller
+from buzzloom.models.registry import ModelRegistry
 from buzzloom.operators.ranking import first_per_key
 from buzzloom.plans.classes import class_shares
 from buzzloom.plans.keywords import fastest_growing_keywords, most_frequent_keywords
 from buzzloom.plans.popularity import daily_totals, most_engaging_posts
+from buzzloom.plans.stored_gold import compare_topics
 from buzzloom.session import together
 from buzzloom.sources.tables import read_table, stream_table
+from buzzloom.storage.generations import current_tables
 from buzzloom.storage.table import Table
 from buzzloom.storage.workspace import materialize, new_folder, store
-from buzzloom.streaming.chain import Chain, current_tables
+from buzzloom.streaming.chain import Chain
 from buzzloom.streaming.silver import SilverLoad
 
 _WEEK = ["twitter_query", "week_start"]
@@ -63,6 +65,7 @@ def publish_dashboard(tables: Mapping[str, Table], folder: str) -> dict[str, Dat
         "popularity": (daily_totals(posts), "Each technology's popularity per day"),
         "top_posts": (most_engaging_posts(posts), "Each week's most engaging posts"),
         "class_mix": (class_shares(predictions), "Each technology's posts by topic and by class"),
+        "topic_rivalry": (compare_topics(predictions, keywords), "The two technologies compared topic by topic"),
         "top_keywords": (most_frequent_keywords(dated), "Each technology's most frequent keywords"),
         "trending_keywords": (fastest_growing_keywords(dated), "Each week's fastest growing keywords"),
     }
@@ -70,32 +73,6 @@ def publish_dashboard(tables: Mapping[str, Table], folder: str) -> dict[str, Dat
     return dict(zip(reports, together(posts.sparkSession, *writes)))
 
 
-def audit_gold(tables: Mapping[str, Table]) -> DataFrame:
-    """Count the posts of each gold table and technology by how they stand to the silver table.
-
-    `state` is 'current', 'stale' (scored in a version that was replaced), 'missing' or 'orphaned'. A chain that
-    has caught up, and routes all its technologies, has only current posts.
-    """
-    state = (
-        F.when(F.col("scored").isNull(), "missing")
-        .when(F.col("wanted").isNull(), "orphaned")
-        .when(F.col("scored") != F.col("wanted"), "stale")
-        .otherwise("current")
-    )
-
-    def compared(name: str, posts: DataFrame) -> DataFrame:
-        version = F.struct("twitter_query", "id")
-        scored = tables[name].read().select("pk_id", version.alias("scored")).distinct()
-        both = posts.select("pk_id", version.alias("wanted")).join(scored, "pk_id", "full")
-        tag = F.coalesce("wanted", "scored")["twitter_query"]
-        return both.select(F.lit(name).alias("table_name"), tag.alias("twitter_query"), state.alias("state"))
-
-    silver = tables["silver_posts"].read()
-    predictions = compared("predictions", silver.where(is_english()))
-    states = predictions.union(compared("keywords", silver.where(is_scorable())))
-    return states.groupBy(states.columns).agg(F.count("*").alias("posts"))
-
-
 @job
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring silver and gold up to date, publish the dashboard's tables from them, and return its scorecard.
@@ -104,7 +81,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     topic, class and keyword.
     """
     folder = out_dir or new_folder(spark)
-    labeller = Labeller.publish(read_table(spark, data_dir, "labelled_posts"), f"{folder}/classifiers")
+    labeller = ModelRegistry(spark, folder).production(read_table(spark, data_dir, "labelled_posts"))
     load = partial(SilverLoad.from_rows, stream_table(spark, data_dir, "raw_posts"))
     Chain(spark, f"{folder}/tables", load, labeller, Encoder(read_table(spark, data_dir, "word_vectors"))).catch_up()
     return publish_dashboard(current_tables(spark, f"{folder}/tables"), f"{folder}/dashboard")["scorecard"]

@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from buzzloom.catalog import job
 from buzzloom.functions.search import Search
 from buzzloom.functions.times import ISO_TIMES, utc_day
-from buzzloom.schemas import METRICS
+from buzzloom.schemas import METRIC_COLUMNS
 from buzzloom.session import together
-from buzzloom.sources.landing import folder_name, json_path, query_name_of_file
-from buzzloom.sources.search_service import SearchService, data_files, paginate, stored_searches
+from buzzloom.sources.landing import folder_name, query_name_of_file
+from buzzloom.sources.search_service import SearchService, data_pieces, paginate, stored_searches
 from buzzloom.storage.files import Files, staging_folder
-from buzzloom.storage.named_files import write_named_files
+from buzzloom.storage.named_files import write_json_arrays
 from buzzloom.storage.workspace import materialize, new_folder
 
-_COLUMNS = "id STRING, text STRING, created_at TIMESTAMP, lang STRING, " + ", ".join(f"{m} BIGINT" for m in METRICS)
+_COLUMNS = f"id STRING, text STRING, created_at TIMESTAMP, lang STRING, {METRIC_COLUMNS}"
 
 # RFC 4180 quoting, with nothing trimmed and no line ending translated, so any text comes back as it was.
-_CSV = {
+CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -32,10 +32,10 @@ _CSV = {
 
 
 class SnapshotExport:
-    """Dated exports under `root`, as `<query_name>/<yyyyMMdd>/<revision>/{csv,data,includes}`.
+    """Dated exports under `root`, as `<query_name>/<yyyyMMdd>/{csv,data,includes}`.
 
-    Exporting a day again publishes its next revision, which replaces the CSV and both kinds of JSON in
-    one step. Other days are not touched, and an export that fails leaves the last one in force.
+    Exporting a day again replaces its folder as a whole, and the earlier one is kept under `_superseded`. Other days
+    are not touched, and an export that fails leaves the last one in force.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -52,45 +52,38 @@ class SnapshotExport:
         fetch, staged = ["_search"], staging_folder(self.root)
         pages = paginate(matches, fetch)
 
-        def write_json(files: DataFrame, kind: str) -> None:
-            stem = F.format_string(f"_search=%d/{kind}/{day:%Y%m%d}", "_search")
-            write_named_files(files.withColumn("path", json_path(stem)), f"{staged}/json")
+        def write_json(pieces: DataFrame, kind: str) -> None:
+            path = F.format_string(f"_search=%d/{kind}/{day:%Y%m%d}.json", "_search")
+            write_json_arrays(pieces.withColumn("path", path), f"{staged}/json")
 
         flat = matches.selectExpr(
             "id", "nullif(text, '') AS text", "created_at", "nullif(lang, '') AS lang", "public_metrics.*", "_search"
         )
         together(
             self.spark,
-            lambda: flat.write.options(**_CSV).partitionBy("_search").csv(f"{staged}/csv"),
-            lambda: write_json(data_files(pages, fetch), "data"),
-            lambda: write_json(service.includes_files(pages, fetch), "includes"),
+            lambda: flat.write.options(**CSV_OPTIONS).partitionBy("_search").csv(f"{staged}/csv"),
+            lambda: write_json(data_pieces(pages, fetch), "data"),
+            lambda: write_json(service.includes_pieces(pages, fetch), "includes"),
         )
         for number, search in enumerate(searches, start=1):
             self._publish(f"{staged}/json/_search={number}", f"{staged}/csv/_search={number}", search.name, day)
 
-    def folder(self, query_name: str, day: date) -> str | None:
-        """The revision that is in force, if the day was exported."""
-        dated = self._dated(query_name, day)
-        revisions = self._files.numbered(dated)
-        return f"{dated}/{revisions[-1]}" if revisions else None
+    def folder(self, query_name: str, day: date) -> str:
+        return f"{self.root}/{_dated(query_name, day)}"
 
     def read(self, query_names: Sequence[str], day: date) -> DataFrame:
         """The CSV rows of the searches' exports of that day."""
-        folders = filter(None, (self.folder(name, day) for name in query_names))
-        reader = self.spark.read.schema(_COLUMNS).options(multiLine=True, **_CSV)
+        folders = filter(self._files.exists, (self.folder(name, day) for name in query_names))
+        reader = self.spark.read.schema(_COLUMNS).options(multiLine=True, **CSV_OPTIONS)
         rows = reader.csv([f"{folder}/csv" for folder in folders])
-        return rows.select(query_name_of_file(depth=4), F.lit(day).alias("snapshot_date"), "*")
+        return rows.select(query_name_of_file(depth=3), F.lit(day).alias("snapshot_date"), "*")
 
     def _publish(self, staged: str, csv: str, query_name: str, day: date) -> None:
         if self._files.exists(csv):
             self._files.publish(csv, f"{staged}/csv")
         else:
             self._files.make_folder(f"{staged}/csv")
-        dated = self._dated(query_name, day)
-        self._files.publish(staged, f"{dated}/{max(self._files.numbered(dated), default=0) + 1}")
-
-    def _dated(self, query_name: str, day: date) -> str:
-        return f"{self.root}/{folder_name(query_name)}/{day:%Y%m%d}"
+        self._files.supersede(staged, self.root, _dated(query_name, day))
 
 
 @job
@@ -112,3 +105,7 @@ def daily_snapshot_export(
     export = SnapshotExport(spark, out_dir or new_folder(spark))
     export.write(service, searches, day)
     return export.read([search.name for search in searches], day)
+
+
+def _dated(query_name: str, day: date) -> str:
+    return f"{folder_name(query_name)}/{day:%Y%m%d}"

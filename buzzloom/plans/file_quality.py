@@ -22,7 +22,7 @@ from buzzloom.storage.workspace import materialize, store
 
 # One bit per kind of JSON scalar. Only a 64-bit integer without fraction or exponent is read as `int`.
 _KINDS = {bool: 1, int: 2, float: 4, Decimal: 4, str: 8}
-_DATA_TYPE = (
+DATA_TYPE = (
     "CASE WHEN kinds = 1 THEN 'boolean' WHEN kinds = 2 THEN 'bigint' "
     "WHEN kinds IN (4, 6) THEN 'double' ELSE 'string' END AS data_type"
 )
@@ -61,13 +61,13 @@ def summarise_files(checked: DataFrame) -> DataFrame:
     )
 
 
-def infer_fields(files: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group of files, each `path` to a scalar with its `data_type`, its posts and when they landed.
+def field_sightings(posts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each scalar's `path`, `steps` and `kinds`, for every shape that the posts of `split_into_posts` have.
 
     Posts are first counted by shape, and only one post of each shape is walked. A list of mixed types
     hides its members from the shape, so a post with one stands for itself.
     """
-    posts = split_into_posts(files).where("position IS NOT NULL").withColumn("shape", F.schema_of_variant("post"))
+    posts = posts.withColumn("shape", F.schema_of_variant("post"))
     shapes = posts.groupBy(*groups, "shape", F.expr("IF(contains(shape, 'VARIANT'), (file_id, position), NULL)")).agg(
         F.first("post").alias("example"),
         F.count("*").alias("posts"),
@@ -75,8 +75,13 @@ def infer_fields(files: DataFrame, groups: Sequence[str]) -> DataFrame:
         F.max("landed_at").alias("last_landed_at"),
     )
     fields = F.pandas_udf(_fields_of, "ARRAY<STRUCT<path: STRING, steps: STRING, kinds: INT>>")
+    return shapes.select("*", F.inline(fields("example")))
+
+
+def infer_fields(files: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group of files, each `path` to a scalar with its `data_type`, its posts and when they landed."""
     return (
-        shapes.select("*", F.inline(fields("example")))
+        field_sightings(split_into_posts(files).where("position IS NOT NULL"), groups)
         .groupBy(*groups, "path")
         .agg(
             F.bit_or("kinds").alias("kinds"),
@@ -85,7 +90,7 @@ def infer_fields(files: DataFrame, groups: Sequence[str]) -> DataFrame:
             F.max("last_landed_at").alias("last_landed_at"),
             F.min("steps").alias("steps"),
         )
-        .selectExpr(*groups, "path", _DATA_TYPE, "posts", "first_landed_at", "last_landed_at", "steps")
+        .selectExpr(*groups, "path", DATA_TYPE, "posts", "first_landed_at", "last_landed_at", "steps")
     )
 
 

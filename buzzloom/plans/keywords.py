@@ -14,7 +14,7 @@ from buzzloom.models.encoder import Encoder, Extractor
 from buzzloom.models.scoring import keyword_rows
 from buzzloom.operators.joins import look_up
 from buzzloom.operators.ranking import top_k
-from buzzloom.sources.tables import read_current_posts, read_table
+from buzzloom.sources.tables import read_current_posts, read_stored, read_table
 from buzzloom.storage.workspace import materialize, materialize_and_measure, store
 from buzzloom.topics import RIVALS
 
@@ -92,7 +92,8 @@ def keyword_lift(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     )
     singles, pairs = counted(with_one, "entity_a"), counted(with_two, "entity_a", "entity_b")
 
-    compared = look_up(pairs, counted(posts).toDF("twitter_query", "all_posts"), ["twitter_query"])
+    # One row for each technology.
+    compared = pairs.join(F.broadcast(counted(posts).toDF("twitter_query", "all_posts")), "twitter_query")
     for side in "ab":
         keys = ["twitter_query", f"entity_{side}"]
         compared = look_up(compared, singles.toDF(*keys, f"posts_{side}"), keys)
@@ -124,7 +125,7 @@ def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     The keywords are those of `gold_keywords`, so only a post's current version counts. Ties go to the first in
     alphabetical order.
     """
-    return most_frequent_keywords(keyword_rows(*_posts_and_encoder(spark, data_dir)))
+    return most_frequent_keywords(_keyword_rows(spark, data_dir))
 
 
 @job
@@ -134,7 +135,7 @@ def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     `growth` is (posts + 1) / (previous posts + 1), which keeps new keywords finite and stops single mentions
     from leading. Only keywords that gained posts are ranked.
     """
-    return fastest_growing_keywords(keyword_rows(*_posts_and_encoder(spark, data_dir)))
+    return fastest_growing_keywords(_keyword_rows(spark, data_dir, "created_at"))
 
 
 @job
@@ -144,7 +145,7 @@ def distinctive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     `ratio` compares a keyword's smoothed shares of the two technologies' posts with keywords. Above 1 it leans
     to the first technology, below 1 to the second.
     """
-    return keyword_leanings(with_keyword_list(*_posts_and_encoder(spark, data_dir)))
+    return keyword_leanings(_keyword_lists(spark, data_dir))
 
 
 @job
@@ -154,7 +155,22 @@ def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     A pair needs two posts and no word in common. `lift` is how many times more often the two occur together
     than they would by chance.
     """
-    return keyword_lift(with_keyword_list(*_posts_and_encoder(spark, data_dir)))
+    return keyword_lift(_keyword_lists(spark, data_dir))
+
+
+def _keyword_rows(spark: SparkSession, data_dir: str, *post_columns: str) -> DataFrame:
+    """The stored keyword table if `data_dir` has one, or else freshly extracted keywords."""
+    if (stored := read_stored(spark, data_dir, "keywords")) is None:
+        return keyword_rows(*_posts_and_encoder(spark, data_dir))
+    if not post_columns:
+        return stored
+    return stored.join(read_current_posts(spark, data_dir).select("pk_id", *post_columns), "pk_id")
+
+
+def _keyword_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    if (stored := read_stored(spark, data_dir, "keywords")) is None:
+        return with_keyword_list(*_posts_and_encoder(spark, data_dir))
+    return stored.groupBy("pk_id", "twitter_query").agg(F.collect_list("entity").alias("keywords"))
 
 
 def _posts_and_encoder(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoder]:

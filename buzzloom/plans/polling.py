@@ -6,7 +6,6 @@ runs is therefore worked out from one scan of the feed, rather than one run afte
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,21 +13,23 @@ from buzzloom.catalog import job
 from buzzloom.functions.posts import as_number
 from buzzloom.functions.search import Search
 from buzzloom.functions.times import HOUR, time_slot, utc_stamp
-from buzzloom.operators.joins import look_up
+from buzzloom.operators.joins import MAX_BROADCAST_KEYS, look_up
 from buzzloom.session import together
 from buzzloom.sources.landing import LandingZone
-from buzzloom.sources.search_format import read_searches
 from buzzloom.sources.search_service import (
     PAGE_SIZE,
     SearchService,
-    data_files,
+    data_pieces,
     paginate,
     read_landed_pages,
+    search_marks,
     stored_searches,
+    with_marks,
 )
-from buzzloom.sources.tables import read_table, table_path
+from buzzloom.sources.search_source import SearchSource
+from buzzloom.sources.tables import read_table
 from buzzloom.storage.table import Table
-from buzzloom.storage.workspace import materialize, new_folder
+from buzzloom.storage.workspace import materialize, materialize_and_measure, new_folder
 
 
 class RunLog:
@@ -48,11 +49,8 @@ class RunLog:
         """The searches, with their marks moved up to the stored ones."""
         if not self.runs.version and not self.rebuilt_marks.version:
             return list(searches)
-        own = _search_marks(self.runs.spark, searches)
-        stored = self.runs.read().select("query_name", "mark_after").union(self.rebuilt_marks.read())
-        marks = own.union(stored.join(own, "query_name", "left_semi"))
-        newest = dict(marks.groupBy("query_name").agg(F.max(as_number("since_id")).cast("string")).collect())
-        return [search._replace(since_id=newest[search.name]) for search in searches]
+        logged = self.runs.read().select("query_name", "mark_after")
+        return with_marks(searches, logged.union(self.rebuilt_marks.read()))
 
     def pending(self, runs: DataFrame) -> DataFrame:
         """The runs that have not been logged."""
@@ -65,9 +63,29 @@ def fetch_runs(matches: DataFrame, searches: Sequence[Search], runs: DataFrame)
     A post is offered to the first run that starts once it is indexed. That run takes it unless an
     earlier one has moved the mark past it. Runs of other searches are ignored.
     """
-    runs = runs.join(_search_marks(runs.sparkSession, searches), "query_name")
     in_turn = Window.partitionBy("query_name").orderBy("started_at", "run_id")
-    offered = materialize(_offer_to_runs(matches, runs.withColumn("after", F.lag("started_at").over(in_turn))))
+    runs = runs.join(F.broadcast(search_marks(runs.sparkSession, searches)), "query_name")
+    hours = F.sequence(time_slot(F.coalesce("after", "started_at"), HOUR), time_slot("started_at", HOUR))
+    runs, schedule = materialize_and_measure(
+        runs.withColumn("after", F.lag("started_at").over(in_turn)).withColumn("hours", hours),
+        hours=F.zeroifnull(F.sum(F.size("hours"))),
+        last=F.unix_micros(F.max("started_at")),
+    )
+
+    def with_runs(posts: DataFrame, details: DataFrame, *keys: str) -> DataFrame:
+        is_small = schedule["hours"] <= MAX_BROADCAST_KEYS
+        return posts.join(F.broadcast(details), list(keys)) if is_small else look_up(posts, details, keys, "inner")
+
+    # A post meets the runs whose span (`after`, `started_at`] touches its hour. A first run's span has no beginning.
+    first_hours = runs.where("after IS NULL").selectExpr("query_name", "hours[0] AS first_hour")
+    spans = runs.select("query_name", "run_id", "after", "started_at", F.explode("hours").alias("hour"))
+    indexed = matches.where(F.col("indexed_at") <= F.timestamp_micros(F.lit(schedule["last"]).cast("long")))
+    hour = F.greatest(time_slot("indexed_at", HOUR), "first_hour")
+    offered = materialize(
+        with_runs(with_runs(indexed, first_hours, "query_name").withColumn("hour", hour), spans, "query_name", "hour")
+        .where("indexed_at <= started_at AND (after IS NULL OR indexed_at > after)")
+        .select(*matches.columns, "run_id", "started_at")
+    )
 
     newest = offered.groupBy("run_id").agg(F.max(as_number("id")).alias("newest"))
     marked = materialize(
@@ -76,7 +94,7 @@ def fetch_runs(matches: DataFrame, searches: Sequence[Search], runs: DataFrame)
         .withColumn("mark_before", F.greatest(as_number("since_id"), F.lag("mark_after").over(in_turn)))
     )
     above_mark = F.col("mark_before").isNull() | (as_number("id") > F.col("mark_before"))
-    fetched = look_up(offered, marked.select("run_id", "mark_before"), ["run_id"]).where(above_mark)
+    fetched = with_runs(offered, marked.select("run_id", "mark_before"), "run_id").where(above_mark)
 
     count = F.zeroifnull("count")
     status = F.concat(F.when(count > 0, "Updated at ").otherwise("No update at "), utc_stamp("started_at"))
@@ -103,11 +121,11 @@ def poll(service: SearchService, landing: LandingZone, searches: Sequence[Search
     fetched, log = fetch_runs(service.find(searches), searches, run_log.pending(runs))
 
     run = ["query_name", "file_id", "landed_at"]
-    pages = materialize(paginate(fetched.withColumnsRenamed({"run_id": "file_id", "started_at": "landed_at"}), run))
+    pages = paginate(fetched.withColumnsRenamed({"run_id": "file_id", "started_at": "landed_at"}), run)
     together(
         landing.spark,
-        lambda: landing.land(data_files(pages, run), "data"),
-        lambda: landing.land(service.includes_files(pages, run), "includes"),
+        lambda: landing.land(data_pieces(pages, run), "data"),
+        lambda: landing.land(service.includes_pieces(pages, run), "includes"),
     )
     return run_log.runs.append(log)
 
@@ -122,22 +140,6 @@ def poll_now(service: SearchService, landing: LandingZone, search: Search) -> Da
     return poll(service, landing, [search], started.read())
 
 
-def page_summaries(matches: DataFrame, searches: Sequence[Search]) -> DataFrame:
-    """One row per page of each search's matches. A search that finds nothing has one empty page."""
-    pages = paginate(matches, ["query_name"]).select("query_name", "page_no", "id", "is_last")
-    first_pages = _search_marks(matches.sparkSession, searches).selectExpr("query_name", "1", "NULL", "NULL")
-    return (
-        pages.union(first_pages)
-        .groupBy("query_name", "page_no")
-        .agg(
-            F.count("id").cast("int").alias("result_count"),
-            F.max(as_number("id")).cast("string").alias("newest_id"),
-            F.min(as_number("id")).cast("string").alias("oldest_id"),
-            F.expr("NOT coalesce(bool_or(is_last), true) AS has_next"),
-        )
-    )
-
-
 @job
 def search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that match each stored search, reposts left out and marks ignored.
@@ -151,14 +153,12 @@ def search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages in which the `search_service` source serves each search's posts above its mark.
+    """The pages in which a `SearchSource` serves each search's posts above its mark.
 
     Pages hold 100 posts, newest first. A row gives a page's size, its first and last id and whether another
     page follows, which tells how many requests the next poll will take.
     """
-    searches = stored_searches(spark, data_dir)
-    matches = read_searches(spark, table_path(data_dir, "feed_posts"), searches, fields=["id"])
-    return page_summaries(materialize(matches), searches)
+    return SearchSource(spark, data_dir, stored_searches(spark, data_dir), fields=["id"]).read().drop("data")
 
 
 @job
@@ -192,25 +192,3 @@ def poll_and_land(
     return read_landed_pages(landing).selectExpr(
         "query_name", "id", "file_id AS run_id", "page_no", "text", "user.username", "place.full_name AS place_name"
     )
-
-
-def _search_marks(spark: SparkSession, searches: Sequence[Search]) -> DataFrame:
-    columns = {"query_name": [search.name for search in searches], "since_id": [search.since_id for search in searches]}
-    return spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
-
-
-def _offer_to_runs(matches: DataFrame, runs: DataFrame) -> DataFrame:
-    """Join each post with the run whose span (`after`, `started_at`] holds its indexing time, hour by hour.
-
-    The span of a search's first run has no beginning, so older posts are filed under that run's hour.
-    """
-    hours = F.sequence(time_slot(F.coalesce("after", "started_at"), HOUR), time_slot("started_at", HOUR))
-    spans = materialize(runs.select("query_name", "run_id", "after", "started_at", F.explode(hours).alias("hour")))
-    first_hours = spans.where("after IS NULL").selectExpr("query_name", "hour AS first_hour")
-    hour = F.greatest(time_slot("indexed_at", HOUR), "first_hour")
-    filed = look_up(matches, first_hours, ["query_name"], "inner").withColumn("hour", hour)
-    return (
-        look_up(filed, spans, ["query_name", "hour"], "inner")
-        .where("indexed_at <= started_at AND (after IS NULL OR indexed_at > after)")
-        .select(*matches.columns, "run_id", "started_at")
-    )

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.posts import as_number, thread_key
-from buzzloom.functions.times import DAY, calendar_features, time_slot
+from buzzloom.functions.times import DAY, calendar_features, time_slot, utc_day
+from buzzloom.operators.joins import look_up
 from buzzloom.operators.ordered import as_of_join, in_order, next_row, position, previous_row
-from buzzloom.operators.ranking import latest_per_key
+from buzzloom.operators.ranking import first_per_key, latest_per_key
 from buzzloom.operators.versions import post_versions, version_sequence
-from buzzloom.schemas import SILVER_COLUMNS
+from buzzloom.schemas import METRICS, SILVER_COLUMNS
 from buzzloom.sources.tables import read_current_posts, read_table
 from buzzloom.storage.silver_table import SilverTable, checked_versions
-from buzzloom.storage.table import SIGN
-from buzzloom.storage.workspace import new_folder, store
+from buzzloom.storage.table import SIGN, KeyedTable
+from buzzloom.storage.workspace import materialize, new_folder, store
 
 
 def merge_and_report(silver: SilverTable, increment: DataFrame) -> DataFrame:
@@ -26,6 +27,24 @@ def merge_and_report(silver: SilverTable, increment: DataFrame) -> DataFrame:
     return reported.selectExpr(*silver.columns, "coalesce(action, 'untouched') AS action")
 
 
+def refresh_metrics(silver: KeyedTable, snapshots: DataFrame) -> DataFrame:
+    """Give stored posts the counts of their latest snapshot after the day they landed, in one write.
+
+    A null count replaces nothing. Only changed posts are written, with the rows they replace, so the table's followers
+    get the new counts too. Returns the `pk_id` of each post that has such a snapshot, and its date as `refreshed_on`.
+    """
+    counted = snapshots.where("public_metrics IS NOT NULL")
+    latest = first_per_key(counted, ["id"], [F.desc("snapshot_date"), "query_name"])
+    seen = look_up(silver.read(), latest.select("id", "snapshot_date", "public_metrics"), ["id"], "inner")
+    seen = materialize(seen.where(F.col("snapshot_date") > utc_day("landed_at")))
+
+    fresh = {name: F.coalesce(f"public_metrics.{name}", name) for name in METRICS}
+    outdated = seen.where(F.array(*fresh.values()) != F.array(*METRICS))
+    if not outdated.isEmpty():
+        silver.put(outdated.withColumns(fresh), withdraw=outdated)
+    return seen.selectExpr("pk_id", "snapshot_date AS refreshed_on")
+
+
 def version_history(versions: DataFrame) -> DataFrame:
     """Every collected version of every thread, numbered, with its validity and whether its text changed."""
     keyed = versions.where("pk_id IS NOT NULL")
@@ -89,6 +108,20 @@ def silver_daily_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merge_and_report(silver, versions.where(is_increment))
 
 
+@job
+def silver_metrics_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the silver table, and update its counts with the later ones that the daily poller fetched.
+
+    Most posts land minutes after they were written, before anyone has reacted. `refreshed_on` is the day of the
+    snapshot that a post's counts come from, and null if they are still those it landed with.
+    """
+    versions = checked_versions(read_table(spark, data_dir, "raw_posts"))
+    silver = SilverTable(spark, out_dir or new_folder(spark), versions.schema, SILVER_COLUMNS)
+    silver.merge(versions)
+    refreshed = refresh_metrics(silver.table, read_table(spark, data_dir, "snapshot_posts"))
+    return silver.posts().select("pk_id", "id", "twitter_query", *METRICS).join(refreshed, "pk_id", "left")
+
+
 @job
 def post_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table of all collected versions of each post about the technologies.

@@ -10,13 +10,11 @@ from buzzloom.functions.keyword_codec import encoding_sql
 from buzzloom.models.classifiers import load_classifiers, save_classifiers
 from buzzloom.models.encoder import Encoder
 from buzzloom.models.naive_bayes import best_labels, present_tokens, usable_examples
+from buzzloom.models.registry import PRODUCTION, STAGING, ModelRegistry
 from buzzloom.models.scoring import KEYWORDS_FUNCTION, Labeller, function_name
-from buzzloom.operators.joins import matching, not_matching
 from buzzloom.operators.versions import most_recent_posts, post_versions
 from buzzloom.schemas import SILVER_COLUMNS
 from buzzloom.sources.tables import read_current_posts, read_table
-from buzzloom.storage.files import Files
-from buzzloom.storage.table import open_table
 from buzzloom.storage.workspace import materialize, new_folder
 from buzzloom.topics import GENERAL, RIVALS
 
@@ -37,13 +35,14 @@ def publish_extractor(word_vectors: DataFrame, path: str) -> None:
     Encoder.load(word_vectors.sparkSession, path).register(KEYWORDS_FUNCTION)
 
 
-def promote_if_no_worse(staging: str, production: str, tests: DataFrame) -> DataFrame:
-    """Put each staged classifier into production unless the one there labels more of the `tests` correctly.
+def promote_if_no_worse(registry: ModelRegistry, tests: DataFrame) -> DataFrame:
+    """Move each Staging classifier to Production unless the one there labels more of the `tests` correctly.
 
-    Returns both counts and the decision per staged label set. All sets are replaced in one step.
+    A label set without tests is not promoted. Returns both counts and the decision per staged set. All sets are
+    promoted in one step.
     """
-    spark, tests = tests.sparkSession, usable_examples(tests)
-    staged, serving = open_table(spark, staging).read(), open_table(spark, production)
+    tests, candidates = usable_examples(tests), registry.stage(STAGING)
+    staged, serving = registry.parameters(candidates), registry.parameters(registry.stage(PRODUCTION))
     bags = tests.select("example_id", "label_set", F.expr("label AS given"), present_tokens("text").alias("tokens"))
 
     def correct(parameters: DataFrame, name: str) -> DataFrame:
@@ -53,16 +52,23 @@ def promote_if_no_worse(staging: str, production: str, tests: DataFrame) -> Data
         staged.select("label_set")
         .distinct()
         .join(tests.groupBy("label_set").agg(F.count("*").alias("tests")), "label_set", "left")
-        .join(correct(serving.read(), "production_correct"), "label_set", "left")
+        .join(correct(serving, "production_correct"), "label_set", "left")
         .join(correct(staged, "staged_correct"), "label_set", "left")
         .fillna(0)
-        .withColumn("promoted", F.expr("staged_correct >= production_correct"))
+        .withColumn("promoted", F.expr("tests > 0 AND staged_correct >= production_correct"))
     )
-    promoted = decisions.where("promoted").select("label_set")
-    serving.replace(matching(staged, promoted).union(not_matching(serving.read(), promoted)))
+    promoted = decisions.where("promoted").collect()
+    registry.promote({row["label_set"]: candidates[row["label_set"]] for row in promoted}, PRODUCTION)
     return decisions
 
 
+def retrain_and_promote(registry: ModelRegistry, examples: DataFrame, test_from: datetime) -> DataFrame:
+    """Publish classifiers of the examples before `test_from` to Staging, and test them on the later ones."""
+    is_test = F.coalesce(F.col("labelled_at") >= test_from, F.lit(False))
+    registry.promote(registry.publish(examples.where(~is_test)), STAGING)
+    return promote_if_no_worse(registry, examples.where(is_test))
+
+
 def try_models(posts: DataFrame, labeller: Labeller, encoder: Encoder) -> DataFrame:
     """Every model's answer for each post."""
     sample = posts.select("pk_id", "id", "twitter_query", "text")
@@ -135,13 +141,11 @@ def model_promotion_gate(
 
     `out_dir` is a folder of models. If it has none yet, those of the examples before `first_until` go there first.
     """
-    folder, examples = out_dir or new_folder(spark), read_table(spark, data_dir, "labelled_posts")
-    staging, production = f"{folder}/staging", f"{folder}/classifiers"
-    if not Files(spark, folder).exists(production):
-        save_classifiers(examples.where(F.col("labelled_at") < first_until), production)
-    is_test = F.coalesce(F.col("labelled_at") >= test_from, F.lit(False))
-    save_classifiers(examples.where(~is_test), staging)
-    return promote_if_no_worse(staging, production, examples.where(is_test))
+    registry = ModelRegistry(spark, out_dir or new_folder(spark))
+    examples = read_table(spark, data_dir, "labelled_posts")
+    if not registry.stage(PRODUCTION):
+        registry.promote(registry.publish(examples.where(F.col("labelled_at") < first_until)), PRODUCTION)
+    return retrain_and_promote(registry, examples, test_from)
 
 
 def _select_from_silver(spark: SparkSession, data_dir: str, expression: str) -> DataFrame:

@@ -1,8 +1,9 @@
--- Naive Bayes weights of every label and token of a set, from all, the early and the training examples.
+-- Naive Bayes weights of every label and token of a set, from all examples and from those before some dates.
 WITH examples AS (
     SELECT *, unnest([
         'all',
         CASE WHEN labelled_at < '2024-02-19 00:00:00+00' THEN 'early' END,
+        CASE WHEN labelled_at < '2024-03-11 00:00:00+00' THEN 'later' END,
         CASE WHEN labelled_at IS NULL OR labelled_at < '2024-03-11 00:00:00+00' THEN 'training' END
     ]) AS model
     FROM labelled_posts WHERE text IS NOT NULL AND label IS NOT NULL

@@ -1,7 +1,7 @@
--- Each English post's best label in its two sets, under the model of all examples and that of the early ones.
+-- Each English post's best label in its two sets, under the model of all examples and those of the earlier ones.
 -- uses: current_posts, post_tokens, baseline_models
 WITH cases AS (
-    SELECT *, unnest(['all', 'early']) AS model
+    SELECT *, unnest(['all', 'early', 'later']) AS model
     FROM (
         SELECT pk_id, twitter_query, text, unnest(['general', twitter_query]) AS label_set
         FROM current_posts WHERE lang = 'en'

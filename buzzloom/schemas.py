@@ -1,7 +1,8 @@
 """Declared shapes of the input tables and of the flat post table, as Spark DDL."""
 
 METRICS = ("impression_count", "like_count", "quote_count", "reply_count", "retweet_count")
-METRICS_TYPE = "STRUCT<" + ", ".join(f"{name}: BIGINT" for name in METRICS) + ">"
+METRIC_COLUMNS = ", ".join(f"{name} BIGINT" for name in METRICS)
+METRICS_TYPE = f"STRUCT<{METRIC_COLUMNS}>"
 
 # A post as the search service returns it.
 POST_FIELDS = {
@@ -49,6 +50,12 @@ INPUT_TABLES = {
     "labelled_posts": "example_id BIGINT, label_set STRING, text STRING, label STRING, labelled_at TIMESTAMP",
     "extractor_calls": "call_id BIGINT, id STRING, response STRING",
     "word_vectors": "word STRING, embedding ARRAY<FLOAT>",
+    "deletion_notices": "notice_id BIGINT, id STRING, deleted_at TIMESTAMP, landed_at TIMESTAMP",
+    "stored_predictions": (
+        "row_id BIGINT, pk_id STRING, id STRING, twitter_query STRING, "
+        f"{METRIC_COLUMNS}, class_general_label STRING, class_openai STRING"
+    ),
+    "stored_keywords": "row_id BIGINT, pk_id STRING, id STRING, twitter_query STRING, entity STRING, score FLOAT",
 }
 
 # The flat post of the silver table. `pk_id` names its edit thread, `id` the version.

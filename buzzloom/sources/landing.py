@@ -3,8 +3,7 @@
     <root>/<query_name>/data/<yyyyMMdd_HHmmss>.<microseconds>_<file_id>.json       array of posts
     <root>/<query_name>/includes/<the same name>                                   array of side objects
 
-A name carries the landing's UTC time and an id, so landings of the same second never collide. A very
-large landing continues in files that end in `_1.json`, `_2.json` and so on.
+A name carries the landing's UTC time and an id, so landings of the same second never collide.
 """
 
 import re
@@ -18,12 +17,12 @@ from buzzloom.functions.times import utc_stamp
 from buzzloom.session import set_default
 from buzzloom.sources.tables import file_stream
 from buzzloom.storage.files import Files
-from buzzloom.storage.named_files import write_named_files
+from buzzloom.storage.named_files import write_json_arrays, write_named_files
 
 # Characters that are percent-encoded in a folder name: separators, pattern syntax, control characters,
 # and a leading dot or underscore, which would hide the folder from Spark.
 _UNSAFE = r"[%/\\:*?\[\]{},=\x00-\x1f]|^[._]"
-_FILE_NAME = r"^(\d{8}_\d{6})(\.\d{6})?(?:_(-?\d+))?(?:_(\d+))?\.json$"
+_FILE_NAME = r"^(\d{8}_\d{6})(\.\d{6})?(?:_(-?\d+))?\.json$"
 
 _WHOLE_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _TASKS_PER_CORE = 2
@@ -36,11 +35,9 @@ class LandingZone:
         self.spark = spark
         self.root = root
 
-    def land(self, files: DataFrame, kind: str = "data") -> None:
-        """Write one file per row of `query_name`, `landed_at`, `file_id`, `part` and `body`."""
-        micros = F.pmod(F.unix_micros("landed_at"), 1_000_000)
-        stem = F.format_string(f"%s/{kind}/%s.%06d_%d", _folder_column(), utc_stamp("landed_at"), micros, "file_id")
-        write_named_files(files.withColumn("path", json_path(stem)), self.root)
+    def land(self, pieces: DataFrame, kind: str = "data") -> None:
+        """Write one JSON array per `query_name`, `landed_at` and `file_id`, from its `json` pieces by `position`."""
+        write_json_arrays(pieces.withColumn("path", _file_path(kind)), self.root)
 
     def restore(self, archived_files: DataFrame) -> None:
         """Put the rows of the `landed_files` archive back as files, to load them again.
@@ -48,7 +45,7 @@ class LandingZone:
         Spark does not see files of zero bytes, so a missing body becomes a blank line.
         """
         body = F.expr(r"coalesce(nullif(body, ''), '\n')")
-        self.land(archived_files.withColumns({"body": body, "part": F.lit(0)}))
+        write_named_files(archived_files.withColumns({"body": body, "path": _file_path("data")}), self.root)
 
     def read(self, kind: str = "data") -> DataFrame:
         """The files that have landed so far, in the columns of `stream`."""
@@ -59,8 +56,8 @@ class LandingZone:
     def stream(self, folders: Sequence[str] | None = None, kind: str = "data") -> DataFrame:
         """Each file of the given folders, or of all, once and as it lands.
 
-        A row holds the file's `body` and its origin: `query_name`, `file_name`, `landed_at`, `file_id`
-        and `part`. A file that is named otherwise counts as landed when it was last modified.
+        A row holds the file's `body` and its origin: `query_name`, `file_name`, `landed_at` and
+        `file_id`. A file that is named otherwise counts as landed when it was last modified.
 
         Landed files are many and small, and Spark would list each in a task of its own and read only a
         few per task. A micro-batch is bounded per core, so a few tasks per core do for both.
@@ -76,8 +73,10 @@ def split_into_posts(files: DataFrame) -> DataFrame:
     """One row per post of each file, with the `post` as VARIANT and its `position` from 0.
 
     A file without posts gives one row with a null post. `status` is 'ok', 'empty' or, for anything but
-    one whole JSON array of objects, 'corrupt'. Only corrupt files keep their `body`.
+    one whole JSON array of objects, 'corrupt'. Only corrupt files keep their `body`. Of a repeated key
+    the last value counts.
     """
+    set_default(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
     status = F.expr("CASE WHEN posts IS NULL THEN 'corrupt' WHEN size(posts) = 0 THEN 'empty' ELSE 'ok' END")
     return (
         files.withColumn("posts", array_of_objects("body"))
@@ -100,7 +99,7 @@ def folder_name(query_name: str) -> str:
     return re.sub(_UNSAFE, lambda unsafe: f"%{ord(unsafe.group()):02X}", query_name)
 
 
-def _folder_column() -> Column:
+def folder_column() -> Column:
     """`folder_name` of the column `query_name`."""
 
     def encoded(character: Column, at: Column) -> Column:
@@ -110,11 +109,6 @@ def _folder_column() -> Column:
     return F.array_join(F.transform(F.split("query_name", ""), encoded), "")
 
 
-def json_path(stem: Column) -> Column:
-    """The path of a row's file: the stem, the row's `part` unless it is the first, and `.json`."""
-    return F.concat(stem, F.expr("IF(part = 0, '', concat('_', part))"), F.lit(".json"))
-
-
 def query_name_of_file(depth: int) -> Column:
     """The search of the file that a row was read from, whose folder lies `depth` levels above the file."""
 
@@ -125,6 +119,11 @@ def query_name_of_file(depth: int) -> Column:
     return decoded(decoded(F.expr(f"split_part(_metadata.file_path, '/', {-depth - 1})"))).alias("query_name")
 
 
+def _file_path(kind: str) -> Column:
+    micros = F.pmod(F.unix_micros("landed_at"), 1_000_000)
+    return F.format_string(f"%s/{kind}/%s.%06d_%d.json", folder_column(), utc_stamp("landed_at"), micros, "file_id")
+
+
 def _with_origin(files: DataFrame) -> DataFrame:
     def piece(group: int) -> str:
         return f"regexp_extract(_metadata.file_name, r'{_FILE_NAME}', {group})"
@@ -135,6 +134,5 @@ def _with_origin(files: DataFrame) -> DataFrame:
         "_metadata.file_name",
         F.expr(f"coalesce({named_time}, _metadata.file_modification_time) AS landed_at"),
         F.expr(f"TRY_CAST({piece(3)} AS BIGINT) AS file_id"),
-        F.expr(f"coalesce(TRY_CAST({piece(4)} AS INT), 0) AS part"),
         F.col("content").cast("string").alias("body"),
     )

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +18,7 @@ from buzzloom.sources.landing import LandingZone
 from buzzloom.sources.tables import read_table
 
 PAGE_SIZE = 100
-# A landed file is written and parsed in one piece, so a larger fetch continues in further files.
-PAGES_PER_FILE = 100
 
-MAX_SEARCHES = 10_000
 _SEARCHES_PER_SCAN = 100
 _MAX_ID_DIGITS = 19
 
@@ -38,35 +36,40 @@ class SearchService:
         return cls(*(read_table(spark, data_dir, name) for name in ("feed_posts", "feed_users", "feed_places")))
 
     def find(self, searches: Sequence[Search]) -> DataFrame:
-        """The posts above each search's mark that match it, with its `query_name`. Reposts never match.
-
-        One scan of the feed serves many searches, and nothing is shuffled.
-        """
-        originals = self.posts.where(~is_repost()).withColumn("_lowered", F.lower("text"))
-        marks = [search.since_id or "" for search in searches]
-        if {len(mark) for mark in marks} == {_MAX_ID_DIGITS}:
-            # No id is longer, so a greater one is greater as text too, and Parquet can skip the older posts.
-            originals = originals.where(F.col("id") > min(marks))
-
-        def scan(some: Sequence[Search]) -> DataFrame:
-            names = F.array(*(F.when(search.finds(F.col("_lowered")), search.name) for search in some))
-            found = originals.withColumn("query_name", F.explode(names.cast("array<string>")))
-            return found.where("query_name IS NOT NULL").drop("_lowered")
-
-        starts = range(0, max(len(searches), 1), _SEARCHES_PER_SCAN)
-        return reduce(DataFrame.union, (scan(searches[at : at + _SEARCHES_PER_SCAN]) for at in starts))
-
-    def includes_files(self, pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
-        """Per fetch and `part`, a JSON array (`body`) with one object of authors and places per page."""
+        return find_posts(self.posts, searches)
+
+    def includes_pieces(self, pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
+        """For each page, by `position`, the `json` object of its authors and places."""
         users = self.users.select(F.col("id").alias("author_id"), F.struct("*").alias("user"))
         places = self.places.select(F.col("id").alias("place_id"), F.struct("*").alias("place"))
-        pointers = pages.select(*fetch, "page_no", "author_id", "geo.place_id")
-        expanded = look_up(look_up(pointers, users, ["author_id"]), places, ["place_id"])
-        includes = expanded.groupBy(*fetch, "page_no").agg(
-            F.sort_array(F.collect_set("user")).alias("users"),
-            F.sort_array(F.collect_set("place")).alias("places"),
-        )
-        return _json_arrays(includes, fetch, F.struct("users", "places"), order="page_no")
+        expanded = pages.select(*fetch, "page_no", "id", "author_id", "geo.place_id")
+        for details, key in ((users, "author_id"), (places, "place_id")):
+            expanded = look_up(expanded, details, [key], spread_nulls_by="id")
+        includes = F.struct(*(F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("user", "place")))
+        return _per_page(expanded, fetch, F.to_json(includes, ISO_TIMES))
+
+
+def find_posts(feed: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """The posts above each search's mark that match it, with its `query_name`. Reposts never match.
+
+    One scan of the feed serves many searches, and nothing is shuffled. Searches with a mark of full length get scans
+    of their own: no id is longer, so a greater one is greater as text too, and Parquet can skip the older posts.
+    """
+    originals = feed.where(~is_repost()).withColumn("_lowered", F.lower("text"))
+
+    def scan(posts: DataFrame, some: Sequence[Search]) -> DataFrame:
+        names = F.array(*(F.when(search.finds(F.col("_lowered")), search.name) for search in some))
+        found = posts.withColumn("query_name", F.explode(names.cast("array<string>")))
+        return found.where("query_name IS NOT NULL").drop("_lowered")
+
+    def in_groups(some: list[Search]) -> list[list[Search]]:
+        return [some[at : at + _SEARCHES_PER_SCAN] for at in range(0, len(some), _SEARCHES_PER_SCAN)]
+
+    marked = [search for search in searches if len(search.since_id or "") == _MAX_ID_DIGITS]
+    others = [search for search in searches if len(search.since_id or "") != _MAX_ID_DIGITS]
+    scans = [scan(originals.where(F.col("id") > min(s.since_id for s in some)), some) for some in in_groups(marked)]
+    scans += [scan(originals, some) for some in in_groups(others)]
+    return reduce(DataFrame.union, scans or [scan(originals, [])])
 
 
 def paginate(posts: DataFrame, fetch: Sequence[str]) -> DataFrame:
@@ -76,9 +79,10 @@ def paginate(posts: DataFrame, fetch: Sequence[str]) -> DataFrame:
     return numbered.selectExpr(*posts.columns, "position", page_no, "older IS NULL AS is_last")
 
 
-def data_files(pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
-    """Per fetch and `part`, a JSON array (`body`) of its whole posts, newest first."""
-    return _json_arrays(pages, fetch, F.struct(*POST_FIELDS), order="position")
+def data_pieces(pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
+    """For each page, by `position`, the `json` of its whole posts, newest first and separated by commas."""
+    posts = F.collect_list(F.struct("position", F.to_json(F.struct(*POST_FIELDS), ISO_TIMES).alias("json")))
+    return _per_page(pages, fetch, F.array_join(F.sort_array(posts)["json"], ","))
 
 
 def read_landed_pages(landing: LandingZone) -> DataFrame:
@@ -86,10 +90,10 @@ def read_landed_pages(landing: LandingZone) -> DataFrame:
 
     def elements(kind: str, fields: str) -> DataFrame:
         array = F.from_json("body", f"ARRAY<STRUCT<{fields}>>", ISO_TIMES)
-        return landing.read(kind).select("query_name", "file_id", "part", F.posexplode(array))
+        return landing.read(kind).select("query_name", "file_id", F.posexplode(array))
 
     def page_no(place: str) -> str:
-        return f"CAST(part * {PAGES_PER_FILE} + {place} + 1 AS INT) AS page_no"
+        return f"CAST({place} + 1 AS INT) AS page_no"
 
     posts = elements("data", POST).selectExpr("query_name", "file_id", page_no(f"pos DIV {PAGE_SIZE}"), "col.*")
     pages = elements("includes", INCLUDES).selectExpr("query_name", "file_id", page_no("pos"), "col.*")
@@ -101,18 +105,27 @@ def read_landed_pages(landing: LandingZone) -> DataFrame:
 
 
 def stored_searches(spark: SparkSession, data_dir: str, query_name: str | None = None) -> list[Search]:
-    """The named search of `search_queries`, or all. They are settings, not data, and their number is checked."""
+    """The named search of `search_queries`, or all. They are settings, which become part of the scan's plan."""
     table = read_table(spark, data_dir, "search_queries")
-    rows = (table if query_name is None else table.where(F.col("query_name") == query_name)).take(MAX_SEARCHES + 1)
-    if len(rows) > MAX_SEARCHES:
-        raise ValueError(f"more than {MAX_SEARCHES} searches; run them by name")
+    rows = (table if query_name is None else table.where(F.col("query_name") == query_name)).collect()
     if query_name is not None and not rows:
         raise ValueError(f"there is no search named {query_name!r}")
     return [Search(*row) for row in rows]
 
 
-def _json_arrays(rows: DataFrame, fetch: Sequence[str], element: Column, order: str) -> DataFrame:
-    part = F.expr(f"(page_no - 1) DIV {PAGES_PER_FILE} AS part")
-    elements = F.sort_array(F.collect_list(F.struct(order, F.to_json(element, ISO_TIMES).alias("json"))))
-    body = F.concat(F.lit("["), F.array_join(elements["json"], ","), F.lit("]"))
-    return rows.groupBy(*fetch, part).agg(body.alias("body"))
+def search_marks(spark: SparkSession, searches: Sequence[Search]) -> DataFrame:
+    """The `query_name` and `since_id` of each search."""
+    columns = {"query_name": [search.name for search in searches], "since_id": [search.since_id for search in searches]}
+    return spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
+
+
+def with_marks(searches: Sequence[Search], ids: DataFrame) -> list[Search]:
+    """The searches with their marks moved up to their greatest among `ids`, rows of a query name and a post id."""
+    own = search_marks(ids.sparkSession, searches)
+    marks = own.union(ids.join(own, "query_name", "left_semi"))
+    newest = dict(marks.groupBy("query_name").agg(F.max(as_number("since_id")).cast("string")).collect())
+    return [search._replace(since_id=newest[search.name]) for search in searches]
+
+
+def _per_page(pages: DataFrame, fetch: Sequence[str], json: Column) -> DataFrame:
+    return pages.groupBy(*fetch, "page_no").agg(json.alias("json")).withColumnRenamed("page_no", "position")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from buzzloom.functions.posts import as_number
 from buzzloom.operators.versions import newest_versions, post_versions
 from buzzloom.schemas import INPUT_TABLES
 from buzzloom.storage.files import Files
+from buzzloom.storage.generations import current_tables, ready_generation
 
 # A micro-batch takes up to this much input for every core of the cluster.
 BATCH_BYTES_PER_CORE = 256 << 20
@@ -15,9 +17,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, like: str | None = None) -> DataFrame:
+    """An input table under its declared schema, or under that of the table which it is `like`."""
+    return spark.read.schema(INPUT_TABLES[like or name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,10 +33,24 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that cuts a backlog into batches that the cluster can hold, and skips no file for its age."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge="36500d")
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """A stored silver or gold table, if `data_dir` is the root that a chain keeps them under."""
+    table = current_tables(spark, data_dir).get(name) if ready_generation(spark, data_dir) else None
+    return table and table.read()
 
 
 def read_current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of each post about the technologies. Only the columns a caller uses are read."""
+    """The newest version of each post about the technologies. Only the columns a caller uses are read.
+
+    They come from the stored silver table if `data_dir` has one, and are otherwise worked out from `raw_posts`.
+    """
+    if (stored := read_stored(spark, data_dir, "silver_posts")) is not None:
+        return stored.withColumn("pk_number", as_number("pk_id"))
     return newest_versions(post_versions(read_table(spark, data_dir, "raw_posts")))

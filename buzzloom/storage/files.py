@@ -1,4 +1,4 @@
-"""Folder bookkeeping on the file system that Spark itself writes to. Nothing here deletes."""
+"""Folder bookkeeping on the file system that Spark itself writes to."""
 
 import json
 import uuid
@@ -32,12 +32,14 @@ class Files:
 
     def numbered(self, folder: str, prefix: str = "") -> list[int]:
         """The numbers that name a folder's entries, in ascending order; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        entries = self._system.listStatus(self._path(folder))
-        names = (entry.getPath().getName().removeprefix(prefix) for entry in entries)
+        names = (name.removeprefix(prefix) for name in self.names(folder))
         return sorted(int(name) for name in names if name.isdecimal())
 
+    def names(self, folder: str) -> list[str]:
+        """The names of a folder's entries; none if it does not exist."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [entry.getPath().getName() for entry in entries]
+
     def walk(self, folder: str) -> Iterator[str]:
         """The files under a folder, one at a time."""
         found = self._system.listFiles(self._path(folder), True)
@@ -63,12 +65,38 @@ class Files:
             raise FileExistsError(f"{target} was published by another writer")
         raise OSError(f"could not publish {staged} as {target}")
 
+    def supersede(self, staged: str, root: str, name: str) -> None:
+        """Publish a staged folder as `root/name`. One that is there is kept under `root/_superseded`."""
+        target, history = f"{root}/{name}", f"{root}/_superseded/{name}"
+        if not self.exists(target):
+            return self.publish(staged, target)
+        kept = f"{history}/{max(self.numbered(history), default=0) + 1}"
+        self.publish(target, kept)
+        try:
+            self.publish(staged, target)
+        except OSError:
+            self._system.rename(self._path(kept), self._path(target))
+            raise
+
+    def discard(self, staged: str) -> None:
+        """Delete a `staging_folder` that the caller has just written and will not publish."""
+        self._system.delete(self._path(staged), True)
+
     def read_json(self, path: str) -> Any:
         return json.loads(self.read_bytes(path))
 
     def write_json(self, path: str, value: Any) -> None:
         self.write_bytes(path, json.dumps(value).encode())
 
+    def read_newest(self, folder: str) -> Any:
+        """The last value that `write_next` gave the folder, or None."""
+        numbers = self.numbered(folder)
+        return self.read_json(f"{folder}/{numbers[-1]}") if numbers else None
+
+    def write_next(self, folder: str, value: Any) -> None:
+        """Change a small setting in one step, keeping its history as numbered files."""
+        self.write_json(f"{folder}/{max(self.numbered(folder), default=0) + 1}", value)
+
     def read_bytes(self, path: str) -> bytes:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes())

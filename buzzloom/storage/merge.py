@@ -6,19 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzloom.operators.joins import not_matching
-from buzzloom.operators.ranking import first_per_key, latest_per_key
+from buzzloom.operators.ranking import latest_per_key
 from buzzloom.storage.table import SIGN, Batch, KeyedTable
 
 
 def upsert_latest(
-    table: KeyedTable, rows: DataFrame, sequence: Sequence[Column | str], batch: Batch | None = None
+    table: KeyedTable,
+    rows: DataFrame,
+    sequence: Sequence[Column | str],
+    batch: Batch | None = None,
+    deleted: DataFrame | None = None,
 ) -> DataFrame:
     """Keep, per key, the row with the greatest sequence: a slowly changing dimension of type 1.
 
     A row that does not beat the stored one changes nothing, so order and repeats don't matter. The
     changes hold every accepted row, and with `_sign` -1 the row it replaced. Keys must not be null.
+    The keys in `deleted` take no row, and lose the one they have in the same write.
     """
-    rows = rows.to(table.schema)
+    rows = rows.to(table.schema) if deleted is None else not_matching(rows.to(table.schema), deleted)
     candidates = latest_per_key(rows, table.keys, sequence)
     if not table.version:
         return table.put(candidates, batch)
@@ -35,16 +40,13 @@ def upsert_latest(
         .selectExpr("inline(array(new, old))")
         .where(f"{SIGN} IS NOT NULL")
     )
-    return table.put(changes, batch)
+    return table.put(changes, batch, withdraw=None if deleted is None else table.lookup(deleted))
 
 
-def insert_new(
-    table: KeyedTable, rows: DataFrame, batch: Batch | None = None, order: Sequence[Column | str] = ()
-) -> DataFrame:
-    """Store one row for each key that the table has not seen yet: the first in `order`, or else any."""
-    firsts = first_per_key(rows, table.keys, order) if order else rows.dropDuplicates(table.keys)
+def insert_new(table: KeyedTable, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    """Store one row for each key that the table has not seen yet."""
     stored = table.lookup(rows.select(table.keys))
-    return table.put(not_matching(firsts, stored.select(table.keys)), batch)
+    return table.put(not_matching(rows.dropDuplicates(table.keys), stored.select(table.keys)), batch)
 
 
 def add_to_totals(table: KeyedTable, amounts: DataFrame, count: str, batch: Batch | None = None) -> DataFrame:

@@ -1,48 +1,68 @@
-"""Writing rows as files with names of their own, which Spark's writers cannot do."""
+"""Writing rows as files with names of their own, which Spark's writers cannot do.
+
+The executors write the files, each from a stream of rows, so none has to fit in memory. A file appears whole or not
+at all, and one that exists is left alone, so tasks may be retried.
+"""
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+import warnings
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from buzzloom.storage.files import Files, staging_folder
 
 
 def write_named_files(files: DataFrame, root: str) -> None:
-    """Write each row's `body` to its `path` under `root`, from the executors.
-
-    A file appears whole or not at all, and one that exists is left alone, so tasks may be retried.
-    """
+    """Write each row's `body` to its `path` under `root`. Consecutive rows of a path are its lines."""
     storage = Files(files.sparkSession, root)
     root_uri = storage.uri(root)
     try:
-        arrow_file_system(root_uri)
+        _arrow_file_system(root_uri)
     except (OSError, pa.ArrowException):
+        warnings.warn(f"Arrow cannot open {root_uri}, so its files are renamed into place one by one", stacklevel=2)
         _write_and_rename(files, storage, root)
     else:
         _write_in_place(files, root_uri)
 
 
-def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+def write_lines(lines: DataFrame, root: str) -> None:
+    """Write the rows of each `path` as one file, with their `body` in the order of their `position`."""
+    write_named_files(lines.repartition("path").sortWithinPartitions("path", "position"), root)
+
+
+def write_json_arrays(elements: DataFrame, root: str) -> None:
+    """Write the rows of each `path` as one JSON array, with their `json` on a line each, ordered by `position`."""
+    in_file = Window.partitionBy("path").orderBy("position")
+    opening = F.when(F.row_number().over(in_file) == 1, "[").otherwise(",")
+    closing = F.when(F.lead("position").over(in_file).isNull(), "]").otherwise("")
+    lines = elements.select("path", "position", F.concat(opening, "json", closing).alias("body"))
+    write_named_files(lines.sortWithinPartitions("path", "position"), root)
+
+
+def _arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path behind a Hadoop URI."""
     scheme, _, location = uri.partition(":")
-    if scheme == "file" or uri.startswith("/"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + location.lstrip("/")
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
 
 
 def _write_in_place(files: DataFrame, root_uri: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = arrow_file_system(root_uri)
-        for batch in batches:
-            for path, body in zip(batch["path"].to_pylist(), batch["body"]):
-                _create(system, f"{base}/{path}", body.as_buffer())
-            yield batch.select(["path"])
+        system, base = _arrow_file_system(root_uri)
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["body"]))
+        for path, lines in groupby(rows, itemgetter(0)):
+            _create(system, f"{base}/{path}", (body.as_buffer() for _, body in lines))
+        return iter(())
 
     files.select("path", "body").mapInArrow(write, "path STRING").write.format("noop").mode("append").save()
 
@@ -58,12 +78,14 @@ def _write_and_rename(files: DataFrame, storage: Files, root: str) -> None:
                 storage.publish(written, f"{root}/{unquote(escaped)}")
 
 
-def _create(system: fs.FileSystem, path: str, body: pa.Buffer) -> None:
+def _create(system: fs.FileSystem, path: str, lines: Iterable[pa.Buffer]) -> None:
     if system.get_file_info(path).is_file:
         return
     folder = posixpath.dirname(path)
     hidden = f"{folder}/.{uuid.uuid4().hex}"
     system.create_dir(folder)
-    with system.open_output_stream(hidden, compression=None) as stream:
-        stream.write(body)
+    with system.open_output_stream(hidden, compression=None, buffer_size=1 << 16) as stream:
+        for number, line in enumerate(lines):
+            stream.write(b"\n" if number else b"")
+            stream.write(line)
     system.move(hidden, path)

@@ -10,7 +10,7 @@ from buzzloom.operators.versions import post_versions, rejection, version_sequen
 from buzzloom.schemas import SILVER_COLUMNS
 from buzzloom.session import together
 from buzzloom.storage.merge import upsert_latest
-from buzzloom.storage.table import SIGN, VERSION, Batch, KeyedTable, Table, by_id_range
+from buzzloom.storage.table import Batch, KeyedTable, Table, by_id_range
 from buzzloom.topics import TECHNOLOGIES, Source
 
 # Stored beside each post, to settle which of two rows with the same id is the newer.
@@ -36,8 +36,8 @@ class SilverTable:
         self.quarantine = Table(spark, f"{folder}/quarantine", versions, "Input that could not be loaded, and why")
         self.log = Table(spark, f"{folder}/log", _LOG, "Rows read and rejected per load")
 
-    def merge(self, versions: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Merge post versions, all or nothing, and return the table's changes."""
+    def merge(self, versions: DataFrame, batch: Batch | None = None, deleted: DataFrame | None = None) -> DataFrame:
+        """Merge post versions and remove the `deleted` threads, all or nothing, and return the table's changes."""
         counts = versions.agg(
             F.lit(batch.number if batch else None).cast("long").alias("batch"),
             F.current_timestamp().alias("loaded_at"),
@@ -47,7 +47,7 @@ class SilverTable:
         )
         changes, *_ = together(
             versions.sparkSession,
-            lambda: upsert_latest(self.table, versions.where("reason IS NULL"), version_sequence(), batch),
+            lambda: upsert_latest(self.table, versions.where("reason IS NULL"), version_sequence(), batch, deleted),
             lambda: self.quarantine.append(versions.where("reason IS NOT NULL").hint("rebalance"), batch),
             lambda: self.log.append(counts, batch),
         )
@@ -57,10 +57,6 @@ class SilverTable:
         """The current posts."""
         return self.table.read().select(self.columns)
 
-    def changes(self) -> DataFrame:
-        """A stream of the accepted posts (`_sign` 1) and of those they replaced (`_sign` -1)."""
-        return self.table.changes().select(*self.columns, SIGN, VERSION)
-
 
 def checked_versions(
     raw_posts: DataFrame, sources: Sequence[Source] = TECHNOLOGIES, columns: Sequence[str] = SILVER_COLUMNS

@@ -33,6 +33,8 @@ MAX_FOLDERS = 12
 # From this size on, finding out which files a lookup can skip is cheaper than reading them.
 PRUNE_FROM_BYTES = 64 << 20
 MAX_LOOKUP_BLOCKS = 10_000
+# The most writes that a follower of the table takes at once.
+MAX_FOLLOWED_VERSIONS = 64
 
 
 class Batch(NamedTuple):
@@ -70,8 +72,26 @@ class Table:
         """The table as it is now. Later writes do not change the returned rows."""
         return self._scan(list(self._head().folders))
 
+    def written(self, version: int) -> DataFrame:
+        """The rows of one write."""
+        return self._scan([_version_folder(version)])
+
+    def last_applied(self, stream: str) -> int | None:
+        """The number of the stream's last batch that the table holds."""
+        return self._head().applied.get(stream)
+
+    def changes_after(self, version: int, max_bytes: int) -> tuple[DataFrame, int]:
+        """The rows of the next few whole writes, at least one, and the last one's number. No other is touched."""
+        folders, size = [], 0
+        for number in range(version + 1, min(self.version, version + MAX_FOLLOWED_VERSIONS) + 1):
+            size += self._read_commit(number).folders[_version_folder(number)]
+            if folders and size > max_bytes:
+                break
+            folders.append(_version_folder(number))
+        return self._scan(folders), version + len(folders)
+
     def changes(self) -> DataFrame:
-        """A stream of the rows of every write. A micro-batch holds one or more whole writes."""
+        """The rows of every write as a file stream, for any Spark query. It lists all writes on each trigger."""
         reader = self.spark.readStream.schema(self._file_schema()).option("recursiveFileLookup", True)
         return reader.parquet(f"{self.path}/versions")
 
@@ -106,9 +126,8 @@ class Table:
             return self._scan([_version_folder(head.version)] if batch.number == applied else [])
 
         version = head.version + 1
-        folder, staged = _version_folder(version), staging_folder(self.path)
         kept = self._compact(head.folders) if keep else {}
-        self._file_rows(rows, version).write.parquet(staged)
+        folder, staged = _version_folder(version), self._stage(rows, version)
         commit = _Commit(
             version,
             folders={**kept, folder: self._files.size(staged)},
@@ -133,8 +152,10 @@ class Table:
     def _merged_rows(self, folders: list[str], is_whole_table: bool) -> DataFrame:
         return self._scan(folders).hint("rebalance")
 
-    def _file_rows(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.to(self.schema)
+    def _stage(self, rows: DataFrame, version: int) -> str:
+        staged = staging_folder(self.path)
+        rows.to(self.schema).write.parquet(staged)
+        return staged
 
     def _file_schema(self) -> StructType:
         return self.schema
@@ -235,9 +256,17 @@ class KeyedTable(Table):
             rows = rows.where(f"{SIGN} > 0")
         return rows.orderBy(_BLOCK, *self.keys)
 
-    def _file_rows(self, rows: DataFrame, version: int) -> DataFrame:
+    def _stage(self, rows: DataFrame, version: int) -> str:
         stamped = _signed(rows).withColumns({VERSION: F.lit(version), _BLOCK: F.expr(self._block_sql())})
-        return stamped.to(self._file_schema()).sortWithinPartitions(_BLOCK)
+        draft = staging_folder(self.path)
+        stamped.to(self._file_schema()).sortWithinPartitions(_BLOCK).write.parquet(draft)
+        if self._files.size(draft) < PRUNE_FROM_BYTES:
+            return draft
+        # A large write is cut into ranges of blocks. Doing that from the draft spares computing the rows twice.
+        staged = staging_folder(self.path)
+        self.spark.read.schema(self._file_schema()).parquet(draft).orderBy(_BLOCK, *self.keys).write.parquet(staged)
+        self._files.discard(draft)
+        return staged
 
     def _block_sql(self) -> str:
         return f"coalesce(CAST({self.cluster_by} AS BIGINT), 0)"

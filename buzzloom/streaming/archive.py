@@ -1,7 +1,5 @@
 """Archiving the landing zone as the tables that the other jobs read."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,8 +12,35 @@ from buzzloom.session import together
 from buzzloom.sources.landing import LandingZone, split_into_posts
 from buzzloom.sources.search_service import SearchService, stored_searches
 from buzzloom.sources.tables import read_table, table_path
+from buzzloom.storage.files import Files, staging_folder
+from buzzloom.storage.table import Batch
 from buzzloom.storage.workspace import new_folder
-from buzzloom.streaming.stream_job import checkpointed
+from buzzloom.streaming.stream_job import StreamJob
+
+
+class PlainAppend(StreamJob):
+    """Adds a stream to a folder of Parquet files that may hold others, and that any reader can use as it is.
+
+    Spark's file sink would put a log there, which hides all files but its own. Instead a batch is written in full
+    under `folder`, and its files are then moved over, so a retry only has to move those that are left.
+    """
+
+    def __init__(self, stream: DataFrame, folder: str, table: str):
+        super().__init__(stream, folder)
+        self._table, self._files = table, Files(self.spark, table)
+        if self._files.is_file(table):
+            raise ValueError(f"{table} is a single file; put it into a folder of that name to add to it")
+        self._files.make_folder(table)
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        written = f"{self.folder}/batches/{batch.stream}/{batch.number}"
+        if not self._files.exists(written):
+            staged = staging_folder(self.folder)
+            rows.write.parquet(staged)
+            self._files.publish(staged, written)
+        for name in self._files.names(written):
+            if name.startswith("part-"):
+                self._files.publish(f"{written}/{name}", f"{self._table}/{name}")
 
 
 def archive(landing: LandingZone, data_dir: str) -> None:
@@ -34,11 +59,11 @@ def archive(landing: LandingZone, data_dir: str) -> None:
         ),
     }
 
-    def append(name: str) -> None:
-        writer = tables[name].select(StructType.fromDDL(INPUT_TABLES[name]).names).writeStream.format("parquet")
-        checkpointed(writer, f"{data_dir}/_progress/{name}", None).start(table_path(data_dir, name)).awaitTermination()
+    def appending(name: str) -> PlainAppend:
+        rows = tables[name].select(StructType.fromDDL(INPUT_TABLES[name]).names)
+        return PlainAppend(rows, f"{data_dir}/_progress/{name}", table_path(data_dir, name))
 
-    together(landing.spark, *(partial(append, name) for name in tables))
+    together(landing.spark, *[appending(name).catch_up for name in tables])
 
 
 @job

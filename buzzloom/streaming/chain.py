@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.models.encoder import Encoder, Extractor
+from buzzloom.models.registry import ModelRegistry
 from buzzloom.models.scoring import KEYWORDS_FUNCTION, Labeller, Routing
 from buzzloom.operators.versions import tag_folders
 from buzzloom.schemas import SINGLE_TOPIC_COLUMNS
@@ -16,21 +17,14 @@ from buzzloom.session import together
 from buzzloom.sources.landing import LandingZone
 from buzzloom.sources.tables import read_table, stream_table
 from buzzloom.storage.files import Files
-from buzzloom.storage.table import Table, open_table
+from buzzloom.storage.generations import mark_ready
+from buzzloom.storage.table import Table
 from buzzloom.storage.workspace import new_folder
-from buzzloom.streaming.gold import GoldTable
+from buzzloom.streaming.gold import GoldTable, PredictionTable
 from buzzloom.streaming.silver import SilverLoad
 from buzzloom.streaming.stream_job import running
 from buzzloom.topics import HASHTAG, KILNWORKS, RIVALS, TECHNOLOGIES, Source
 
-_TABLE_FOLDERS = {
-    "silver_posts": "silver/table",
-    "quarantine": "silver/quarantine",
-    "load_log": "silver/log",
-    "predictions": "predictions/table",
-    "keywords": "keywords/table",
-}
-
 
 class Chain:
     """A silver load and the gold tables of the given models, stored in numbered generations under `root`.
@@ -51,13 +45,12 @@ class Chain:
     ):
         self.spark = spark
         self._labeller, self._extractor = labeller, extractor
-        self._files = Files(spark, root)
-        newest = max(self._files.numbered(root), default=0)
+        newest = max(Files(spark, root).numbered(root), default=0)
         self.folder = f"{root}/{newest + 1 if full_refresh or not newest else newest}"
 
         self._load = load(f"{self.folder}/silver")
         self.silver = self._load.silver
-        self.predictions = labeller and GoldTable.predictions(self.silver, f"{self.folder}/predictions", labeller)
+        self.predictions = labeller and PredictionTable(self.silver, f"{self.folder}/predictions", labeller)
         self.keywords = extractor and GoldTable.keywords(self.silver, f"{self.folder}/keywords", extractor)
         self._gold = [table for table in (self.predictions, self.keywords) if table]
 
@@ -65,8 +58,7 @@ class Chain:
         """Process the input that is there now, through to the gold tables."""
         self._load.catch_up()
         together(self.spark, *(table.catch_up for table in self._gold))
-        if not self._files.exists(f"{self.folder}/_ready.json"):
-            self._files.write_json(f"{self.folder}/_ready.json", {"since": datetime.now(UTC).isoformat()})
+        mark_ready(self.spark, self.folder)
 
     def run_continuously(self, interval: str, until: Callable[[], bool] = lambda: False) -> None:
         """Catch up, then look for input every `interval` until told to stop. A failing stage stops all."""
@@ -83,16 +75,6 @@ class Chain:
             self._extractor.register(KEYWORDS_FUNCTION)
 
 
-def current_tables(spark: SparkSession, root: str) -> dict[str, Table]:
-    """The tables, by name, of the newest generation that has caught up at least once."""
-    files = Files(spark, root)
-    for number in reversed(files.numbered(root)):
-        if files.exists(f"{root}/{number}/_ready.json"):
-            paths = {name: f"{root}/{number}/{folder}" for name, folder in _TABLE_FOLDERS.items()}
-            return {name: open_table(spark, path) for name, path in paths.items() if files.exists(path)}
-    raise FileNotFoundError(f"no generation under {root} has caught up yet")
-
-
 def with_stored_keywords(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Add `keywords`, each post's phrases from a keyword table, best first."""
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("score"), "entity")))
@@ -115,7 +97,7 @@ def files_to_gold_continuous(
     folder = out_dir or new_folder(spark)
     archive = tag_folders(read_table(spark, data_dir, "landed_files"), TECHNOLOGIES)
     landing = LandingZone(spark, f"{folder}/landing")
-    labeller = Labeller.publish(read_table(spark, data_dir, "labelled_posts"), f"{folder}/classifiers")
+    labeller = ModelRegistry(spark, folder).production(read_table(spark, data_dir, "labelled_posts"))
     extractor = Encoder(read_table(spark, data_dir, "word_vectors"))
 
     is_early = F.col("landed_at") < restart_at
@@ -141,12 +123,13 @@ def single_topic_gold(
     """
     folder = out_dir or new_folder(spark)
     examples = read_table(spark, data_dir, "labelled_posts")
-    labeller = Labeller.publish(examples, f"{folder}/classifiers", Routing(default=classifier))
+    labeller = ModelRegistry(spark, folder).production(examples, Routing(default=classifier))
     files = stream_table(spark, data_dir, "landed_files")
     load = partial(SilverLoad.from_archive, files, sources=[HASHTAG], columns=SINGLE_TOPIC_COLUMNS)
     chain = Chain(spark, f"{folder}/tables", load, labeller, Encoder(read_table(spark, data_dir, "word_vectors")))
     chain.catch_up()
-    return with_stored_keywords(chain.predictions.table.read(), chain.keywords.table.read())
+    predictions = chain.predictions.table.read().drop(*PredictionTable.VERSIONS)
+    return with_stored_keywords(predictions, chain.keywords.table.read())
 
 
 @job

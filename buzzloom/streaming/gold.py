@@ -1,74 +1,160 @@
 """Tables that follow the silver table's changes: predictions, keywords and calendar features."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.times import calendar_features
 from buzzloom.models.encoder import Encoder, Extractor
-from buzzloom.models.scoring import KEYWORD_COLUMNS, Labeller, keyword_rows
+from buzzloom.models.registry import PRODUCTION, STAGING, ModelRegistry
+from buzzloom.models.scoring import BY_TECHNOLOGY, KEYWORD_COLUMNS, Labeller, keyword_rows
 from buzzloom.operators.ranking import latest_per_key
 from buzzloom.session import together
-from buzzloom.sources.tables import read_table, stream_table
+from buzzloom.sources.tables import read_table
+from buzzloom.storage.files import Files
 from buzzloom.storage.silver_table import SilverTable
 from buzzloom.storage.table import SIGN, VERSION, Batch, KeyedTable, by_id_range
 from buzzloom.storage.workspace import new_folder
-from buzzloom.streaming.silver import SilverLoad
-from buzzloom.streaming.stream_job import StreamJob
+from buzzloom.streaming.silver import load_silver
+from buzzloom.streaming.stream_job import Follower
+from buzzloom.topics import GENERAL
 
 
-class GoldTable(StreamJob):
+class GoldTable(Follower):
     """Holds the rows that `derive` makes of each current post: one, several or none.
 
-    Only changed posts are derived again. Their new rows replace all earlier ones of the thread, so an
-    edit that gives no rows, such as one into another language, removes the thread.
+    Only posts that changed in the columns it `reads` are derived again. Their new rows replace all earlier ones of the
+    thread, so an edit that gives no rows, such as one into another language, removes the thread. The table remembers
+    its `models`. Given others, it derives all posts anew in one write, and so never holds the work of two.
     """
 
-    def __init__(self, silver: SilverTable, folder: str, derive: Callable[[DataFrame], DataFrame], comment: str):
-        super().__init__(silver.changes(), folder)
-        self._derive = derive
-        schema = derive(self.stream.drop(SIGN, VERSION)).schema
+    def __init__(
+        self,
+        silver: SilverTable,
+        folder: str,
+        derive: Callable[[DataFrame], DataFrame],
+        reads: Sequence[str],
+        comment: str,
+        models: str = "",
+    ):
+        super().__init__(silver.table, folder)
+        self._derive, self._reads, self._models = derive, list(reads), models
+        schema = derive(self.spark.createDataFrame([], silver.table.schema).select(self._reads)).schema
         self.table = KeyedTable(self.spark, f"{folder}/table", schema, comment, ["pk_id"], by_id_range("pk_id"))
 
-    @classmethod
-    def predictions(cls, silver: SilverTable, folder: str, labeller: Labeller) -> "GoldTable":
-        comment = "English posts with their general topic and the class given by their own classifier"
-        return cls(silver, folder, labeller.predictions, comment)
-
     @classmethod
     def keywords(cls, silver: SilverTable, folder: str, extractor: Extractor) -> "GoldTable":
+        def phrases(posts: DataFrame) -> DataFrame:
+            return keyword_rows(posts, extractor).select(*KEYWORD_COLUMNS)
+
+        reads = ("pk_id", "id", "twitter_query", "lang", "text")
         comment = "The key phrases of English posts, scored by their closeness to the whole post"
-        return cls(silver, folder, lambda posts: keyword_rows(posts, extractor).select(*KEYWORD_COLUMNS), comment)
+        return cls(silver, folder, phrases, reads, comment, extractor.identity)
 
     @classmethod
     def time_features(cls, silver: SilverTable, folder: str) -> "GoldTable":
         def features(posts: DataFrame) -> DataFrame:
             return posts.select("pk_id", "created_at", *calendar_features("created_at"))
 
-        return cls(silver, folder, features, "Weekday and weekend flag of every current post")
+        return cls(silver, folder, features, ("pk_id", "created_at"), "Weekday and weekend flag of every current post")
+
+    def catch_up(self) -> None:
+        files, notes = Files(self.spark, self.folder), f"{self.folder}/models"
+        if files.read_newest(notes) != self._models:
+            if self.table.version:
+                # Should the job stop from here on, the next run scores everything again, whatever its models.
+                files.write_next(notes, None)
+                newest = self.source.version
+                batch = Batch(self.FEED, newest) if newest > self.offset else None
+                self.table.replace(self._derive(self.source.read().select(self._reads)), batch)
+            files.write_next(notes, self._models)
+        super().catch_up()
+
+    def process(self, changes: DataFrame, batch: Batch) -> None:
+        posts = latest_per_key(changes, ["pk_id"], [VERSION, SIGN]).where(f"{SIGN} > 0").select(self._reads)
+        if not self.table.version:
+            self.table.put(self._derive(posts), batch)
+            return
+        net = changes.groupBy(self._reads).agg(F.sum(SIGN).alias(SIGN))
+        changed = net.where(f"{SIGN} != 0").select("pk_id").distinct()
+        self.table.put(self._derive_again(posts.join(changed, "pk_id", "left_semi")), batch, withdraw=changed)
+
+    def _derive_again(self, posts: DataFrame) -> DataFrame:
+        return self._derive(posts)
+
+
+class PredictionTable(GoldTable):
+    """The English posts with their labels and the versions of the models that gave them.
+
+    A post that only got fresh counts, or an edit that left its text alone, keeps its labels without being scored.
+    """
+
+    VERSIONS = ("general_version", "technology_version")
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        posts = latest_per_key(rows.where(f"{SIGN} > 0"), ["pk_id"], [VERSION]).drop(SIGN, VERSION)
-        replaced = rows.where(f"{SIGN} < 0").select("pk_id").distinct() if self.table.version else None
-        self.table.put(self._derive(posts), batch, withdraw=replaced)
+    def __init__(self, silver: SilverTable, folder: str, labeller: Labeller):
+        def labelled(posts: DataFrame) -> DataFrame:
+            return labeller.with_versions(labeller.predictions(posts))
+
+        comment = "English posts with their general topic and the class given by their own classifier"
+        super().__init__(silver, folder, labelled, silver.columns, comment, labeller.identity)
+
+    def _derive_again(self, posts: DataFrame) -> DataFrame:
+        scored = ["pk_id", "twitter_query", "lang", "text"]
+        stored = self.table.lookup(posts.select("pk_id"))
+        labels = stored.select(*scored, "class_general_label", "class_openai", *self.VERSIONS)
+        return self._derive(posts.join(labels, scored, "left_anti")).unionByName(posts.join(labels, scored))
 
 
 @job
-def gold_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def gold_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models: str | None = None
+) -> DataFrame:
     """Keep the English posts labelled with a general topic and with their own technology's class.
 
-    The silver columns with `class_general_label` and `class_openai`, which are null for a post without text.
-    The classifiers are fitted from `labelled_posts`, saved, and loaded back for scoring.
+    The silver columns with `class_general_label` and `class_openai`, which are null for a post without text. It scores
+    with the Production classifiers of the folder `models`, by default `out_dir`. If that has none yet, they are
+    fitted from `labelled_posts` and saved there first.
     """
     folder = out_dir or new_folder(spark)
-    examples = read_table(spark, data_dir, "labelled_posts")
     silver, labeller = together(
         spark,
-        lambda: _load_silver(spark, data_dir, folder),
-        lambda: Labeller.publish(examples, f"{folder}/classifiers"),
+        lambda: load_silver(spark, data_dir, folder),
+        lambda: ModelRegistry(spark, models or folder).production(read_table(spark, data_dir, "labelled_posts")),
+    )
+    return _caught_up(PredictionTable(silver, f"{folder}/predictions", labeller)).drop(*PredictionTable.VERSIONS)
+
+
+@job
+def gold_from_published_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    models: str | None = None,
+    stage: str = PRODUCTION,
+) -> DataFrame:
+    """Keep the prediction table with the classifiers that a stage names, and show the versions that were used.
+
+    Given a folder of `models`, it reads no examples. Without one, three generations of baseline classifiers are first
+    published in `out_dir`: Production has the second general one and the first of the others, Staging the newest.
+    The session gains the classifiers as SQL functions.
+    """
+    folder = out_dir or new_folder(spark)
+    registry = ModelRegistry(spark, models or folder)
+
+    def chosen() -> Labeller:
+        if not models and not registry.stage(STAGING):
+            _publish_generations(registry, read_table(spark, data_dir, "labelled_posts"))
+        return registry.labeller(stage)
+
+    columns = ("pk_id", "id", "twitter_query", "lang", "text")
+    silver, labeller = together(spark, lambda: load_silver(spark, data_dir, folder, columns), chosen)
+    labeller.register(spark)
+    return _caught_up(PredictionTable(silver, f"{folder}/predictions", labeller)).select(
+        *columns[:3], "class_general_label", "general_version", "class_openai", "technology_version"
     )
-    return _caught_up(GoldTable.predictions(silver, f"{folder}/predictions", labeller))
 
 
 @job
@@ -79,7 +165,7 @@ def gold_keywords(spark: SparkSession, data_dir: str, out_dir: str | None = None
     cosine between a phrase's mean vector and the post's. A post without any keeps one row with a null `entity`.
     """
     folder = out_dir or new_folder(spark)
-    silver = _load_silver(spark, data_dir, folder)
+    silver = load_silver(spark, data_dir, folder)
     extractor = Encoder(read_table(spark, data_dir, "word_vectors"))
     return _caught_up(GoldTable.keywords(silver, f"{folder}/keywords", extractor))
 
@@ -92,13 +178,16 @@ def time_features_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     not on a weekend.
     """
     folder = out_dir or new_folder(spark)
-    return _caught_up(GoldTable.time_features(_load_silver(spark, data_dir, folder), f"{folder}/time_features"))
+    return _caught_up(GoldTable.time_features(load_silver(spark, data_dir, folder), f"{folder}/time_features"))
 
 
-def _load_silver(spark: SparkSession, data_dir: str, folder: str) -> SilverTable:
-    load = SilverLoad.from_rows(stream_table(spark, data_dir, "raw_posts"), f"{folder}/silver")
-    load.catch_up()
-    return load.silver
+def _publish_generations(registry: ModelRegistry, examples: DataFrame) -> None:
+    names, cutoffs = BY_TECHNOLOGY.label_sets, (datetime(2024, 2, 19, tzinfo=UTC), datetime(2024, 3, 11, tzinfo=UTC))
+    generations = [*(examples.where(F.col("labelled_at") < cutoff) for cutoff in cutoffs), examples]
+    for known in generations[registry.newest_version :]:
+        registry.publish(known, names, baseline=True)
+    registry.promote({**dict.fromkeys(names, 1), GENERAL: 2}, PRODUCTION)
+    registry.promote(dict.fromkeys(names, 3), STAGING)
 
 
 def _caught_up(gold: GoldTable) -> DataFrame:

@@ -7,30 +7,28 @@ from buzzloom.catalog import job
 from buzzloom.functions.nulls import present
 from buzzloom.functions.posts import as_number, thread_key
 from buzzloom.functions.times import calendar_features
-from buzzloom.operators.joins import look_up
 from buzzloom.operators.ordered import in_order, max_before, with_validity
 from buzzloom.operators.ranking import latest_per_key
 from buzzloom.operators.versions import post_versions, version_sequence
 from buzzloom.session import together
-from buzzloom.sources.replay import Replay
-from buzzloom.sources.tables import read_table, stream_table
-from buzzloom.storage.table import Batch, KeyedTable, Table, by_id_range
+from buzzloom.sources.tables import stream_table
+from buzzloom.storage.table import SIGN, Batch, KeyedTable, Table, by_id_range
 from buzzloom.storage.workspace import new_folder
-from buzzloom.streaming.stream_job import StreamJob, backfill
+from buzzloom.streaming.stream_job import StreamJob
 
 
 class ChangeFeed(StreamJob):
     """Appends one row for each landing that changed a thread: an insert, an edit or a refresh.
 
-    Unlike the silver table's own changes, which are per micro-batch, the feed is the same however the
-    input is batched. It takes flat post versions, whole landings at a time and in `landed_at` order.
-    Consumers stream it with `table.changes()`.
+    Unlike the silver table's own changes, which are per micro-batch, the feed is the same however its flat post
+    versions are batched. Consumers stream it with `table.changes()`. While landings arrive whole and in order, rows
+    are only added. The rest of a landing, or an older one, also corrects the rows of its thread that it changes.
     """
 
     INPUT = ("pk_id", "landed_at", "id", "precedence", "twitter_query", "lang", "text", "like_count")
     _SCHEMA = (
         "pk_id STRING, landed_at TIMESTAMP, change_type STRING, id STRING, previous_id STRING, "
-        "twitter_query STRING, lang STRING, text STRING, like_count BIGINT"
+        "twitter_query STRING, lang STRING, text STRING, like_count BIGINT, precedence BIGINT"
     )
 
     def __init__(self, versions: DataFrame, folder: str):
@@ -40,22 +38,20 @@ class ChangeFeed(StreamJob):
         self.table = KeyedTable(self.spark, f"{folder}/table", self._SCHEMA, comment, keys, by_id_range("pk_id"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        number = as_number("id")
-        landings = latest_per_key(rows, ["pk_id", "landed_at"], version_sequence())
-        ordered = in_order(landings, ["pk_id"], ["landed_at"], sample_from=rows, earlier_id=max_before(number))
-        published = (
-            self.table.lookup(rows.select("pk_id"))
-            .groupBy("pk_id")
-            .agg(F.max(number).alias("published_id"), F.max("landed_at").alias("published_at"))
-        )
-        previous = F.greatest("earlier_id", "published_id")
+        stored = self.table.lookup(rows.select("pk_id"))
+        known = rows.unionByName(stored.select(*self.INPUT))
+        number, previous = as_number("id"), F.col("earlier_id")
+        landings = latest_per_key(known, self.table.keys, version_sequence())
+        ordered = in_order(landings, ["pk_id"], ["landed_at"], sample_from=known, earlier_id=max_before(number))
         kind = F.when(previous.isNull(), "insert").when(number > previous, "edit").when(number == previous, "refresh")
+
+        entry = F.struct("id", "precedence", "previous_id")
         changes = (
-            look_up(ordered, published, ["pk_id"])
-            .withColumns({"change_type": kind, "previous_id": previous.cast("string")})
-            .where("change_type IS NOT NULL AND (published_at IS NULL OR landed_at > published_at)")
+            ordered.withColumns({"change_type": kind, "previous_id": previous.cast("string")})
+            .join(stored.select(*self.table.keys, entry.alias("published")), self.table.keys, "left")
+            .where(~F.when(present("change_type"), entry).eqNullSafe(F.col("published")))
         )
-        self.table.put(changes, batch)
+        self.table.put(changes.withColumn(SIGN, F.expr("IF(change_type IS NULL, -1, 1)")), batch)
 
 
 class FeatureHistory(StreamJob):
@@ -104,12 +100,9 @@ def silver_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     One row per thread and landing that changed it. An 'edit' brings a greater id than `previous_id`, a
     'refresh' the same id again; a late older version is no change.
     """
-    folder = out_dir or new_folder(spark)
-    versions = post_versions(read_table(spark, data_dir, "raw_posts")).select(*ChangeFeed.INPUT)
-    replay = Replay(versions, f"{folder}/input")
-    feed = ChangeFeed(replay.stream, f"{folder}/feed")
-    backfill([replay], feed)
-    return feed.table.read()
+    feed = ChangeFeed(post_versions(stream_table(spark, data_dir, "raw_posts")), out_dir or new_folder(spark))
+    feed.catch_up()
+    return feed.table.read().drop("precedence")
 
 
 @job

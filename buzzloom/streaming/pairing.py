@@ -1,5 +1,7 @@
 """Pairing posts with the author objects that the same poll run landed a moment later."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,10 @@ from buzzloom.catalog import job
 from buzzloom.functions.times import time_slot
 from buzzloom.operators.joins import look_up
 from buzzloom.operators.ranking import first_per_key
-from buzzloom.session import together
-from buzzloom.sources.replay import Replay
-from buzzloom.sources.tables import read_table
-from buzzloom.storage.table import Batch, Table
+from buzzloom.sources.tables import read_table, stream_table
+from buzzloom.storage.table import Batch, KeyedTable, Table, by_hour
 from buzzloom.storage.workspace import new_folder
-from buzzloom.streaming.stream_job import StreamJob, backfill, cached
+from buzzloom.streaming.stream_job import StreamJob, cached
 
 _POST = ("query_name", "id", "landed_at", "author_id")
 _PARTNER = ("page_id", "username", "followers_count")
@@ -20,12 +20,15 @@ _NEVER = -(2**62)
 
 
 class AuthorPairing(StreamJob):
-    """Joins a stream of posts with a stream of pages, each in `landed_at` order, at its own pace.
+    """Joins a stream of posts with a stream of pages, each at its own pace.
 
     A post is paired with the first sighting of its author that lands in the same folder within
     `tolerance_seconds`. It is appended once both streams have passed that span, and a sighting is dropped
     once no post can want it; `waiting` holds the rest. Spark's own stream join would pair a busy author's
     every post with every sighting, and would hold the last posts back for ever.
+
+    Rows that come out of `landed_at` order may concern forgotten ones. Their span of time is then paired again from
+    the `archive`, a function that gives all posts and all pages so far.
     """
 
     _SCHEMA = (
@@ -33,32 +36,60 @@ class AuthorPairing(StreamJob):
         "page_id BIGINT, username STRING, followers_count BIGINT"
     )
 
-    def __init__(self, posts: DataFrame, pages: DataFrame, folder: str, tolerance_seconds: int = 2):
-        page = ("query_name", "landed_at", "page_id")
-        sightings = pages.select(*page, F.posexplode_outer("users").alias("position", "user")).selectExpr(
-            *page, "position", "user.id AS author_id", "user.username", "user.public_metrics.followers_count"
-        )
-        super().__init__(posts.select(*_POST).unionByName(sightings, allowMissingColumns=True), folder)
-        self._tolerance_seconds = tolerance_seconds
-        self.table = Table(self.spark, f"{folder}/table", self._SCHEMA, "Landed posts with their author as landed")
+    def __init__(
+        self,
+        posts: DataFrame,
+        pages: DataFrame,
+        archive: Callable[[], tuple[DataFrame, DataFrame]],
+        folder: str,
+        tolerance_seconds: int = 2,
+    ):
+        super().__init__(_on_one_timeline(posts, pages), folder)
+        self._archive, self._tolerance_seconds = archive, tolerance_seconds
+        comment = "Landed posts with their author as landed"
+        self.table = KeyedTable(self.spark, f"{folder}/table", self._SCHEMA, comment, _POST[:3], by_hour("landed_at"))
         self.waiting = Table(self.spark, f"{folder}/waiting", self.stream.schema, "Rows that may yet find a partner")
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> "AuthorPairing":
+        def sides(read: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame]:
+            return read(spark, data_dir, "raw_posts"), read(spark, data_dir, "landed_includes")
+
+        return cls(*sides(stream_table), lambda: sides(read_table), folder)
+
+    def pairs(self) -> DataFrame:
+        """The stored pairs, and the waiting posts with the partner that they have so far."""
+        provisional = self._paired(self.waiting.read(), F.lit(True))
+        stored = self.table.lookup(provisional.select(self.table.keys))
+        return self.table.read().unionByName(provisional.join(stored, self.table.keys, "left_anti"))
+
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.unionByName(self.waiting.read())) as rows:
-            time, is_post = F.unix_micros("landed_at"), F.col("page_id").isNull()
-            clocks = rows.agg(*(F.coalesce(F.max(F.when(side, time)), F.lit(_NEVER)) for side in (is_post, ~is_post)))
-            posts_until, pages_until = clocks.first()
-            is_settled = time < min(posts_until, pages_until - self._tolerance_seconds * 1_000_000)
+        tolerance, time = self._tolerance_seconds * 1_000_000, F.unix_micros("landed_at")
+        is_post, is_new = F.col("page_id").isNull(), F.col("is_new")
+        # The earliest landing of a post that the row bears on.
+        reach = F.when(is_post, time).otherwise(time - tolerance)
+
+        def settled_until(among: Column) -> Column:
+            clocks = (F.coalesce(F.max(F.when(among & side, reach)), F.lit(_NEVER)) for side in (is_post, ~is_post))
+            return F.least(*clocks)
+
+        held = self.waiting.read().withColumn("is_new", F.lit(False))
+        with cached(rows.withColumn("is_new", F.lit(True)).unionByName(held)) as rows:
+            clocks = settled_until(~is_new), settled_until(F.lit(True)), F.min(F.when(is_new, reach))
+            before, now, earliest = rows.agg(*clocks).first()
+            paired = self._paired(rows, time.between(before, now - 1))
+            if earliest is not None and earliest < before:
+                latest = min(rows.where(is_new & (reach < before)).agg(F.max(time)).first()[0], before - 1)
+                span = (F.timestamp_micros(F.lit(micros)) for micros in (earliest, latest + tolerance))
+                archived = _on_one_timeline(*self._archive()).where(F.col("landed_at").between(*span))
+                paired = paired.union(self._paired(archived, time <= latest))
 
             # In this order: should the job stop in between, the old waiting rows are still there for the retry.
-            self.table.append(self._paired(rows, is_settled), batch)
-            self.waiting.replace(rows.where(~is_settled), batch)
-
-    def close(self) -> None:
-        """Append the posts that are still waiting. Call it when both streams have ended."""
-        rows, batch = self.waiting.read(), Batch("close", self.waiting.version)
-        self.table.append(self._paired(rows, F.lit(True)), batch)
-        self.waiting.replace(rows.where(F.lit(False)), batch)
+            self.table.put(paired, batch)
+            if now > before:
+                self.waiting.replace(rows.where(time >= now), batch)
+            else:
+                self.waiting.append(rows.where(is_new & (time >= now)), batch)
 
     def _paired(self, rows: DataFrame, is_settled: Column) -> DataFrame:
         """The settled posts with their partners.
@@ -93,13 +124,15 @@ def includes_join_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     Posts and authors land in separate files, up to two seconds apart. One row per distinct landed post, from
     all folders; one whose author did not land in that time has nulls.
     """
-    folder = out_dir or new_folder(spark)
-    posts, pages = together(
-        spark,
-        lambda: Replay(read_table(spark, data_dir, "raw_posts").select(*_POST), f"{folder}/posts"),
-        lambda: Replay(read_table(spark, data_dir, "landed_includes").drop("places"), f"{folder}/pages"),
+    pairing = AuthorPairing.from_tables(spark, data_dir, out_dir or new_folder(spark))
+    pairing.catch_up()
+    return pairing.pairs()
+
+
+def _on_one_timeline(posts: DataFrame, pages: DataFrame) -> DataFrame:
+    """The posts, which have no `page_id`, and the sightings of authors on the pages."""
+    page = ("query_name", "landed_at", "page_id")
+    sightings = pages.select(*page, F.posexplode_outer("users").alias("position", "user")).selectExpr(
+        *page, "position", "user.id AS author_id", "user.username", "user.public_metrics.followers_count"
     )
-    pairing = AuthorPairing(posts.stream, pages.stream, f"{folder}/pairs")
-    backfill([posts, pages], pairing)
-    pairing.close()
-    return pairing.table.read()
+    return posts.select(*_POST).unionByName(sightings, allowMissingColumns=True)

@@ -11,14 +11,12 @@ from buzzloom.functions.post_json import extra_fields, typed_fields
 from buzzloom.operators.versions import flatten, rejection, tag_folders
 from buzzloom.schemas import SILVER_COLUMNS, SINGLE_TOPIC_COLUMNS
 from buzzloom.sources.landing import LandingZone, holds_something, split_into_posts
-from buzzloom.sources.replay import Replay
-from buzzloom.sources.search_format import read_searches
-from buzzloom.sources.search_service import stored_searches
-from buzzloom.sources.tables import read_table, table_path
+from buzzloom.sources.search_service import find_posts, stored_searches
+from buzzloom.sources.tables import read_table, stream_table
 from buzzloom.storage.silver_table import ORDERING_COLUMNS, SilverTable, checked_versions
 from buzzloom.storage.table import Batch
 from buzzloom.storage.workspace import new_folder
-from buzzloom.streaming.stream_job import StreamJob, backfill, cached
+from buzzloom.streaming.stream_job import StreamJob, cached
 from buzzloom.topics import HASHTAG, TECHNOLOGIES, Source
 
 
@@ -79,12 +77,13 @@ class SilverLoad(StreamJob):
             self.silver.merge(rows, batch)
 
 
-def replayed_load(
-    raw_posts: DataFrame, folder: str, columns: Sequence[str] = SILVER_COLUMNS
-) -> tuple[Replay, SilverLoad]:
-    """A replay of archived posts, cut down to the given columns, and the load to `backfill` from it."""
-    replay = Replay(checked_versions(raw_posts, columns=columns), f"{folder}/input")
-    return replay, SilverLoad(replay.stream, f"{folder}/silver", columns)
+def load_silver(
+    spark: SparkSession, data_dir: str, folder: str, columns: Sequence[str] = SILVER_COLUMNS
+) -> SilverTable:
+    """Stream the files of `raw_posts` that are new to it into the silver table under `folder`."""
+    load = SilverLoad.from_rows(stream_table(spark, data_dir, "raw_posts"), f"{folder}/silver", columns=columns)
+    load.catch_up()
+    return load.silver
 
 
 @job
@@ -105,15 +104,12 @@ def single_topic_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @job
 def silver_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfill the silver table by streaming the archived post versions through it batch after batch.
+    """Keep the silver table current from the stream of typed post versions. A rerun reads only the new files.
 
     The table ends up equal to `current_posts` however the rows are batched, since a late older version never
     replaces a newer one.
     """
-    folder = out_dir or new_folder(spark)
-    replay, load = replayed_load(read_table(spark, data_dir, "raw_posts"), folder)
-    backfill([replay], load)
-    return load.silver.posts()
+    return load_silver(spark, data_dir, out_dir or new_folder(spark)).posts()
 
 
 @job
@@ -124,7 +120,7 @@ def search_to_silver_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     folders = {source.folder for source in TECHNOLOGIES}
     searches = [search for search in stored_searches(spark, data_dir) if search.name in folders]
-    found = read_searches(spark, table_path(data_dir, "feed_posts"), searches, streaming=True)
+    found = find_posts(stream_table(spark, data_dir, "feed_posts"), searches)
     load = SilverLoad.from_rows(found.withColumn("landed_at", F.current_timestamp()), out_dir or new_folder(spark))
     load.catch_up()
     return load.silver.posts()

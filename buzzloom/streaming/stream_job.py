@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from buzzloom.session import set_default
-from buzzloom.sources.replay import Replay
-from buzzloom.storage.table import Batch
+from buzzloom.sources.tables import batch_bytes
+from buzzloom.storage.table import Batch, Table
 
 
 class StreamJob(ABC):
@@ -47,23 +47,52 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
 
+class Follower(ABC):
+    """Folds the change feed of a `source` table into a `table` of its own, micro-batch by micro-batch.
+
+    Its offset is the number of the last source write that it has applied, stored in the same commit as the result.
+    A micro-batch reads a bounded number of whole writes above that offset, so its cost does not depend on how long
+    the source's history is, and a stop at any point loses and repeats nothing.
+    """
+
+    FEED = "source"
+    table: Table
+
+    def __init__(self, source: Table, folder: str):
+        self.spark = source.spark
+        self.source = source
+        self.folder = folder
+
+    @abstractmethod
+    def process(self, changes: DataFrame, batch: Batch) -> None:
+        """Apply some of the source's changes, in one write to `table` that is given the batch."""
+
+    @property
+    def offset(self) -> int:
+        return self.table.last_applied(self.FEED) or 0
+
+    def catch_up(self) -> None:
+        """Process all changes that are there now."""
+        newest = self.source.version
+        while self.offset < newest:
+            changes, last = self.source.changes_after(self.offset, batch_bytes(self.spark))
+            self.process(changes, Batch(self.FEED, last))
+
+    def start(self, interval: str) -> StreamingQuery:
+        """Catch up on every trigger of a streaming query, which can be watched and stopped like any other."""
+        triggers = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        writer = triggers.writeStream.foreachBatch(lambda *_: self.catch_up())
+        return checkpointed(writer, self.folder, interval).start()
+
+
 def checkpointed(writer: DataStreamWriter, folder: str, interval: str | None) -> DataStreamWriter:
     """The writer, named after `folder`, with its checkpoint there and the trigger of `StreamJob.start`."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.queryName(folder).option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
 
 
-def backfill(replays: Sequence[Replay], first: StreamJob, *downstream: StreamJob) -> None:
-    """Feed archives to a job slice by slice, while the jobs that follow it keep up."""
-    with running([first, *downstream], "0 seconds") as queries:
-        while sum(replay.advance() for replay in replays):
-            queries[0].processAllAvailable()
-        for query in queries:
-            query.processAllAvailable()
-
-
 @contextmanager
-def running(jobs: Sequence[StreamJob], interval: str) -> Iterator[list[StreamingQuery]]:
+def running(jobs: Sequence[StreamJob | Follower], interval: str) -> Iterator[list[StreamingQuery]]:
     """Keep jobs running for the length of a `with` block."""
     with ExitStack() as stack:
         queries = []

@@ -18,27 +18,27 @@ from buzzloom.storage.merge import add_to_totals
 from buzzloom.storage.silver_table import SilverTable
 from buzzloom.storage.table import SIGN, Batch, KeyedTable
 from buzzloom.storage.workspace import new_folder
-from buzzloom.streaming.silver import replayed_load
-from buzzloom.streaming.stream_job import StreamJob, backfill, cached
+from buzzloom.streaming.silver import load_silver
+from buzzloom.streaming.stream_job import Follower, cached
 
 
-class LiveTotals(StreamJob):
+class LiveTotals(Follower):
     """Posts, impressions and engagement per technology and language."""
 
     _SCHEMA = "twitter_query STRING, lang STRING, posts BIGINT, impressions BIGINT, engagement BIGINT"
 
     def __init__(self, silver: SilverTable, folder: str):
-        super().__init__(silver.changes().select("twitter_query", "lang", *METRICS, SIGN), folder)
+        super().__init__(silver.table, folder)
         comment = "Running totals of the current posts per technology and language"
         self.table = KeyedTable(self.spark, f"{folder}/table", self._SCHEMA, comment, ["twitter_query", "lang"])
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
+    def process(self, changes: DataFrame, batch: Batch) -> None:
         amounts = {"posts": F.lit(1), "impressions": F.zeroifnull("impression_count"), "engagement": engagement()}
-        signed = rows.withColumns({name: amount * F.col(SIGN) for name, amount in amounts.items()})
+        signed = changes.withColumns({name: amount * F.col(SIGN) for name, amount in amounts.items()})
         add_to_totals(self.table, signed, "posts", batch)
 
 
-class KeywordCounts(StreamJob):
+class KeywordCounts(Follower):
     """Posts and best score per technology, day and keyword.
 
     A maximum cannot be subtracted from, so each row also stores how many posts have each score. Scores
@@ -53,8 +53,7 @@ class KeywordCounts(StreamJob):
     )
 
     def __init__(self, silver: SilverTable, folder: str, extractor: Extractor):
-        dated = silver.changes().where("created_at IS NOT NULL").withColumn("day", utc_day("created_at"))
-        super().__init__(dated.select("twitter_query", "day", "lang", "text", SIGN), folder)
+        super().__init__(silver.table, folder)
         self._extractor = extractor
         comment = "Daily keyword counts of the current posts"
         self.table = KeyedTable(self.spark, f"{folder}/table", self._SCHEMA, comment, self._KEYS, "unix_date(day)")
@@ -63,9 +62,10 @@ class KeywordCounts(StreamJob):
         """The counts as the dashboard reads them."""
         return self.table.read().drop("scores")
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
+    def process(self, changes: DataFrame, batch: Batch) -> None:
+        dated = changes.where("created_at IS NOT NULL").withColumn("day", utc_day("created_at"))
         # Equal texts are extracted once, and a post that only got fresh counts cancels out.
-        texts = rows.groupBy("twitter_query", "day", "lang", "text").agg(F.sum(SIGN).alias("posts"))
+        texts = dated.groupBy("twitter_query", "day", "lang", "text").agg(F.sum(SIGN).alias("posts"))
         keywords = keyword_rows(texts.where("posts != 0"), self._extractor).where("entity IS NOT NULL")
         with cached(keywords.select(*self._KEYS, "score", "posts")) as change:
             stored = self.table.lookup(change.select(*self._KEYS)).select(*self._KEYS, F.inline("scores"))
@@ -86,9 +86,8 @@ def popularity_live_totals(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     folder = out_dir or new_folder(spark)
     columns = ("pk_id", "id", "twitter_query", "lang", *METRICS)
-    replay, load = replayed_load(read_table(spark, data_dir, "raw_posts"), folder, columns)
-    totals = LiveTotals(load.silver, f"{folder}/totals")
-    backfill([replay], load, totals)
+    totals = LiveTotals(load_silver(spark, data_dir, folder, columns), f"{folder}/totals")
+    totals.catch_up()
     return totals.table.read()
 
 
@@ -101,7 +100,7 @@ def keyword_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     folder = out_dir or new_folder(spark)
     columns = ("pk_id", "id", "twitter_query", "created_at", "lang", "text")
-    replay, load = replayed_load(read_table(spark, data_dir, "raw_posts"), folder, columns)
-    counts = KeywordCounts(load.silver, f"{folder}/counts", Encoder(read_table(spark, data_dir, "word_vectors")))
-    backfill([replay], load, counts)
+    silver = load_silver(spark, data_dir, folder, columns)
+    counts = KeywordCounts(silver, f"{folder}/counts", Encoder(read_table(spark, data_dir, "word_vectors")))
+    counts.catch_up()
     return counts.counts()

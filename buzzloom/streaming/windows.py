@@ -5,22 +5,20 @@ from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.nulls import present
-from buzzloom.functions.posts import total
 from buzzloom.functions.text import ascii_lower
-from buzzloom.functions.times import HOUR
+from buzzloom.functions.times import HOUR, time_slot
 from buzzloom.operators.ranking import top_k
 from buzzloom.operators.versions import post_versions
 from buzzloom.session import together
-from buzzloom.sources.replay import Replay
-from buzzloom.sources.tables import read_table, stream_table
-from buzzloom.storage.merge import add_to_totals, insert_new
-from buzzloom.storage.table import Batch, KeyedTable, Table, by_hour, by_id_range
+from buzzloom.sources.tables import stream_table
+from buzzloom.storage.merge import add_to_totals, insert_new, upsert_latest
+from buzzloom.storage.table import SIGN, Batch, KeyedTable, Table, by_hour, by_id_range
 from buzzloom.storage.workspace import new_folder
-from buzzloom.streaming.stream_job import StreamJob, backfill, cached
+from buzzloom.streaming.stream_job import Follower, StreamJob, cached
 
 
 class FirstLandings(StreamJob):
-    """Keeps each technology's posts as they first landed, from flat post versions in `landed_at` order.
+    """Keeps each technology's posts as they first landed, from flat post versions in any order.
 
     A row that lands more than `lateness_hours` after it was written, or has no creation time, goes to
     `set_aside` instead.
@@ -42,44 +40,30 @@ class FirstLandings(StreamJob):
         with cached(rows):
             together(
                 rows.sparkSession,
-                lambda: insert_new(self.table, rows.where(in_time), batch, order=["landed_at"]),
+                lambda: upsert_latest(self.table, rows.where(in_time), [-F.unix_micros("landed_at")], batch),
                 lambda: self.set_aside.append(rows.where(~in_time), batch),
             )
 
 
-class HourlyPopularity(StreamJob):
+class HourlyPopularity(Follower):
     """Posts, impressions and likes per technology and hour.
 
-    Spark holds the totals of the open hours, and forgets an hour once no post can reach it in time.
+    A batch holds only the hours that it changes. An hour past the lateness bound is forgotten: it is in no state and
+    is not read again, unless a file that landed long ago is delivered only now, which a watermark would drop.
     """
 
-    output_mode = "update"
+    _SCHEMA = "twitter_query STRING, window_start TIMESTAMP, posts BIGINT, impressions BIGINT, likes BIGINT"
 
     def __init__(self, landings: FirstLandings, folder: str):
-        posts, lateness = landings.table.changes(), f"{landings.lateness_hours} hours"
-        # The clock adds a second watermark but no rows. Spark follows the slower of the two, so a creation
-        # time in the future cannot close the hours before it.
-        clock = posts.selectExpr("landed_at AS created_at").withWatermark("created_at", lateness)
-        hours = (
-            posts.withWatermark("created_at", lateness)
-            .unionByName(clock.where("created_at IS NULL"), allowMissingColumns=True)
-            .groupBy("twitter_query", F.window("created_at", "1 hour"))
-            .agg(
-                F.count("*").alias("posts"),
-                total("impression_count").alias("impressions"),
-                total("like_count").alias("likes"),
-            )
-            .selectExpr("twitter_query", "window.start AS window_start", "posts", "impressions", "likes")
-        )
-        super().__init__(hours, folder)
+        super().__init__(landings.table, folder)
         keys, comment = ["twitter_query", "window_start"], "Each technology's posts per hour"
-        self.table = KeyedTable(self.spark, f"{folder}/table", hours.schema, comment, keys, by_hour("window_start"))
+        self.table = KeyedTable(self.spark, f"{folder}/table", self._SCHEMA, comment, keys, by_hour("window_start"))
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            # Spark saves its state only if the rows are read, which a repeated write would not do.
-            if rows.count():
-                self.table.put(rows.hint("rebalance"), batch)
+    def process(self, changes: DataFrame, batch: Batch) -> None:
+        amounts = {"posts": F.lit(1), "impressions": F.col("impression_count"), "likes": F.col("like_count")}
+        signed = changes.withColumns({name: F.zeroifnull(amount) * F.col(SIGN) for name, amount in amounts.items()})
+        hour = F.timestamp_seconds(time_slot("created_at", HOUR) * HOUR)
+        add_to_totals(self.table, signed.withColumn("window_start", hour), "posts", batch)
 
 
 class HashtagWindows(StreamJob):
@@ -123,11 +107,10 @@ def popularity_hourly_stream(spark: SparkSession, data_dir: str, out_dir: str |
     landing. An edit has an id of its own and counts again.
     """
     folder = out_dir or new_folder(spark)
-    versions = post_versions(read_table(spark, data_dir, "raw_posts")).select(*FirstLandings.INPUT)
-    replay = Replay(versions, f"{folder}/input")
-    landings = FirstLandings(replay.stream, f"{folder}/landings")
+    landings = FirstLandings(post_versions(stream_table(spark, data_dir, "raw_posts")), f"{folder}/landings")
     hourly = HourlyPopularity(landings, f"{folder}/hourly")
-    backfill([replay], landings, hourly)
+    landings.catch_up()
+    hourly.catch_up()
     return hourly.table.read()
 
 

@@ -186,6 +186,26 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
         ],
         "extractor_calls": [(number, str(number // 2), text) for number, text in enumerate(AWKWARD_RESPONSES)],
         "word_vectors": list(WORD_VECTORS.items()),
+        "deletion_notices": [
+            (n, dice.maybe(str(dice.randint(3, 300))), dice.maybe(dice.time()), dice.time()) for n in range(40)
+        ],
+        "stored_predictions": [_stored(dice, number, row) for number, row in enumerate(dice.choices(raw_posts, k=400))],
+        "stored_keywords": [_stored(dice, number, row) for number, row in enumerate(dice.choices(raw_posts, k=900))],
+    }
+
+
+def _stored(dice: _Dice, number: int, row: dict) -> dict:
+    """A row of either stored table, as a faulty deployment might have written it for a landed post."""
+    thread = min(filter(None, row["edit_history_tweet_ids"] or []), key=int, default=row["id"])
+    return {
+        "row_id": number,
+        "pk_id": thread,
+        "id": row["id"],
+        "twitter_query": dice.maybe(row["query_name"].removesuffix("db")),
+        **(row["public_metrics"] or {}),
+        "class_general_label": dice.choice(["a", "B", None, f"rare {number}"]),
+        "class_openai": dice.maybe(dice.choice(["é", "z", "Z"]), 0.4),
+        "entity": dice.maybe(dice.choice([*WORD_VECTORS, "", "É"])),
     }
 
 

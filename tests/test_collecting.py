@@ -8,11 +8,10 @@ from buzzloom.functions.search import Search
 from buzzloom.plans.export import SnapshotExport
 from buzzloom.plans.monitoring import high_water_marks
 from buzzloom.plans.polling import RunLog, poll
-from buzzloom.sources import search_service
 from buzzloom.sources.landing import LandingZone
-from buzzloom.sources.search_format import SearchFormat
 from buzzloom.sources.search_service import SearchService, read_landed_pages
-from tests.building import Inbox, at, failing_to_publish, frame, post, write_tables
+from buzzloom.sources.search_source import SearchSource
+from tests.building import Inbox, at, failing_to_publish, frame, post, settings, write_tables
 from tests.comparing import rows_of
 
 
@@ -44,8 +43,7 @@ def test_search_terms(spark):
     assert {name: [int(number) for own, number in found if own == name] for name in expected} == expected
 
 
-def test_a_poller_that_stops_before_its_mark_is_stored_loses_and_repeats_nothing(spark, folder, monkeypatch):
-    monkeypatch.setattr(search_service, "PAGES_PER_FILE", 2)
+def test_a_poller_that_stops_before_its_mark_is_stored_loses_and_repeats_nothing(spark, folder):
     early = [post(number, author_id="7", indexed_at=at()) for number in range(5, 260)]
     service = service_of(spark, *early, post(1000, indexed_at=at(seconds=0.5)), post(999, indexed_at=at(hours=1)))
     runs = frame(spark, "poll_runs", [(1, "kiln", at()), (2, "kiln", at(seconds=0.5)), (3, "kiln", at(hours=2))])
@@ -63,12 +61,21 @@ def test_a_poller_that_stops_before_its_mark_is_stored_loses_and_repeats_nothing
         (3, "kiln", 0, 0, "1000", "1000", "No update at 20240205_020000"),
     ]
     files = [[int(one["id"]) for one in file] for file in landed(f"{folder}/kiln/data")]
-    assert files == [list(range(259, 59, -1)), list(range(59, 9, -1)), [1000]]
-    assert list(map(len, landed(f"{folder}/kiln/includes"))) == [2, 1, 1]
+    assert files == [list(range(259, 9, -1)), [1000]]
+    assert list(map(len, landed(f"{folder}/kiln/includes"))) == [3, 1]
     pages = read_landed_pages(landing).groupBy("file_id", "page_no", "user.username").count()
     assert rows_of(pages) == [(1, 1, "ada", 100), (1, 2, "ada", 100), (1, 3, "ada", 50), (2, 1, None, 1)]
 
 
+def test_a_large_run_lands_as_one_file(spark, folder):
+    service = service_of(spark, *(post(number, indexed_at=at()) for number in range(10_001)))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        poll(service, LandingZone(spark, folder), [Search("kiln")], frame(spark, "poll_runs", [(1, "kiln", at())]))
+    (file,) = landed(f"{folder}/kiln/data")
+    assert [int(one["id"]) for one in file] == list(range(10_000, -1, -1))
+    assert list(map(len, landed(f"{folder}/kiln/includes"))) == [101]
+
+
 def test_a_poller_resumes_from_rebuilt_marks(spark, folder):
     high_water_marks(spark, write_tables(f"{folder}/in", raw_posts=[post(9), post(11)]), f"{folder}/landing")
     resumed = RunLog(spark, f"{folder}/landing").resume([Search("kilnworks", since_id="9"), Search("other")])
@@ -81,27 +88,36 @@ def test_an_export_replaces_its_own_day_only_and_only_when_it_succeeds(spark, fo
     export.write(service_of(spark, post(1)), searches, monday)
     export.write(service_of(spark, post(2)), searches, tuesday)
     export.write(service_of(spark, post(3, author_id="7")), searches, tuesday)
-    with failing_to_publish("kiln/20240206"):
-        export.write(service_of(spark, post(4)), searches, tuesday)
+    for step in ("_superseded/kiln/20240206", f"{folder}/kiln/20240206"):
+        with failing_to_publish(step):
+            export.write(service_of(spark, post(4)), searches, tuesday)
 
     assert [rows_of(export.read(["kiln"], day).select("id")) for day in (monday, tuesday)] == [[("1",)], [("3",)]]
     revision = Path(export.folder("kiln", tuesday))
+    assert [len(path.read_text().splitlines()) for path in revision.rglob("part-*.csv")] == [2]
     assert next(revision.glob("csv/*.csv")).read_text().startswith("id,text,created_at,lang,impression_count,")
     assert landed(revision / "data")[0][0]["id"] == "3"
     assert landed(revision / "includes")[0][0]["users"] == [{"id": "7", "username": "ada"}]
 
 
-def test_the_search_format_serves_batches_and_resumes_streams(spark, folder):
-    spark.dataSource.register(SearchFormat)
+def test_the_search_source_serves_pages_newest_first_and_resumes_from_its_mark(spark, folder):
     feed = Inbox(spark, folder, "feed_posts")
-    options = {"path": feed.path, "format": "search_service", "query": "kiln", "since_id": "9", "fields": "id, lang"}
+    source = SearchSource(spark, folder, [Search("kiln", since_id="9")], fields=["lang"])
+
+    def pages(rows):
+        return sorted((row.page_no, row.has_next, [int(one.id) for one in row.data]) for row in rows.collect())
 
     def streamed():
-        writer = spark.readStream.load(**options).writeStream.trigger(availableNow=True)
-        writer.start(f"{folder}/out", "parquet", checkpointLocation=f"{folder}/progress").awaitTermination()
-        return rows_of(spark.read.parquet(f"{folder}/out"))
-
-    feed.deliver(post(9, indexed_at=at()), post(20, indexed_at=at()), post(21, indexed_at=at(), text="hail"))
-    assert streamed() == [("kiln", "20", "en")]
-    feed.deliver(post(10, indexed_at=at(hours=1)))
-    assert streamed() == rows_of(spark.read.load(**options)) == [("kiln", "10", "en"), ("kiln", "20", "en")]
+        stream = source.read_stream(f"{folder}/stream")
+        stream.catch_up()
+        return pages(stream.table.read())
+
+    feed.deliver(*(post(number, indexed_at=at()) for number in range(5, 130)), post(131, indexed_at=at(), text="hail"))
+    first = [(1, True, list(range(129, 29, -1))), (2, False, list(range(29, 9, -1)))]
+    assert streamed() == pages(source.read()) == first
+    assert source.read().first().data[0].asDict().keys() == {"id", "lang"}
+
+    feed.deliver(*(post(200 + hours, indexed_at=at(hours=hours)) for hours in (-1, 0, 1)), post(50, indexed_at=at()))
+    with failing_to_publish("marks/versions"):
+        streamed()
+    assert streamed() == [(1, False, [201, 200, 199]), *first]

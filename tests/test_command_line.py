@@ -32,10 +32,14 @@ def test_from_polling_to_the_dashboard(spark, folder, capsys):
     assert rows_of(landed_files_validation(spark, data).select("query_name", "accepted")) == [("#kiln", 2)]
 
     main(["fit", "--data-dir", data, models])
+    with pytest.raises(SystemExit, match="no classifier"):
+        main(["load", landing, tables, models])
+    main(["promote", models])
     main(["load", landing, tables, models, "--source", "#kiln=kiln", "--classifier", "mood"])
     assert "The newest version of every post" in shown("tables", tables)
     assert "current" in shown("audit", tables)
     assert "glad" in shown("dashboard", tables, "--out-dir", f"{folder}/dashboard")
+    assert "glad" in shown("run", "class_mix", "--data-dir", f"{folder}/tables")
 
     statement = "SELECT id, class_general_label, general_classification(text) AS again FROM predictions"
     main(["sql", statement, tables, models, "--save", f"{folder}/answer"])

@@ -171,7 +171,7 @@ def test_the_gate_compares_both_models_on_examples_that_neither_has_seen(collect
         tests = [row for row in rows if not labelled_before(row, 3, 11, unknown=True)]
         before, after = (sum(model.label(row["text"]) == row["label"] for row in tests) for model in (old, new))
         if new.sizes:
-            expected.append((label_set, len(tests), before, after, after >= before))
+            expected.append((label_set, len(tests), before, after, bool(tests) and after >= before))
     assert sorted(tuple(row.values()) for row in collection.rows(job)) == sorted(expected)
 
 

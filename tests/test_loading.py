@@ -8,12 +8,13 @@ import pytest
 from buzzloom.models.classifiers import plug_in
 from buzzloom.models.encoder import Encoder
 from buzzloom.models.scoring import Labeller
-from buzzloom.plans.dashboard import audit_gold
 from buzzloom.plans.file_quality import landed_files_validation, landed_schema_inference, proposed_schema
+from buzzloom.plans.stored_gold import audit_gold
 from buzzloom.sources.landing import LandingZone
+from buzzloom.storage.generations import current_tables
 from buzzloom.storage.table import open_table
 from buzzloom.streaming.bronze import BronzeIngest, offer_flat_view
-from buzzloom.streaming.chain import Chain, current_tables
+from buzzloom.streaming.chain import Chain
 from buzzloom.streaming.silver import SilverLoad, single_topic_load
 from buzzloom.topics import KILNWORKS
 from tests.building import WORD_VECTORS, Inbox, at, frame, json_body, post, write_tables
@@ -110,8 +111,9 @@ def test_a_running_chain_carries_edits_through_to_gold(spark, folder, landing):
     chain = Chain(spark, folder, partial(SilverLoad.from_files, landing), labeller, extractor)
 
     def states():
-        audit = audit_gold(current_tables(spark, folder))
-        return dict(rows_of(audit.groupBy("state").sum("posts")))
+        tables = current_tables(spark, folder)
+        audit = audit_gold(*(tables[name].read() for name in ("silver_posts", "predictions", "keywords")))
+        return dict(rows_of(audit.groupBy("status").sum("posts")))
 
     land(landing, 1, post(1), post(2))
     chain.catch_up()

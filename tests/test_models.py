@@ -3,21 +3,18 @@
 import json
 from functools import partial
 from pathlib import Path
-from types import SimpleNamespace
-from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, strategies
 from hypothesis import settings as trials
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
 
 from buzzloom.functions.keyword_codec import encoding_sql
 from buzzloom.functions.text import tokens
-from buzzloom.models.classifiers import JoinedClassifier, load_classifiers, plug_in, save_classifiers
+from buzzloom.models.classifiers import JoinedClassifier, load_classifiers, plug_in, save_classifiers, serve_classifiers
 from buzzloom.models.encoder import Encoder
-from buzzloom.models.neural import Network
+from buzzloom.models.registry import PRODUCTION, STAGING, ModelRegistry
 from buzzloom.models.scoring import Labeller, Routing
 from buzzloom.models.token_arrays import split_tokens
 from buzzloom.plans.hosted import classify_with_hosted_models, completion_requests
@@ -146,28 +143,33 @@ def test_a_worse_classifier_stays_out_of_production(spark, folder):
     def examples(**labels):
         return frame(spark, "labelled_posts", [(n, name, "kiln", labels[name]) for n, name in enumerate(labels)])
 
-    save_classifiers(examples(better="wrong", worse="right", untouched="right"), f"{folder}/production")
-    save_classifiers(examples(better="right", worse="wrong"), f"{folder}/staging")
-    tests = examples(better="right", worse="right")
-    decisions = promote_if_no_worse(f"{folder}/staging", f"{folder}/production", tests)
-    assert rows_of(decisions) == [("better", 1, 0, 1, True), ("worse", 1, 1, 0, False)]
-    for classifier in load_classifiers(spark, f"{folder}/production", ["better", "worse", "untouched"]).values():
+    registry = ModelRegistry(spark, folder)
+    first = examples(better="wrong", worse="right", untested="right", untouched="right")
+    registry.promote(registry.publish(first), PRODUCTION)
+    registry.promote(registry.publish(examples(better="right", worse="wrong", untested="wrong")), STAGING)
+    decisions = rows_of(promote_if_no_worse(registry, examples(better="right", worse="right")))
+    assert decisions == [("better", 1, 0, 1, True), ("untested", 0, 0, 0, False), ("worse", 1, 1, 0, False)]
+    assert registry.stage(PRODUCTION) == {"better": 2, "worse": 1, "untested": 1, "untouched": 1}
+    serving = registry.stage(PRODUCTION)
+    for classifier in serve_classifiers(registry.parameters(serving), list(serving)).values():
         assert classifier.classify(spark.range(1), F.lit("kiln"), "answer").first()["answer"]["label"] == "right"
 
 
-@pytest.mark.parametrize("max_bytes", [10_000, 0], ids=["broadcast", "read by each task"])
-def test_a_network_reads_a_long_text_to_its_end(spark, folder, max_bytes):
-    tokenizer = Tokenizer(models.WordLevel({"zero": 0, "ten": 10}, unk_token="zero"))
-    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
-    tokenizer.save(f"{folder}/tokenizer.json")
-    with pytest.raises(FileNotFoundError, match="model.onnx"):
-        Network(spark, folder)
-
-    Path(folder, "model.onnx").touch()
-    echo_ids = SimpleNamespace(
-        get_inputs=lambda: [SimpleNamespace(name="input_ids")],
-        run=lambda outputs, inputs: [inputs["input_ids"][:, :, None]],
-    )
-    with patch("onnxruntime.InferenceSession", return_value=echo_ids):
-        means = Network(spark, folder, window=4, max_bytes=max_bytes)(pa.array(["zero " * 9 + "ten", "", "ten"]))
-    assert means.tolist() == [[1.0], [0.0], [10.0]]
+def test_an_unknown_name_stage_or_version_is_an_error(spark, folder):
+    registry = ModelRegistry(spark, folder)
+    registry.promote(registry.publish(frame(spark, "labelled_posts", []), ["general"]), PRODUCTION)
+    assert registry.resolve("general", PRODUCTION) == registry.resolve("general", 1) == 1
+    for name, choice in (("other", PRODUCTION), ("other", 1), ("general", STAGING), ("general", 2)):
+        with pytest.raises(ValueError, match="no classifier"):
+            registry.resolve(name, choice)
+
+
+@pytest.mark.parametrize("max_bytes", [10**6, 0], ids=["broadcast", "joined"])
+def test_a_baseline_classifier_counts_repeated_words(spark, folder, max_bytes):
+    examples = [(1, "general", "kiln", "hot"), (2, "general", "ice ice", "cold")]
+    save_classifiers(frame(spark, "labelled_posts", examples), folder, baseline=True)
+    classifier = load_classifiers(spark, folder, ["general"], max_bytes)["general"]
+    classifier.register(spark, "baseline_label")
+    texts = frame(spark, "text STRING", [("ice kiln",), ("kiln kiln kiln ice",)])
+    answers = classifier.classify(texts, F.col("text"), "answer").selectExpr("answer.label", "baseline_label(text)")
+    assert rows_of(answers) == [("cold", "cold"), ("hot", "hot")]

@@ -3,19 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from buzzloom.catalog import all_jobs
 from buzzloom.functions.search import Search
 from buzzloom.models.naive_bayes import fit_complement
 from buzzloom.operators.joins import look_up
+from buzzloom.plans import phrases
 from buzzloom.plans.keywords import top_keywords
 from buzzloom.plans.polling import search_matches
 from buzzloom.plans.popularity import top_posts, volume_spikes
 from buzzloom.sources.landing import holds_something, split_into_posts
-from buzzloom.sources.search_service import SearchService
+from buzzloom.sources.search_service import SearchService, stored_searches
 from buzzloom.sources.tables import read_current_posts, read_table
 from buzzloom.streaming.stream_job import StreamJob
 from tests.building import Inbox, post, settings
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -45,6 +48,24 @@ def test_a_ranking_is_cut_to_size_before_its_shuffle(spark, sample_dir, plan_of)
     assert "row_number(), 10, Partial" in plan_of(top_posts(spark, sample_dir))
 
 
+def test_the_marks_of_the_stored_searches_reach_a_scan(spark, sample_dir, plan_of):
+    plan = plan_of(SearchService.from_tables(spark, sample_dir).find(stored_searches(spark, sample_dir)))
+    assert plan.count("FileScan") == 2 and plan.count("GreaterThan(id,") == 1
+
+
+def test_tf_idf_stays_in_the_jvm(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(phrases, "materialize", lambda rows: rows)
+    assert "Python" not in plan_of(phrases.keywords_tfidf(spark, sample_dir))
+
+
+def test_null_keys_of_a_look_up_are_spread_over_tasks(spark):
+    facts, details = spark.range(8000).selectExpr("id", "nullif(id % 100, id % 100) AS key"), spark.range(9).toDF("key")
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, unaided):
+        sizes = rows_of(look_up(facts, details, ["key"], spread_nulls_by="id").groupBy(F.spark_partition_id()).count())
+    assert max(size for _, size in sizes) < 2000
+
+
 def test_all_searches_share_one_scan_and_need_no_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(search_matches(spark, sample_dir))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan

@@ -105,9 +105,12 @@ def test_conversation_bursts(inbox, folder, odd_dir):
     assert_same(detector.bursts(), defined_rows("conversation_bursts_stream", odd_dir))
 
 
-def test_change_feed(inbox, folder, odd_dir):
-    feed = feed_with_a_failure(inbox, pieces_in_order(), lambda: ChangeFeed(post_versions(inbox.stream), folder))
-    assert_same(feed.table.read(), defined_rows("silver_change_feed", odd_dir))
+@pytest.mark.parametrize("pieces", [pieces_in_order(), shuffled_pieces()], ids=["in order", "shuffled"])
+def test_change_feed(inbox, folder, odd_dir, pieces):
+    feed = feed_with_a_failure(inbox, pieces, lambda: ChangeFeed(post_versions(inbox.stream), folder))
+    assert_same(feed.table.read().drop("precedence"), defined_rows("silver_change_feed", odd_dir))
+    appended, _ = feed.table.changes_after(0, 2**40)
+    assert (appended.count() == feed.table.read().count()) == (pieces == pieces_in_order())
     assert feed.table.changes().isStreaming
 
 
@@ -118,24 +121,21 @@ def test_author_pairing_with_streams_at_different_paces(spark, inbox, folder, od
         inbox.deliver(*posts)
         pages.deliver(*includes)
         with failing_to_publish("/waiting/versions"):
-            AuthorPairing(inbox.stream, pages.stream, folder).catch_up()
-        pairing = AuthorPairing(inbox.stream, pages.stream, folder)
+            AuthorPairing.from_tables(spark, folder, f"{folder}/pairs").catch_up()
+        pairing = AuthorPairing.from_tables(spark, folder, f"{folder}/pairs")
         pairing.catch_up()
 
     assert min(rows_of(pairing.waiting.read().select("landed_at")))[0] > at(days=36)
-    pairing.close()
-    pairing.close()
-    assert_same(pairing.table.read(), defined_rows("includes_join_stream", odd_dir))
+    assert_same(pairing.pairs(), defined_rows("includes_join_stream", odd_dir))
 
 
-def test_hourly_popularity_counts_a_post_once_and_forgets_closed_hours(inbox, folder):
+def test_hourly_popularity_counts_a_post_once_and_touches_only_the_hours_that_change(inbox, folder):
     def run():
         landings = FirstLandings(post_versions(inbox.stream), f"{folder}/landings")
         landings.catch_up()
         hourly = HourlyPopularity(landings, f"{folder}/hourly")
-        query = hourly.start()
-        query.awaitTermination()
-        return landings, hourly, query.lastProgress["stateOperators"][0]["numRowsTotal"]
+        hourly.catch_up()
+        return landings, hourly, hourly.table.written(hourly.table.version).count()
 
     inbox.deliver(post(1, likes=1), post(2, created_at=at(days=900)), post(3, created_at=None))
     run()
@@ -144,9 +144,9 @@ def test_hourly_popularity_counts_a_post_once_and_forgets_closed_hours(inbox, fo
     inbox.deliver(post(5, landed_at=past_it), post(6, created_at=at(days=9), landed_at=at(days=9)))
     with failing_to_publish("/hourly/table/versions"):
         run()
-    landings, hourly, open_hours = run()
+    landings, hourly, touched_hours = run()
 
     hours = sorted(rows_of(hourly.table.read().select("window_start", "posts", "likes")))
     assert hours == [(at(), 2, 3), (at(days=9), 1, 0), (at(days=900), 1, 0)]
     assert rows_of(landings.set_aside.read().select("id")) == [("3",), ("5",)]
-    assert open_hours == 2
+    assert touched_hours == 2

@@ -2,16 +2,20 @@
 
 import random
 from functools import partial
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from buzzloom.session import together
 from buzzloom.storage import table as table_module
+from buzzloom.storage.files import Files
 from buzzloom.storage.merge import add_to_totals, insert_new, upsert_latest
 from buzzloom.storage.table import SIGN, Batch, KeyedTable, Table, open_table
 from buzzloom.storage.workspace import materialize, shared_root
-from tests.building import failing_to_publish, frame
+from buzzloom.streaming.stream_job import Follower
+from tests.building import failing_to_publish, frame, settings
 from tests.comparing import rows_of
 
 PAIRS = "key BIGINT, value BIGINT"
@@ -94,6 +98,34 @@ def test_compaction_and_pruned_lookups_change_no_rows(keyed, pairs, monkeypatch)
     assert len({path.rpartition("/")[0] for path in keyed.read().inputFiles()}) <= 3
 
 
+def test_a_follower_reads_a_bounded_number_of_new_writes_and_no_old_one(spark, folder, pairs, monkeypatch):
+    class Copy(Follower):
+        table = Table(spark, f"{folder}/copy", PAIRS, "Copied pairs")
+
+        def process(self, changes, batch):
+            opened.append(sorted({int(path.split("/")[-2]) for path in changes.inputFiles()}))
+            self.table.append(changes, batch)
+
+    monkeypatch.setattr(table_module, "MAX_FOLLOWED_VERSIONS", 2)
+    source, opened = Table(spark, f"{folder}/source", PAIRS, "Pairs"), []
+    for key in range(5):
+        source.append(pairs((key, 0)))
+    Copy(source, folder).catch_up()
+    source.append(pairs((5, 0)))
+    monkeypatch.setattr(Files, "names", lambda files, listed: pytest.fail(f"{listed} was listed"))
+    Copy(source, folder).catch_up()
+    assert opened == [[1, 2], [3, 4], [5], [6]]
+    assert rows_of(Copy.table.read()) == rows_of(source.read())
+
+
+def test_the_files_of_a_large_write_hold_separate_ranges(spark, keyed, monkeypatch):
+    monkeypatch.setattr(table_module, "PRUNE_FROM_BYTES", 0)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = keyed.put(spark.range(8000).selectExpr("id AS key", "id AS value").repartition(5))
+    spans = sorted(row[1:] for row in stored.groupBy(F.input_file_name()).agg(F.min("key"), F.max("key")).collect())
+    assert len(spans) > 1 and all(earlier[1] < later[0] for earlier, later in pairwise(spans))
+
+
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
