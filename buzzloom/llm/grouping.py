@@ -44,7 +44,9 @@ def repeated_features(texts: DataFrame, extract: Extract, columns: str) -> DataF
             surplus[surplus] = pd.Series(hashes[surplus]).duplicated()
             yield from table.append_column("salt", pa.array(table["key"].to_numpy(), mask=~surplus)).to_batches()
 
-    found = texts.select("key", "text").mapInArrow(features, f"key BIGINT, hash BIGINT, {columns}, salt BIGINT")
+    # A task that is run again, after its executor was lost, must cut the same batches and so salt the same rows.
+    ordered = texts.select("key", "text").sortWithinPartitions("key")
+    found = ordered.mapInArrow(features, f"key BIGINT, hash BIGINT, {columns}, salt BIGINT")
     counted = found.withColumn("seen", F.count("*").over(Window.partitionBy("hash", "salt")))
     return stage(counted.where("seen > 1 OR salt IS NOT NULL").drop("seen", "salt"))
 
