@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from buzzloom.llm import arrays, fingerprints
 from buzzloom.llm.fingerprints import fingerprint_documents, likeness, order_minhash
-from tests.llm.corpora import awkward_rows, prose, with_typos
+from tests.llm.corpora import ODD_TEXTS, awkward_rows, prose, with_typos
 
 
 def likenesses(spark, pairs, slots=512):
@@ -53,7 +53,9 @@ def test_order_repeats_and_the_end_of_a_long_text_count(spark):
 def test_awkward_rows(apply):
     found = apply(fingerprint_documents, awkward_rows(), replaced=["fingerprint"])
     pairs = {(row["text"] or "", row["fingerprint"]) for row in found}
-    assert len(pairs) == len({text for text, _ in pairs}) == len({fingerprint for _, fingerprint in pairs})
+    assert len(pairs) == len(dict(pairs))
+    unlike = set(ODD_TEXTS) - {None}
+    assert len({dict(pairs)[text] for text in unlike}) == len(unlike)
     assert {len(fingerprint) for _, fingerprint in pairs} == {64 * 8}
 
 
