@@ -5,11 +5,15 @@ nearly the same place (Li et al., "Pass-Join", VLDB 2011). Lines of similar leng
 segments. Each line indexes its own segments, and probes with its few substrings that could be a segment of its own
 class or a shorter one. Only hashes are shuffled for that. The lines that meet are then fetched, equal ones are
 reduced to the first, and the rest are verified with a banded edit distance.
+
+A segment that a crowd of distinct lines share, as those from a template do, is split again by a second pigeonhole, on
+the alphabet. What is still a crowd after that is compared in tiles.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +101,7 @@ def _layout(rule: LineRule, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, .
     allowed = rule.edits(classes * rule.segment_chars)
     for edits in range(rule.max_edits + 1):
         line, own, length_class = (values[allowed == edits] for values in (lines, is_own, classes))
-        size = length_class * rule.segment_chars // (edits + 1)
+        size = length_class * rule.segment_chars // (edits + 1) if edits else lengths[line]
         for segment in range(edits + 1):
             outside = min(segment, edits - segment)
             offset = segment * size if segment == outside else lengths[line] - (outside + 1) * size
@@ -107,40 +111,71 @@ def _layout(rule: LineRule, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, .
 
 def _near_repeats(firsts: DataFrame, entries: DataFrame, rule: LineRule) -> DataFrame:
     """The places of the distinct lines that are similar to an earlier one."""
-    entries = stage(entries.join(firsts, _PLACE, "left_semi"))
+    members = stage(_in_buckets(stage(entries.join(firsts, _PLACE, "left_semi"))).join(firsts, _PLACE))
+    is_crowd, whole = F.col("size") > BLOCK_LINES, {"tile": F.lit(0), "settled": F.lit(False)}
+    tasks, repeats = [members.where(~is_crowd).withColumns(whole)], []
+
+    if not (crowds := members.where(is_crowd).drop("size", "first")).isEmpty():
+        projected = crowds.withColumn("projection", F.explode(_projections("content", rule)))
+        refined = stage(_in_buckets(stage(projected.withColumn("hash", F.xxhash64("hash", "projection")))))
+        crowds = stage(_settle(refined.where(is_crowd), rule))
+        blocks = crowds.groupBy("hash").agg(
+            F.ceil(F.count_if(~F.col("settled")) / BLOCK_LINES).alias("open_blocks"),
+            F.ceil(F.count_if("settled") / BLOCK_LINES).alias("settled_blocks"),
+        )
+        tiling = map(F.col, ("settled", "open_blocks", "settled_blocks"))
+        tasks.append(in_tiles(look_up(crowds, blocks, ["hash"]), F.xxhash64(*_PLACE), *tiling))
+        tasks.append(refined.where(~is_crowd).withColumns(whole))
+        repeats.append(crowds.where("settled").select(*_PLACE))
+
+    columns = ["hash", "tile", *_PLACE, "indexed", "settled", "content"]
+    compared = reduce(DataFrame.union, (task.select(columns) for task in tasks))
+    found = map_groups(compared, ["hash", "tile"], partial(_verify, rule), "key BIGINT, line INT", _BATCH_LINES, _PLACE)
+    return stage(reduce(DataFrame.union, repeats, found))
+
+
+def _in_buckets(entries: DataFrame) -> DataFrame:
+    """The stored entries that meet an indexed one under their `hash`, with that bucket's `size` and `first` place."""
     buckets = entries.groupBy("hash").agg(
-        F.count("*").alias("size"), F.bool_or("indexed").alias("probed"), F.min(F.struct(*_PLACE)).alias("first")
+        F.count("*").alias("size"), F.bool_or("indexed").alias("has_index"), F.min(F.struct(*_PLACE)).alias("first")
     )
-    members = look_up(entries, buckets.where("size > 1 AND probed"), ["hash"], "inner")
-    members = stage(members.join(firsts, _PLACE))
+    return look_up(entries, buckets.where("size > 1 AND has_index").drop("has_index"), ["hash"], "inner")
+
+
+def _projections(content: str, rule: LineRule) -> Column:
+    """Hashes of the line cut down to each of several parts of the alphabet. Similar lines agree in one of them.
+
+    An edit concerns two characters at most, and there is one more part than the edits can touch.
+    """
+    parts = 2 * rule.max_edits + 1
+
+    def project(line: str) -> list[int]:
+        points = np.frombuffer(line.encode("utf-32-le"), np.uint32)
+        return [crc32(points[points % parts == part], part) for part in range(parts)]
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def projections(column: pa.Array) -> pa.Array:
+        return pa.array(map(project, column.to_pylist()), pa.list_(pa.int64()))
+
+    return projections(content)
+
+
+def _settle(crowds: DataFrame, rule: LineRule) -> DataFrame:
+    """Mark the lines that are similar to their crowd's earliest as `settled`. They need not meet each other."""
 
-    # A crowd is first compared with its earliest line. Lines that this settles need not meet each other.
     @F.arrow_udf("boolean")
     def similar(one: pa.Array, other: pa.Array) -> pa.Array:
         return pa.array(map(rule.similar, one.to_pylist(), other.to_pylist()), pa.bool_())
 
-    crowds = members.where(F.col("size") > BLOCK_LINES)
     earliest = crowds.where("struct(key, line) = first").selectExpr("hash", "content AS earliest").distinct()
     settled = F.expr("content != earliest") & similar("content", "earliest")
-    crowds = stage(look_up(crowds, earliest, ["hash"]).withColumn("settled", settled).drop("earliest"))
-    blocks = crowds.groupBy("hash").agg(
-        F.ceil(F.count_if(~F.col("settled")) / BLOCK_LINES).alias("open_blocks"),
-        F.ceil(F.count_if("settled") / BLOCK_LINES).alias("settled_blocks"),
-    )
-    tiling = map(F.col, ("settled", "open_blocks", "settled_blocks"))
-    tiled = in_tiles(look_up(crowds, blocks, ["hash"]), F.xxhash64(*_PLACE), *tiling)
-
-    whole = members.where(F.col("size") <= BLOCK_LINES).withColumns({"tile": F.lit(0), "settled": F.lit(False)})
-    columns = ["hash", "tile", *_PLACE, "indexed", "settled", "content"]
-    compared = whole.select(columns).union(tiled.select(columns))
-    found = map_groups(compared, ["hash", "tile"], partial(_verify, rule), "key BIGINT, line INT", _BATCH_LINES, _PLACE)
-    return stage(found.union(crowds.where("settled").select(*_PLACE)))
+    return look_up(crowds, earliest, ["hash"]).withColumn("settled", settled).drop("earliest")
 
 
 def _verify(rule: LineRule, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The lines with a similar earlier line in their bucket. Each goes through those in order until it finds one."""
-    contents, texts = batch["content"].to_pylist(), arrays.packed(batch["content"])
-    histograms = np.concatenate([_histograms(chunk) for _, chunk in arrays.chunks(arrays.binary_array(texts))])
+    contents = batch["content"].to_pylist()
+    histograms = np.concatenate([_histograms(chunk) for _, chunk in arrays.chunks(batch["content"])])
     lengths = histograms.sum(axis=1)
     indexed, settled = (batch[name].to_numpy(zero_copy_only=False) for name in ("indexed", "settled"))
     place = np.cumsum(arrays.changes(*(batch[name].to_numpy() for name in _PLACE)))
@@ -163,10 +198,8 @@ def _verify(rule: LineRule, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _histograms(texts: arrays.Texts) -> np.ndarray:
     """How many characters of each text fall in each bin, by their first byte."""
-    bins = (arrays.owners(texts.bounds) * _HISTOGRAM_BINS + texts.data % _HISTOGRAM_BINS)[
-        arrays.starts_character(texts.data)
-    ]
-    counts = np.bincount(bins, minlength=(len(texts.bounds) - 1) * _HISTOGRAM_BINS)
+    bins = arrays.owners(texts.bounds) * _HISTOGRAM_BINS + texts.data % _HISTOGRAM_BINS
+    counts = np.bincount(bins[arrays.starts_character(texts.data)], minlength=(len(texts.bounds) - 1) * _HISTOGRAM_BINS)
     return counts.astype(np.int32).reshape(-1, _HISTOGRAM_BINS)
 
 
