@@ -78,7 +78,8 @@ def test_models_that_are_too_large_to_broadcast_keep_the_same_gold_tables(spark,
     load = partial(SilverLoad.from_rows, stream_table(spark, odd_dir, "raw_posts"))
     chain = Chain(spark, folder, load, joined, Encoder(read_table(spark, odd_dir, "word_vectors"), max_bytes=0))
     chain.catch_up()
-    assert_same(chain.predictions.table.read(), served.predictions(chain.silver.posts()))
+    stored = chain.predictions.table.read().drop(*chain.predictions.VERSIONS)
+    assert_same(stored, served.predictions(chain.silver.posts()))
     assert_same(chain.keywords.table.read(), defined_rows("gold_keywords", odd_dir))
 
 
@@ -170,6 +171,7 @@ def test_a_baseline_classifier_counts_repeated_words(spark, folder, max_bytes):
     save_classifiers(frame(spark, "labelled_posts", examples), folder, baseline=True)
     classifier = load_classifiers(spark, folder, ["general"], max_bytes)["general"]
     classifier.register(spark, "baseline_label")
-    texts = frame(spark, "text STRING", [("ice kiln",), ("kiln kiln kiln ice",)])
-    answers = classifier.classify(texts, F.col("text"), "answer").selectExpr("answer.label", "baseline_label(text)")
-    assert rows_of(answers) == [("cold", "cold"), ("hot", "hot")]
+    texts = frame(spark, "text STRING", [("ice kiln",), ("ice ice kiln",)])
+    answers = classifier.classify(texts, F.col("text"), "answer")
+    from_code_and_sql = answers.selectExpr("text", "answer.label", "baseline_label(TEXT)")
+    assert rows_of(from_code_and_sql) == [("ice ice kiln", "cold", "cold"), ("ice kiln", "hot", "hot")]
