@@ -39,9 +39,7 @@ class RobustCovariance:
         sizes = stage(points.groupBy("group").count().where(F.col("count") >= min_points))
         block = F.pmod("draw", F.ceil(F.col("count") / BLOCK_POINTS))
         blocks = points.distinct().join(broadcast_if_small(sizes), "group").withColumn("block", block)
-        fits = blocks.groupBy("group", "block").applyInArrow(
-            lambda rows: self._fit_block(rows), "group STRING, moments ARRAY<DOUBLE>"
-        )
+        fits = self._fit_blocks(blocks)
         pooled = F.array(*(F.avg(F.col("moments")[at]) for at in range(len(self._terms()))))
         models = stage(self._models(fits.groupBy("group").agg(pooled.alias("moments")), self._support))
 
@@ -85,47 +83,57 @@ class RobustCovariance:
 
     def _models(self, groups: DataFrame, share: float) -> DataFrame:
         """Turn the `moments` of the inner `share` of each group into a `model` of the whole group."""
-        widening = share / chi_square_probability(chi_square_quantile(share, self._size), self._size + 2)
+        size, lower, floor = self._size, self._lower, self._floor
+        widening = share / chi_square_probability(chi_square_quantile(share, size), size + 2)
 
         @F.arrow_udf(_MODEL)
         def model(column: pa.Array) -> pa.Array:
             moments = column.flatten().to_numpy().reshape(len(column), -1)
-            centres, products = moments[:, : self._size], np.zeros((len(column), self._size, self._size))
-            products[:, *self._lower] = products[:, *self._lower[::-1]] = moments[:, self._size :]
-            covariances = widening * (products - centres[:, :, None] * centres[:, None, :]) + self._floor
+            centres, products = moments[:, :size], np.zeros((len(column), size, size))
+            products[:, *lower] = products[:, *lower[::-1]] = moments[:, size:]
+            covariances = widening * (products - centres[:, :, None] * centres[:, None, :]) + floor
             return arrays.struct_array(
                 centre=pa.array(centres.tolist()),
-                whitening=pa.array(np.linalg.inv(np.linalg.cholesky(covariances))[:, *self._lower].tolist()),
+                whitening=pa.array(np.linalg.inv(np.linalg.cholesky(covariances))[:, *lower].tolist()),
                 log_determinant=np.linalg.slogdet(covariances)[1],
             )
 
         return groups.withColumn("model", model("moments")).drop("moments")
 
-    def _fit_block(self, block: pa.Table) -> pa.Table:
-        """Concentrate from two starts, the ball around the median and all points, and take the lesser determinant."""
-        x = block.sort_by("draw")["x"].combine_chunks().flatten().to_numpy().reshape(-1, self._size)
-        size = math.ceil(self._support * len(x))
-        offsets = x - np.median(x, axis=0)
-        spreads = (1.4826 * np.median(np.abs(offsets), axis=0)) ** 2 + self._floor.diagonal()
-        ball = x[np.argsort((offsets**2 / spreads).sum(axis=1), kind="stable")[:size]]
-        inner = min((self._concentrate_block(x, start, size) for start in (ball, x)), key=self._log_determinant)
-        moments = np.concatenate([inner.mean(axis=0), (inner.T @ inner)[self._lower] / len(inner)])
-        return pa.table({"group": block["group"][:1], "moments": [moments]})
-
-    def _concentrate_block(self, x: np.ndarray, inner: np.ndarray, size: int) -> np.ndarray:
+    def _fit_blocks(self, blocks: DataFrame) -> DataFrame:
+        """The `moments` of each block's inner points."""
+        support, lower, floor = self._support, self._lower, self._floor
+
+        def fit_block(block: pa.Table) -> pa.Table:
+            x = block.sort_by("draw")["x"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+            inner = _inner_points(x, math.ceil(support * len(x)), floor)
+            moments = np.concatenate([inner.mean(axis=0), (inner.T @ inner)[lower] / len(inner)])
+            return pa.table({"group": block["group"][:1], "moments": [moments]})
+
+        return blocks.groupBy("group", "block").applyInArrow(fit_block, "group STRING, moments ARRAY<DOUBLE>")
+
+
+def _inner_points(x: np.ndarray, count: int, floor: np.ndarray) -> np.ndarray:
+    """Concentrate from two starts, the ball around the median and all points, and take the lesser determinant."""
+
+    def nearest(distances: np.ndarray) -> np.ndarray:
+        return x[np.sort(np.argsort(distances, kind="stable")[:count])]
+
+    def covariance(inner: np.ndarray) -> np.ndarray:
+        return np.cov(inner.T, bias=True) + floor
+
+    def concentrate(inner: np.ndarray) -> np.ndarray:
         for _ in range(_MAX_STEPS):
             offsets = x - inner.mean(axis=0)
-            distances = (offsets @ np.linalg.inv(self._covariance(inner)) * offsets).sum(axis=1)
-            before, inner = inner, x[np.sort(np.argsort(distances, kind="stable")[:size])]
+            before, inner = inner, nearest((offsets @ np.linalg.inv(covariance(inner)) * offsets).sum(axis=1))
             if np.array_equal(before, inner):
                 break
         return inner
 
-    def _covariance(self, x: np.ndarray) -> np.ndarray:
-        return np.cov(x.T, bias=True) + self._floor
-
-    def _log_determinant(self, x: np.ndarray) -> float:
-        return np.linalg.slogdet(self._covariance(x))[1]
+    from_median = x - np.median(x, axis=0)
+    spreads = (1.4826 * np.median(np.abs(from_median), axis=0)) ** 2 + floor.diagonal()
+    starts = nearest((from_median**2 / spreads).sum(axis=1)), x
+    return min(map(concentrate, starts), key=lambda inner: np.linalg.slogdet(covariance(inner))[1])
 
 
 def chi_square_probability(value: float, freedom: int) -> float:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from buzzloom.llm.corpus import broadcast_if_small, stage, unused_name, with_fields
 from buzzloom.llm.mcd import RobustCovariance, chi_square_quantile
 from buzzloom.llm.text_statistics import text_statistics
+from buzzloom.operators.joins import look_up
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -44,19 +45,18 @@ def judge_documents(measured: DataFrame, significance: float = 1e-6, min_group:
     """
     estimator = RobustCovariance(list(COORDINATES.values()))
     point = F.when(~F.col("base_failed"), F.array(*map(F.expr, COORDINATES)))
-    levels = [_group("lang", "source"), _group("lang"), _group()]
-    points = measured.where("NOT base_failed").select(
-        F.explode(F.array(*levels)).alias("group"), point.alias("x"), F.xxhash64("doc_id", point).alias("draw")
-    )
-    models = broadcast_if_small(estimator.fit(stage(points), min_group))
+    groups = F.array(_group("lang", "source"), _group("lang"), _group()).alias("groups")
+    draw = F.xxhash64("doc_id", point).alias("draw")
+    points = stage(measured.where("NOT base_failed").select(groups, point.alias("x"), draw))
+    models = estimator.fit(points.select(F.explode("groups").alias("group"), "x", "draw"), min_group)
 
-    x, model, group, offered = (unused_name(measured, name) for name in ("_x", "_model", "_group", "_offered"))
-    rows = measured.withColumns({x: point, model: F.lit(None)})
-    for level in levels:
-        rows = rows.join(models.toDF(group, offered), level == F.col(group), "left")
-        rows = rows.withColumn(model, F.coalesce(model, offered)).drop(group, offered)
+    choices = points.select("groups").distinct().selectExpr("groups[0] AS own", "posexplode(groups) AS (level, group)")
+    narrowest = stage(look_up(choices, models, ["group"], "inner").groupBy("own").agg(F.min_by("model", "level")))
+    x, own, model = (unused_name(measured, name) for name in ("_x", "_own", "_model"))
+    rows = measured.withColumns({x: point, own: _group("lang", "source")})
+    rows = rows.join(broadcast_if_small(narrowest.toDF(own, model)), own, "left")
     limit = chi_square_quantile(1 - significance, len(COORDINATES)) ** 0.5
-    rows = rows.withColumn("distance", F.sqrt(estimator.squared_distance(x, model))).drop(x, model)
+    rows = rows.withColumn("distance", F.sqrt(estimator.squared_distance(x, model))).drop(x, own, model)
     return rows.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True)))
 
 
