@@ -12,7 +12,7 @@ from buzzloom.functions.times import ISO_TIMES, utc_day
 from buzzloom.schemas import METRIC_COLUMNS
 from buzzloom.session import together
 from buzzloom.sources.landing import folder_name, query_name_of_file
-from buzzloom.sources.search_service import SearchService, data_pieces, paginate, stored_searches
+from buzzloom.sources.search_service import SearchService, paginate, stored_searches
 from buzzloom.storage.files import Files, staging_folder
 from buzzloom.storage.named_files import write_json_arrays
 from buzzloom.storage.workspace import materialize, new_folder
@@ -62,7 +62,7 @@ class SnapshotExport:
         together(
             self.spark,
             lambda: flat.write.options(**CSV_OPTIONS).partitionBy("_search").csv(f"{staged}/csv"),
-            lambda: write_json(data_pieces(pages, fetch), "data"),
+            lambda: write_json(service.data_pieces(pages, fetch), "data"),
             lambda: write_json(service.includes_pieces(pages, fetch), "includes"),
         )
         for number, search in enumerate(searches, start=1):

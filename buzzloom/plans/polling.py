@@ -19,7 +19,6 @@ from buzzloom.sources.landing import LandingZone
 from buzzloom.sources.search_service import (
     PAGE_SIZE,
     SearchService,
-    data_pieces,
     paginate,
     read_landed_pages,
     search_marks,
@@ -124,7 +123,7 @@ def poll(service: SearchService, landing: LandingZone, searches: Sequence[Search
     pages = paginate(fetched.withColumnsRenamed({"run_id": "file_id", "started_at": "landed_at"}), run)
     together(
         landing.spark,
-        lambda: landing.land(data_pieces(pages, run), "data"),
+        lambda: landing.land(service.data_pieces(pages, run), "data"),
         lambda: landing.land(service.includes_pieces(pages, run), "includes"),
     )
     return run_log.runs.append(log)

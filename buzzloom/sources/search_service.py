@@ -13,9 +13,9 @@ from buzzloom.functions.search import Search
 from buzzloom.functions.times import ISO_TIMES
 from buzzloom.operators.joins import look_up
 from buzzloom.operators.ordered import in_order, next_row, position
-from buzzloom.schemas import INCLUDES, POST, POST_FIELDS
+from buzzloom.schemas import INCLUDES, POST
 from buzzloom.sources.landing import LandingZone
-from buzzloom.sources.tables import read_table
+from buzzloom.sources.tables import read_table, read_whole_table
 
 PAGE_SIZE = 100
 
@@ -33,11 +33,18 @@ class SearchService:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "SearchService":
-        return cls(*(read_table(spark, data_dir, name) for name in ("feed_posts", "feed_users", "feed_places")))
+        side_objects = (read_table(spark, data_dir, name) for name in ("feed_users", "feed_places"))
+        return cls(read_whole_table(spark, data_dir, "feed_posts"), *side_objects)
 
     def find(self, searches: Sequence[Search]) -> DataFrame:
         return find_posts(self.posts, searches)
 
+    def data_pieces(self, pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
+        """For each page, by `position`, the `json` of its whole posts, newest first and separated by commas."""
+        post = F.to_json(F.struct(*(f"`{name}`" for name in self.posts.columns if name != "indexed_at")), ISO_TIMES)
+        posts = F.sort_array(F.collect_list(F.struct("position", post.alias("json"))))
+        return _per_page(pages, fetch, F.array_join(posts["json"], ","))
+
     def includes_pieces(self, pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
         """For each page, by `position`, the `json` object of its authors and places."""
         users = self.users.select(F.col("id").alias("author_id"), F.struct("*").alias("user"))
@@ -79,12 +86,6 @@ def paginate(posts: DataFrame, fetch: Sequence[str]) -> DataFrame:
     return numbered.selectExpr(*posts.columns, "position", page_no, "older IS NULL AS is_last")
 
 
-def data_pieces(pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
-    """For each page, by `position`, the `json` of its whole posts, newest first and separated by commas."""
-    posts = F.collect_list(F.struct("position", F.to_json(F.struct(*POST_FIELDS), ISO_TIMES).alias("json")))
-    return _per_page(pages, fetch, F.array_join(F.sort_array(posts)["json"], ","))
-
-
 def read_landed_pages(landing: LandingZone) -> DataFrame:
     """The posts in a poller's files, each with its `page_no` and that page's `user` and `place` for it."""
 

@@ -22,6 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, like: str | None =
     return spark.read.schema(INPUT_TABLES[like or name]).parquet(table_path(data_dir, name))
 
 
+def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its declared fields, followed at every depth by any others that its files have."""
+    stored = spark.read.parquet(table_path(data_dir, name))
+    return read_table(spark, data_dir, name).limit(0).unionByName(stored, allowMissingColumns=True)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its present and future files."""
     path = table_path(data_dir, name)

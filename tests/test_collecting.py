@@ -4,8 +4,10 @@ import json
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from buzzloom.functions.search import Search
-from buzzloom.plans.export import SnapshotExport
+from buzzloom.plans.export import SnapshotExport, daily_snapshot_export
 from buzzloom.plans.monitoring import high_water_marks
 from buzzloom.plans.polling import RunLog, poll
 from buzzloom.sources.landing import LandingZone
@@ -100,6 +102,17 @@ def test_an_export_replaces_its_own_day_only_and_only_when_it_succeeds(spark, fo
     assert landed(revision / "includes")[0][0]["users"] == [{"id": "7", "username": "ada"}]
 
 
+def test_an_export_keeps_fields_and_counts_that_are_not_declared(spark, folder):
+    data = write_tables(f"{folder}/in", feed_users=[], feed_places=[], search_queries=[("kiln", None, None)])
+    more = {"source": F.lit("app"), "public_metrics": F.col("public_metrics").withField("bookmarks", F.lit(7))}
+    frame(spark, "feed_posts", [post(1, likes=3)]).withColumns(more).write.parquet(f"{data}/feed_posts.parquet")
+    exported = daily_snapshot_export(spark, data, f"{folder}/out", day=date(2024, 2, 5))
+    assert rows_of(exported.select("id", "like_count")) == [("1", 3)]
+    header, row = next(Path(folder).glob("out/kiln/20240205/csv/*.csv")).read_text().splitlines()
+    assert header.endswith(",retweet_count,bookmarks") and row.endswith(",7")
+    assert landed(f"{folder}/out/kiln/20240205/data")[0][0]["source"] == "app"
+
+
 def test_the_search_source_serves_pages_newest_first_and_resumes_from_its_mark(spark, folder):
     feed = Inbox(spark, folder, "feed_posts")
     source = SearchSource(spark, folder, [Search("kiln", since_id="9")], fields=["lang"])
