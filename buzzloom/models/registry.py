@@ -29,10 +29,6 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder, self._files = spark, folder, Files(spark, folder)
 
-    @property
-    def newest_version(self) -> int:
-        return max(self._files.numbered(f"{self._folder}/names"), default=0)
-
     def publish(self, examples: DataFrame, names: Sequence[str] = (), baseline: bool = False) -> dict[str, int]:
         """Fit the named label sets, or all that have examples, as the next version. Returns it for each name."""
         chosen = examples.where(F.col("label_set").isin(*names)) if names else examples

@@ -1,6 +1,7 @@
 """Removing the posts that their authors deleted, from the silver table and so from all that follow it."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ class DeletingLoad(SilverLoad):
     ):
         versions = checked_versions(raw_posts, sources, (*columns, _HISTORY))
         super().__init__(versions.drop(_HISTORY), folder, columns)
-        noticed = notices.where(present("id")).selectExpr("id AS noticed_id")
+        noticed = notices.where(present("id")).selectExpr("id AS noticed_id", "landed_at")
         self.stream = versions.unionByName(noticed, allowMissingColumns=True)
 
         def id_table(name: str, comment: str, *keys: str) -> KeyedTable:
@@ -72,18 +73,22 @@ class DeletingLoad(SilverLoad):
 
 
 @job
-def silver_delete_propagation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def silver_delete_propagation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    restart_at: datetime = datetime(2024, 2, 19, tzinfo=UTC),
+) -> DataFrame:
     """Keep the silver table and five tables that follow it free of deleted posts, and list what they hold.
 
     Deletion is final. One row per table, technology and `item`: a thread with its number of rows as `amount`, or for
-    the totals a language, and for the keyword counts a keyword, with its number of posts.
+    the totals a language, and for the keyword counts a keyword, with its number of posts. The job stops once all
+    tables hold what landed before `restart_at`, and resumes with the rest.
     """
     folder = out_dir or new_folder(spark)
     streams = (stream_table(spark, data_dir, name) for name in ("raw_posts", "deletion_notices"))
     load = DeletingLoad(*streams, f"{folder}/silver")
-    examples = read_table(spark, data_dir, "labelled_posts")
-    _, labeller = together(spark, load.catch_up, lambda: ModelRegistry(spark, folder).production(examples))
-
+    labeller = ModelRegistry(spark, folder).production(read_table(spark, data_dir, "labelled_posts"))
     extractor = Encoder(read_table(spark, data_dir, "word_vectors"))
     followers = predictions, keywords, features, totals, counts = (
         PredictionTable(load.silver, f"{folder}/predictions", labeller),
@@ -92,7 +97,8 @@ def silver_delete_propagation(spark: SparkSession, data_dir: str, out_dir: str |
         LiveTotals(load.silver, f"{folder}/totals"),
         KeywordCounts(load.silver, f"{folder}/counts", extractor),
     )
-    together(spark, *(follower.catch_up for follower in followers))
+    for _ in load.catch_up_around(restart_at):
+        together(spark, *(follower.catch_up for follower in followers))
 
     contents = {
         "current_posts": (load.silver, "twitter_query", "pk_id", "1L"),

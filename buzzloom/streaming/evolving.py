@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,16 +78,24 @@ class EvolvingIngest(StreamJob):
 
 
 @job
-def schema_evolution_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def schema_evolution_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    restart_at: datetime = datetime(2024, 2, 19, tzinfo=UTC),
+) -> DataFrame:
     """Ingest the landed files of all folders, keeping every field that appears, without a full refresh.
 
-    Returns each stored post with some fields that no declared schema has, which are null until a file brings them.
+    The files that landed before `restart_at` go first, and a new ingest resumes with the rest. Returns each stored post
+    with some fields that no declared schema has, which are null until a file brings them.
     """
     folder = out_dir or new_folder(spark)
     landing = LandingZone(spark, f"{folder}/landing")
-    landing.restore(read_table(spark, data_dir, "landed_files"))
-    ingest = EvolvingIngest(landing.stream(), f"{folder}/posts")
-    ingest.catch_up()
+    is_early = F.col("landed_at") < restart_at
+    for delivery in (is_early, ~is_early):
+        landing.restore(read_table(spark, data_dir, "landed_files").where(delivery))
+        ingest = EvolvingIngest(landing.stream(), f"{folder}/posts")
+        ingest.catch_up()
     posts = ingest.posts()
 
     def field(path: str, wanted: str) -> Column:
@@ -95,6 +104,7 @@ def schema_evolution_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
             kind = kind.elementType if isinstance(kind, ArrayType) else kind
             if not isinstance(kind, StructType) or key not in kind.names:
                 return F.lit(None).cast(wanted)
+            kind = kind[key].dataType
         return F.try_variant_get(F.to_variant_object(F.array(f"post.{path}")), "$[0]", wanted)
 
     return posts.select(

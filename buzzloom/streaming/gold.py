@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
@@ -13,12 +13,12 @@ from buzzloom.models.registry import PRODUCTION, STAGING, ModelRegistry
 from buzzloom.models.scoring import BY_TECHNOLOGY, KEYWORD_COLUMNS, Labeller, keyword_rows
 from buzzloom.operators.ranking import latest_per_key
 from buzzloom.session import together
-from buzzloom.sources.tables import read_table
+from buzzloom.sources.tables import read_table, stream_table
 from buzzloom.storage.files import Files
 from buzzloom.storage.silver_table import SilverTable
 from buzzloom.storage.table import SIGN, VERSION, Batch, KeyedTable, by_id_range
 from buzzloom.storage.workspace import new_folder
-from buzzloom.streaming.silver import load_silver
+from buzzloom.streaming.silver import SilverLoad, load_silver
 from buzzloom.streaming.stream_job import Follower
 from buzzloom.topics import GENERAL
 
@@ -108,6 +108,18 @@ class PredictionTable(GoldTable):
         return self._derive(posts.join(labels, scored, "left_anti")).unionByName(posts.join(labels, scored))
 
 
+def score_with_published_models(
+    silver: SilverTable, folder: str, registry: ModelRegistry, choice: str | int = PRODUCTION, **exceptions: str | int
+) -> DataFrame:
+    """Bring a prediction table up to date with the classifiers of a stage or version, and offer them to SQL.
+
+    `exceptions` gives single classifiers a stage or version of their own, as in `general=3`.
+    """
+    labeller = registry.labeller(choice, exceptions=exceptions)
+    labeller.register(silver.table.spark)
+    return _caught_up(PredictionTable(silver, folder, labeller))
+
+
 @job
 def gold_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models: str | None = None
@@ -134,27 +146,33 @@ def gold_from_published_models(
     out_dir: str | None = None,
     models: str | None = None,
     stage: str = PRODUCTION,
+    first_until: datetime = datetime(2024, 2, 19, tzinfo=UTC),
+    restart_at: datetime = datetime(2024, 3, 11, tzinfo=UTC),
 ) -> DataFrame:
     """Keep the prediction table with the classifiers that a stage names, and show the versions that were used.
 
-    Given a folder of `models`, it reads no examples. Without one, three generations of baseline classifiers are first
-    published in `out_dir`: Production has the second general one and the first of the others, Staging the newest.
-    The session gains the classifiers as SQL functions.
+    Given a folder of `models`, it reads no examples. Without one, baseline classifiers are published in `out_dir`:
+    Production gets the second general one and the first of the others. The job stops after the posts that landed before
+    `restart_at`, a third version then goes to Staging, and scoring resumes unmoved by it.
     """
     folder = out_dir or new_folder(spark)
-    registry = ModelRegistry(spark, models or folder)
+    registry, names = ModelRegistry(spark, models or folder), BY_TECHNOLOGY.label_sets
 
-    def chosen() -> Labeller:
-        if not models and not registry.stage(STAGING):
-            _publish_generations(registry, read_table(spark, data_dir, "labelled_posts"))
-        return registry.labeller(stage)
+    def publish(wanted: Column) -> dict[str, int]:
+        return registry.publish(read_table(spark, data_dir, "labelled_posts").where(wanted), names, baseline=True)
+
+    if not models and not registry.stage(PRODUCTION):
+        first, second = (publish(F.col("labelled_at") < until) for until in (first_until, restart_at))
+        registry.promote(first | {GENERAL: second[GENERAL]}, PRODUCTION)
 
     columns = ("pk_id", "id", "twitter_query", "lang", "text")
-    silver, labeller = together(spark, lambda: load_silver(spark, data_dir, folder, columns), chosen)
-    labeller.register(spark)
-    return _caught_up(PredictionTable(silver, f"{folder}/predictions", labeller)).select(
-        *columns[:3], "class_general_label", "general_version", "class_openai", "technology_version"
-    )
+    load = SilverLoad.from_rows(stream_table(spark, data_dir, "raw_posts"), f"{folder}/silver", columns=columns)
+    for _ in load.catch_up_around(restart_at):
+        predictions = score_with_published_models(load.silver, f"{folder}/predictions", registry, stage)
+        if not models and not registry.stage(STAGING):
+            registry.promote(publish(F.lit(True)), STAGING)
+    labels = ("class_general_label", "general_version", "class_openai", "technology_version")
+    return predictions.select(*columns[:3], *labels)
 
 
 @job
@@ -181,15 +199,6 @@ def time_features_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return _caught_up(GoldTable.time_features(load_silver(spark, data_dir, folder), f"{folder}/time_features"))
 
 
-def _publish_generations(registry: ModelRegistry, examples: DataFrame) -> None:
-    names, cutoffs = BY_TECHNOLOGY.label_sets, (datetime(2024, 2, 19, tzinfo=UTC), datetime(2024, 3, 11, tzinfo=UTC))
-    generations = [*(examples.where(F.col("labelled_at") < cutoff) for cutoff in cutoffs), examples]
-    for known in generations[registry.newest_version :]:
-        registry.publish(known, names, baseline=True)
-    registry.promote({**dict.fromkeys(names, 1), GENERAL: 2}, PRODUCTION)
-    registry.promote(dict.fromkeys(names, 3), STAGING)
-
-
 def _caught_up(gold: GoldTable) -> DataFrame:
     gold.catch_up()
     return gold.table.read()

@@ -3,8 +3,10 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from buzzloom.session import set_default
@@ -19,8 +21,6 @@ class StreamJob(ABC):
     that harmless, so a job can be stopped at any point and started again on the same folder.
     """
 
-    output_mode = "append"
-
     def __init__(self, stream: DataFrame, folder: str):
         self.spark = stream.sparkSession
         self.stream = stream
@@ -32,19 +32,32 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new input every `interval`, such as '30 seconds'; without one, end when none is left."""
+        return self._start(self.stream, self.folder, interval)
+
+    def catch_up(self) -> None:
+        """Process all input that is there now."""
+        self.start().awaitTermination()
+
+    def catch_up_around(self, restart_at: datetime) -> Iterator[None]:
+        """Catch up with the rows that landed before a time, stop and yield, and then do the same with the rest.
 
+        Each side keeps its own progress, so a rerun with the same time gets the new rows of both.
+        """
+        is_early = F.col("landed_at") < restart_at
+        for side, rows in (("before", is_early), ("from", ~is_early)):
+            progress = f"{self.folder}/{side}_{restart_at.timestamp()}"
+            self._start(self.stream.where(rows), progress, None).awaitTermination()
+            yield
+
+    def _start(self, stream: DataFrame, progress: str, interval: str | None) -> StreamingQuery:
         def process(rows: DataFrame, number: int) -> None:
             # The session is the stream's own copy. A cached batch lives too briefly to be worth compressing.
             set_default(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false")
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.process(rows, Batch(stream_id, number))
 
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(process)
-        return checkpointed(writer, self.folder, interval).start()
-
-    def catch_up(self) -> None:
-        """Process all input that is there now."""
-        self.start().awaitTermination()
+        writer = stream.writeStream.foreachBatch(process)
+        return checkpointed(writer, progress, interval).start()
 
 
 class Follower(ABC):
