@@ -70,7 +70,7 @@ def map_groups(
         for arrived in batches:
             batch = pa.concat_batches([*unfinished, arrived])
             starts = arrays.run_starts(*(batch[key].to_numpy() for key in keys))
-            cuts = starts[arrays.changes(starts // batch_rows)].tolist()
+            cuts = np.union1d(starts[arrays.changes(starts // batch_rows)], starts[-1:]).tolist()
             for start, end in pairwise(cuts):
                 yield from function(batch[start:end])
             unfinished = [batch[cuts[-1] :]]

@@ -1,6 +1,7 @@
 """The metric-space join inside one task (after Jacox and Samet, "Metric space similarity joins", TODS 2008)."""
 
 import numpy as np
+from pyspark.sql import Column
 
 from buzzloom.llm import arrays
 
@@ -56,7 +57,7 @@ class SetSpace:
         return linked
 
 
-def split_pays(squared_sizes, members):
+def split_pays(squared_sizes: float | Column, members: int | Column) -> bool | Column:
     """Whether regions whose sizes have this sum of squares need clearly fewer comparisons than their parent."""
     return squared_sizes < 0.9 * members * members
 
