@@ -4,7 +4,7 @@ They take a DataFrame of documents with an integer `doc_id` and a `text`; some a
 Unless an operator says otherwise:
 
 - A null text counts as an empty one, and a null `lang` or `source` as a value of its own.
-- Texts are processed whole, however long they are.
+- Texts are processed whole, however long they are. A task's memory follows the longest, by up to 100 times its size.
 - Rows that agree in `doc_id` and `text` are one document, and each of them gets that document's result.
 - "Earlier" means a smaller `doc_id`. Null ids come last, and texts that share an id follow their SHA-256.
 - Other columns pass through unchanged, except those that have the name of a result column, which it replaces.

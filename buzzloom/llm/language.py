@@ -18,14 +18,16 @@ from buzzloom.llm import arrays
 from buzzloom.llm.corpus import stage, with_fields
 
 UNDETERMINED = "und"
-# The model has one megabyte for each language, whatever the size of the corpus. This bounds its broadcast.
-MAX_LANGUAGES = 512
+# The model has a megabyte for each language, whatever the size of the corpus. Beyond this bound on its broadcast,
+# more n-grams share a bucket.
+MAX_MODEL_BYTES = 256 << 20
 
 _ORDERS = (1, 2, 3, 4)
 _BUCKET_BITS = 16
 _FEATURES = len(_ORDERS) << _BUCKET_BITS
 # The weight of the uniform distribution in every language's model.
 _SMOOTHING = 0.01
+_LANGUAGES_PER_TASK = 32
 _SPAN_WORDS = 8
 _SPAN_BYTES = 128
 _MAX_STEPS, _TOLERANCE = 50, 1e-3
@@ -42,16 +44,18 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from the `text` and `lang` of all rows that have both. A repeated row counts each time."""
     examples = labelled.where("lang IS NOT NULL AND text != ''").select("lang", "text")
     partial = examples.mapInArrow(_count_ngrams, "lang STRING, feature INT, count BIGINT")
-    totals = partial.groupBy("lang", "feature").agg(F.sum("count").alias("count"))
-    profiles = stage(totals.groupBy("lang").agg(F.collect_list(F.struct("feature", "count")).alias("counts")))
-    if profiles.count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    totals = stage(partial.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
+    full_bytes = totals.select("lang").distinct().count() * _FEATURES * 4
+    folding = min((max(full_bytes - 1, 0) // MAX_MODEL_BYTES).bit_length(), _BUCKET_BITS)
+    bucket = F.shiftright("feature", folding).alias("feature")
+    folded = totals.groupBy("lang", bucket).agg(F.sum("count").alias("count"))
+    profiles = folded.groupBy("lang").agg(F.collect_list(F.struct("feature", "count")).alias("counts"))
 
     table = profiles.toArrow().sort_by("lang")
-    log_probabilities = np.empty((_FEATURES, len(table)), np.float32)
+    log_probabilities = np.empty((_FEATURES >> folding, len(table)), np.float32)
     for column, profile in enumerate(table["counts"]):
         features, counts = (field.to_numpy() for field in profile.values.flatten())
-        by_order = np.bincount(features, counts, _FEATURES).reshape(len(_ORDERS), -1)
+        by_order = np.bincount(features, counts, len(log_probabilities)).reshape(len(_ORDERS), -1)
         shares = by_order / by_order.sum(axis=1, keepdims=True)
         log_probabilities[:, column] = np.log((1 - _SMOOTHING) * shares + _SMOOTHING / shares.shape[1]).ravel()
     return LanguageModel(table["lang"].to_pylist(), log_probabilities)
@@ -100,14 +104,21 @@ def _features(texts: arrays.Texts) -> Iterator[np.ndarray]:
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(_FEATURES, np.int64))
+
+    def handed_on() -> Iterator[pa.RecordBatch]:
+        while counts:
+            lang, counted = counts.popitem()
+            seen = np.flatnonzero(counted).astype(np.int32)
+            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "count": counted[seen]})
+
     for batch in batches:
         labels = batch["lang"].dictionary_encode()
         for number, lang in enumerate(labels.dictionary.to_pylist()):
             for _, texts in arrays.chunks(batch["text"].filter(labels.indices.to_numpy() == number)):
                 counts[lang] += np.bincount(np.concatenate(list(_features(_padded(texts)))), minlength=_FEATURES)
-    for lang, counted in counts.items():
-        seen = np.flatnonzero(counted).astype(np.int32)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "count": counted[seen]})
+            if len(counts) >= _LANGUAGES_PER_TASK:
+                yield from handed_on()
+    yield from handed_on()
 
 
 def _score_spans(texts: arrays.Texts, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +131,8 @@ def _score_spans(texts: arrays.Texts, weights: np.ndarray) -> tuple[np.ndarray,
     parts = -(-np.diff(cuts) // _SPAN_BYTES)
     starts = np.repeat(cuts[:-1], parts) + _SPAN_BYTES * arrays.ranges(0, parts)
 
-    features, ends, scores = list(_features(texts)), np.append(starts[1:], len(texts.data)), []
+    features = [feature // (_FEATURES // len(weights)) for feature in _features(texts)]
+    ends, scores = np.append(starts[1:], len(texts.data)), []
     step = max(1, 4096 // weights.shape[1])
     for first in range(0, len(starts), step):
         block = starts[first : first + step]

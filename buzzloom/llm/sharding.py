@@ -89,15 +89,17 @@ def assign_shards(
     )
 
 
-def write_shards(docs: DataFrame, shards: int, out_dir: str | None = None, map_dir: str | None = None) -> DataFrame:
+def write_shards(
+    docs: DataFrame, shards: int, out_dir: str | None = None, map_dir: str | None = None, slots: int = SLOTS
+) -> DataFrame:
     """Write the rows of `assign_shards` to the new folders `out_dir/shard=N`, and return what was written.
 
     A shard has as many Parquet files as tasks wrote to it. Pass the same `map_dir` from run to run to keep records
-    in their shards.
+    in their shards. A slot is written by one task, so give a new map about one for each gigabyte expected.
     """
     spark = docs.sparkSession
     out_dir = out_dir or new_folder(spark)
-    assigned = assign_shards(docs, shards, SlotMaps(spark, map_dir or new_folder(spark)))
+    assigned = assign_shards(docs, shards, SlotMaps(spark, map_dir or new_folder(spark)), slots)
     assigned.write.partitionBy("shard").parquet(out_dir)
     return spark.read.schema(assigned.schema).parquet(out_dir)
 

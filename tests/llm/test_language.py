@@ -4,6 +4,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from buzzloom.llm import language
 from buzzloom.llm.language import fit_languages, identify_languages
 from buzzloom.llm.queries import language_mixtures
 from tests.llm.corpora import SYLLABLES, awkward_rows, documents, prose
@@ -46,6 +47,15 @@ def test_the_penalty_decides_whether_a_few_words_make_a_language(apply, model):
         assert len(row["languages"]) == languages
 
 
+def test_a_model_keeps_to_its_size_bound(spark, apply, monkeypatch):
+    monkeypatch.setattr(language, "MAX_MODEL_BYTES", 100_000)
+    monkeypatch.setattr(language, "_LANGUAGES_PER_TASK", 2)
+    rows = [(n, prose(n, 100, syllables), lang) for lang, syllables in LANGUAGES.items() for n in range(9)]
+    small = fit_languages(documents(spark, rows))
+    assert small.log_probabilities.nbytes <= 100_000
+    assert all(row["lang_pred"] == row["lang"] for row in apply(partial(identify_languages, model=small), rows))
+
+
 def test_awkward_rows(apply, model):
     assert model.languages == ["aa", "bb", "cc"]
     for row in apply(partial(identify_languages, model=model), [*awkward_rows(), (9, "12 + 3")], replaced=["score"]):
