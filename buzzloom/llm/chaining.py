@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 # What a chain pays for each word between two matches, in either sequence.
@@ -127,9 +127,11 @@ def _gap(earlier: Match, later: Match) -> int:
 
 def _extend(one: list[int], other: list[int], edit_cost: float) -> tuple[int, int, int]:
     """The prefixes with the best score, words of `one` less the cost of edits: their lengths, and those edits."""
-    front, edits = {0: _slide(one, other, 0, 0)}, 0
-    best, best_score = (front[0], front[0], 0), front[0]
-    while front and len(one) - edit_cost * (edits + 1) > best_score:
+    equal = _slide(one, other, 0, 0)
+    front, edits, best, best_score = {0: equal}, 0, (equal, equal, 0), equal
+    # An edit pays only if a run of equal words makes up for it, so nothing is gained beyond the last such run.
+    horizon = equal + _last_shared_run(one[equal:], other[equal:], max(1, int(min(edit_cost, len(one)))))
+    while front and horizon - edit_cost * (edits + 1) > best_score:
         edits += 1
         needed = best_score + edit_cost * (edits - _DROP_EDITS)
         front = {diagonal: reach for diagonal, reach in _advance(one, other, front).items() if reach > needed}
@@ -139,6 +141,16 @@ def _extend(one: list[int], other: list[int], edit_cost: float) -> tuple[int, in
     return best
 
 
+def _last_shared_run(one: list[int], other: list[int], size: int) -> int:
+    """Where the last run of `size` words of `one` ends that `other` has too; 0 if there is none."""
+
+    def runs(words: list[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*[words[at:] for at in range(size)])
+
+    ends = dict(zip(runs(one), count(size)))
+    return max(map(ends.get, ends.keys() & runs(other)), default=0)
+
+
 def _advance(one: list[int], other: list[int], front: dict[int, int]) -> dict[int, int]:
     """How far into `one` each diagonal gets with one more edit."""
     advanced = {}

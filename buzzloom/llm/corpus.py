@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzloom.sources.tables import table_path
-from buzzloom.storage.workspace import materialize
+from buzzloom.storage.files import Files
+from buzzloom.storage.workspace import new_folder
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -15,6 +18,7 @@ DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIG
 MAX_BROADCAST_ROWS = 50_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +58,31 @@ def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame])
 
 def stage(rows: DataFrame) -> DataFrame:
     """Store rows in the shared folder, and have Spark release the shuffles behind them, which nothing reads again."""
-    with _releasing_shuffles(rows.sparkSession):
-        return materialize(rows)
+    spark = rows.sparkSession
+    folder = new_folder(spark)
+    with _releasing_shuffles(spark):
+        rows.write.parquet(folder)
+    _scratch_folders.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def staged(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step `stage` its result, and then delete the tables that it staged on the way."""
+
+    @wraps(step)
+    def run(*arguments) -> DataFrame:
+        made: list[str] = []
+        outer = _scratch_folders.set(made)
+        try:
+            result = stage(step(*arguments))
+        finally:
+            _scratch_folders.reset(outer)
+        _scratch_folders.get([]).append(made.pop())
+        for folder in made:
+            Files(result.sparkSession, folder).discard(folder)
+        return result
+
+    return run
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from buzzloom.llm import arrays
 from buzzloom.llm.chaining import Match, Passage, align_chain, chains
-from buzzloom.llm.corpus import Corpus, stage, with_fields
+from buzzloom.llm.corpus import Corpus, stage, staged, with_fields
 from buzzloom.llm.grouping import map_groups, repeated_features
 from buzzloom.operators.joins import look_up
 from buzzloom.operators.ranking import top_k
@@ -56,16 +56,27 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_identity:
     return corpus.finished(with_fields(rows, _cut(F.col("text"), F.col("passages"))))
 
 
+@staged
 def _find_passages(texts: DataFrame, min_words: int, min_identity: float) -> DataFrame:
-    seeds = stage(_with_holders(repeated_features(texts, _seeds, "at INT"), HOLDERS))
+    seeds = _shared_seeds(texts)
     crowded = F.sort_array(F.collect_list(F.when(F.col("crowded"), F.col("at")))).alias("crowded")
     words = stage(texts.join(seeds.groupBy("key").agg(crowded), "key").select("key", "crowded", _word_codes("text")))
-    long_seeds = words.where("size(crowded) > 0").mapInArrow(
-        partial(_long_seeds, min_words), "key BIGINT, hash BIGINT, at INT"
-    )
-    long_seeds = stage(_with_holders(stage(long_seeds), 1))
+    chained = _fetched_chains(seeds, words, min_words).groupBy("key").agg(F.collect_list("chain").alias("chains"))
+    schema = ", ".join(f"{name} BIGINT" for name in ("key", "source_id", *Passage._fields))
+    return words.drop("crowded").join(chained, "key").mapInArrow(partial(_align, min_words, min_identity), schema)
+
+
+@staged
+def _shared_seeds(texts: DataFrame) -> DataFrame:
+    return _with_holders(repeated_features(texts, _seeds, "at INT"), HOLDERS)
 
-    matches = seeds.union(long_seeds).select("key", "at", F.inline("holders"))
+
+@staged
+def _fetched_chains(seeds: DataFrame, words: DataFrame, min_words: int) -> DataFrame:
+    """Each document's chains, with the `part` of their source that an alignment can reach."""
+    schema = "key BIGINT, hash BIGINT, at INT"
+    long_seeds = stage(words.where("size(crowded) > 0").mapInArrow(partial(_long_seeds, min_words), schema))
+    matches = seeds.union(stage(_with_holders(long_seeds, 1))).select("key", "at", F.inline("holders"))
     schema = "key BIGINT, source BIGINT, anchors ARRAY<INT>"
     chained = stage(map_groups(matches, ["key"], partial(_chain, min_words), schema, _BATCH_MATCHES))
 
@@ -74,10 +85,7 @@ def _find_passages(texts: DataFrame, min_words: int, min_identity: float) -> Dat
     size = F.element_at("anchors", -1) + min_words + SEED_WINDOW - offset
     part = F.substring("words", offset * _WORD.itemsize + 1, size * _WORD.itemsize)
     chain = F.struct("source", "anchors", offset.alias("offset"), part.alias("part")).alias("chain")
-    fetched = stage(words.selectExpr("key AS source", "words").join(chained, "source").select("key", chain))
-    work = words.select("key", "words").join(fetched.groupBy("key").agg(F.collect_list("chain").alias("chains")), "key")
-    schema = ", ".join(f"{name} BIGINT" for name in ("key", "source_id", *Passage._fields))
-    return stage(work.mapInArrow(partial(_align, min_words, min_identity), schema))
+    return words.selectExpr("key AS source", "words").join(chained, "source").select("key", chain)
 
 
 def _word_hashes(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -131,14 +139,21 @@ def _with_holders(seeds: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _chain(max_gap: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _chain(min_words: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The chains of each pair of documents. Seeds in step with each other are first merged into one match."""
     key, at, source, source_at = (batch[name].to_numpy() for name in ("key", "at", "source", "source_at"))
 
     # A lone seed, with no other in reach that has any earlier holder, is a coincidence.
     places, place = np.unique(np.cumsum(arrays.changes(key)) << 32 | at, return_inverse=True)
-    near = np.diff(places, prepend=0, append=2**62) <= max_gap
+    near = np.diff(places, prepend=0, append=2**62) <= min_words
     order = np.flatnonzero((near[1:] | near[:-1])[place])
+
+    # Periodic text matches one place of the source over and over. In a span as long as a passage, the first and the
+    # last such match cover all that those between them do.
+    order = order[np.lexsort([values[order] for values in (at, source_at, source, key)])]
+    opens = arrays.changes(key[order], source[order], source_at[order], at[order] // min_words)
+    order = order[opens | np.roll(opens, -1)]
+
     order = order[np.lexsort([values[order] for values in (at, source_at - at, source, key)])]
     key, at, source, source_at = key[order], at[order], source[order], source_at[order]
 
@@ -150,7 +165,7 @@ def _chain(max_gap: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
     rows = []
     for start, end in pairwise(arrays.run_bounds(key[firsts], source[firsts]).tolist()):
-        for chain in chains(matches[start:end], max_gap):
+        for chain in chains(matches[start:end], max_gap=min_words):
             ends = ((match, step) for match in chain for step in sorted({0, match.reach}))
             anchors = [position + step for match, step in ends for position in (match.target, match.source)]
             rows.append({"key": key[firsts[start]], "source": source[firsts[start]], "anchors": anchors})
@@ -158,21 +173,48 @@ def _chain(max_gap: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _align(min_words: int, min_identity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # An edit spoils two pairs of neighbouring words at most, so the source of a passage has this many of them.
+    min_pairs = int(min_words * (2 * min_identity - 1)) - 1
+    names = ["key", "source_id", *Passage._fields]
     for batch in batches:
-        rows = [
-            (key.as_py(), *found)
-            for key, words, chained in zip(batch["key"], batch["words"], batch["chains"])
-            for found in _align_document(words.as_py(), chained.as_py(), min_words, min_identity)
-        ]
-        names = ["key", "source_id", *Passage._fields]
+        rows = []
+        for key, coded, chained in zip(batch["key"].to_pylist(), batch["words"], batch["chains"]):
+            words = np.frombuffer(coded.as_buffer(), _WORD)
+            promising = _shared_pairs(words, arrays.packed(chained.values.field("part"))) >= min_pairs
+            if promising.any():
+                candidates = chained.values.filter(promising).to_pylist()
+                rows += [(key, *found) for found in _align_document(words, candidates, min_words, min_identity)]
         yield pa.record_batch(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
 
 
-def _align_document(coded: bytes, chained: list[dict], min_words: int, min_identity: float) -> Iterator[tuple]:
-    """The source and the passage of each alignment that covers new words, taking the longest chains first."""
-    words = np.frombuffer(coded, _WORD)
+def _shared_pairs(words: np.ndarray, parts: arrays.Texts) -> np.ndarray:
+    """How many of each part's pairs of neighbouring words the document may have."""
+
+    def pairs(codes: np.ndarray) -> np.ndarray:
+        return (codes + np.uint32(31) * np.roll(codes, -1)) & np.uint32(len(held) - 1)
+
+    held = np.zeros(32 << len(words).bit_length(), bool)
+    held[pairs(words)] = True
+    return arrays.sums(held[pairs(parts.data.view(_WORD))], parts.bounds // _WORD.itemsize)
+
+
+def _align_document(words: np.ndarray, chained: list[dict], min_words: int, min_identity: float) -> Iterator[tuple]:
+    """The source and the passage of each alignment that covers new words.
+
+    Long chains go first. Those inside known passages wait until the end, when most can no longer add anything.
+    """
     covered = np.zeros(len(words), bool)
-    for chain in sorted(chained, key=lambda c: (c["anchors"][0] - c["anchors"][-2], c["source"], c["anchors"])):
+
+    def in_turn() -> Iterator[dict]:
+        waiting = []
+        for chain in sorted(chained, key=lambda c: (c["anchors"][0] - c["anchors"][-2], c["source"], c["anchors"])):
+            if covered[chain["anchors"][0] : chain["anchors"][-2] + 1].all():
+                waiting.append(chain)
+            else:
+                yield chain
+        yield from waiting
+
+    for chain in in_turn():
         positions, offset = chain["anchors"], chain["offset"]
         first = max(positions[0] - min_words, 0)
         reach = slice(first, positions[-2] + min_words + SEED_WINDOW)

@@ -91,6 +91,11 @@ def test_passages_are_found_in_any_order(apply):
     assert words_of(found[1]["text"]) == words_of(prose(3, 60))
 
 
+def test_long_periodic_texts(apply):
+    found = check(apply, ["again " * 60, "again " * 50_000, f"{prose(0, 7)} " * 9, f"{prose(0, 7)} " * 2000])
+    assert [found[number]["n_removed_words"] for number in range(4)] == [0, 50_000, 0, 14_000]
+
+
 def test_awkward_rows(apply):
     found = check(apply, awkward_rows())
     assert found[5]["passages"] == [] and [passage["source_id"] for passage in found[8]["passages"]] == [7]
