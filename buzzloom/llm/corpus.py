@@ -128,7 +128,8 @@ class Corpus:
         """
         found = F.struct(*(column for column in findings.columns if column != "key"))
         packed = findings.select(F.col("key").alias(self.key), found.alias(self._found))
-        return self.rows.join(packed, self.key, "left"), F.col(self._found)
+        # The findings grow with the corpus but are far smaller, so they are hashed and the texts need no sort.
+        return self.rows.join(packed.hint("shuffle_hash"), self.key, "left"), F.col(self._found)
 
     def finished(self, rows: DataFrame) -> DataFrame:
         """The rows without working columns."""

@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzloom.llm import arrays
-from buzzloom.llm.corpus import Corpus, stage
+from buzzloom.llm.corpus import Corpus, stage, staged
 from buzzloom.llm.edit_distance import within_edits
-from buzzloom.llm.grouping import in_tiles, map_groups, repeated_features
+from buzzloom.llm.grouping import in_tiles, map_groups, part_size, repeated_features
 from buzzloom.operators.joins import look_up
 
-# The distinct lines that share a segment are compared in blocks of this many.
+# The distinct lines that share a segment are compared in blocks of at most this many.
 BLOCK_LINES = 2048
 
 _PLACE = ["key", "line"]
@@ -58,18 +58,22 @@ def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataF
     if not 0 <= rule.max_edits < rule.segment_chars:
         raise ValueError("max_edits must be at least 0 and less than segment_chars")
     corpus = Corpus(docs)
-    entries = repeated_features(corpus.texts, partial(_segments, rule), "line INT, indexed BOOLEAN")
+    rows, found = corpus.joined(_repeated_lines(corpus.texts, rule))
+    rows = rows.withColumn("removed_lines", F.coalesce(found["lines"], F.array()))
+    cleaned = {"text": _without_lines("text", "removed_lines"), "n_removed_lines": F.size("removed_lines").cast("long")}
+    return corpus.finished(rows.withColumns(cleaned))
+
 
-    lines = corpus.texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+@staged
+def _repeated_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
+    """The numbers of the `lines` that each `key` loses."""
+    entries = repeated_features(texts, partial(_segments, rule), "line INT, indexed BOOLEAN")
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     suspects = stage(lines.join(entries.select(*_PLACE).distinct(), _PLACE, "left_semi"))
     firsts = stage(suspects.groupBy("content").agg(F.min(F.struct(*_PLACE)).alias("at")).select("at.*", "content"))
     staying = firsts.select(*_PLACE).join(_near_repeats(firsts, entries, rule), _PLACE, "left_anti")
     going = suspects.select(*_PLACE).join(staying, _PLACE, "left_anti")
-
-    rows, found = corpus.joined(stage(going.groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("lines"))))
-    rows = rows.withColumn("removed_lines", F.coalesce(found["lines"], F.array()))
-    cleaned = {"text": _without_lines("text", "removed_lines"), "n_removed_lines": F.size("removed_lines").cast("long")}
-    return corpus.finished(rows.withColumns(cleaned))
+    return going.groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
 def _segments(rule: LineRule, texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
@@ -112,7 +116,8 @@ def _layout(rule: LineRule, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, .
 def _near_repeats(firsts: DataFrame, entries: DataFrame, rule: LineRule) -> DataFrame:
     """The places of the distinct lines that are similar to an earlier one."""
     members = stage(_in_buckets(stage(entries.join(firsts, _PLACE, "left_semi"))).join(firsts, _PLACE))
-    is_crowd, whole = F.col("size") > BLOCK_LINES, {"tile": F.lit(0), "settled": F.lit(False)}
+    block_lines = part_size(members, least=256, most=BLOCK_LINES)
+    is_crowd, whole = F.col("size") > block_lines, {"tile": F.lit(0), "settled": F.lit(False)}
     tasks, repeats = [members.where(~is_crowd).withColumns(whole)], []
 
     if not (crowds := members.where(is_crowd).drop("size", "first")).isEmpty():
@@ -120,8 +125,8 @@ def _near_repeats(firsts: DataFrame, entries: DataFrame, rule: LineRule) -> Data
         refined = stage(_in_buckets(stage(projected.withColumn("hash", F.xxhash64("hash", "projection")))))
         crowds = stage(_settle(refined.where(is_crowd), rule))
         blocks = crowds.groupBy("hash").agg(
-            F.ceil(F.count_if(~F.col("settled")) / BLOCK_LINES).alias("open_blocks"),
-            F.ceil(F.count_if("settled") / BLOCK_LINES).alias("settled_blocks"),
+            F.ceil(F.count_if(~F.col("settled")) / block_lines).alias("open_blocks"),
+            F.ceil(F.count_if("settled") / block_lines).alias("settled_blocks"),
         )
         tiling = map(F.col, ("settled", "open_blocks", "settled_blocks"))
         tasks.append(in_tiles(look_up(crowds, blocks, ["hash"]), F.xxhash64(*_PLACE), *tiling))
