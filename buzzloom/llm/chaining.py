@@ -147,6 +147,8 @@ def _last_shared_run(one: list[int], other: list[int], size: int) -> int:
     def runs(words: list[int]) -> Iterator[tuple[int, ...]]:
         return zip(*[words[at:] for at in range(size)])
 
+    if set(one).isdisjoint(other):
+        return 0
     ends = dict(zip(runs(one), count(size)))
     return max(map(ends.get, ends.keys() & runs(other)), default=0)
 

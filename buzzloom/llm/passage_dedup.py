@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from buzzloom.llm import arrays
 from buzzloom.llm.chaining import Match, Passage, align_chain, chains
-from buzzloom.llm.corpus import Corpus, stage, staged, with_fields
-from buzzloom.llm.grouping import map_groups, repeated_features
+from buzzloom.llm.corpus import Corpus, stage, staged, with_fields, word_count
+from buzzloom.llm.grouping import find_copies, map_groups, repeated_features
 from buzzloom.operators.joins import look_up
 from buzzloom.operators.ranking import top_k
 
@@ -31,6 +31,7 @@ HOLDERS = 4
 
 _WORD = np.dtype("<u4")
 _BATCH_MATCHES = 1 << 16
+_PASSAGE_COLUMNS = ["key", "source_id", *Passage._fields]
 _CHAINS = pa.schema({"key": pa.int64(), "source": pa.int64(), "anchors": pa.list_(pa.int32())})
 
 
@@ -58,17 +59,26 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_identity:
 
 @staged
 def _find_passages(texts: DataFrame, min_words: int, min_identity: float) -> DataFrame:
-    seeds = _shared_seeds(texts)
+    # A copy of a whole text is one passage, and its original offers all that it could offer as a source.
+    copies = find_copies(texts)
+    seeds = _shared_seeds(texts, copies)
     crowded = F.sort_array(F.collect_list(F.when(F.col("crowded"), F.col("at")))).alias("crowded")
-    words = stage(texts.join(seeds.groupBy("key").agg(crowded), "key").select("key", "crowded", _word_codes("text")))
+    wanted = seeds.groupBy("key").agg(crowded).unionByName(copies, allowMissingColumns=True)
+    is_copy = F.isnotnull("original")
+    measured = _word_codes(F.when(~is_copy, F.col("text"))), F.when(is_copy, word_count()).alias("size")
+    fetched = stage(texts.join(wanted.hint("shuffle_hash"), "key").select(*wanted.columns, *measured))
+
+    words = fetched.where(~is_copy).select("key", "crowded", "words")
     chained = _fetched_chains(seeds, words, min_words).groupBy("key").agg(F.collect_list("chain").alias("chains"))
-    schema = ", ".join(f"{name} BIGINT" for name in ("key", "source_id", *Passage._fields))
-    return words.drop("crowded").join(chained, "key").mapInArrow(partial(_align, min_words, min_identity), schema)
+    schema = ", ".join(f"{name} BIGINT" for name in _PASSAGE_COLUMNS)
+    aligned = words.drop("crowded").join(chained, "key").mapInArrow(partial(_align, min_words, min_identity), schema)
+    whole = fetched.where(F.col("size") >= min_words).selectExpr("key", "original", "0", "size", "0", "size", "0")
+    return aligned.union(whole)
 
 
 @staged
-def _shared_seeds(texts: DataFrame) -> DataFrame:
-    return _with_holders(repeated_features(texts, _seeds, "at INT"), HOLDERS)
+def _shared_seeds(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    return _with_holders(stage(repeated_features(texts, _seeds, "at INT").join(copies, "key", "left_anti")), HOLDERS)
 
 
 @staged
@@ -76,7 +86,7 @@ def _fetched_chains(seeds: DataFrame, words: DataFrame, min_words: int) -> DataF
     """Each document's chains, with the `part` of their source that an alignment can reach."""
     schema = "key BIGINT, hash BIGINT, at INT"
     long_seeds = stage(words.where("size(crowded) > 0").mapInArrow(partial(_long_seeds, min_words), schema))
-    matches = seeds.union(stage(_with_holders(long_seeds, 1))).select("key", "at", F.inline("holders"))
+    matches = seeds.union(_with_holders(long_seeds, 1)).select("key", "at", F.inline("holders")).where("source < key")
     schema = "key BIGINT, source BIGINT, anchors ARRAY<INT>"
     chained = stage(map_groups(matches, ["key"], partial(_chain, min_words), schema, _BATCH_MATCHES))
 
@@ -93,7 +103,7 @@ def _word_hashes(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
     return arrays.hash_slices(arrays.lower_case(texts).data, words.starts, words.ends), words.bounds
 
 
-def _word_codes(text: str) -> Column:
+def _word_codes(text: Column) -> Column:
     """The words of a text as four bytes each, which can be sliced by position."""
 
     @F.arrow_udf("binary")
@@ -123,19 +133,21 @@ def _long_seeds(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             owner, at = crowded.value_parent_indices().to_numpy(), crowded.flatten().to_numpy()
             owner, starts, ends = arrays.merge_spans(owner, np.maximum(at - SEED_WINDOW + 1, 0), at + 1)
             ends = np.minimum(ends + SEED_WINDOW + SEED_WORDS - 2, np.diff(bounds)[owner])
-            counts = np.maximum(ends - starts - width + 1, 0)
+            sizes = np.where(ends - starts >= width, ends - starts, 0)
+            stretches = words[arrays.ranges(bounds[owner] + starts, sizes)]
+            runs, run_bounds = arrays.window_starts(arrays.bounds_of(sizes), width)
+            hashes, counts = arrays.hash_windows(stretches, width)[runs].view(np.int64), np.diff(run_bounds)
             owner, at = np.repeat(owner, counts), arrays.ranges(starts, counts)
-            hashes = arrays.hash_windows(words, width)[bounds[owner] + at].view(np.int64)
             yield pa.record_batch({"key": batch["key"][rows].take(owner), "hash": hashes, "at": at.astype(np.int32)})
 
 
 def _with_holders(seeds: DataFrame, count: int) -> DataFrame:
-    """The seeds that two documents share, with those of the first `count` occurrences that are in earlier documents."""
-    shared = seeds.groupBy("hash").agg((F.min("key") < F.max("key")).alias("shared")).where("shared").select("hash")
-    firsts = top_k(seeds, ["hash"], ["key", "at"], count).join(shared, "hash")
-    holders = firsts.groupBy("hash").agg(F.expr("collect_list(struct(key AS source, at AS source_at)) AS firsts"))
-    return look_up(seeds, holders, ["hash"], "inner").selectExpr(
-        "key", "at", "filter(firsts, holder -> holder.source < key) AS holders", f"size(firsts) = {count} AS crowded"
+    """The seeds that two documents share. `holders` are the first `count` occurrences, null in the first document."""
+    shared = seeds.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
+    firsts = top_k(seeds, ["hash"], ["key", "at"], count).join(shared, "hash").groupBy("hash", "first")
+    holders = firsts.agg(F.expr("collect_list(struct(key AS source, at AS source_at)) AS holders"))
+    return look_up(seeds, holders.hint("shuffle_hash"), ["hash"], "inner").selectExpr(
+        "key", "at", "IF(first < key, holders, NULL) AS holders", f"size(holders) = {count} AS crowded"
     )
 
 
@@ -175,57 +187,66 @@ def _chain(min_words: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _align(min_words: int, min_identity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # An edit spoils two pairs of neighbouring words at most, so the source of a passage has this many of them.
     min_pairs = int(min_words * (2 * min_identity - 1)) - 1
-    names = ["key", "source_id", *Passage._fields]
     for batch in batches:
-        rows = []
-        for key, coded, chained in zip(batch["key"].to_pylist(), batch["words"], batch["chains"]):
-            words = np.frombuffer(coded.as_buffer(), _WORD)
-            promising = _shared_pairs(words, arrays.packed(chained.values.field("part"))) >= min_pairs
-            if promising.any():
-                candidates = chained.values.filter(promising).to_pylist()
-                rows += [(key, *found) for found in _align_document(words, candidates, min_words, min_identity)]
-        yield pa.record_batch(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
+        found = []
+        for rows, coded in arrays.chunks(batch["words"]):
+            words, bounds = coded.data.view(_WORD), coded.bounds // _WORD.itemsize
+            keys, listed = batch["key"][rows].to_pylist(), batch["chains"][rows]
+            owner, chained = listed.value_parent_indices().to_numpy(), listed.flatten()
+            promising = _shared_pairs(coded, arrays.packed(chained.field("part")), owner) >= min_pairs
+            owner, candidates = owner[promising], chained.filter(promising).to_pylist()
+            for start, end in pairwise(arrays.run_bounds(owner).tolist()):
+                own = words[bounds[owner[start]] : bounds[owner[start] + 1]]
+                passages = _align_document(own, candidates[start:end], min_words, min_identity)
+                found += [(keys[owner[start]], *passage) for passage in passages]
+        yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T), _PASSAGE_COLUMNS)
 
 
-def _shared_pairs(words: np.ndarray, parts: arrays.Texts) -> np.ndarray:
-    """How many of each part's pairs of neighbouring words the document may have."""
+def _shared_pairs(documents: arrays.Texts, parts: arrays.Texts, owner: np.ndarray) -> np.ndarray:
+    """How many of each part's pairs of neighbouring words the document that is its `owner` may have."""
 
-    def pairs(codes: np.ndarray) -> np.ndarray:
-        return (codes + np.uint32(31) * np.roll(codes, -1)) & np.uint32(len(held) - 1)
+    def pairs(coded: arrays.Texts, document: np.ndarray) -> np.ndarray:
+        codes, salt = coded.data.view(_WORD), np.repeat(document.astype(_WORD), np.diff(coded.bounds) // _WORD.itemsize)
+        return (codes + np.uint32(31) * np.roll(codes, -1) + salt) & np.uint32(len(held) - 1)
 
-    held = np.zeros(32 << len(words).bit_length(), bool)
-    held[pairs(words)] = True
-    return arrays.sums(held[pairs(parts.data.view(_WORD))], parts.bounds // _WORD.itemsize)
+    held = np.zeros(8 << len(documents.data).bit_length(), bool)
+    held[pairs(documents, np.arange(len(documents.bounds) - 1))] = True
+    return arrays.sums(held[pairs(parts, owner)], parts.bounds // _WORD.itemsize)
 
 
 def _align_document(words: np.ndarray, chained: list[dict], min_words: int, min_identity: float) -> Iterator[tuple]:
     """The source and the passage of each alignment that covers new words.
 
-    Long chains go first. Those inside known passages wait until the end, when most can no longer add anything.
+    Long chains go first. One that lies inside known passages waits until the end, and is aligned only if its source
+    goes on to agree with a word beyond them.
     """
-    covered = np.zeros(len(words), bool)
+    covered = bytearray(len(words))
+
+    def leads_out(chain: dict) -> bool:
+        positions, source = chain["anchors"], np.frombuffer(chain["part"], _WORD)
+        exits = (covered.rfind(0, 0, positions[0]), *positions[:2]), (covered.find(0, positions[-2]), *positions[-2:])
+        facing = ((at, at - anchor + source_at - chain["offset"]) for at, anchor, source_at in exits if at >= 0)
+        return any(0 <= source_at < len(source) and words[at] == source[source_at] for at, source_at in facing)
 
     def in_turn() -> Iterator[dict]:
         waiting = []
         for chain in sorted(chained, key=lambda c: (c["anchors"][0] - c["anchors"][-2], c["source"], c["anchors"])):
-            if covered[chain["anchors"][0] : chain["anchors"][-2] + 1].all():
+            if covered.find(0, chain["anchors"][0], chain["anchors"][-2] + 1) < 0:
                 waiting.append(chain)
             else:
                 yield chain
-        yield from waiting
+        yield from filter(leads_out, waiting)
 
     for chain in in_turn():
         positions, offset = chain["anchors"], chain["offset"]
         first = max(positions[0] - min_words, 0)
         reach = slice(first, positions[-2] + min_words + SEED_WINDOW)
-        if covered[reach].all():
-            continue
         anchors = [(at - first, source_at - offset) for at, source_at in zip(positions[::2], positions[1::2])]
         source = np.frombuffer(chain["part"], _WORD).tolist()
         for passage in align_chain(words[reach].tolist(), source, anchors, min_words, min_identity):
             start, end = first + passage.start, first + passage.end
-            if not covered[start:end].all():
-                covered[start:end] = True
+            if covered.find(0, start, end) >= 0:
+                covered[start:end] = b"\1" * (end - start)
                 in_source = (offset + passage.source_start, offset + passage.source_end)
                 yield chain["source"], start, end, *in_source, passage.edits
 
