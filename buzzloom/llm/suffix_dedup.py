@@ -6,13 +6,15 @@ One suffix array of a whole corpus would be many times its size, so it is built
    and neighbouring windows mostly the same one; they form a fragment.
 2. A fragment whose anchor is unique in the corpus holds no repeat. Only the others are shuffled, by anchor.
 3. A task sorts the suffixes of its fragments. A window whose longest previous factor is the whole window goes.
-4. A crowded anchor is salted. The windows that survive in their share meet in a second round, dealt by their content.
+4. A crowded anchor is salted into parts. The windows that survive in their part go through the same steps again with
+   a longer anchor, in the end the whole window.
 
 Hashes only route the windows. Whether two are equal is decided on their bytes.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzloom.llm import arrays
-from buzzloom.llm.corpus import Corpus, stage, with_fields
-from buzzloom.llm.grouping import find_copies, map_groups, repeated_features
+from buzzloom.llm.corpus import Corpus, stage, staged, with_fields
+from buzzloom.llm.grouping import find_copies, map_groups, part_size, repeated_features
 from buzzloom.llm.suffix_array import longest_previous_factors
 from buzzloom.operators.joins import look_up
 
-# An anchor with more fragments than this is split into parts of this size.
+# The most fragments of one anchor that are sorted together.
 PART_FRAGMENTS = 4096
 
 _BATCH_FRAGMENTS = 256
-_FRAGMENTS = "key BIGINT, start INT, windows INT, hash BIGINT, parts BIGINT, part BIGINT, data BINARY"
+_FRAGMENTS = "key BIGINT, start INT, windows INT, hash BIGINT, data BINARY"
 _RESULT = "removed_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, n_removed BIGINT, kept_bytes BINARY"
 
 
@@ -46,46 +48,63 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     corpus = Corpus(docs)
-    texts = corpus.texts.where(F.octet_length("text") >= min_bytes)
+    rows, found = corpus.joined(_removed_spans(corpus.texts.where(F.octet_length("text") >= min_bytes), min_bytes))
+    cut = with_fields(rows, _cut(F.col("text"), found["spans"]))
+    return corpus.finished(cut.withColumn("text", F.when(F.isnotnull("text"), _whole_characters("kept_bytes"))))
 
+
+@staged
+def _removed_spans(texts: DataFrame, width: int) -> DataFrame:
+    """The `spans` of bytes that each `key` loses. They may overlap, and pass the end of the text."""
     # A copy of a whole text goes entirely, and its original holds every string that it could match.
     copies = find_copies(texts).select("key")
-    anchored = repeated_features(texts, partial(_anchors, min_bytes), "start INT, windows INT")
-    repeats = _repeated_windows(texts, stage(anchored.join(copies, "key", "left_anti")), min_bytes)
-
-    spans = repeats.selectExpr("key", "start", f"start + windows + {min_bytes - 1}L AS end")
+    anchored = repeated_features(texts, partial(_anchors, width, 1), "start INT, windows INT")
+    repeats = _repeated_windows(texts, stage(anchored.join(copies, "key", "left_anti")), width)
+    spans = repeats.selectExpr("key", "start", f"start + windows + {width - 1}L AS end")
     spans = spans.union(copies.selectExpr("key", "0", f"{2**62}"))
-    rows, found = corpus.joined(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    cut = with_fields(rows, _cut(F.col("text"), found["spans"]))
-    return corpus.finished(cut.withColumn("text", F.when(F.isnotnull("text"), _whole_characters("kept_bytes"))))
+    return spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def _anchors(width: int, texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
-    """The fragments: runs of windows that choose the same anchor, which is about a third of a window long."""
-    anchor_octets = max(1, width // 24)
-    hashes = arrays.hash_windows(np.ascontiguousarray(arrays.octets(texts.data)), anchor_octets, step=8)
+def _anchors(width: int, level: int, texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """The fragments: runs of windows that choose the same anchor, which is a third of a window for each level."""
+    size = min(max(8, level * (width + 2) // 3), width)
+    loaded = np.ascontiguousarray(arrays.octets(texts.data))
+    hashes = arrays.mix(arrays.hash_windows(loaded, size // 8, step=8) + np.roll(loaded, 8 - size))
     windows, bounds = arrays.window_starts(texts.bounds, width)
-    chosen = arrays.window_minima(hashes, width - 8 * anchor_octets + 1)[windows]
-    runs = arrays.run_bounds(chosen)
-    owner = np.searchsorted(bounds, runs[:-1], "right") - 1
-    places = {"start": (runs[:-1] - bounds[owner]).astype(np.int32), "windows": np.diff(runs).astype(np.int32)}
-    return owner, hashes[chosen[runs[:-1]]], places
+    chosen = arrays.window_minima(hashes, width - size + 1)[windows]
+    firsts = arrays.run_starts(chosen)
+    owner, anchors = np.searchsorted(bounds, firsts, "right") - 1, hashes[chosen[firsts]]
+
+    # Periodic text chooses an equal anchor again and again. After the first, those within a window's length are joined.
+    fresh = arrays.changes(owner, anchors)
+    kept = fresh | np.roll(fresh, 1) | arrays.changes(chosen[firsts] // width)
+    firsts, owner = firsts[kept], owner[kept]
+    places = {"start": firsts - bounds[owner], "windows": np.diff(firsts, append=len(chosen))}
+    return owner, anchors[kept], {name: values.astype(np.int32) for name, values in places.items()}
 
 
 def _repeated_windows(texts: DataFrame, anchored: DataFrame, width: int) -> DataFrame:
     """Runs (`key`, `start`, `windows`) of the windows that also start earlier."""
-    sizes = anchored.groupBy("hash").count().where("count > 1")
-    parts = sizes.select("hash", F.ceil(F.col("count") / PART_FRAGMENTS).alias("parts"))
-    salted = look_up(anchored, parts, ["hash"], "inner").withColumn("part", F.expr("pmod(xxhash64(key, start), parts)"))
-    wanted = salted.groupBy("key").agg(F.expr("collect_list(struct(start, windows, hash, parts, part)) AS wanted"))
-    fragments = texts.join(stage(wanted), "key").mapInArrow(partial(_with_bytes, width), _FRAGMENTS)
+    wanted = _in_parts(anchored).groupBy("key").agg(F.expr("collect_list(struct(start, windows, hash, parts, part))"))
+    fetching = texts.join(stage(wanted.toDF("key", "wanted")), "key")
+    fragments = fetching.mapInArrow(partial(_with_bytes, width), f"{_FRAGMENTS}, parts BIGINT, part BIGINT")
+
+    repeats = []
+    for level in count(1):
+        sort = partial(_sort_fragments, width, level)
+        found = stage(map_groups(fragments, ["hash", "part"], sort, _FRAGMENTS, _BATCH_FRAGMENTS))
+        repeats.append(found.where("hash IS NULL").select("key", "start", "windows"))
+        if (survivors := found.where("hash IS NOT NULL")).isEmpty():
+            return reduce(DataFrame.union, repeats)
+        fragments = _in_parts(survivors)
 
-    def sort_round(rows: DataFrame, function) -> DataFrame:
-        return stage(map_groups(rows, ["hash", "part"], partial(function, width), _FRAGMENTS, _BATCH_FRAGMENTS))
 
-    first = sort_round(fragments, _first_round)
-    second = sort_round(first.where("data IS NOT NULL"), _second_round)
-    return first.where("data IS NULL").union(second).select("key", "start", "windows")
+def _in_parts(fragments: DataFrame) -> DataFrame:
+    """The stored fragments that share their anchor, each in one `part` of its anchor's `parts`."""
+    sizes = fragments.groupBy("hash").count().where("count > 1")
+    limit = part_size(fragments, least=32, most=PART_FRAGMENTS)
+    parts = sizes.select("hash", F.ceil(F.col("count") / limit).alias("parts"))
+    return look_up(fragments, parts, ["hash"], "inner").withColumn("part", F.expr("pmod(xxhash64(key, start), parts)"))
 
 
 def _with_bytes(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,76 +113,41 @@ def _with_bytes(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             owner = batch["wanted"][rows].value_parent_indices().to_numpy()
             wanted = pa.RecordBatch.from_struct_array(batch["wanted"][rows].flatten())
             starts, sizes = texts.bounds[owner] + wanted["start"].to_numpy(), wanted["windows"].to_numpy() + width - 1
-            keyed = wanted.add_column(0, "key", batch["key"][rows].take(owner))
-            yield keyed.append_column("data", _gather(texts.data, starts, sizes))
-
-
-def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return arrays.binary_array(arrays.Texts(data[arrays.ranges(starts, sizes)], arrays.bounds_of(sizes)))
-
-
-def _first_round(width: int, fragments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of repeated windows, without bytes; and the other windows of salted anchors, sent to their parts."""
-    windows = _Windows(fragments, width)
-    repeated = windows.repeated(np.arange(len(windows.starts)))
-    yield windows.runs(np.flatnonzero(repeated))
-    survivors = np.flatnonzero(~repeated & (windows.column("parts") > 1))
-    if len(survivors):
-        yield windows.sent_on(survivors)
-
-
-def _second_round(width: int, fragments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    windows = _Windows(fragments, width)
-    own = np.flatnonzero(windows.content_parts() == windows.column("part"))
-    yield windows.runs(own[windows.repeated(own)])
-
-
-class _Windows:
-    """The windows of a batch of fragments, numbered in the batch's order."""
-
-    def __init__(self, fragments: pa.RecordBatch, width: int):
-        self._fragments, self._width = fragments, width
-        self._data, bounds = arrays.packed(fragments["data"])
-        counts = fragments["windows"].to_numpy()
-        self._fragment, self._offset = arrays.owners(arrays.bounds_of(counts)), arrays.ranges(0, counts)
-        self.starts = bounds[self._fragment] + self._offset
-
-    def column(self, name: str) -> np.ndarray:
-        return self._fragments[name].to_numpy()[self._fragment]
-
-    def repeated(self, chosen: np.ndarray) -> np.ndarray:
-        """Which of the chosen windows equal one of them that comes earlier in the corpus."""
-        ranks = np.lexsort([self._fragments[name].to_numpy() for name in ("start", "key")]).argsort()
-        positions = (ranks[self._fragment] * self._width + self._offset)[chosen]
-        return longest_previous_factors(self._data, self.starts[chosen], positions, self._width, self._width) > 0
-
-    def content_parts(self) -> np.ndarray:
-        """The part of its anchor that each window belongs to by its bytes."""
-        hashes = arrays.hash_windows(arrays.octets(self._data), self._width // 8, step=8)
-        return hashes[self.starts].view(np.int64) % self.column("parts")
-
-    def runs(self, chosen: np.ndarray) -> pa.RecordBatch:
-        """The chosen windows as fragments without bytes."""
-        firsts, counts = self._run_extents(chosen)
-        return self._rows(firsts, counts, np.zeros(len(firsts), np.int64), pa.nulls(len(firsts), pa.binary()))
-
-    def sent_on(self, chosen: np.ndarray) -> pa.RecordBatch:
-        """The chosen windows as fragments, each once for every part that one of its windows belongs to."""
-        firsts, counts = self._run_extents(chosen)
-        routes = np.unique(arrays.owners(arrays.bounds_of(counts)) << 32 | self.content_parts()[chosen])
-        firsts, counts = firsts[routes >> 32], counts[routes >> 32]
-        data = _gather(self._data, self.starts[firsts], counts + self._width - 1)
-        return self._rows(firsts, counts, routes & 0xFFFFFFFF, data)
-
-    def _run_extents(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bounds = arrays.run_bounds(self.starts[chosen] - np.arange(len(chosen)))
-        return chosen[bounds[:-1]], np.diff(bounds)
-
-    def _rows(self, firsts: np.ndarray, counts: np.ndarray, part: np.ndarray, data: pa.Array) -> pa.RecordBatch:
-        source = self._fragments.drop_columns("data").take(self._fragment[firsts])
-        start = (source["start"].to_numpy() + self._offset[firsts]).astype(np.int32)
-        columns = [source["key"], start, counts.astype(np.int32), source["hash"], source["parts"], part, data]
-        return pa.record_batch(columns, self._fragments.schema.names)
+            data = arrays.binary_array(_gather(texts.data, starts, sizes))
+            yield wanted.add_column(0, "key", batch["key"][rows].take(owner)).add_column(4, "data", data)
+
+
+def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> arrays.Texts:
+    return arrays.Texts(data[arrays.ranges(starts, sizes)], arrays.bounds_of(sizes))
+
+
+def _sort_fragments(width: int, level: int, fragments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The runs of repeated windows, without a hash; and the other windows of salted anchors, anchored anew."""
+    key, start, counts, parts = (fragments[name].to_numpy() for name in ("key", "start", "windows", "parts"))
+    data, bounds = arrays.packed(fragments["data"])
+    fragment, offset = arrays.owners(arrays.bounds_of(counts)), arrays.ranges(0, counts)
+    suffixes, positions = bounds[fragment] + offset, np.lexsort([start, key]).argsort()[fragment] << 32 | offset
+    repeated = longest_previous_factors(data, suffixes, positions, width, shortest=width) > 0
+
+    def runs(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        windows = np.flatnonzero(chosen)
+        edges = arrays.run_bounds(suffixes[windows] - np.arange(len(windows)))
+        return windows[edges[:-1]], np.diff(edges)
+
+    def rows(firsts: np.ndarray, sizes: np.ndarray, hashes: pa.Array, content: pa.Array) -> pa.RecordBatch:
+        starts = (start[fragment[firsts]] + offset[firsts]).astype(np.int32)
+        columns = [key[fragment[firsts]], starts, sizes.astype(np.int32), hashes, content]
+        return pa.record_batch(columns, ["key", "start", "windows", "hash", "data"])
+
+    firsts, sizes = runs(repeated)
+    yield rows(firsts, sizes, pa.nulls(len(firsts), pa.int64()), pa.nulls(len(firsts), pa.binary()))
+
+    firsts, sizes = runs(~repeated & (parts[fragment] > 1))
+    if len(firsts):
+        owner, hashes, places = _anchors(width, level + 1, _gather(data, suffixes[firsts], sizes + width - 1))
+        firsts, sizes = firsts[owner] + places["start"], places["windows"]
+        content = arrays.binary_array(_gather(data, suffixes[firsts], sizes + width - 1))
+        yield rows(firsts, sizes, pa.array(hashes.view(np.int64)), content)
 
 
 def _cut(text: Column, spans: Column) -> Column:

@@ -75,6 +75,10 @@ def test_crowded_anchors_give_the_same_result(apply, monkeypatch):
     check(apply, [*rows, "xy" * 400, "x" * 300, "x" * 310], width=40)
 
 
+def test_periodic_texts_keep_one_period(apply):
+    assert check(apply, ["a" * 1_000_000, "b" * 101, "word " * 21]) == {0: 999_999, 1: 100, 2: 100}
+
+
 def test_awkward_rows(apply):
     removed = check(apply, awkward_rows())
     assert removed[5] == 0 and removed[8] >= 900
