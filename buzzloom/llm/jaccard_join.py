@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzloom.llm import arrays
-from buzzloom.llm.corpus import Corpus, broadcast_if_small, stage
+from buzzloom.llm.corpus import Corpus, broadcast_if_small, stage, staged
 from buzzloom.llm.grouping import find_copies, in_tiles, map_groups
 from buzzloom.llm.shingles import Similarity, first_regions
 from buzzloom.llm.voronoi import PIVOTS, SetSpace, least_connected, split_pays
@@ -59,6 +59,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return corpus.finished(corpus.once_each(corpus.rows.join(later, corpus.key, "left_anti")))
 
 
+@staged
 def _classes(texts: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """The `component` of each `key` that has a link, and its number of `links` if they are counted."""
     if similarity.words < 1 or not 0 < similarity.percent <= 100:
@@ -78,11 +79,11 @@ def _classes(texts: DataFrame, similarity: Similarity, count_links: bool) -> Dat
 
     links = forest.groupBy("key").agg(F.sum("links").alias("links"))
     originals = components.toDF("key", "component").join(weights, "key", "full").join(links, "key", "left")
-    originals = originals.selectExpr(
-        "key", "coalesce(component, key) AS component", "coalesce(links, 0) + coalesce(weight, 1) - 1 AS links"
-    )
+    with_copies = "coalesce(links, 0) + coalesce(weight, 1) - 1 AS links"
+    # Stored first, so that the join with the copies is a plain one, whose hot keys Spark can split.
+    originals = stage(originals.selectExpr("key", "coalesce(component, key) AS component", with_copies))
     of_copies = look_up(copies, originals.withColumnRenamed("key", "original"), ["original"])
-    return stage(originals.unionByName(of_copies.drop("original")))
+    return originals.unionByName(of_copies.drop("original"))
 
 
 def _join_regions(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
