@@ -2,7 +2,10 @@
 
 A record's slot is a hash of its id and never changes. A stored map gives each slot its shard. Rebalancing, for new
 data or another number of shards, edits that map and stores it as the next version, so only the records of moved
-slots change their shard. All that leaves the cluster is two numbers for each slot.
+slots change their shard. All that leaves the cluster is a few numbers for each slot.
+
+An id with more rows than several slots hold would unbalance any map, and be written by one task. Its rows are dealt
+over all slots instead.
 """
 
 from typing import NamedTuple
@@ -11,13 +14,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from buzzloom.llm.corpus import text_or_empty
+from buzzloom.llm.corpus import stage, staged, text_or_empty, unused_name
 from buzzloom.storage.files import Files
 from buzzloom.storage.workspace import new_folder
 
 SLOTS = 8192
 # What a record takes beside its text: its id.
 RECORD_OVERHEAD = 8
+# An id is crowded if it has more rows than this, and more than this many average slots.
+CROWD_ROWS, CROWD_SLOTS = 64, 4
+
+# Repeats of a row are numbered in pieces of 4,096.
+_PIECE_BITS = 12
 
 
 class SlotMap(NamedTuple):
@@ -62,18 +70,18 @@ def assign_shards(
 
     The map is first rebalanced until the largest and the smallest shard differ by at most `tolerance` of the mean, as
     far as moving whole slots allows. `slots` counts only for a new map. A null text has no bytes, and a row without
-    an id is hashed by its text. Repeated rows all stay, at consecutive positions.
+    an id is hashed by its text. Repeated rows all stay, at consecutive positions unless their id is crowded.
     """
     current = maps.read()
     slots = len(current.shard_of) if current else slots
     if not 0 < shards <= slots:
         raise ValueError(f"shards must be between 1 and the number of slots, {slots}")
-    identity = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64(F.col("doc_id").cast("long")))
-    slotted = docs.withColumn("virtual_slot", F.pmod(identity, slots).cast("int"))
-
-    slot_bytes, slot_rows = np.zeros((2, slots), np.int64)
-    for slot, size, rows in slotted.groupBy("virtual_slot").agg(F.sum(record_size()), F.count("*")).collect():
-        slot_bytes[slot], slot_rows[slot] = size, rows
+    slotted = docs.withColumn("virtual_slot", F.pmod(_identity(), slots).cast("int"))
+    slot_bytes, slot_rows = _slot_loads(slotted, slots)
+    if identities := _crowded_identities(slotted, slot_rows):
+        crowded = _identity().isin(identities)
+        slotted = slotted.where(~crowded).union(_dealt_over_slots(slotted.where(crowded), slots))
+        slot_bytes, slot_rows = _slot_loads(slotted, slots)
     slot_map = maps.rebalance(slot_bytes, shards, tolerance)
 
     # A shard is its slots in order, so positions are counted within slots, never over a whole shard.
@@ -128,6 +136,41 @@ def balance(shard_of: np.ndarray, slot_bytes: np.ndarray, shards: int, tolerance
     return shard_of
 
 
+def _identity() -> Column:
+    return F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64(F.col("doc_id").cast("long")))
+
+
+def _slot_loads(slotted: DataFrame, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and the rows of each slot."""
+    slot_bytes, slot_rows = np.zeros((2, slots), np.int64)
+    for slot, size, rows in slotted.groupBy("virtual_slot").agg(F.sum(record_size()), F.count("*")).collect():
+        slot_bytes[slot], slot_rows[slot] = size, rows
+    return slot_bytes, slot_rows
+
+
+def _crowded_identities(slotted: DataFrame, slot_rows: np.ndarray) -> list[int]:
+    """The hashes of the crowded ids, which are fewer than the slots. Only overfull slots are searched for them."""
+    limit = max(CROWD_ROWS, int(CROWD_SLOTS * slot_rows.mean()))
+    if not (overfull := np.flatnonzero(slot_rows > limit).tolist()):
+        return []
+    sizes = slotted.where(F.col("virtual_slot").isin(overfull)).select(_identity().alias("identity"))
+    return [row.identity for row in sizes.groupBy("identity").count().where(F.col("count") > limit).collect()]
+
+
+@staged
+def _dealt_over_slots(crowds: DataFrame, slots: int) -> DataFrame:
+    """Choose each row's `virtual_slot` by id and text. Rows that agree in both take the following slots in turn."""
+    record, piece, before = (unused_name(crowds, name) for name in ("_record", "_piece", "_before"))
+    crowds = crowds.withColumn(record, F.xxhash64(_identity(), "text"))
+    stored = stage(crowds.withColumn(piece, F.shiftright(F.monotonically_increasing_id(), _PIECE_BITS)))
+
+    in_earlier_pieces = F.sum("count").over(Window.partitionBy(record).orderBy(piece)) - F.col("count")
+    pieces = stored.groupBy(record, piece).count().select(record, piece, in_earlier_pieces.alias(before))
+    number = F.col(before) + F.row_number().over(Window.partitionBy(record, piece).orderBy(piece)) - 1
+    slot = F.pmod(F.pmod(record, slots) + number, slots).cast("int")
+    return stored.join(pieces, [record, piece]).withColumn("virtual_slot", slot).drop(record, piece, before)
+
+
 def _of_slot(values: list[int]) -> Column:
     """The value of the row's slot. The list enters the plan as one constant."""
     return F.from_json(F.lit(str(values)), "array<bigint>")[F.col("virtual_slot")]

@@ -1,8 +1,9 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from buzzloom.llm.queries import virtual_slot_shards
 from buzzloom.llm.sharding import SlotMaps, assign_shards, balance, write_shards
@@ -54,6 +55,26 @@ def test_the_map_gets_a_version_only_when_it_is_edited(spark, folder):
     assert all(old.shard_of[row.virtual_slot] == row.shard for row in first.values())
 
 
+@pytest.mark.parametrize(
+    "crowd",
+    [[(-1, prose(0, 40))] * 600, [(None, prose(0, 40))] * 600, [(-1, prose(n, 40)) for n in range(600)]],
+    ids=["repeated row", "no id", "shared id"],
+)
+def test_an_id_with_a_third_of_the_rows_is_spread_over_all_shards(spark, apply, crowd):
+    rows = [(n, prose(n, 40)) for n in range(1200)] + crowd
+
+    def places(found):
+        return Counter((row["doc_id"], row["text"], row["shard"], row["position"]) for row in found)
+
+    found = apply(lambda docs: write_shards(docs, 8), rows)
+    assert_gapless(found, "position")
+    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
+    assert max(Counter(row["virtual_slot"] for row in found).values()) < 10
+    loads = np.bincount([row["shard"] for row in found], [len(row["text"].encode()) + 8 for row in found])
+    assert np.ptp(loads) <= 0.01 * loads.mean()
+    assert places(write_shards(documents(spark, rows).repartition(5), 8).collect()) == places(found)
+
+
 def test_awkward_rows(apply):
     found = apply(lambda docs: write_shards(docs, 3), awkward_rows(), replaced=["shard", "position", "virtual_slot"])
     assert_gapless(found, "position")
