@@ -51,9 +51,13 @@ def repeated_features(texts: DataFrame, extract: Extract, columns: str) -> DataF
     return stage(counted.where("seen > 1 OR salt IS NOT NULL").drop("seen", "salt"))
 
 
-def part_size(stored: DataFrame, least: int, most: int) -> int:
-    """How many rows of one group may stay together: a fraction of a task's fair share, within the given limits."""
-    share = stored.count() // int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def part_size(stored: DataFrame, least: int, most: int, weight: str | None = None) -> int:
+    """How much of one group may stay together: a fraction of a task's fair share, within the given limits.
+
+    It is measured in rows, or in the column `weight`.
+    """
+    total = (stored.agg(F.sum(weight)).first()[0] or 0) if weight else stored.count()
+    share = total // int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return min(max(share // 4, least), most)
 
 

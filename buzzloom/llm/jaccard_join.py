@@ -13,21 +13,23 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzloom.llm import arrays
 from buzzloom.llm.corpus import Corpus, broadcast_if_small, stage, staged
-from buzzloom.llm.grouping import find_copies, in_tiles, map_groups
+from buzzloom.llm.grouping import find_copies, in_tiles, map_groups, part_size
 from buzzloom.llm.shingles import Similarity, first_regions
 from buzzloom.llm.voronoi import PIVOTS, SetSpace, least_connected, split_pays
 from buzzloom.operators.graph import connected_components
 from buzzloom.operators.joins import look_up
 from buzzloom.operators.ranking import top_k
 
-# A region or block holds about this much: its texts' bytes, and a thousand more for each.
+# The most that a region or block holds: its texts' bytes, and a thousand more for each. Where that would leave
+# tasks idle, blocks are smaller.
 BLOCK_LOAD = 2 << 20
 
+_LEAST_BLOCK_LOAD = 256 << 10
 _LOAD = "octet_length(text) + 1000"
 # `weight` is the number of documents with the text. `before` lists the earlier regions that also hold it: two
 # documents are counted as a link only in the first region that has both.
@@ -88,18 +90,19 @@ def _classes(texts: DataFrame, similarity: Similarity, count_links: bool) -> Dat
 
 def _join_regions(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """A spanning forest of the links inside the regions, level by level until no region is too large."""
-    tasks, forests = [], []
+    tasks, forests, block_load = [], [], None
     while True:
         members = stage(members)
-        sizes = members.groupBy("region").agg(F.count("*").alias("size"), F.expr(f"sum({_LOAD}) AS load"))
-        large = stage(sizes.where(f"load > {BLOCK_LOAD} AND size > {PIVOTS}"))
-        small = members.join(broadcast_if_small(large), "region", "left_anti")
+        sizes = stage(_sizes(members, "region"))
+        block_load = block_load or part_size(sizes, _LEAST_BLOCK_LOAD, BLOCK_LOAD, weight="load")
+        large = broadcast_if_small(sizes.withColumn("blocks", _blocks("size", "load", block_load)).where("blocks > 1"))
+        small = members.join(large, "region", "left_anti")
         tasks.append(small.selectExpr(*_MEMBER, "0L AS block", "0L AS tile", "true AS diagonal"))
         if large.isEmpty():
             break
 
-        placed = stage(_place(members, broadcast_if_small(large), similarity))
-        placed = placed.join(broadcast_if_small(stage(_judge_splits(placed, large, count_links))), "region")
+        placed = stage(_place(members, large, similarity))
+        placed = placed.join(broadcast_if_small(stage(_judge_splits(placed, large, block_load, count_links))), "region")
         crowds = placed.where("NOT split")
         settled = F.coalesce(F.expr("array_contains(linked_pivots, centre)"), F.lit(False))
         tiled = in_tiles(crowds, F.xxhash64("key"), settled, F.col("open_blocks"), F.col("settled_blocks"))
@@ -118,9 +121,22 @@ def _join_regions(members: DataFrame, similarity: Similarity, count_links: bool)
     return reduce(DataFrame.union, forests, found)
 
 
+def _sizes(members: DataFrame, *keys: str) -> DataFrame:
+    return members.groupBy(*keys).agg(F.count("*").alias("size"), F.expr(f"sum({_LOAD}) AS load"))
+
+
+def _blocks(size: str, load: str, block_load: int) -> Column:
+    """The number of blocks for `size` texts with this `load`.
+
+    Every block is sent the pivots, and each further block is another copy of a crowd. So however long the texts are,
+    a block has as many of its own as there are pivots.
+    """
+    return F.ceil(F.least(F.expr(load) / block_load, F.expr(size) / PIVOTS))
+
+
 def _place(members: DataFrame, large: DataFrame, similarity: Similarity) -> DataFrame:
     """Give the members of large regions their Voronoi `cells` and `linked_pivots`, both as keys of pivots."""
-    sized = members.join(large, "region").withColumn("blocks", F.ceil(F.col("load") / BLOCK_LOAD))
+    sized = members.join(large, "region")
     pivots = top_k(sized, ["region"], [F.xxhash64("region", "key"), "key"], PIVOTS)
     pivots = pivots.selectExpr(*_MEMBER, "explode(sequence(0, blocks - 1)) AS block", "rank")
     blocks = sized.selectExpr(*_MEMBER, "pmod(xxhash64(key), blocks) AS block", f"{PIVOTS + 1} AS rank")
@@ -139,13 +155,14 @@ def _place(members: DataFrame, large: DataFrame, similarity: Similarity) -> Data
     return blocks.union(pivots).groupBy("region", "block").applyInArrow(place_block, schema)
 
 
-def _judge_splits(placed: DataFrame, large: DataFrame, count_links: bool) -> DataFrame:
+def _judge_splits(placed: DataFrame, large: DataFrame, block_load: int, count_links: bool) -> DataFrame:
     """Whether to `split` each large region; if not, its best pivot as `centre` and its numbers of blocks."""
     cells = placed.select("region", F.explode("cells").alias("cell")).groupBy("region", "cell").count()
     work = cells.groupBy("region").agg(F.sum(F.pow("count", 2)).alias("work"))
     linked = placed.where(F.lit(not count_links)).withColumn("pivot", F.explode("linked_pivots"))
-    reached = linked.groupBy("region", "pivot").agg(F.expr(f"sum({_LOAD}) AS reached"))
-    best = reached.groupBy("region").agg(F.max(F.struct("reached", "pivot")).alias("best"))
+    reached = _sizes(linked, "region", "pivot")
+    best = reached.groupBy("region").agg(F.max(F.struct("load", "pivot", "size")).alias("best"))
+    size, load = "coalesce(best.size, 0)", "coalesce(best.load, 0)"
     return (
         large.join(work, "region")
         .join(best, "region", "left")
@@ -153,8 +170,8 @@ def _judge_splits(placed: DataFrame, large: DataFrame, count_links: bool) -> Dat
             "region",
             split_pays(F.col("work"), F.col("size")).alias("split"),
             F.col("best.pivot").alias("centre"),
-            F.expr(f"ceil((load - coalesce(best.reached, 0)) / {BLOCK_LOAD}) AS open_blocks"),
-            F.expr(f"ceil(coalesce(best.reached, 0) / {BLOCK_LOAD}) AS settled_blocks"),
+            _blocks(f"size - {size}", f"load - {load}", block_load).alias("open_blocks"),
+            _blocks(size, load, block_load).alias("settled_blocks"),
         )
     )
 

@@ -11,7 +11,7 @@ from buzzloom.llm.definitions import SHINGLE_COMPONENTS
 from buzzloom.llm.jaccard_join import drop_near_duplicates, similarity_components
 from buzzloom.llm.queries import metric_jaccard_join
 from buzzloom.llm.shingles import Similarity
-from buzzloom.llm.voronoi import SetSpace
+from buzzloom.llm.voronoi import PIVOTS, SetSpace
 from tests.comparing import assert_same
 from tests.llm.corpora import awkward_rows, documents, in_corpus_order, prose, with_word_edits, words_of
 
@@ -87,6 +87,20 @@ def test_a_region_of_unlike_families_is_split_by_its_pivots(spark, monkeypatch):
     assert dict(forest.groupBy("key").sum("links").collect()) == expected
 
 
+def test_texts_longer_than_a_block_are_copied_only_a_few_times(apply, monkeypatch):
+    texts = [with_word_edits(prose(0, 1500), 6 * (n % 5), n) for n in range(24)]
+    map_groups, copies = jaccard_join.map_groups, []
+
+    def counting(rows, *arguments, **options):
+        copies.extend(row["count"] for row in rows.groupBy("region", "key").count().collect())
+        return map_groups(rows, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_LOAD", 2000)
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    check(apply, texts)
+    assert 1 < max(copies) <= len(texts) / PIVOTS
+
+
 def test_another_similarity(apply):
     check(apply, families(), similarity=Similarity(words=3, percent=55))
 
