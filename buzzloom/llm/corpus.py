@@ -56,12 +56,17 @@ def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame])
     return operator(docs.toDF(*names)).select(names).toDF(*docs.columns)
 
 
+def write_table(rows: DataFrame, folder: str) -> None:
+    """Write rows to a new folder, and have Spark release the shuffles behind them, which nothing reads again."""
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared folder, and have Spark release the shuffles behind them, which nothing reads again."""
+    """Store rows in the shared folder and read them back, which cuts their lineage."""
     spark = rows.sparkSession
     folder = new_folder(spark)
-    with _releasing_shuffles(spark):
-        rows.write.parquet(folder)
+    write_table(rows, folder)
     _scratch_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

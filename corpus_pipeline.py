@@ -4,6 +4,10 @@ Each stage takes all the documents that the one before it kept, and its result i
 folder before the next reads it. All but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from buzzloom.llm.line_dedup import remove_repeated_lines
 from buzzloom.llm.mixing import repeat_copies
 from buzzloom.llm.quality import judge_documents, measure_documents
 from buzzloom.llm.queries import plan_source_mix
+from buzzloom.llm.resuming import KeptSteps
+from buzzloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +61,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` table of a folder."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the `documents` table of a folder.
+
+    Given a `work_dir`, they are kept there under their names, and another run on the same files skips those that
+    are finished.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+    kept = KeptSteps(docs, work_dir) if work_dir else None
+    for name, function in STAGES:
+        make = partial(function, spark, docs, sf_dir)
+        docs = kept.result(name, make) if kept else stage(make())
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--save", required=True, help="new Parquet folder for the token ids")
+    parser.add_argument("--work-dir", help="keep the stages here, so that a stopped run can go on")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.data_dir, options.work_dir).write.parquet(options.save)
+
+
+if __name__ == "__main__":
+    main()

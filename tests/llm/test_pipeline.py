@@ -2,6 +2,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -49,6 +50,35 @@ def test_odd_tables_pass_with_their_extra_columns(spark, rows):
     assert all(extras.items() <= row.items() for row in encoded.to_pylist())
 
 
+def test_a_stopped_run_goes_on_and_new_files_start_it_again(spark, folder, monkeypatch):
+    called, broken = [], {"second"}
+
+    def marking(name):
+        def mark(spark, docs, sf_dir):
+            called.append(name)
+            suffix = F.raise_error("made-up failure") if name in broken else F.lit(f" {name}")
+            return docs.withColumn("text", F.concat("text", suffix))
+
+        return name, mark
+
+    def saved_texts(name):
+        corpus_pipeline.main([f"--data-dir={folder}", f"--work-dir={folder}/work", f"--save={folder}/{name}"])
+        return sorted(row.text for row in spark.read.parquet(f"{folder}/{name}").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [marking("first"), marking("second")])
+    documents(spark, ["old"]).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(PySparkException, match="made-up failure"):
+        saved_texts("stopped")
+    broken.clear()
+    assert saved_texts("resumed") == saved_texts("repeated") == ["old first second"]
+    assert called == ["first", "second", "second"]
+
+    documents(spark, [(1, "new")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert saved_texts("grown") == ["new first second", "old first second"]
+    documents(spark, []).write.mode("overwrite").parquet(f"{folder}/documents.parquet")
+    assert saved_texts("emptied") == []
+
+
 def test_the_sample_becomes_token_ids(spark, sample_dir, sample_rows):
     encoded = corpus_pipeline.run(spark, sample_dir)
     assert encoded.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
