@@ -1,16 +1,19 @@
 """Finding and removing passages that repeat, word for word or with edits, what an earlier document says.
 
-1. Seeds are the minimizers among runs of five words, so twelve equal words always share one.
-2. A seed is joined with its holders in earlier documents. If it has a crowd of them it is joined with the first few,
-   and a stretch of nothing but such seeds is seeded again with every run of a passage's length, for which the first
-   holder is as good as any. So no exact repeat is missed, and no seed makes all pairs.
-3. The matches of two documents are chained, with a cost for gaps (`chaining`).
-4. Each chain fetches its part of the earlier document and is aligned with it.
+1. Every run of a few words is a seed. They are so short that a passage begins and ends with one that its source has.
+2. Texts are reduced to the stretches in which shared seeds lie densely enough for a passage. Of equal stretches, the
+   earliest is as good a source as any.
+3. Seeds are joined with their first holder, which settles most of a crowd of copies without making all its pairs.
+   Every seed that still has a word outside the passages is then joined with all its earlier holders.
+4. The stretches that meet, be it in a single seed, are fetched. All their matches are chained, with a cost for gaps
+   (`chaining`), and aligned.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +23,43 @@ from pyspark.sql import functions as F
 from buzzloom.llm import arrays
 from buzzloom.llm.chaining import Match, Passage, align_chain, chains
 from buzzloom.llm.corpus import Corpus, stage, staged, with_fields, word_count
-from buzzloom.llm.grouping import find_copies, map_groups, repeated_features
+from buzzloom.llm.grouping import find_copies, repeated_features
 from buzzloom.operators.joins import look_up
-from buzzloom.operators.ranking import top_k
 
+# Seeds have this many words, or fewer where the identity lets edits lie closer together.
 SEED_WORDS = 5
-SEED_WINDOW = 8
-# A seed with this many occurrences has a crowd.
-HOLDERS = 4
 
 _WORD = np.dtype("<u4")
-_BATCH_MATCHES = 1 << 16
-_PASSAGE_COLUMNS = ["key", "source_id", *Passage._fields]
-_CHAINS = pa.schema({"key": pa.int64(), "source": pa.int64(), "anchors": pa.list_(pa.int32())})
+# A stretch is named by its document and the number of its first word there.
+_STRETCH = ["key", "base"]
+_SOURCE = ["source", "source_base"]
+_PASSAGE_COLUMNS = [*_STRETCH, "source_id", *Passage._fields]
+_PASSAGES = ", ".join(f"{name} BIGINT" for name in _PASSAGE_COLUMNS)
+
+
+class _Rule(NamedTuple):
+    min_words: int
+    min_identity: float
+
+    @property
+    def min_source_words(self) -> int:
+        return int(self.min_words * self.min_identity)
+
+    @property
+    def words_per_edit(self) -> float:
+        return 1 / max(1 - self.min_identity, 1e-6) - 1e-6
+
+    @property
+    def seed_words(self) -> int:
+        """No more than the equal words that must come before the first edit of a passage."""
+        return max(1, min(SEED_WORDS, ceil(self.words_per_edit) - 1))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> DataFrame:
     """Take out of `text` the passages of `min_words` or more that align with an earlier document.
 
     Words are runs between white space, compared with A to Z in lower case. A passage needs at most `1 - min_identity`
-    edits for each of its words. Adds:
+    edits for each of its words, and is not padded to its length with ends that are less alike than that. Adds:
 
     - `passages`: their ranges of words (`start`, `end`), the `source_id`, the ranges there, and the `edits`. A passage
       that lies within others is not listed.
@@ -47,8 +67,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_identity:
 
     A null text stays null. A document does not match itself, and so neither do repeated rows.
     """
-    if min_words < 2 * SEED_WINDOW + SEED_WORDS or not 0 < min_identity <= 1:
-        raise ValueError(f"min_words must be at least {2 * SEED_WINDOW + SEED_WORDS}, and min_identity in (0, 1]")
+    if min_words < SEED_WORDS or not 0 < min_identity <= 1:
+        raise ValueError(f"min_words must be at least {SEED_WORDS}, and min_identity in (0, 1]")
     corpus = Corpus(docs)
     passages = corpus.with_ids(_find_passages(corpus.texts, min_words, min_identity), "source_id")
     passage = F.struct("start", "end", "source_id", "source_start", "source_end", "edits")
@@ -59,43 +79,113 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_identity:
 
 @staged
 def _find_passages(texts: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    rule = _Rule(min_words, min_identity)
     # A copy of a whole text is one passage, and its original offers all that it could offer as a source.
     copies = find_copies(texts)
-    seeds = _shared_seeds(texts, copies)
-    crowded = F.sort_array(F.collect_list(F.when(F.col("crowded"), F.col("at")))).alias("crowded")
-    wanted = seeds.groupBy("key").agg(crowded).unionByName(copies, allowMissingColumns=True)
+    wanted = _dense_spans(texts, copies, rule).unionByName(copies, allowMissingColumns=True)
     is_copy = F.isnotnull("original")
     measured = _word_codes(F.when(~is_copy, F.col("text"))), F.when(is_copy, word_count()).alias("size")
     fetched = stage(texts.join(wanted.hint("shuffle_hash"), "key").select(*wanted.columns, *measured))
 
-    words = fetched.where(~is_copy).select("key", "crowded", "words")
-    chained = _fetched_chains(seeds, words, min_words).groupBy("key").agg(F.collect_list("chain").alias("chains"))
-    schema = ", ".join(f"{name} BIGINT" for name in _PASSAGE_COLUMNS)
-    aligned = words.drop("crowded").join(chained, "key").mapInArrow(partial(_align, min_words, min_identity), schema)
-    whole = fetched.where(F.col("size") >= min_words).selectExpr("key", "original", "0", "size", "0", "size", "0")
-    return aligned.union(whole)
+    targets = stage(_stretches(fetched, "targets"))
+    earliest = _stretches(fetched, "sources").groupBy("words").agg(F.min(F.struct(*_STRETCH)).alias("first"))
+    sources = stage(earliest.select("first.*", "words"))
+
+    found = texts.sparkSession.createDataFrame([], _PASSAGES).limit(0)
+    for all_holders, min_matches in ((False, min_words // 2), (False, 1), (True, 1)):
+        found = _with_more_passages(found, targets, sources, rule, all_holders, min_matches)
+    whole = fetched.where(F.col("size") >= min_words)
+    return found.drop("base").union(whole.selectExpr("key", "original", "0", "size", "0", "size", "0"))
 
 
 @staged
-def _shared_seeds(texts: DataFrame, copies: DataFrame) -> DataFrame:
-    return _with_holders(stage(repeated_features(texts, _seeds, "at INT").join(copies, "key", "left_anti")), HOLDERS)
+def _dense_spans(texts: DataFrame, copies: DataFrame, rule: _Rule) -> DataFrame:
+    """The ranges of words of each `key` that can hold a passage (`targets`), or the source of one (`sources`)."""
+
+    def spans(places: Column, least: int) -> Column:
+        @F.arrow_udf("ARRAY<ARRAY<BIGINT>>")
+        def dense(column: pa.Array) -> pa.Array:
+            found = [_dense(row.values.to_numpy(), least, rule) for row in column]
+            return pa.array(found, pa.list_(pa.list_(pa.int64())))
+
+        return dense(F.sort_array(F.collect_list(places)))
+
+    seeds = repeated_features(texts.join(copies, "key", "left_anti"), partial(_seeds, rule), "at INT")
+    shared = seeds.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
+    places = look_up(seeds, shared.hint("shuffle_hash"), ["hash"], "inner")
+    places = places.selectExpr("key", "at", "first < key AS follows", "key < last AS leads").repartition("key")
+    targets = spans(F.expr("IF(follows, at, NULL)"), rule.min_words).alias("targets")
+    sources = spans(F.expr("IF(leads, at, NULL)"), rule.min_source_words).alias("sources")
+    return stage(places.groupBy("key").agg(targets, sources)).where("size(targets) + size(sources) > 0")
+
+
+def _dense(places: np.ndarray, least: int, rule: _Rule) -> list[list[int]]:
+    """The merged ranges of `least` words or more that, given the shared seeds, may keep the identity from both ends.
+
+    An edit spoils `seed_words` seeds at most, so the missing seeds bound the edits from below. The score counts words
+    less the cost of those edits. An edit can lie up to `slack` words after the start of a seed that it spoils.
+    """
+    size, slack = rule.seed_words, rule.seed_words - 1
+    if not len(places) or places[-1] + size - places[0] < least:
+        return []
+    missing = places - np.arange(len(places))
+    scores, runs = places - missing * (rule.words_per_edit / size), arrays.run_bounds(missing)
+    starts, ends = places[runs[:-1]].tolist(), (places[runs[1:] - 1] + size).tolist()
+    lows, highs = scores[runs[:-1]].tolist(), scores[runs[1:] - 1].tolist()
+
+    spans: list[list[int]] = []
+    for first, start in enumerate(starts):
+        end, peak = start, highs[first]
+        for last in range(first, len(starts)):
+            if lows[last] + slack < lows[first]:
+                break
+            if highs[last] + slack >= peak:
+                end, peak = ends[last], max(peak, highs[last])
+        if end - start >= least:
+            if spans and start <= spans[-1][1]:
+                spans[-1][1] = max(spans[-1][1], end)
+            else:
+                spans.append([start, end])
+            if end == ends[-1]:
+                break
+    return spans
+
+
+def _stretches(fetched: DataFrame, spans: str) -> DataFrame:
+    """The `key`, `base` and `words` of each range in the column `spans`."""
+    words = f"substring(words, span[0] * {_WORD.itemsize} + 1, (span[1] - span[0]) * {_WORD.itemsize})"
+    return fetched.selectExpr("key", f"inline(transform({spans}, span -> struct(span[0] AS base, {words} AS words)))")
 
 
 @staged
-def _fetched_chains(seeds: DataFrame, words: DataFrame, min_words: int) -> DataFrame:
-    """Each document's chains, with the `part` of their source that an alignment can reach."""
-    schema = "key BIGINT, hash BIGINT, at INT"
-    long_seeds = stage(words.where("size(crowded) > 0").mapInArrow(partial(_long_seeds, min_words), schema))
-    matches = seeds.union(_with_holders(long_seeds, 1)).select("key", "at", F.inline("holders")).where("source < key")
-    schema = "key BIGINT, source BIGINT, anchors ARRAY<INT>"
-    chained = stage(map_groups(matches, ["key"], partial(_chain, min_words), schema, _BATCH_MATCHES))
-
-    # `anchors` alternates between positions in the document and in its source.
-    offset = F.greatest(F.col("anchors")[1] - min_words, F.lit(0))
-    size = F.element_at("anchors", -1) + min_words + SEED_WINDOW - offset
-    part = F.substring("words", offset * _WORD.itemsize + 1, size * _WORD.itemsize)
-    chain = F.struct("source", "anchors", offset.alias("offset"), part.alias("part")).alias("chain")
-    return words.selectExpr("key AS source", "words").join(chained, "source").select("key", chain)
+def _with_more_passages(
+    found: DataFrame, targets: DataFrame, sources: DataFrame, rule: _Rule, all_holders: bool, min_matches: int
+) -> DataFrame:
+    """Add the passages through seeds that `found` does not cover, between stretches with `min_matches` of those."""
+    known = found.groupBy(_STRETCH).agg(F.collect_list(F.struct("start", "end")).alias("known"))
+    targets = targets.join(known.hint("shuffle_hash"), _STRETCH, "left")
+    holders = _open_seeds(sources, rule).drop("size").toDF(*_SOURCE, "source_first", "source_last", "hash")
+    if not all_holders:
+        earliest = F.min(F.struct(*_SOURCE, "source_first", "source_last")).alias("earliest")
+        holders = holders.groupBy("hash").agg(earliest).select("earliest.*", "hash")
+    matches = look_up(_open_seeds(targets, rule), holders.hint("merge"), ["hash"], "inner").where("source < key")
+
+    # Only the words of the source are fetched that an alignment through a match can reach, with all edits allowed.
+    drift = F.ceil(F.col("size") / rule.words_per_edit)
+    pairs = matches.groupBy(*_STRETCH, *_SOURCE).agg(
+        F.count("*").alias("matches"),
+        F.greatest(F.min(F.expr("source_first - last") - drift), F.lit(0)).alias("offset"),
+        F.max(F.expr("source_last - first + size") + drift).alias("until"),
+    )
+    part = F.expr(f"substring(words, offset * {_WORD.itemsize} + 1, (until - offset) * {_WORD.itemsize})")
+    partner = F.struct("source", F.expr("source_base + offset AS offset"), "matches", part.alias("part"))
+    fetched = sources.toDF(*_SOURCE, "words").hint("merge").join(pairs.where(F.col("matches") >= min_matches), _SOURCE)
+    partners = fetched.groupBy(_STRETCH).agg(F.collect_list(partner).alias("partners"))
+    added = stage(targets.join(partners.hint("merge"), _STRETCH).mapInArrow(partial(_align, rule), _PASSAGES))
+
+    outer = added.selectExpr("key AS outer_key", "start AS outer_start", "end AS outer_end")
+    within = F.expr("key = outer_key AND outer_start <= start AND end <= outer_end")
+    return found.join(outer.hint("shuffle_hash"), within, "left_anti").union(added)
 
 
 def _word_hashes(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -115,90 +205,62 @@ def _word_codes(text: Column) -> Column:
     return word_codes(text).alias("words")
 
 
-def _seeds(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+def _seeds(rule: _Rule, texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
     words, bounds = _word_hashes(texts)
-    kmers = arrays.hash_windows(words, SEED_WORDS)
-    chosen = arrays.window_minima(kmers, SEED_WINDOW)[arrays.window_starts(bounds, SEED_WINDOW + SEED_WORDS - 1)[0]]
-    chosen = chosen[arrays.changes(chosen)]
-    owner = np.searchsorted(bounds, chosen, "right") - 1
-    return owner, kmers[chosen], {"at": (chosen - bounds[owner]).astype(np.int32)}
-
-
-def _long_seeds(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run of `width` words in which each window has a crowded seed."""
-    for batch in batches:
-        for rows, coded in arrays.chunks(batch["words"]):
-            words, bounds = coded.data.view(_WORD), coded.bounds // _WORD.itemsize
-            crowded = batch["crowded"][rows]
-            owner, at = crowded.value_parent_indices().to_numpy(), crowded.flatten().to_numpy()
-            owner, starts, ends = arrays.merge_spans(owner, np.maximum(at - SEED_WINDOW + 1, 0), at + 1)
-            ends = np.minimum(ends + SEED_WINDOW + SEED_WORDS - 2, np.diff(bounds)[owner])
-            sizes = np.where(ends - starts >= width, ends - starts, 0)
-            stretches = words[arrays.ranges(bounds[owner] + starts, sizes)]
-            runs, run_bounds = arrays.window_starts(arrays.bounds_of(sizes), width)
-            hashes, counts = arrays.hash_windows(stretches, width)[runs].view(np.int64), np.diff(run_bounds)
-            owner, at = np.repeat(owner, counts), arrays.ranges(starts, counts)
-            yield pa.record_batch({"key": batch["key"][rows].take(owner), "hash": hashes, "at": at.astype(np.int32)})
-
-
-def _with_holders(seeds: DataFrame, count: int) -> DataFrame:
-    """The seeds that two documents share. `holders` are the first `count` occurrences, null in the first document."""
-    shared = seeds.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    firsts = top_k(seeds, ["hash"], ["key", "at"], count).join(shared, "hash").groupBy("hash", "first")
-    holders = firsts.agg(F.expr("collect_list(struct(key AS source, at AS source_at)) AS holders"))
-    return look_up(seeds, holders.hint("shuffle_hash"), ["hash"], "inner").selectExpr(
-        "key", "at", "IF(first < key, holders, NULL) AS holders", f"size(holders) = {count} AS crowded"
-    )
-
-
-def _chain(min_words: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The chains of each pair of documents. Seeds in step with each other are first merged into one match."""
-    key, at, source, source_at = (batch[name].to_numpy() for name in ("key", "at", "source", "source_at"))
-
-    # A lone seed, with no other in reach that has any earlier holder, is a coincidence.
-    places, place = np.unique(np.cumsum(arrays.changes(key)) << 32 | at, return_inverse=True)
-    near = np.diff(places, prepend=0, append=2**62) <= min_words
-    order = np.flatnonzero((near[1:] | near[:-1])[place])
-
-    # Periodic text matches one place of the source over and over. In a span as long as a passage, the first and the
-    # last such match cover all that those between them do.
-    order = order[np.lexsort([values[order] for values in (at, source_at, source, key)])]
-    opens = arrays.changes(key[order], source[order], source_at[order], at[order] // min_words)
-    order = order[opens | np.roll(opens, -1)]
-
-    order = order[np.lexsort([values[order] for values in (at, source_at - at, source, key)])]
-    key, at, source, source_at = key[order], at[order], source[order], source_at[order]
-
-    apart = np.diff(at, prepend=0) > SEED_WINDOW
-    runs = arrays.run_bounds(key, source, source_at - at, np.cumsum(apart))
-    firsts, reach = runs[:-1], at[runs[1:] - 1] - at[runs[:-1]]
-    columns = (at[firsts], source_at[firsts], reach, reach + SEED_WORDS)
-    matches = list(map(Match, *(column.tolist() for column in columns)))
-
-    rows = []
-    for start, end in pairwise(arrays.run_bounds(key[firsts], source[firsts]).tolist()):
-        for chain in chains(matches[start:end], max_gap=min_words):
-            ends = ((match, step) for match in chain for step in sorted({0, match.reach}))
-            anchors = [position + step for match, step in ends for position in (match.target, match.source)]
-            rows.append({"key": key[firsts[start]], "source": source[firsts[start]], "anchors": anchors})
-    yield pa.RecordBatch.from_pylist(rows, _CHAINS)
-
-
-def _align(min_words: int, min_identity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    starts, seed_bounds = arrays.window_starts(bounds, rule.seed_words)
+    owner = arrays.owners(seed_bounds)
+    return owner, arrays.hash_windows(words, rule.seed_words)[starts], {"at": (starts - bounds[owner]).astype(np.int32)}
+
+
+def _open_seeds(stretches: DataFrame, rule: _Rule) -> DataFrame:
+    """The distinct seeds not wholly in `known` passages, with their `first` and `last` place among `size` words."""
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, coded in arrays.chunks(batch["words"]):
+                words, bounds = coded.data.view(_WORD), coded.bounds // _WORD.itemsize
+                starts = arrays.window_starts(bounds, rule.seed_words)[0]
+                if "known" in batch.schema.names:
+                    covered = arrays.bounds_of(_covered(batch[rows], bounds))
+                    starts = starts[covered[starts + rule.seed_words] - covered[starts] < rule.seed_words]
+                owner = np.searchsorted(bounds, starts, "right") - 1
+                hashes = arrays.hash_windows(words, rule.seed_words)[starts].view(np.int64)
+                order = np.argsort(hashes, kind="stable")
+                at, runs = (starts - bounds[owner])[order], arrays.run_bounds(hashes[order], owner[order])
+                owner, hashes = owner[order[runs[:-1]]], hashes[order[runs[:-1]]]
+                places = {"size": np.diff(bounds)[owner], "first": at[runs[:-1]], "last": at[runs[1:] - 1]}
+                names = {name: batch[name][rows].take(owner) for name in _STRETCH}
+                yield pa.record_batch({**names, **places, "hash": hashes})
+
+    return stretches.mapInArrow(seeds, "key BIGINT, base BIGINT, size BIGINT, first BIGINT, last BIGINT, hash BIGINT")
+
+
+def _covered(stretches: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+    """Which words of the stretches, laid end to end, lie in their `known` passages."""
+    owner, known = stretches["known"].value_parent_indices().to_numpy(), stretches["known"].flatten()
+    starts, ends = known.field("start").to_numpy(), known.field("end").to_numpy()
+    covered = np.zeros(bounds[-1], bool)
+    covered[arrays.ranges(bounds[owner] + starts - stretches["base"].to_numpy()[owner], ends - starts)] = True
+    return covered
+
+
+def _align(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # An edit spoils two pairs of neighbouring words at most, so the source of a passage has this many of them.
-    min_pairs = int(min_words * (2 * min_identity - 1)) - 1
+    min_pairs = int(rule.min_words * (2 * rule.min_identity - 1)) - 1
     for batch in batches:
         found = []
         for rows, coded in arrays.chunks(batch["words"]):
             words, bounds = coded.data.view(_WORD), coded.bounds // _WORD.itemsize
-            keys, listed = batch["key"][rows].to_pylist(), batch["chains"][rows]
-            owner, chained = listed.value_parent_indices().to_numpy(), listed.flatten()
-            promising = _shared_pairs(coded, arrays.packed(chained.field("part")), owner) >= min_pairs
-            owner, candidates = owner[promising], chained.filter(promising).to_pylist()
+            keys, bases = (batch[name][rows].to_pylist() for name in _STRETCH)
+            covered, listed = _covered(batch[rows], bounds), batch["partners"][rows]
+            owner, partners = listed.value_parent_indices().to_numpy(), listed.flatten()
+            promising = _shared_pairs(coded, arrays.packed(partners.field("part")), owner) >= min_pairs
+            owner, partners = owner[promising], partners.filter(promising)
             for start, end in pairwise(arrays.run_bounds(owner).tolist()):
-                own = words[bounds[owner[start]] : bounds[owner[start] + 1]]
-                passages = _align_document(own, candidates[start:end], min_words, min_identity)
-                found += [(keys[owner[start]], *passage) for passage in passages]
+                row, candidates = owner[start], partners[start:end].to_pylist()
+                own = slice(bounds[row], bounds[row + 1])
+                passages = _align_stretch(words[own], bytearray(covered[own]), bases[row], candidates, rule)
+                found += [(keys[row], bases[row], *passage) for passage in passages]
         yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T), _PASSAGE_COLUMNS)
 
 
@@ -214,41 +276,73 @@ def _shared_pairs(documents: arrays.Texts, parts: arrays.Texts, owner: np.ndarra
     return arrays.sums(held[pairs(parts, owner)], parts.bounds // _WORD.itemsize)
 
 
-def _align_document(words: np.ndarray, chained: list[dict], min_words: int, min_identity: float) -> Iterator[tuple]:
+def _align_stretch(
+    words: np.ndarray, covered: bytearray, base: int, partners: list[dict], rule: _Rule
+) -> Iterator[tuple]:
     """The source and the passage of each alignment that covers new words.
 
-    Long chains go first. One that lies inside known passages waits until the end, and is aligned only if its source
-    goes on to agree with a word beyond them.
+    Sources with many matches go first, and of each the chains that are mostly new. A chain that lies inside known
+    passages is passed over: its extension would have to end in a seed beyond them, which is in a chain of its own.
     """
-    covered = bytearray(len(words))
-
-    def leads_out(chain: dict) -> bool:
-        positions, source = chain["anchors"], np.frombuffer(chain["part"], _WORD)
-        exits = (covered.rfind(0, 0, positions[0]), *positions[:2]), (covered.find(0, positions[-2]), *positions[-2:])
-        facing = ((at, at - anchor + source_at - chain["offset"]) for at, anchor, source_at in exits if at >= 0)
-        return any(0 <= source_at < len(source) and words[at] == source[source_at] for at, source_at in facing)
-
-    def in_turn() -> Iterator[dict]:
-        waiting = []
-        for chain in sorted(chained, key=lambda c: (c["anchors"][0] - c["anchors"][-2], c["source"], c["anchors"])):
-            if covered.find(0, chain["anchors"][0], chain["anchors"][-2] + 1) < 0:
-                waiting.append(chain)
-            else:
-                yield chain
-        yield from filter(leads_out, waiting)
-
-    for chain in in_turn():
-        positions, offset = chain["anchors"], chain["offset"]
-        first = max(positions[0] - min_words, 0)
-        reach = slice(first, positions[-2] + min_words + SEED_WINDOW)
-        anchors = [(at - first, source_at - offset) for at, source_at in zip(positions[::2], positions[1::2])]
-        source = np.frombuffer(chain["part"], _WORD).tolist()
-        for passage in align_chain(words[reach].tolist(), source, anchors, min_words, min_identity):
-            start, end = first + passage.start, first + passage.end
-            if covered.find(0, start, end) >= 0:
-                covered[start:end] = b"\1" * (end - start)
-                in_source = (offset + passage.source_start, offset + passage.source_end)
-                yield chain["source"], start, end, *in_source, passage.edits
+    own, seeds = words.tolist(), _seed_hashes(words, rule)
+    distinct, numbers = np.unique(seeds, return_inverse=True)
+    for partner in sorted(partners, key=lambda one: (-one["matches"], one["source"], one["offset"])):
+        if covered.find(0) < 0:
+            return
+        part, offset = np.frombuffer(partner["part"], _WORD), partner["offset"]
+        source_seeds = _seed_hashes(part, rule)
+        source_numbers = np.searchsorted(distinct, source_seeds) % len(distinct)
+        is_shared, held = distinct[source_numbers] == source_seeds, np.zeros(len(distinct), bool)
+        held[source_numbers[is_shared]] = True
+        spans = _dense(np.flatnonzero(held[numbers]), rule.min_words, rule)
+        spans = [span for span in spans if covered.find(0, *span) >= 0]
+        if not spans or not _dense(np.flatnonzero(is_shared), rule.min_source_words, rule):
+            continue
+        source, source_numbers = part.tolist(), np.where(is_shared, source_numbers, len(distinct))
+        matches = [match for span in spans for match in _maximal_matches(numbers, source_numbers, *span, rule)]
+        chained = [_anchors(chain, rule) for chain in chains(matches, rule.min_words)]
+        for new_share, anchors in product((0.5, 0), chained):
+            first, last = anchors[0][0], anchors[-1][0]
+            if covered.count(0, first, last + 1) <= new_share * (last - first):
+                continue
+            for start, end, source_start, source_end, edits in align_chain(own, source, anchors, *rule):
+                if covered.find(0, start, end) >= 0:
+                    covered[start:end] = b"\1" * (end - start)
+                    yield partner["source"], base + start, base + end, offset + source_start, offset + source_end, edits
+
+
+def _seed_hashes(words: np.ndarray, rule: _Rule) -> np.ndarray:
+    return arrays.hash_windows(words, rule.seed_words)[: len(words) - rule.seed_words + 1]
+
+
+def _maximal_matches(target: np.ndarray, source: np.ndarray, start: int, end: int, rule: _Rule) -> Iterator[Match]:
+    """The longest runs of numbered seeds that the target shares with the source, in its words `start` to `end`.
+
+    Only the ends of the runs are paired, so periodic text makes one match for each diagonal, not all pairs.
+    """
+
+    def openings(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of equal seeds that follow different ones."""
+        wanted, offered = one << 32 | np.append(0, one[:-1] + 2), other << 32 | np.append(1, other[:-1] + 2)
+        order = np.argsort(offered)
+        lows = np.searchsorted(offered[order], np.concatenate([one << 32, wanted + 1]))
+        counts = np.searchsorted(offered[order], np.concatenate([wanted, (one + 1) << 32])) - lows
+        return np.repeat(np.arange(len(lows)) % len(one), counts), order[arrays.ranges(lows, counts)]
+
+    end -= rule.seed_words - 1
+    at, source_at = openings(target[start:end], source)
+    back, source_back = openings(target[start:end][::-1], source[::-1])
+    firsts, lasts = np.lexsort([at, source_at - at]), np.lexsort([-back, back - source_back])
+    reach = end - 1 - back[lasts] - (start + at[firsts])
+    columns = (start + at[firsts], source_at[firsts], reach, reach + rule.seed_words)
+    return map(Match, *(column.tolist() for column in columns))
+
+
+def _anchors(chain: list[Match], rule: _Rule) -> list[tuple[int, int]]:
+    """Where the first and the last seed of each match begin, in the stretch and its source, and the last word."""
+    ends = [(match, step) for match in chain for step in sorted({0, match.reach})]
+    ends.append((chain[-1], chain[-1].reach + rule.seed_words - 1))
+    return [(match.target + step, match.source + step) for match, step in ends]
 
 
 def _cut(text: Column, passages: Column) -> Column:

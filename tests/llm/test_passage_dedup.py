@@ -85,6 +85,18 @@ def test_a_repeat_is_found_although_a_crowd_has_each_of_its_seeds(apply):
     assert [(row["doc_id"], p["source_id"]) for row in found.values() for p in row["passages"]] == [(25, 24)]
 
 
+def changed(words, places):
+    return " ".join(f"changed{at}" if at in places else word for at, word in enumerate(words))
+
+
+def test_an_edited_passage_is_found_although_a_crowd_has_each_of_its_seeds(apply):
+    words = prose(0, 90).split()
+    scraps = [f"{prose(100 + at + n, 9)} {' '.join(words[at : at + 25])}" for at in range(0, 80, 10) for n in range(6)]
+    found = check(apply, [*scraps, f"first {' '.join(words)} here", f"second {changed(words, [45])} there"])
+    assert [(row["doc_id"], p["source_id"]) for row in found.values() for p in row["passages"]] == [(49, 48)]
+    assert found[49]["text"] == "second there"
+
+
 def test_passages_are_found_in_any_order(apply):
     one, other = prose(1, 70), prose(2, 70)
     found = check(apply, [f"{one} {other}", f"{other} {prose(3, 60)} {one} {one}"])
