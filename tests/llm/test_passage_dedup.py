@@ -97,6 +97,16 @@ def test_an_edited_passage_is_found_although_a_crowd_has_each_of_its_seeds(apply
     assert found[49]["text"] == "second there"
 
 
+def test_short_passages_are_found_however_evenly_they_are_edited(apply):
+    rows, sizes = [], []
+    for seed, (size, step) in enumerate([(50, 5), (54, 5), (50, 6), (60, 6), (50, 7), (60, 7), (50, 8), (60, 8)] * 10):
+        words = prose(seed, size).split()
+        rows += [f"first {' '.join(words)} here", f"second {changed(words, range(4, size - 4, step))} there"]
+        sizes += [0, size]
+    found = check(apply, rows)
+    assert [found[number]["n_removed_words"] for number in range(len(rows))] == sizes
+
+
 def test_passages_are_found_in_any_order(apply):
     one, other = prose(1, 70), prose(2, 70)
     found = check(apply, [f"{one} {other}", f"{other} {prose(3, 60)} {one} {one}"])
