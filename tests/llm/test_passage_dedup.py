@@ -107,6 +107,15 @@ def test_short_passages_are_found_however_evenly_they_are_edited(apply):
     assert [found[number]["n_removed_words"] for number in range(len(rows))] == sizes
 
 
+def test_a_passage_goes_on_beyond_a_known_one_although_the_next_word_is_edited(apply):
+    rows = []
+    for seed in range(10):
+        lead, words = prose(100 + seed, 60), prose(seed, 72).split()
+        rows += [f"{lead} {' '.join(words[:60])}", " ".join(words), f"{lead} {changed(words, [60, 66])}"]
+    found = check(apply, rows)
+    assert [found[number]["text"] for number in range(2, len(rows), 3)] == [""] * 10
+
+
 def test_passages_are_found_in_any_order(apply):
     one, other = prose(1, 70), prose(2, 70)
     found = check(apply, [f"{one} {other}", f"{other} {prose(3, 60)} {one} {one}"])
