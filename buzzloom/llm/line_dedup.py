@@ -4,7 +4,8 @@ If a line is cut into one more segment than edits are allowed, any similar line
 nearly the same place (Li et al., "Pass-Join", VLDB 2011). Lines of similar length form a class with one layout of
 segments. Each line indexes its own segments, and probes with its few substrings that could be a segment of its own
 class or a shorter one. Only hashes are shuffled for that. The lines that meet are then fetched, equal ones are
-reduced to the first, and the rest are verified with a banded edit distance.
+reduced to the first, and the rest are verified with a banded edit distance. A line too short for an edit is its own
+only segment.
 
 A segment that a crowd of distinct lines share, as those from a template do, is split again by a second pigeonhole, on
 the alphabet. What is still a crowd after that is compared in tiles.
@@ -35,14 +36,18 @@ _HISTOGRAM_BINS = 32
 
 
 class LineRule(NamedTuple):
-    """Lines of `segment_chars` code points can be repeats. Each further as many allow one edit, up to `max_edits`."""
+    """Lines under `segment_chars` code points must be equal to be repeats.
+
+    Longer ones may differ by one edit, by two from three times that length, and so on up to `max_edits`.
+    """
 
     max_edits: int = 3
     segment_chars: int = 16
 
     def edits(self, shorter: np.ndarray | int) -> np.ndarray:
-        """The edits allowed between two lines, by the length of the shorter; -1 if it is too short to count."""
-        return np.minimum(shorter // self.segment_chars - 1, self.max_edits)
+        """The edits allowed between two lines, by the length of the shorter."""
+        length_class = shorter // self.segment_chars
+        return np.minimum(np.maximum(length_class - 1, length_class > 0), self.max_edits)
 
     def similar(self, one: str, other: str) -> bool:
         return within_edits(one, other, int(self.edits(min(len(one), len(other)))))
@@ -51,9 +56,9 @@ class LineRule(NamedTuple):
 def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """Take out of `text` every line that is similar to an earlier line of the input, in this or another document.
 
-    Lines end at line feeds. Short and empty ones always stay. Adds `removed_lines`, the numbers from 0 of the lines
-    that went, and `n_removed_lines`. A null text stays null, and a text that loses every line becomes empty. Repeated
-    rows are one document, so they do not remove each other.
+    Lines end at line feeds. Blank ones under `segment_chars` part paragraphs, and stay. Adds `removed_lines`, the
+    numbers from 0 of the lines that went, and `n_removed_lines`. A null text stays null, and a text that loses every
+    line becomes empty. Repeated rows are one document, so they do not remove each other.
     """
     if not 0 <= rule.max_edits < rule.segment_chars:
         raise ValueError("max_edits must be at least 0 and less than segment_chars")
@@ -82,15 +87,19 @@ def _segments(rule: LineRule, texts: arrays.Texts) -> tuple[np.ndarray, np.ndarr
     byte_at = np.append(np.flatnonzero(arrays.starts_character(texts.data)), len(texts.data))
     firsts = np.searchsorted(byte_at, lines.starts)
     lengths = np.searchsorted(byte_at, lines.ends) - firsts
+    short = np.flatnonzero(lengths < rule.segment_chars)
+    sizes, counted = (lines.ends - lines.starts)[short], np.ones(len(lengths), bool)
+    visible = ~arrays.is_space(texts.data[arrays.ranges(lines.starts[short], sizes)])
+    counted[short] = arrays.sums(visible, arrays.bounds_of(sizes)) > 0
 
-    line, offset, size, tag, indexed = map(np.concatenate, zip(*_layout(rule, lengths)))
+    line, offset, size, tag, indexed = map(np.concatenate, zip(*_layout(rule, lengths, counted)))
     hashes = arrays.hash_slices(texts.data, byte_at[firsts[line] + offset], byte_at[firsts[line] + offset + size])
     owner = arrays.owners(lines.bounds)[line]
     places = {"line": (line - lines.bounds[owner]).astype(np.int32), "indexed": indexed}
     return owner, hashes + arrays.mix(tag.view(np.uint64)), places
 
 
-def _layout(rule: LineRule, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _layout(rule: LineRule, lengths: np.ndarray, counted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For each kind of substring: its lines, offsets and sizes, a tag of class and segment, and whether it is indexed.
 
     Some intact segment has no more edits to its left than segments, and likewise to its right. So the first half of
@@ -99,8 +108,8 @@ def _layout(rule: LineRule, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, .
     """
     own_class = lengths // rule.segment_chars
     reaches_shorter = lengths % rule.segment_chars < rule.edits(lengths - rule.segment_chars)
-    lines = np.concatenate([np.flatnonzero(own_class > 0), np.flatnonzero(reaches_shorter)])
-    is_own = np.arange(len(lines)) < np.count_nonzero(own_class)
+    lines = np.concatenate([np.flatnonzero(counted), np.flatnonzero(reaches_shorter)])
+    is_own = np.arange(len(lines)) < np.count_nonzero(counted)
     classes = own_class[lines] - ~is_own
     allowed = rule.edits(classes * rule.segment_chars)
     for edits in range(rule.max_edits + 1):

@@ -18,7 +18,7 @@ def by_brute_force(rows, rule=LineRule()):
     for doc_id, text in in_corpus_order(rows):
         removed[doc_id, text] = []
         for number, line in enumerate((text or "").split("\n")):
-            if len(line) >= rule.segment_chars:
+            if len(line) >= rule.segment_chars or line.encode().strip():
                 words, lengths = set(line.split()), range(len(line) - rule.max_edits, len(line) + rule.max_edits + 1)
                 earlier = (item for length in lengths for item in by_length.get(length, {}).items())
                 # An edit spoils two words at most.
@@ -78,7 +78,13 @@ def test_the_job_matches_brute_force(spark, sample_dir, sample_rows):
 def test_longer_lines_allow_more_edits(apply):
     long, short = "0123456789" * 7, "a line of twenty-six signs"
     rows = [f"ok\n{short}\n{long}\nok\n{short}", f"{short}!\né{long[1:30]}é{long[31:]}é", f"{long[:-4]}____"]
-    assert check(apply, rows) == {0: [4], 1: [1], 2: []}
+    assert check(apply, rows) == {0: [3, 4], 1: [0, 1], 2: []}
+
+
+def test_short_lines_go_but_blank_ones_stay(apply):
+    # The menus and footers are made up for the test.
+    rows = ["Home\n\n \t\n語\nCopyright 2023 Example Inc", "Home\n\n \t\n語\nCopyright 2024 Example Inc\nDome"]
+    assert check(apply, rows) == {0: [], 1: [0, 3, 4]}
 
 
 @pytest.mark.parametrize(("rule", "block_lines"), [(LineRule(), 2048), (LineRule(), 5), (LineRule(2, 6), 8)])
