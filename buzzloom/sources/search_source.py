@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buzzloom.functions.posts import as_number
 from buzzloom.functions.search import Search
+from buzzloom.operators.joins import not_matching
 from buzzloom.schemas import POST_FIELDS
 from buzzloom.sources.search_service import find_posts, paginate, search_marks, with_marks
 from buzzloom.sources.tables import read_table, stream_table
@@ -47,8 +48,10 @@ class SearchSource:
         """The pages of the feed as it grows. The pages and the moving marks are kept under `folder`."""
         return PageStream(self, stream_table(self._spark, self._data_dir, "feed_posts"), folder)
 
-    def pages(self, feed: DataFrame, searches: Sequence[Search]) -> DataFrame:
-        posts = paginate(materialize(find_posts(feed, searches).select("query_name", *self._fields)), ["query_name"])
+    def pages(self, feed: DataFrame, searches: Sequence[Search], delivered: DataFrame | None = None) -> DataFrame:
+        """The pages of some posts, less those whose `query_name` and `id` are among the `delivered`."""
+        found = find_posts(feed, searches).select("query_name", *self._fields)
+        posts = paginate(materialize(found if delivered is None else not_matching(found, delivered)), ["query_name"])
         first_pages = search_marks(feed.sparkSession, searches).selectExpr("query_name", "1 AS page_no")
         entry = F.when(F.isnotnull("id"), F.struct("position", F.struct(*self._fields).alias("post")))
         return (
@@ -67,7 +70,9 @@ class SearchSource:
 class PageStream(StreamJob):
     """Delivers the pages of each micro-batch to `table`, which consumers stream with `table.changes()`.
 
-    The offset of a search is its mark. It moves to the newest id delivered, and only once the pages are stored.
+    Micro-batches follow the order of the files, not of the ids. So a search's mark moves to the newest id delivered
+    only once `catch_up` has drained the backlog. Until then, also across restarts and in a stream that runs by
+    `start`, every match above the mark is delivered once.
     """
 
     def __init__(self, source: SearchSource, feed: DataFrame, folder: str):
@@ -78,6 +83,13 @@ class PageStream(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         searches = with_marks(self._source.searches, self.marks.read())
-        delivered = self.table.append(self._source.pages(rows, searches).where("result_count > 0"), batch)
-        searches = with_marks(searches, delivered.select("query_name", "newest_id"))
-        self.marks.replace(search_marks(self.spark, searches), batch)
+        least = rows.agg(F.min(as_number("id"))).first()[0]
+        overlapping = self.table.read().where(as_number("newest_id") >= F.lit(least))
+        delivered = overlapping.select("query_name", F.explode("data.id").alias("id"))
+        self.table.append(self._source.pages(rows, searches, delivered).where("result_count > 0"), batch)
+
+    def catch_up(self) -> None:
+        super().catch_up()
+        newest = self.table.read().groupBy("query_name").agg(F.max(as_number("newest_id")).cast("string").alias("id"))
+        searches = with_marks(with_marks(self._source.searches, self.marks.read()), newest)
+        self.marks.replace(search_marks(self.spark, searches), Batch("pages", self.table.version))

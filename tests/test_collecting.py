@@ -10,6 +10,7 @@ from buzzloom.functions.search import Search
 from buzzloom.plans.export import SnapshotExport, daily_snapshot_export
 from buzzloom.plans.monitoring import high_water_marks
 from buzzloom.plans.polling import RunLog, poll
+from buzzloom.sources import tables
 from buzzloom.sources.landing import LandingZone
 from buzzloom.sources.search_service import SearchService, read_landed_pages
 from buzzloom.sources.search_source import SearchSource
@@ -134,3 +135,19 @@ def test_the_search_source_serves_pages_newest_first_and_resumes_from_its_mark(s
     with failing_to_publish("marks/versions"):
         streamed()
     assert streamed() == [(1, False, [201, 200, 199]), *first]
+
+
+def test_a_backlog_out_of_id_order_is_delivered_once_across_batches_and_a_stop(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    feed, source = Inbox(spark, folder, "feed_posts"), SearchSource(spark, folder, [Search("kiln", since_id="9")])
+    for numbers in ((300, 5), (200, 300), (100,)):
+        feed.deliver(*(post(number, indexed_at=at()) for number in numbers))
+
+    with failing_to_publish("table/versions/0000000002"):
+        source.read_stream(f"{folder}/stream").catch_up()
+    stream = source.read_stream(f"{folder}/stream")
+    stream.catch_up()
+
+    assert stream.table.version == 3
+    assert rows_of(stream.table.read().select(F.explode("data.id"))) == [("100",), ("200",), ("300",)]
+    assert rows_of(stream.marks.read()) == [("kiln", "300")]
