@@ -20,6 +20,9 @@ from buzzloom.storage.named_files import write_json_arrays, write_lines
 from buzzloom.storage.table import KeyedTable
 from buzzloom.storage.workspace import materialize, materialize_and_measure, new_folder
 
+# A day's CSV is dealt into files of about this many rows, which are written side by side.
+CSV_PART_ROWS = 100_000
+
 _DAY = ["query_name", "day"]
 _FIELDS = ("id", "text", "created_at", "lang")
 _REJECTED = "query_name STRING, day DATE, file_id BIGINT, position INT, reason STRING, content STRING"
@@ -28,7 +31,8 @@ _REJECTED = "query_name STRING, day DATE, file_id BIGINT, position INT, reason S
 class DailyArchive:
     """Archives under `root`, as `<query_name>/<yyyyMMdd>/posts.json` and `posts.csv`.
 
-    Writing a day again replaces both files and that day's part of the `quarantine`. Other days are not touched.
+    A large day's CSV goes on in `posts-1.csv`, `posts-2.csv` and so on, each with the same header.
+    Writing a day again replaces its files and that day's part of the `quarantine`. Other days are not touched.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -48,8 +52,9 @@ class DailyArchive:
         metrics = F.try_variant_get("post", "$.public_metrics", "MAP<STRING, VARIANT>")
         kept = materialize(kept.select(folder.alias("folder"), "id", "post")).withColumn("metrics", metrics)
 
-        named = kept.select("folder", F.explode_outer(F.map_keys("metrics")).alias("name"))
-        layouts = named.groupBy("folder").agg(F.sort_array(F.collect_set("name")).alias("names"))
+        named = kept.select("folder", F.posexplode_outer(F.map_keys("metrics")).alias("at", "name"))
+        parts = F.ceil(F.expr("count_if(coalesce(at, 0) = 0)") / CSV_PART_ROWS).alias("parts")
+        layouts = named.groupBy("folder").agg(F.sort_array(F.collect_set("name")).alias("names"), parts)
         layouts, measured = materialize_and_measure(layouts, widest=F.max(F.size("names")))
 
         staged = staging_folder(self.root)
@@ -77,11 +82,11 @@ class DailyArchive:
         # The files differ in their columns, so they are read by position, and named from their own first line.
         cells = [f"cell{at}" for at in range(max_metrics + 1)]
         schema = ", ".join(f"{name} STRING" for name in (*_FIELDS, *cells))
-        options = {**CSV_OPTIONS, "header": False, "multiLine": True, "pathGlobFilter": "posts.csv"}
+        options = {**CSV_OPTIONS, "header": False, "multiLine": True, "pathGlobFilter": "posts*.csv"}
         lines = self.spark.read.schema(schema).options(**options).csv(folders)
         lines = materialize(lines.select(*origin, "id", "text", "lang", F.array(*cells).alias("cells")))
         is_header = F.expr("(id, text, lang) = ('id', 'text', 'lang')")
-        headers = lines.where(is_header).select(*_DAY, F.array_compact("cells").alias("names"))
+        headers = lines.where(is_header).select(*_DAY, F.array_compact("cells").alias("names")).distinct()
         metrics = "transform(names, (name, at) -> struct(name, TRY_CAST(cells[at] AS BIGINT) AS value)) AS metrics"
         flat = look_up(lines.where(~is_header), headers, _DAY).selectExpr(*_DAY, "id", "text", metrics)
 
@@ -111,15 +116,18 @@ def _member(name: str) -> Column:
 
 
 def _csv_lines(posts: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The header and the rows of every day's file. Spark's CSV writer would give all days the same columns."""
+    """The headers and the rows of every day's files. Spark's CSV writer would give all days the same columns."""
 
     def lines(rows: DataFrame, position: Column, fields: Sequence[Column], metrics: Column) -> DataFrame:
         def quoted(cell: Column) -> Column:
             return F.when(cell != "", F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"')))
 
         body = F.array_join(F.transform(F.concat(F.array(*fields), metrics), quoted), ",", "")
-        return rows.select(F.expr("folder || '/posts.csv' AS path"), position.alias("position"), body.alias("body"))
+        path = F.expr("folder || '/posts' || IF(part = 0, '', '-' || part) || '.csv' AS path")
+        return rows.select(path, position.alias("position"), body.alias("body"))
 
     counts = F.expr(f"transform(names, name -> string({integer_sql('metrics[name]')}))")
-    headers = lines(layouts, F.lit(None).cast("string"), list(map(F.lit, _FIELDS)), F.col("names"))
-    return headers.union(lines(look_up(posts, layouts, ["folder"]), F.col("id"), list(map(_member, _FIELDS)), counts))
+    parts = layouts.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    dealt = look_up(posts, layouts, ["folder"]).withColumn("part", F.expr("pmod(xxhash64(id), parts)"))
+    headers = lines(parts, F.lit(None).cast("string"), list(map(F.lit, _FIELDS)), F.col("names"))
+    return headers.union(lines(dealt, F.col("id"), list(map(_member, _FIELDS)), counts))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from buzzloom.plans import daily_archive
 from buzzloom.plans.daily_archive import DailyArchive, landed_daily_archive
 from buzzloom.sources.landing import LandingZone
 from buzzloom.streaming.evolving import EvolvingIngest
@@ -72,3 +73,15 @@ def test_a_daily_archive_keeps_whole_posts_and_a_rerun_replaces_only_its_day(spa
     assert header == ["id", "text", "created_at", "lang", "a,b", "views"]
     assert row == ["2", whole["text"], "", "", "", "7"]
     assert DailyArchive(spark, f"{folder}/out").quarantine.read().count() == 2
+
+
+def test_a_large_day_is_archived_in_several_csv_files_with_one_header(spark, folder, monkeypatch):
+    monkeypatch.setattr(daily_archive, "CSV_PART_ROWS", 10, raising=False)
+    posts = [{"id": str(number), "public_metrics": {"likes": 1, "views": number}} for number in range(10, 45)]
+    data = write_tables(f"{folder}/in", landed_files=[(1, "kiln", at(), json.dumps(posts))])
+    archived = landed_daily_archive(spark, data, f"{folder}/out").selectExpr("id", "metrics[1].value")
+    assert rows_of(archived) == [(str(number), number) for number in range(10, 45)]
+
+    parts = [list(csv.reader(path.read_text().splitlines())) for path in Path(folder).glob("out/kiln/*/*.csv")]
+    assert [part[0] for part in parts] == [["id", "text", "created_at", "lang", "likes", "views"]] * 4
+    assert all(len(part) > 1 for part in parts)
