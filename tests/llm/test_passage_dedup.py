@@ -4,9 +4,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from buzzloom.llm import passage_dedup
 from buzzloom.llm.chaining import GAP_COST, Match, chain_scores, chains, word_edits
 from buzzloom.llm.passage_dedup import remove_repeated_passages
 from buzzloom.llm.queries import chained_passage_dedup
+from buzzloom.operators.joins import look_up
 from tests.llm.corpora import awkward_rows, in_corpus_order, levenshtein, prose, with_word_edits, words_of
 
 MATCHES = st.lists(st.builds(Match, st.integers(0, 90), st.integers(0, 90), st.integers(0, 9), st.integers(1, 9)))
@@ -97,6 +99,22 @@ def test_an_edited_passage_is_found_although_a_crowd_has_each_of_its_seeds(apply
     assert found[49]["text"] == "second there"
 
 
+def test_a_line_that_a_crowd_shares_does_not_pair_all_its_holders(apply, monkeypatch):
+    def counting(*arguments):
+        joined = look_up(*arguments)
+        if "source" in joined.columns:
+            pairs.append(joined.where("source < key").select("key", "source").distinct().count())
+        return joined
+
+    monkeypatch.setattr(passage_dedup, "look_up", counting)
+    footer, pairs = prose(0, 20), []
+    found = check(apply, [f"opening{n} {prose(1 + n // 2, 40)} {footer}" for n in range(120)])
+    assert [found[number]["n_removed_words"] for number in range(120)] == [0, 60] * 60
+    scraps = [f"{prose(1 + n // 2, 15)} {prose(200 + n, 20)} {footer}" for n in range(120)]
+    assert not any(row["passages"] for row in check(apply, scraps).values())
+    assert max(pairs) <= 2 * 120
+
+
 def test_short_passages_are_found_however_evenly_they_are_edited(apply):
     rows, sizes = [], []
     for seed, (size, step) in enumerate([(50, 5), (54, 5), (50, 6), (60, 6), (50, 7), (60, 7), (50, 8), (60, 8)] * 10):
