@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzzloom.operators.joins import not_matching
 from buzzloom.operators.ranking import latest_per_key
 from buzzloom.storage.table import SIGN, Batch, KeyedTable
 
@@ -20,33 +19,27 @@ def upsert_latest(
     """Keep, per key, the row with the greatest sequence: a slowly changing dimension of type 1.
 
     A row that does not beat the stored one changes nothing, so order and repeats don't matter. The
-    changes hold every accepted row, and with `_sign` -1 the row it replaced. Keys must not be null.
+    changes hold every accepted row, and with `_sign` -1 the row it replaced. Null is a key like any other.
     The keys in `deleted` take no row, and lose the one they have in the same write.
     """
-    rows = rows.to(table.schema) if deleted is None else not_matching(rows.to(table.schema), deleted)
-    candidates = latest_per_key(rows, table.keys, sequence)
-    if not table.version:
-        return table.put(candidates, batch)
-
-    def packed(side: DataFrame, name: str, sign: int) -> DataFrame:
-        row = F.struct("*", F.lit(sign).alias(SIGN))
-        return side.select(*table.keys, row.alias(name), F.struct(*sequence).alias(f"{name}_sequence"))
-
-    stored = table.lookup(rows.select(table.keys))
-    changes = (
-        packed(candidates, "new", 1)
-        .join(packed(stored, "old", -1), table.keys, "left")
-        .where("old IS NULL OR new_sequence > old_sequence")
-        .selectExpr("inline(array(new, old))")
-        .where(f"{SIGN} IS NOT NULL")
-    )
-    return table.put(changes, batch, withdraw=None if deleted is None else table.lookup(deleted))
+    rows = rows.to(table.schema)
+    if not table.version and deleted is None:
+        return table.put(latest_per_key(table.in_ranges(rows), table.range_keys, sequence), batch)
+
+    # Offered rows, stored rows and deletions meet in one shuffle. `_sign` is what a row would do to the table.
+    rivals = rows.withColumn(SIGN, F.lit(1))
+    if deleted is not None:
+        rivals = rivals.unionByName(deleted, allowMissingColumns=True)
+    if table.version:
+        rivals = rivals.unionByName(table.lookup(rivals.select(table.keys)).withColumn(SIGN, F.lit(-1)))
+    precedence = Window.partitionBy(table.range_keys).orderBy(F.isnotnull(SIGN), *map(F.desc, sequence), SIGN)
+    ranked = table.in_ranges(rivals).withColumn("_wins", F.row_number().over(precedence) == 1)
+    return table.put(ranked.where(f"{SIGN} = IF(_wins, 1, -1)"), batch)
 
 
 def insert_new(table: KeyedTable, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
     """Store one row for each key that the table has not seen yet."""
-    stored = table.lookup(rows.select(table.keys))
-    return table.put(not_matching(rows.dropDuplicates(table.keys), stored.select(table.keys)), batch)
+    return upsert_latest(table, rows, table.keys, batch)
 
 
 def add_to_totals(table: KeyedTable, amounts: DataFrame, count: str, batch: Batch | None = None) -> DataFrame:

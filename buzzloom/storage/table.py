@@ -33,6 +33,8 @@ MAX_FOLDERS = 12
 # From this size on, finding out which files a lookup can skip is cheaper than reading them.
 PRUNE_FROM_BYTES = 64 << 20
 MAX_LOOKUP_BLOCKS = 10_000
+# A large write is sorted anew if its average block is scattered over more files than this.
+MAX_FILES_PER_BLOCK = 3
 # The most writes that a follower of the table takes at once.
 MAX_FOLLOWED_VERSIONS = 64
 
@@ -208,6 +210,7 @@ class KeyedTable(Table):
     ):
         self.keys = list(keys)
         self.cluster_by = cluster_by
+        self.range_keys = [_BLOCK, *keys]
         super().__init__(spark, path, schema, comment)
 
     def read(self) -> DataFrame:
@@ -243,6 +246,13 @@ class KeyedTable(Table):
             rows = _signed(rows).unionByName(withdraw.withColumn(SIGN, F.lit(-1)), allowMissingColumns=True)
         return self._write(rows, batch, keep=True)
 
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Deal rows out by ranges of the table's keys, adding what they lack of `range_keys`.
+
+        Grouping them by `range_keys` takes no further shuffle, and `put` stores the result in a single pass.
+        """
+        return rows.withColumn(_BLOCK, F.expr(self._block_sql())).repartitionByRange(*self.range_keys)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc(VERSION)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
@@ -262,9 +272,12 @@ class KeyedTable(Table):
         stamped.to(self._file_schema()).sortWithinPartitions(_BLOCK).write.parquet(draft)
         if self._files.size(draft) < PRUNE_FROM_BYTES:
             return draft
+        drafted = self.spark.read.schema(self._file_schema()).parquet(draft)
+        if not _is_scattered(drafted):
+            return draft
         # A large write is cut into ranges of blocks. Doing that from the draft spares computing the rows twice.
         staged = staging_folder(self.path)
-        self.spark.read.schema(self._file_schema()).parquet(draft).orderBy(_BLOCK, *self.keys).write.parquet(staged)
+        drafted.orderBy(self.range_keys).write.parquet(staged)
         self._files.discard(draft)
         return staged
 
@@ -298,6 +311,14 @@ def by_hour(column: str) -> str:
     return f"unix_seconds({column}) DIV 3600"
 
 
+def _is_scattered(stored: DataFrame) -> bool:
+    """Whether the blocks of the rows that were put lie in many more files than if they were cut into ranges."""
+    placed = stored.where(f"{SIGN} > 0").select(_BLOCK, F.col("_metadata.file_name").alias("file"))
+    counted = (F.approx_count_distinct(column) for column in (_BLOCK, "file", F.xxhash64(_BLOCK, "file")))
+    blocks, files, pieces = placed.agg(*counted).first()
+    return pieces > MAX_FILES_PER_BLOCK * (blocks + files)
+
+
 def _signed(rows: DataFrame) -> DataFrame:
     return rows if SIGN in rows.columns else rows.withColumn(SIGN, F.lit(1))
 

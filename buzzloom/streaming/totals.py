@@ -70,7 +70,7 @@ class KeywordCounts(Follower):
         with cached(keywords.select(*self._KEYS, "score", "posts")) as change:
             stored = self.table.lookup(change.select(*self._KEYS)).select(*self._KEYS, F.inline("scores"))
             per_score = change.unionByName(stored).groupBy(*self._KEYS, "score").agg(F.sum("posts").alias("posts"))
-            updated = per_score.groupBy(*self._KEYS).agg(
+            updated = self.table.in_ranges(per_score).groupBy(self.table.range_keys).agg(
                 F.expr("sum(posts) AS posts"),
                 F.expr("max(score) FILTER (WHERE posts > 0) AS best_score"),
                 F.expr("collect_list(struct(score, posts)) FILTER (WHERE posts > 0) AS scores"),

@@ -126,6 +126,22 @@ def test_the_files_of_a_large_write_hold_separate_ranges(spark, keyed, monkeypat
     assert len(spans) > 1 and all(earlier[1] < later[0] for earlier, later in pairwise(spans))
 
 
+def test_large_merges_with_deletions_are_written_once(spark, keyed, monkeypatch):
+    def offered(start, end, value):
+        return spark.range(start, end).selectExpr("id AS key", f"{value}L AS value").repartition(5)
+
+    monkeypatch.setattr(table_module, "PRUNE_FROM_BYTES", 0)
+    monkeypatch.setattr(Files, "discard", lambda files, draft: pytest.fail(f"{draft} was written again"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        upsert_latest(keyed, offered(0, 4000, 1), ["value"])
+        upsert_latest(keyed, offered(2000, 6000, 2), ["value"], deleted=spark.range(0, 9000, 7).toDF("key"))
+        stored = insert_new(keyed, offered(6000, 8000, 3))
+    expected = {key: 1 + (key >= 2000) for key in range(6000) if key % 7} | dict.fromkeys(range(6000, 8000), 3)
+    assert sorted(rows_of(keyed.read())) == sorted(expected.items())
+    spans = sorted(row[1:] for row in stored.groupBy(F.input_file_name()).agg(F.min("key"), F.max("key")).collect())
+    assert len(spans) > 1 and all(earlier[1] < later[0] for earlier, later in pairwise(spans))
+
+
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
