@@ -5,34 +5,51 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
-from buzzloom.functions.posts import as_number, is_scorable
+from buzzloom.functions.posts import as_number, is_scorable, total
 from buzzloom.functions.text import tokens
 from buzzloom.models.encoder import KEYWORDS_PER_POST
 from buzzloom.models.token_arrays import split_tokens
-from buzzloom.operators.joins import look_up
+from buzzloom.operators.joins import MAX_BROADCAST_KEYS, look_up
 from buzzloom.operators.ranking import top_k
 from buzzloom.sources.tables import read_current_posts
 from buzzloom.storage.workspace import materialize, materialize_and_measure
 
+# A task counts and ranks about this many phrases, which it can do in memory.
+_PHRASES_PER_TASK = 1_000_000
+
 
 def rarest_phrases(posts: DataFrame, count: int = KEYWORDS_PER_POST) -> DataFrame:
     """Each post's best words and word pairs by tf-idf over the given posts."""
     # Every phrase is sorted under its post, and numbers sort much faster than text.
     worded = posts.select(as_number("pk_id").alias("post"), "twitter_query", tokens("text").alias("words"))
-    worded, measured = materialize_and_measure(worded, posts=F.count("*"))
+    worded, measured = materialize_and_measure(worded, posts=F.count("*"), words=total(F.array_size("words")))
+    worded, occurrences = worded.dropna(), 2 * measured["words"]
     pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> word || ' ' || next)"
-    phrases = worded.selectExpr("post", "twitter_query", f"explode(concat(words, {pairs})) AS entity").dropna()
-    frequencies = materialize(phrases.groupBy(phrases.columns).agg(F.count("*").alias("tf")))
-
-    # Most phrases occur in one post. Leaving them out keeps the joined table small, and loses nothing.
-    repeated = materialize(frequencies.groupBy("entity").agg(F.count("*").alias("df")).where("df > 1"))
-    score = F.col("tf") * F.log(measured["posts"] / F.coalesce("df", F.lit(1)))
-    scored = look_up(frequencies, repeated, ["entity"]).withColumn("score", F.rint(score * 1e6) / 1e6)
-    best = top_k(scored, ["post"], [F.desc("score"), "entity"], count)
+    phrases = F.expr(f"concat(words, {pairs})")
+
+    # The phrases above this bound fit a broadcast, and they make up most of every post.
+    held = worded.select(F.explode(F.array_distinct(phrases)).alias("entity")).dropna()
+    counted = held.groupBy("entity").agg(F.count("*").alias("df"))
+    common = materialize(counted.where(F.col("df") > max(occurrences // MAX_BROADCAST_KEYS, 1)))
+
+    tasks = max(occurrences // _PHRASES_PER_TASK, posts.sparkSession.sparkContext.defaultParallelism)
+    dealt = worded.repartition(tasks, "post")
+    listed = dealt.select("post", "twitter_query", F.explode(phrases).alias("entity")).where("entity IS NOT NULL")
+    frequencies = listed.groupBy(listed.columns).agg(F.count("*").alias("tf"))
+    frequencies = frequencies.join(F.broadcast(common), "entity", "left")
+
+    def leaders(rows: DataFrame) -> DataFrame:
+        score = F.col("tf") * F.log(measured["posts"] / F.col("df"))
+        return top_k(rows.withColumn("score", F.rint(score * 1e6) / 1e6), ["post"], [F.desc("score"), "entity"], count)
+
+    # Common phrases are ranked where their post lies. Only the others travel to be counted, in groups below the bound.
+    settled = leaders(frequencies.where("df IS NOT NULL")).select(frequencies.columns)
+    rare = frequencies.where("df IS NULL").withColumn("df", F.count("*").over(Window.partitionBy("entity")))
+    best = leaders(settled.union(rare))
     return best.selectExpr("string(post) AS pk_id", "twitter_query", "entity", "score", "rank")
 
 

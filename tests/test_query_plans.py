@@ -58,6 +58,16 @@ def test_tf_idf_stays_in_the_jvm(spark, sample_dir, plan_of, monkeypatch):
     assert "Python" not in plan_of(phrases.keywords_tfidf(spark, sample_dir))
 
 
+def test_tf_idf_shuffles_no_join_and_is_the_same_however_few_phrases_are_broadcast(
+    spark, sample_dir, plan_of, monkeypatch
+):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = phrases.keywords_tfidf(spark, sample_dir)
+        assert set(re.findall(r"\w+Join", plan_of(scored))) == {"BroadcastHashJoin"}
+    monkeypatch.setattr(phrases, "MAX_BROADCAST_KEYS", 1000)
+    assert rows_of(phrases.keywords_tfidf(spark, sample_dir)) == rows_of(scored)
+
+
 def test_null_keys_of_a_look_up_are_spread_over_tasks(spark):
     facts, details = spark.range(8000).selectExpr("id", "nullif(id % 100, id % 100) AS key"), spark.range(9).toDF("key")
     unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
