@@ -1,9 +1,14 @@
 """Vectors between Spark's ARRAY columns and NumPy matrices, for use inside tasks."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Unpack = Callable[[pa.Array], np.ndarray]
+"""Turns vectors from the form in which a column holds them into the rows of a matrix."""
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of equal length as the rows of a matrix."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from buzzloom.functions.keyword_codec import encoding_sql
 from buzzloom.functions.text import tokens, tokens_sql
-from buzzloom.functions.vectors import cosines, lengths, to_lists, to_matrix
+from buzzloom.functions.vectors import Unpack, cosines, lengths, to_lists, to_matrix
 from buzzloom.models.serving import (
     MAX_MODEL_BYTES,
     TextFunction,
@@ -23,7 +23,7 @@ from buzzloom.models.serving import (
     register_text_function,
     text_function,
 )
-from buzzloom.models.token_arrays import Phrases, known_tokens, lists_per_text
+from buzzloom.models.token_arrays import Phrases, Tokens, known_tokens, lists_per_text
 from buzzloom.operators.joins import look_up
 from buzzloom.storage.table import open_table
 from buzzloom.storage.workspace import store
@@ -73,6 +73,18 @@ class Encoder:
         """Add the vector of `text`, scaled to length 1; null when it is missing or zero."""
         return self._apply(_unit_vectors, "ARRAY<DOUBLE>", rows, name)
 
+    def with_packed_vector(self, rows: DataFrame, name: str = "vector") -> DataFrame:
+        """Like `with_vector`, in a form that is cheap to shuffle and that `unpack` restores exactly.
+
+        That is the numbers of the text's words if tasks have the vocabulary, and otherwise the vector itself.
+        """
+        return self.with_vector(rows, name) if self._shared is None else self._apply(_packed, "BINARY", rows, name)
+
+    @property
+    def unpack(self) -> Unpack:
+        shared = self._shared
+        return to_matrix if shared is None else lambda packed: _unpacked(packed, shared.value[1])
+
     def register(self, name: str) -> None:
         subqueries = []
         if self._shared is None:
@@ -166,6 +178,22 @@ def _unit_vectors(texts: pa.Array, vocabulary: pd.Index, embeddings: np.ndarray)
     return to_lists(sums / np.where(length > 0, length, 1)[:, None], missing=length == 0)
 
 
+def _packed(texts: pa.Array, vocabulary: pd.Index, embeddings: np.ndarray) -> pa.Array:
+    known = known_tokens(texts, vocabulary)
+    words = known.word.astype(np.min_scalar_type(len(embeddings)))
+    offsets = (np.searchsorted(known.text, np.arange(len(texts) + 1)) * words.itemsize).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(words)])
+    return pc.if_else(lengths(known.sum_rows(embeddings, len(texts))) == 0, None, packed)
+
+
+def _unpacked(packed: pa.Array, embeddings: np.ndarray) -> np.ndarray:
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(packed)], packed), pa.scalar(b"", packed.type))
+    words = np.frombuffer(joined[0].as_py(), np.min_scalar_type(len(embeddings)))
+    text = np.repeat(np.arange(len(packed)), pc.binary_length(packed).to_numpy() // words.itemsize)
+    sums = Tokens(text, words).sum_rows(embeddings, len(packed))
+    return sums / lengths(sums)[:, None]
+
+
 def _best_phrases(texts: pa.Array, vocabulary: pd.Index, embeddings: np.ndarray) -> pa.Array:
     """A cosine does not depend on length, so sums stand in for means."""
     known = known_tokens(texts, vocabulary)

@@ -28,6 +28,11 @@ def look_up(
     return facts.join(details, ["_spread", *keys], how).drop("_spread")
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark `count` rows of keys for a broadcast if they are few, which spares the other side its shuffle."""
+    return F.broadcast(keys) if count * len(keys.columns) <= MAX_BROADCAST_KEYS else keys
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in its columns, where null equals null."""
     return _filter_by(rows, keys, "left_semi")

@@ -7,10 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzloom.functions.vectors import row_products, to_lists, to_matrix
+from buzzloom.functions.vectors import Unpack, row_products, to_lists, to_matrix
 from buzzloom.operators.ranking import top_k
 
 _SCORES_PER_BLOCK = 250_000
@@ -26,7 +26,7 @@ def cluster_groups(points: DataFrame, group: str, key: str, k: int, misplaced_sh
     `points` has a `vector`, and is read once per pass. Passes go on until at most `misplaced_share` of
     each group lies nearer to another cluster's mean than to its own.
     """
-    centres = _seed_centres(points, group, key, k, first_round=1)
+    centres = _seed_centres(points, group, key, k)
     means = _lloyd_pass(points, group, centres, centres)[0]
     while True:
         next_means, misplaced = _lloyd_pass(points, group, means, centres)
@@ -47,12 +47,14 @@ def cluster_groups(points: DataFrame, group: str, key: str, k: int, misplaced_sh
     return points.withColumn("_placed", placed).select(*points.columns, "_placed.*")
 
 
-def fit_centres(points: DataFrame, key: str, k: int, passes: int) -> np.ndarray | None:
+def fit_centres(points: DataFrame, key: str, k: int, passes: int, unpack: Unpack = to_matrix) -> np.ndarray | None:
     """Up to `k` centres with about equal numbers of points around them; None without points."""
     together = points.withColumn("_group", F.lit(""))
-    centres = _seed_centres(together, "_group", key, k, first_round=k)
+    # A limit is applied inside every task however large it is; a window's rank only up to a thousand.
+    drawn = points.orderBy(F.desc(_luck(key, 0)), key).select("vector").limit(k).toArrow()
+    centres = {"": np.unique(unpack(drawn["vector"].combine_chunks()), axis=0)} if drawn.num_rows else {}
     for _ in range(passes):
-        centres = _lloyd_pass(together, "_group", centres, centres)[0]
+        centres = _lloyd_pass(together, "_group", centres, centres, unpack)[0]
     return centres.get("")
 
 
@@ -86,7 +88,7 @@ def rows_by_group(groups: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
         yield name, np.flatnonzero(numbered.indices.to_numpy() == number)
 
 
-def _seed_centres(points: DataFrame, group: str, key: str, k: int, first_round: int) -> _Centres:
+def _seed_centres(points: DataFrame, group: str, key: str, k: int) -> _Centres:
     """Up to `k` distinct points of each group, drawn in rounds that double their number (after k-means||).
 
     A point's chance is in proportion to its squared distance from those drawn before. The draw is a ranking by
@@ -102,10 +104,9 @@ def _seed_centres(points: DataFrame, group: str, key: str, k: int, first_round:
 
     drawn = 0
     while drawn < k:
-        wanted = min(drawn or first_round, k - drawn)
+        wanted = min(drawn or 1, k - drawn)
         gap = F.arrow_udf(gaps, "DOUBLE")(group, "vector") if centres else F.lit(1.0)
-        chance = (F.pmod(F.xxhash64(key, F.lit(drawn)), 2**50) + 0.5) / 2**50
-        ranked = points.select(group, key, "vector", (gap / -F.log(chance)).alias("merit"))
+        ranked = points.select(group, key, "vector", (gap / -F.log(_luck(key, drawn))).alias("merit"))
         chosen = top_k(ranked, [group], [F.desc("merit"), key], wanted).toArrow()
         for name, rows in rows_by_group(chosen[group].combine_chunks()):
             vectors = to_matrix(chosen["vector"])[rows]
@@ -114,7 +115,14 @@ def _seed_centres(points: DataFrame, group: str, key: str, k: int, first_round:
     return centres
 
 
-def _lloyd_pass(points: DataFrame, group: str, centres: _Centres, before: _Centres) -> tuple[_Centres, float]:
+def _luck(key: str, drawn: int) -> Column:
+    """A number between 0 and 1 for each key, which is another in each round of a draw."""
+    return (F.pmod(F.xxhash64(key, F.lit(drawn)), 2**50) + 0.5) / 2**50
+
+
+def _lloyd_pass(
+    points: DataFrame, group: str, centres: _Centres, before: _Centres, unpack: Unpack = to_matrix
+) -> tuple[_Centres, float]:
     """The means of the points nearest to each centre, and the largest share of a group that changed cluster."""
     if not centres:
         return {}, 0.0
@@ -122,7 +130,7 @@ def _lloyd_pass(points: DataFrame, group: str, centres: _Centres, before: _Centr
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, rows in rows_by_group(batch[group]):
-                matrix, k = to_matrix(batch["vector"])[rows], len(centres[name])
+                matrix, k = unpack(batch["vector"])[rows], len(centres[name])
                 clusters = nearest_centres(matrix, centres[name])[:, 0]
                 earlier = clusters if before is centres else nearest_centres(matrix, before[name])[:, 0]
                 moved = np.bincount(clusters[clusters != earlier], minlength=k)

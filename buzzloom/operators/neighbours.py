@@ -1,94 +1,188 @@
 """Approximate nearest neighbours among unit vectors, by an inverted file.
 
 Spark divides space into cells of about equal population, by k-means over all points. A point is stored in its
-nearest cell and looks in its nearest few, so the search is a join on the cell. The cells grow with the root of the
-number of points, and the looks with its logarithm. Tasks compare matrices and hand on only each point's best
-matches; pairs never become rows.
+nearest cell and looks in its nearest few. The cells grow with the root of the number of points, and the looks with its
+logarithm. Cells that lie close together form a tile, which one task holds, so a vector travels once for each tile that
+it looks in, not for each cell. Tasks compare matrices and hand on only each point's best matches in the whole tile;
+pairs never become rows.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzloom.functions.vectors import to_lists, to_matrix
-from buzzloom.operators.joins import look_up
-from buzzloom.operators.kmeans import fit_centres, in_blocks, nearest_centres, take_greatest
+from buzzloom.functions.vectors import Unpack, to_lists, to_matrix
+from buzzloom.operators.joins import broadcast_if_few, look_up
+from buzzloom.operators.kmeans import fit_centres, in_blocks, nearest_centres, rows_by_group, take_greatest
 from buzzloom.operators.ranking import top_k
 from buzzloom.storage.workspace import materialize, materialize_and_measure
 
 # Bounds the broadcast of the cells' centres.
 MAX_CELLS = 1 << 16
-# One task compares at most about this many searching points with this many stored ones.
-TILE = 8192
+# One task holds at most about this many stored points. The searching ones pass through it in batches.
+TILE = 1 << 19
 _FITTING_PASSES = 3
 
+_VISITS = "tile INT, home INT, cells ARRAY<INT>"
+_MATCHES = "id STRING, matches ARRAY<STRUCT<match_id: STRING, similarity: DOUBLE>>"
 
-def nearest_neighbours(points: DataFrame, k: int, effort: float = 1.5) -> DataFrame:
+
+def nearest_neighbours(points: DataFrame, k: int, effort: float = 1.5, unpack: Unpack = to_matrix) -> DataFrame:
     """For each point (`id`, `group`, `wanted_group`, `vector`), up to `k` close points of its wanted group.
 
     Returns `id`, `match_id`, their true cosine as `similarity`, and `rank` from 1. A point looks in `effort` more cells
-    for every doubling of their number; more effort finds more of the true neighbours.
+    for every doubling of their number; more effort finds more of the true neighbours. Ids are unique. Vectors that are
+    given in a packed form travel in it, and tasks `unpack` them.
     """
     # Copies of one vector search once. No more than k of them can be among anyone's best k.
-    identity = ("group", "wanted_group", "vector")
-    points = materialize(points.withColumn("copy", F.concat_ws(":", F.hex(F.xxhash64(*identity)), F.hash(*identity))))
-    kept, measured = materialize_and_measure(top_k(points, ["copy"], ["id"], k), count=F.count("*"))
-    kept = materialize(kept.withColumn("cells", _nearest_cells(kept, measured["count"], effort)))
+    points, every = materialize_and_measure(points.select("id", "group", "wanted_group", "vector"), count=F.count("*"))
+    copies = _later_copies(points, k, unpack)
+    copies, later = materialize_and_measure(copies, count=F.count("*"), spare=F.count_if("is_spare"))
+    copies = broadcast_if_few(copies, later["count"])
+    kept = points.join(copies, "id", "left").where("is_spare IS NOT TRUE")
+    kept = kept.select(*points.columns, F.isnull("original").alias("searches"))
 
-    stored = kept.selectExpr("group AS group", "cells[0] AS cell", "id AS match_id", "vector AS match")
-    searching = kept.where("rank = 1").selectExpr(
-        "wanted_group AS group", "explode(cells) AS cell", "copy AS copy", "vector AS query"
-    )
-    stored, searching = _tiled(stored, searching)
+    visits = _in_tiles(kept, every["count"] - later["spare"], effort, unpack)
+    # The join below implies this filter. With it both uses of `best` have one plan, and so share one search.
+    found = visits.mapInArrow(partial(_search_tile, k, unpack), _MATCHES).where("id IS NOT NULL").repartition("id")
+    best = top_k(found.select("id", F.inline("matches")), ["id"], [F.desc("similarity"), "match_id"], k)
+    copied = look_up(copies, best.withColumnRenamed("id", "original"), ["original"], "inner")
+    return best.union(copied.select(best.columns))
 
-    def best_in_tile(searchers: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _best_matches(searchers, candidates, k)
 
-    tile = ("group", "cell", "row", "column")
-    schema = "copy STRING, match_id STRING, similarity DOUBLE"
-    found = searching.groupBy(*tile).cogroup(stored.groupBy(*tile)).applyInArrow(best_in_tile, schema)
-    best = top_k(found, ["copy"], [F.desc("similarity"), "match_id"], k)
-    return look_up(points.select("id", "copy"), best, ["copy"], "inner").drop("copy")
+def _later_copies(points: DataFrame, k: int, unpack: Unpack) -> DataFrame:
+    """The `id` of each point that equals an earlier one, that `original`, and whether `k` come first (`is_spare`)."""
 
+    def unpacked(vectors: pa.Array) -> pa.Array:
+        return to_lists(unpack(vectors))
 
-def _nearest_cells(points: DataFrame, count: int, effort: float) -> Column:
-    """The cells that a point's vector looks in, its own first."""
-    wanted = min(math.isqrt(count) // 2 + 1, MAX_CELLS)
-    probes = 1 + math.ceil(effort * math.log2(wanted))
-    centres = points.sparkSession.sparkContext.broadcast(fit_centres(points, "id", wanted, _FITTING_PASSES))
+    identity = ("group", "wanted_group", "vector")
+    points = points.withColumn("vector", F.arrow_udf(unpacked, "ARRAY<DOUBLE>")("vector"))
+    named = materialize(points.select("id", F.struct(F.xxhash64(*identity), F.hash(*identity)).alias("copy")))
+    groups = named.groupBy("copy").agg(F.min("id").alias("original"), F.count("*").alias("size"))
+    later = materialize(look_up(named, groups.where("size > 1"), ["copy"], "inner").where("id != original"))
+    leading = top_k(later, ["original"], ["id"], k).select("id", "rank")
+    return later.join(leading, "id", "left").selectExpr("id", "original", f"coalesce(rank, {k}) = {k} AS is_spare")
 
-    def cells(vectors: pa.Array) -> pa.Array:
-        return to_lists(nearest_centres(to_matrix(vectors), centres.value, probes).astype(np.int32))
 
-    return F.arrow_udf(cells, "ARRAY<INT>")("vector")
+def _in_tiles(points: DataFrame, count: int, effort: float, unpack: Unpack) -> DataFrame:
+    """One partition for each tile, with the points that it stores first.
 
+    A point comes once to each tile that it needs, with the `cells` that it looks in there, and its `home` cell if it is
+    stored there.
+    """
+    context, carried = points.sparkSession.sparkContext, points.drop("searches").schema
+    wanted = min(math.isqrt(count) // 2 + 1, MAX_CELLS)
+    probes = 1 + math.ceil(effort * math.log2(wanted))
+    tiles = max(math.ceil(count / TILE), min(context.defaultParallelism, wanted))
+    centres = context.broadcast(fit_centres(points, "id", wanted, _FITTING_PASSES, unpack))
 
-def _tiled(stored: DataFrame, searching: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split crowded cells into a grid: a stored point joins one `column` of it, a searching one one `row`."""
-    cell = ["group", "cell"]
+    @F.arrow_udf("BIGINT")
+    def own_cell(vectors: pa.Array) -> pa.Array:
+        return pa.array(nearest_centres(unpack(vectors), centres.value)[:, 0])
 
-    def strips(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(cell).agg(F.ceil(F.count("*") / TILE).alias(name))
+    sizes = dict(points.groupBy(own_cell("vector")).count().collect())
+    layout = context.broadcast(_tile_ranges(centres.value, sizes, tiles) if sizes else None)
 
-    def placed(side: DataFrame, key: str, own: str, across: str) -> DataFrame:
-        strip, crossed = f"pmod(xxhash64({key}), {own}s) AS {own}", f"explode(sequence(0, {across}s - 1)) AS {across}"
-        return look_up(side, grid, cell, "inner").selectExpr(*side.columns, strip, crossed)
+    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = nearest_centres(unpack(batch["vector"]), centres.value, probes)
+            yield _visits(batch, cells.astype(np.int32), *layout.value)
 
-    grid = materialize(strips(stored, "columns").join(strips(searching, "rows"), cell))
-    return placed(stored, "match_id", "column", "row"), placed(searching, "copy", "row", "column")
+    drawn = points.withColumn("draw", F.xxhash64("id"))
+    dealt = drawn.mapInArrow(visits, f"{carried.toNullable().toDDL()}, {_VISITS}").repartitionById(tiles, "tile")
+    return dealt.sortWithinPartitions(F.isnull("home"))
 
 
-def _best_matches(searchers: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    rows = columns = np.zeros(0, dtype=np.int64)
-    cosines = np.zeros(0)
-    if searchers.num_rows and candidates.num_rows:
-        candidates = candidates.sort_by("match_id")
-        stored = to_matrix(candidates["match"]).T
-        blocks = in_blocks(to_matrix(searchers["query"]), candidates.num_rows)
-        columns, cosines = map(np.concatenate, zip(*(take_greatest(block @ stored, k) for block in blocks)))
-        rows = np.repeat(np.arange(searchers.num_rows), columns.shape[1])
-    matches = candidates["match_id"].take(columns.ravel())
-    return pa.table({"copy": searchers["copy"].take(rows), "match_id": matches, "similarity": cosines.ravel()})
+def _tile_ranges(centres: np.ndarray, sizes: dict[int, int], tiles: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's first tile and its number of tiles, which is 1 unless the cell is crowded.
+
+    The cells are halved by population, again and again, across the direction in which their centres spread most.
+    """
+    weights = np.array([sizes.get(cell, 0) + 1 for cell in range(len(centres))])
+    firsts, widths = np.zeros((2, len(centres)), np.int64)
+    pending = [(np.arange(len(centres)), 0, tiles)]
+    while pending:
+        cells, first, width = pending.pop()
+        if width == 1 or len(cells) == 1:
+            firsts[cells], widths[cells] = first, width
+            continue
+        offsets = centres[cells] - centres[cells].mean(axis=0)
+        cells = cells[np.argsort(offsets @ np.linalg.eigh(offsets.T @ offsets).eigenvectors[:, -1])]
+        shares = np.cumsum(weights[cells[:-1]]) * width / weights[cells].sum()
+        cut = np.abs(shares - width // 2).argmin()
+        lower = min(max(round(shares[cut]), 1), width - 1)
+        pending += [(cells[: cut + 1], first, lower), (cells[cut + 1 :], first + lower, width - lower)]
+    return firsts, widths
+
+
+def _visits(points: pa.RecordBatch, cells: np.ndarray, firsts: np.ndarray, widths: np.ndarray) -> pa.RecordBatch:
+    """The rows of `_in_tiles`. A crowded cell stores a point in one of its tiles, and is searched in all."""
+    homes, searches = cells[:, 0], points["searches"].to_numpy(zero_copy_only=False)
+    home_tiles = firsts[homes] + points["draw"].to_numpy() % widths[homes]
+    looks = np.repeat(np.arange(cells.size), widths[cells.ravel()])
+    row, cell = looks // cells.shape[1], cells.ravel()[looks]
+    tile = firsts[cell] + _places(looks)
+
+    order = np.lexsort((tile, row))
+    row, cell, tile = row[order], cell[order], tile[order]
+    starts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(tile, prepend=-1))
+    row, tile = row[starts], tile[starts]
+    is_home = tile == home_tiles[row]
+    listed = pa.ListArray.from_arrays(np.append(starts, len(cell)), cell, mask=pa.array(~searches[row]))
+    visits = points.drop_columns(["searches", "draw"]).take(row).append_column("tile", pa.array(tile, pa.int32()))
+    visits = visits.append_column("home", pa.array(homes[row], mask=~is_home)).append_column("cells", listed)
+    return visits.filter(is_home | searches[row])
+
+
+def _search_tile(k: int, unpack: Unpack, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best `matches` in one tile of each point that looks there."""
+    leading = []
+    for batch in batches:
+        leading.append(batch)
+        if batch["home"].null_count:
+            break
+    if not leading:
+        return
+    ids, index = _indexed(pa.Table.from_batches(leading), unpack)
+
+    for batch in chain(leading, batches):
+        queries, owners, found = unpack(batch["vector"]), batch["cells"].value_parent_indices().to_numpy(), []
+        for cell, looks in _by_cell(batch["wanted_group"].take(owners), batch["cells"].flatten()):
+            if cell in index:
+                numbers, stored = index[cell]
+                blocks = in_blocks(queries[owners[looks]], len(numbers))
+                columns, cosines = map(np.concatenate, zip(*(take_greatest(block @ stored.T, k) for block in blocks)))
+                found.append((np.repeat(owners[looks], columns.shape[1]), numbers[columns.ravel()], cosines.ravel()))
+        if found:
+            rows, numbers, cosines = map(np.concatenate, zip(*found))
+            order = np.lexsort((numbers, -cosines, rows))
+            best = order[_places(rows[order]) < k]
+            searchers, starts = np.unique(rows[best], return_index=True)
+            matches = pa.StructArray.from_arrays([ids.take(numbers[best]), cosines[best]], ["match_id", "similarity"])
+            listed = pa.ListArray.from_arrays(np.append(starts, len(best)), matches)
+            yield pa.record_batch({"id": batch["id"].take(searchers), "matches": listed})
+
+
+def _indexed(visits: pa.Table, unpack: Unpack) -> tuple[pa.Array, dict[tuple, tuple[np.ndarray, np.ndarray]]]:
+    """The stored points' ids in order, and for each group and cell its points' places among them and their vectors."""
+    stored = visits.filter(visits["home"].is_valid()).sort_by("id")
+    ids, groups, homes, vectors = (stored[name].combine_chunks() for name in ("id", "group", "home", "vector"))
+    return ids, {cell: (rows, unpack(vectors.take(rows))) for cell, rows in _by_cell(groups, homes)}
+
+
+def _by_cell(groups: pa.Array, cells: pa.Array) -> Iterator[tuple[tuple, np.ndarray]]:
+    for group, in_group in rows_by_group(groups):
+        for cell, rows in rows_by_group(cells.take(in_group)):
+            yield (group, cell), in_group[rows]
+
+
+def _places(ordered: np.ndarray) -> np.ndarray:
+    """The place of each value among its equals, from 0."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)

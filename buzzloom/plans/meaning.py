@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.posts import is_scorable
+from buzzloom.functions.vectors import Unpack, to_matrix
 from buzzloom.models.encoder import Encoder
 from buzzloom.operators.kmeans import cluster_groups
 from buzzloom.operators.neighbours import nearest_neighbours
@@ -15,19 +16,23 @@ from buzzloom.storage.workspace import materialize
 from buzzloom.topics import RIVALS
 
 
-def post_vectors(posts: DataFrame, encoder: Encoder) -> DataFrame:
-    """The unit `vector` of every English post that has one."""
-    encoded = encoder.with_vector(posts.where(is_scorable()))
+def post_vectors(posts: DataFrame, encoder: Encoder, packed: bool = False) -> DataFrame:
+    """The unit `vector` of every English post that has one; if `packed`, in the form that `encoder.unpack` takes."""
+    encode = encoder.with_packed_vector if packed else encoder.with_vector
+    encoded = encode(posts.where(is_scorable()))
     # A filter would be pushed below this projection, and every post would be encoded twice.
     return encoded.selectExpr("pk_id", "twitter_query", "explode(array_compact(array(vector))) AS vector")
 
 
-def closest_rival_posts(vectors: DataFrame, count: int = 5, rivals: Sequence[str] = RIVALS) -> DataFrame:
+def closest_rival_posts(
+    vectors: DataFrame, count: int = 5, rivals: Sequence[str] = RIVALS, unpack: Unpack = to_matrix
+) -> DataFrame:
     """For each post, the posts about the other technology with the greatest cosine; the search is approximate."""
     one, other = rivals
     rival = F.when(F.col("group") == one, other).otherwise(one)
     points = vectors.selectExpr("pk_id AS id", "twitter_query AS group", "vector").withColumn("wanted_group", rival)
-    return nearest_neighbours(points, count).selectExpr("id AS pk_id", "match_id AS match_pk_id", "similarity", "rank")
+    found = nearest_neighbours(points, count, unpack=unpack)
+    return found.selectExpr("id AS pk_id", "match_id AS match_pk_id", "similarity", "rank")
 
 
 def themes(vectors: DataFrame, count: int = 11) -> DataFrame:
@@ -42,7 +47,9 @@ def similar_posts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     `similarity` is the true cosine of the two posts' vectors. Only nearby posts are compared, so a few of the
     closest can be missed.
     """
-    return closest_rival_posts(_vectors(spark, data_dir))
+    encoder = Encoder(read_table(spark, data_dir, "word_vectors"))
+    vectors = post_vectors(read_current_posts(spark, data_dir), encoder, packed=True)
+    return closest_rival_posts(vectors, unpack=encoder.unpack)
 
 
 @job
