@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
 from buzzloom.functions.posts import as_number, engagement, is_english, is_scorable
-from buzzloom.operators.joins import look_up
 from buzzloom.operators.ranking import latest_per_key, top_k
 from buzzloom.schemas import METRICS
 from buzzloom.sources.tables import read_current_posts, read_table
@@ -57,7 +56,9 @@ def compare_topics(
         counts = rows.where(F.isnotnull(column)).groupBy(*group, column).count()
         return top_k(counts, group, [F.desc("count"), column], places).drop("count")
 
-    held = look_up(keywords.select(*version, "entity").distinct(), posts, version, "inner")
+    # A post's keywords travel as one row, and the shuffle that gathers them also serves the join.
+    gathered = keywords.groupBy(version).agg(F.collect_set("entity").alias("entities"))
+    held = gathered.join(posts, version).select(*group, F.explode("entities").alias("entity"))
     parts = (
         posts.select("topic", F.explode(F.lit(list(rivals))).alias("twitter_query")).distinct(),
         leaders(posts, "class_openai", 1),
