@@ -11,6 +11,7 @@ from buzzloom.functions.times import calendar_features
 from buzzloom.models.encoder import Encoder, Extractor
 from buzzloom.models.registry import PRODUCTION, STAGING, ModelRegistry
 from buzzloom.models.scoring import BY_TECHNOLOGY, KEYWORD_COLUMNS, Labeller, keyword_rows
+from buzzloom.operators.joins import broadcast_if_few
 from buzzloom.operators.ranking import latest_per_key
 from buzzloom.session import together
 from buzzloom.sources.tables import read_table, stream_table
@@ -74,13 +75,21 @@ class GoldTable(Follower):
         super().catch_up()
 
     def process(self, changes: DataFrame, batch: Batch) -> None:
-        posts = latest_per_key(changes, ["pk_id"], [VERSION, SIGN]).where(f"{SIGN} > 0").select(self._reads)
+        withdrawn = changes.where(f"{SIGN} < 0").select("pk_id")
+        if not (count := withdrawn.count()):
+            self.table.put(self._derive(changes.select(self._reads)), batch)
+            return
+        # A post that lost no row is new, and has one. It is derived where it is read, in the silver table's ranges.
+        withdrawn = broadcast_if_few(withdrawn, count)
+        new, revised = (changes.join(withdrawn, "pk_id", how) for how in ("left_anti", "left_semi"))
+        posts = latest_per_key(revised, ["pk_id"], [VERSION, SIGN]).where(f"{SIGN} > 0").select(self._reads)
         if not self.table.version:
-            self.table.put(self._derive(posts), batch)
+            self.table.put(self._derive(new.select(self._reads).union(posts)), batch)
             return
-        net = changes.groupBy(self._reads).agg(F.sum(SIGN).alias(SIGN))
+        net = revised.groupBy(self._reads).agg(F.sum(SIGN).alias(SIGN))
         changed = net.where(f"{SIGN} != 0").select("pk_id").distinct()
-        self.table.put(self._derive_again(posts.join(changed, "pk_id", "left_semi")), batch, withdraw=changed)
+        again = self._derive_again(posts.join(changed, "pk_id", "left_semi"))
+        self.table.put(self._derive(new.select(self._reads)).unionByName(again), batch, withdraw=changed)
 
     def _derive_again(self, posts: DataFrame) -> DataFrame:
         return self._derive(posts)
