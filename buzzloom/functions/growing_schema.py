@@ -37,13 +37,16 @@ def with_field(known: DataType | None, steps: Sequence[str | None], scalar: Data
     return StructType([StructField(name, kind) for name, kind in (fields | {key: member}).items()])
 
 
-def typed(value: str, kind: DataType) -> Column:
-    """The VARIANT column under a type. A part that does not fit is null, and spares the other parts."""
-    return F.expr(_typed_sql(value, kind))
+def typed(value: str, kind: DataType, declared: DataType) -> Column:
+    """The VARIANT column under a type that grew from the `declared` one. A part that does not fit is null.
+
+    An added field may be text only because placeholders such as 'n/a' came first, so it keeps other scalars as text.
+    """
+    return F.expr(_typed_sql(value, kind, declared))
 
 
 def misfits(value: str, kind: DataType) -> Column:
-    """The `path` and the JSON `value` of every part of the VARIANT column that `typed` leaves out."""
+    """The `path` and the JSON `value` of every part of the VARIANT column that does not fit its type."""
     return F.expr(f"CAST({_misfits_sql(value, kind, '$')} AS {MISFITS})")
 
 
@@ -63,13 +66,20 @@ def _outline_sql(value: str, kind: DataType) -> str:
     return f"IF(schema_of_variant({value}) RLIKE '^({_ACCEPTED[name]})', TRY_CAST({value} AS {name}), NULL)"
 
 
-def _typed_sql(value: str, kind: DataType) -> str:
+def _typed_sql(value: str, kind: DataType, declared: DataType | None) -> str:
     outline = _outline_sql(value, kind)
     if isinstance(kind, StructType):
-        members = (f"'{field.name}', {_typed_sql(_member_sql(value, field.name), field.dataType)}" for field in kind)
+        known = {field.name: field.dataType for field in declared or ()}
+        members = (
+            f"'{field.name}', {_typed_sql(_member_sql(value, field.name), field.dataType, known.get(field.name))}"
+            for field in kind
+        )
         return f"IF({outline} IS NULL, NULL, named_struct({', '.join(members)}))"
     if isinstance(kind, ArrayType):
-        return f"transform({outline}, element -> {_typed_sql('element', kind.elementType)})"
+        element = _typed_sql("element", kind.elementType, declared and declared.elementType)
+        return f"transform({outline}, element -> {element})"
+    if declared is None and kind.simpleString() == "string":
+        return f"IF(schema_of_variant({value}) RLIKE '^(OBJECT|ARRAY)', NULL, TRY_CAST({value} AS STRING))"
     return outline
 
 

@@ -50,10 +50,10 @@ class EvolvingIngest(StreamJob):
         with cached(rows):
             posts = rows.where("position IS NOT NULL")
             part = self._part_for(posts)
-            kind = part.schema["post"].dataType
+            kind, declared = part.schema["post"].dataType, StructType.fromDDL(POST)
             together(
                 rows.sparkSession,
-                lambda: part.append(posts.withColumn("post", typed("post", kind)), batch),
+                lambda: part.append(posts.withColumn("post", typed("post", kind, declared)), batch),
                 lambda: self.misfits.append(posts.select("*", F.inline(misfits("post", kind))), batch),
                 lambda: self.quarantine.append(rows.where("position IS NULL"), batch),
             )
