@@ -1,12 +1,16 @@
+import subprocess
+import sys
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
-from buzzloom.llm import chaining, passage_dedup
+from buzzloom.llm import arrays, chaining, passage_dedup
 from buzzloom.llm.chaining import GAP_COST, Match, align_chain, chain_scores, chains, word_edits
 from buzzloom.llm.corpus import stage
 from buzzloom.llm.passage_dedup import remove_repeated_passages
@@ -166,6 +170,18 @@ def test_a_common_line_meets_only_the_holders_that_can_make_a_passage_of_it(appl
     assert max(pairs) == 0
 
 
+def test_a_shared_line_is_joined_once_and_fetches_the_same_words(spark):
+    # Word codes made up for the test: a line, in some texts after a run of one word or with a part of it again.
+    texts = [np.r_[50:60, 1:14], np.r_[1:14, 60:99], np.r_[[1] * 9, 2:14], np.r_[[1] * 6, 2:14, 100:200, 8:14]]
+    rows = [(key, 0, words.astype("<u4").tobytes()) for key, words in enumerate(texts)]
+    stretches, rule = spark.createDataFrame(rows, "key BIGINT, base BIGINT, words BINARY"), passage_dedup._Rule(50, 0.8)
+    sides = passage_dedup._distinct_seeds(stretches, rule).where("NOT is_run"), passage_dedup._holders(stretches, rule)
+    few, every = passage_dedup._openings(*sides), passage_dedup._with_earlier(*sides)
+    assert [joined.where("key = 1").count() for joined in (few, every)] == [1, 10]
+    pairs = [sorted(passage_dedup._pairs(joined, rule).drop("matches").collect()) for joined in (few, every)]
+    assert pairs[0] == pairs[1] and len(pairs[0]) == 6
+
+
 def test_periodic_text_is_not_extended_anew_in_each_period(monkeypatch):
     def counting(*arguments):
         extended.append(1)
@@ -208,6 +224,41 @@ def test_no_source_of_a_passage_through_runs_is_ruled_out(target, source, limits
         assert ((starts <= start) & (end <= ends)).any()
 
 
+@settings(deadline=None, max_examples=300)
+@given(RUNS, st.lists(RUNS, min_size=1, max_size=3), st.sampled_from([(50, 0.8), (20, 0.7), (30, 0.9), (5, 1.0)]))
+def test_the_checks_on_many_sources_at_once_keep_each_source_of_a_passage(target, sources, limits):
+    rule, owner = passage_dedup._Rule(*limits), np.zeros(len(sources), np.int64)
+    sides = [arrays.packed(pa.array([words.tobytes() for words in side])) for side in ([target], sources)]
+    kept = passage_dedup._has_enough_words(*sides, owner, rule) & passage_dedup._may_be_dense(*sides, owner, rule)
+    for source, is_kept in zip(sources, kept):
+        partner = {"source": 0, "offset": 0, "matches": 1, "part": source.tobytes()}
+        assert is_kept or not list(passage_dedup._align_stretch(target, bytearray(len(target)), 0, [partner], rule))
+
+
+def test_a_source_that_shares_only_two_distant_lines_is_not_examined_by_itself(monkeypatch):
+    monkeypatch.setattr(passage_dedup, "_align_stretch", lambda *arguments: pytest.fail("a source was examined"))
+    texts = [np.r_[1:14, 1000 * n : 1000 * n + 200, 1:14].astype("<u4").tobytes() for n in range(1, 22)]
+    partners = [{"source": n, "offset": 0, "matches": 1, "part": part} for n, part in enumerate(texts[1:])]
+    stretch = pa.record_batch({"key": [21], "base": [0], "words": texts[:1], "partners": [partners]})
+    assert [len(found) for found in passage_dedup._align(passage_dedup._Rule(50, 0.8), True, [stretch])] == [0]
+
+
+@settings(deadline=None)
+@given(RUNS | st.lists(st.integers(0, 5), min_size=2), RUNS | st.lists(st.integers(0, 5), min_size=1))
+def test_matches_are_the_longest_runs_of_equal_seeds(target, source):
+    places = product(range(1, len(target)), range(len(source)))
+    equal = {(at, source_at) for at, source_at in places if target[at] == source[source_at]}
+    sides = (np.array(side, np.int64) for side in (target, source))
+    matches = list(passage_dedup._maximal_matches(*sides, 1, len(target) + 3, passage_dedup._Rule(50, 0.8)))
+    assert sorted((m.target + step, m.source + step) for m in matches for step in range(m.reach + 1)) == sorted(equal)
+    assert not equal.intersection((m.target - 1, m.source - 1) for m in matches)
+
+
+def test_the_alignment_loads_where_this_package_is_not_installed(folder):
+    load = "import pickle, sys; sys.modules['buzzloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(passage_dedup._align), cwd=folder, check=True)
+
+
 def test_runs_that_are_too_short_or_too_far_apart_are_not_aligned(monkeypatch):
     def counting(*arguments):
         aligned.append(arguments[1])
