@@ -8,6 +8,7 @@
 Publishing changes nothing for a job that scores: that takes a stage or a version, and reads no examples.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -56,8 +57,11 @@ class ModelRegistry:
         return version
 
     def parameters(self, versions: Mapping[str, int]) -> DataFrame:
-        table = self._classifiers()
-        chosen = (table.written(version).where(F.col("label_set") == name) for name, version in versions.items())
+        """The parameters of each classifier in its version. Those that were fitted together are read in one scan."""
+        table, names = self._classifiers(), defaultdict(list)
+        for name, version in versions.items():
+            names[version].append(name)
+        chosen = (table.written(version).where(F.col("label_set").isin(names[version])) for version in names)
         return reduce(DataFrame.union, chosen, table.read().limit(0))
 
     def labeller(

@@ -20,7 +20,7 @@ from buzzloom.storage.table import Batch, KeyedTable, by_id_range
 from buzzloom.storage.workspace import new_folder
 from buzzloom.streaming.gold import GoldTable, PredictionTable
 from buzzloom.streaming.silver import SilverLoad
-from buzzloom.streaming.stream_job import cached
+from buzzloom.streaming.stream_job import cached, fill_cache
 from buzzloom.streaming.totals import KeywordCounts, LiveTotals
 from buzzloom.topics import TECHNOLOGIES, Source
 
@@ -58,6 +58,7 @@ class DeletingLoad(SilverLoad):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
+            fill_cache(rows)
             versions = rows.where("noticed_id IS NULL")
             keyed = versions.where("reason IS NULL")
             ids = keyed.select(F.explode(F.array_compact(F.array_append(_HISTORY, F.col("id")))).alias("id"), "pk_id")
@@ -66,11 +67,19 @@ class DeletingLoad(SilverLoad):
                 lambda: insert_new(self._threads, ids, batch),
                 lambda: insert_new(self._noticed, rows.selectExpr("noticed_id AS id").dropna(), batch),
             )
-            noticed_before = new_ids.join(self._noticed.lookup(new_ids.select("id")), "id", "left_semi")
-            hit = self._threads.lookup(new_notices.select("id")).select("pk_id").union(noticed_before.select("pk_id"))
-            deleted_now = insert_new(self.deleted, hit, batch).select("pk_id")
+            # A merge goes over its rows several times: to look up their keys, to choose its ranges and to deal them.
+            with cached(self._noticed_threads(new_ids, new_notices)) as hit:
+                fill_cache(hit)
+                deleted_now = insert_new(self.deleted, hit, batch).select("pk_id")
             self.silver.merge(versions, batch, deleted_now.union(self.deleted.lookup(keyed.select("pk_id"))))
 
+    def _noticed_threads(self, new_ids: DataFrame, new_notices: DataFrame) -> DataFrame:
+        """The `pk_id` of the threads that a new notice names, or that have a new id which an earlier notice named."""
+        named = new_notices.select("id")
+        if self._noticed.version > 1:
+            named = named.union(self._noticed.lookup(new_ids.select("id")))
+        return self._threads.lookup(named).select("pk_id")
+
 
 @job
 def silver_delete_propagation(

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buzzloom.catalog import job
@@ -82,16 +82,25 @@ class GoldTable(Follower):
         # A post that lost no row is new, and has one. It is derived where it is read, in the silver table's ranges.
         withdrawn = broadcast_if_few(withdrawn, count)
         new, revised = (changes.join(withdrawn, "pk_id", how) for how in ("left_anti", "left_semi"))
-        posts = latest_per_key(revised, ["pk_id"], [VERSION, SIGN]).where(f"{SIGN} > 0").select(self._reads)
         if not self.table.version:
+            posts = latest_per_key(revised, ["pk_id"], [VERSION, SIGN]).where(f"{SIGN} > 0").select(self._reads)
             self.table.put(self._derive(new.select(self._reads).union(posts)), batch)
             return
-        net = revised.groupBy(self._reads).agg(F.sum(SIGN).alias(SIGN))
-        changed = net.where(f"{SIGN} != 0").select("pk_id").distinct()
-        again = self._derive_again(posts.join(changed, "pk_id", "left_semi"))
-        self.table.put(self._derive(new.select(self._reads)).unionByName(again), batch, withdraw=changed)
-
-    def _derive_again(self, posts: DataFrame) -> DataFrame:
+        changed = latest_per_key(self._changed_posts(revised), ["pk_id"], [VERSION, SIGN])
+        again = self._derive_again(changed.where(f"{SIGN} > 0").select(self._reads), withdrawn)
+        derived = self._derive(new.select(self._reads)).unionByName(again)
+        self.table.put(derived, batch, withdraw=changed.select("pk_id"))
+
+    def _changed_posts(self, revised: DataFrame) -> DataFrame:
+        """The changes of the posts whose put and withdrawn rows do not cancel out in the columns that are read."""
+        net = F.sum(SIGN).over(Window.partitionBy("pk_id", *self._reads))
+        differs = F.bool_or(F.col("_net") != 0).over(Window.partitionBy("pk_id"))
+        # A post has at most two rows per write. One shuffle by post serves both windows and all that use them.
+        by_post = revised.select(*self._reads, VERSION, SIGN).repartition("pk_id")
+        return by_post.withColumn("_net", net).withColumn("_differs", differs).where("_differs").select(by_post.columns)
+
+    def _derive_again(self, posts: DataFrame, withdrawn: DataFrame) -> DataFrame:
+        """The new rows of changed posts, whose keys are among those `withdrawn` from the silver table."""
         return self._derive(posts)
 
 
@@ -110,11 +119,14 @@ class PredictionTable(GoldTable):
         comment = "English posts with their general topic and the class given by their own classifier"
         super().__init__(silver, folder, labelled, silver.columns, comment, labeller.identity)
 
-    def _derive_again(self, posts: DataFrame) -> DataFrame:
+    def _derive_again(self, posts: DataFrame, withdrawn: DataFrame) -> DataFrame:
         scored = ["pk_id", "twitter_query", "lang", "text"]
-        stored = self.table.lookup(posts.select("pk_id"))
-        labels = stored.select(*scored, "class_general_label", "class_openai", *self.VERSIONS)
-        return self._derive(posts.join(labels, scored, "left_anti")).unionByName(posts.join(labels, scored))
+        kept = {name: f"_kept_{name}" for name in ("text", "class_general_label", "class_openai", *self.VERSIONS)}
+        stored = self.table.lookup(withdrawn).select(*scored, *(F.col(name).alias(kept[name]) for name in kept))
+        # A text that has its labels is left out for the models, which never see a null, and put back with them.
+        unscored = posts.join(stored, scored, "left").withColumn("text", F.when(F.isnull(kept["text"]), F.col("text")))
+        labelled = self._derive(unscored).withColumns({name: F.coalesce(kept[name], name) for name in kept})
+        return labelled.drop(*kept.values())
 
 
 def score_with_published_models(

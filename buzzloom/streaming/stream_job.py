@@ -122,3 +122,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def fill_cache(rows: DataFrame) -> None:
+    """Compute `cached` rows now. Readers that start at the same time would each compute what is not cached yet."""
+    rows.select().write.format("noop").mode("append").save()

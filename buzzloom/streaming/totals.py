@@ -19,7 +19,7 @@ from buzzloom.storage.silver_table import SilverTable
 from buzzloom.storage.table import SIGN, Batch, KeyedTable
 from buzzloom.storage.workspace import new_folder
 from buzzloom.streaming.silver import load_silver
-from buzzloom.streaming.stream_job import Follower, cached
+from buzzloom.streaming.stream_job import Follower, cached, fill_cache
 
 
 class LiveTotals(Follower):
@@ -68,6 +68,7 @@ class KeywordCounts(Follower):
         texts = dated.groupBy("twitter_query", "day", "lang", "text").agg(F.sum(SIGN).alias("posts"))
         keywords = keyword_rows(texts.where("posts != 0"), self._extractor).where("entity IS NOT NULL")
         with cached(keywords.select(*self._KEYS, "score", "posts")) as change:
+            fill_cache(change)
             stored = self.table.lookup(change.select(*self._KEYS)).select(*self._KEYS, F.inline("scores"))
             per_score = change.unionByName(stored).groupBy(*self._KEYS, "score").agg(F.sum("posts").alias("posts"))
             updated = self.table.in_ranges(per_score).groupBy(self.table.range_keys).agg(

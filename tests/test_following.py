@@ -1,10 +1,15 @@
-"""How much a gold table moves to follow the silver table."""
+"""How much a gold table moves to follow the silver table. The posts and notices are made up."""
 
+from buzzloom.models.classifiers import plug_in
+from buzzloom.models.registry import ModelRegistry
+from buzzloom.models.scoring import BY_TECHNOLOGY, Labeller
 from buzzloom.storage.table import SIGN
-from buzzloom.streaming.gold import GoldTable
+from buzzloom.streaming.deletions import DeletingLoad
+from buzzloom.streaming.gold import GoldTable, PredictionTable
 from buzzloom.streaming.silver import SilverLoad
-from tests.building import Inbox, post
+from tests.building import Inbox, at, frame, post
 from tests.comparing import rows_of
+from tests.measuring import counting_work
 
 
 def test_new_posts_are_derived_without_a_shuffle_and_withdraw_nothing(spark, folder, capsys):
@@ -26,3 +31,57 @@ def test_new_posts_are_derived_without_a_shuffle_and_withdraw_nothing(spark, fol
     gold.catch_up()
     assert rows_of(gold.table.read()) == [("1", "hail"), ("2", "kiln fire"), ("4", "ice")]
     assert rows_of(gold.table.written(2).where(f"{SIGN} < 0").select("pk_id")) == [("1",)]
+
+
+def test_edits_and_deletions_of_odd_posts_are_followed_in_few_scans(spark, folder):
+    def predictions(answer):
+        models = dict.fromkeys(BY_TECHNOLOGY.label_sets, plug_in(lambda prompts: [answer] * len(prompts)))
+        return PredictionTable(load.silver, f"{folder}/predictions", Labeller(models))
+
+    def deliver(posts, noticed, first_other):
+        inbox.deliver(*posts, *map(post, range(first_other, first_other + others)))
+        notices.deliver(*({"notice_id": number, "id": name, "landed_at": at()} for number, name in enumerate(noticed)))
+
+    def scans(job):
+        with counting_work(spark) as work:
+            job.catch_up()
+        return work["rows_read"] // others
+
+    others, inbox, notices = 1000, Inbox(spark, folder), Inbox(spark, folder, "deletion_notices")
+    load = DeletingLoad(inbox.stream, notices.stream, f"{folder}/silver")
+    texts = GoldTable(load.silver, f"{folder}/texts", lambda posts: posts, ("pk_id", "text"), "Texts")
+    deliver([post(1), post(1), post(2, text=None), *map(post, range(3, 8))], ["7", "7", "18", None], 1000)
+    first_load = scans(load)
+    for follower in (texts, predictions("first")):
+        follower.catch_up()
+
+    fresh = {"likes": 5, "landed_at": at(hours=2)}
+    edits = [post(13, thread=3, text="hail"), post(14, thread=4, text=None), post(15, thread=5, lang=None)]
+    unwanted = [post(7, **fresh), post(18, thread=8), post(9, edit_history_tweet_ids=None)]
+    deliver([post(1, **fresh), post(2, text=None, **fresh), *edits, *edits, *unwanted], ["6"], 2000)
+    load.catch_up()
+    labelled = predictions("second")
+    counted = {"load": first_load, "texts": scans(texts), "predictions": scans(labelled)}
+
+    odd = "length(pk_id) = 1"
+    kept = [("1", "kiln fire"), ("2", None), ("3", "hail"), ("4", None), ("5", "kiln fire")]
+    assert rows_of(texts.table.read().where(odd)) == kept
+    assert rows_of(texts.table.written(2).where(f"{SIGN} < 0").select("pk_id")) == [("3",), ("4",), ("6",)]
+    assert rows_of(labelled.table.read().where(odd).select("pk_id", "text", "like_count", "class_openai")) == [
+        ("1", "kiln fire", 5, "first"),
+        ("2", None, 5, None),
+        ("3", "hail", 0, "second"),
+        ("4", None, 0, None),
+    ]
+    assert rows_of(load.deleted.read()) == [("6",), ("7",), ("8",)]
+    assert counted == {"load": 2, "texts": 4, "predictions": 6}
+
+
+def test_classifiers_that_were_fitted_together_are_read_in_one_scan(spark, folder):
+    registry, names = ModelRegistry(spark, folder), BY_TECHNOLOGY.label_sets
+    examples = frame(spark, "labelled_posts", [(number, name, "kiln fire", "hot") for number, name in enumerate(names)])
+    versions = registry.publish(examples, names)
+    with counting_work(spark) as work:
+        parameters = registry.parameters(versions).collect()
+    assert {row["label_set"] for row in parameters} == set(names)
+    assert work["rows_read"] == len(parameters)
