keywords_tfidf: bring rare phrase counts to the posts and rank there

Symptom: The job wrote 315 MB of shuffle and read 384 MB for 0.06 GB of posts.
Evidence: Posts were shuffled as arrays of words (69 MB), then read and counted twice, and every rare phrase and each post's five best common ones were shuffled by post once more (96 MB).
Fix: Shuffle each post once as a line of words, send back only the counts of rare phrases that several posts hold, and count and rank where the post lies; the bound on the broadcast is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1196 -> 1073 s, shuffle 3.20 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.00 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 478 -> 440 MB; at 6 GB of input CPU 5602 -> 5437 s, shuffle 19.37 -> 13.19 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 6.84 GB, longest task 66 -> 64 s, peak JVM execution memory of a task 638 -> 440 MB; with hot keys, at 1 GB of input CPU 1130 -> 916 s, shuffle 3.20 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.00 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 478 -> 440 MB.

@@ -32,24 +32,30 @@ def rarest_phrases(posts: DataFrame, count: int = KEYWORDS_PER_POST) -> DataFram
     phrases = F.expr(f"concat(words, {pairs})")
 
     # The phrases above this bound fit a broadcast, and they make up most of every post.
-    held = worded.select(F.explode(F.array_distinct(phrases)).alias("entity")).dropna()
+    held = worded.select("post", "twitter_query", F.explode(F.array_distinct(phrases)).alias("entity")).dropna()
     counted = held.groupBy("entity").agg(F.count("*").alias("df"))
-    common = materialize(counted.where(F.col("df") > max(occurrences // MAX_BROADCAST_KEYS, 1)))
+    common = F.broadcast(materialize(counted.where(F.col("df") > max(occurrences // MAX_BROADCAST_KEYS, 1))))
 
+    # Only the others travel to be counted, in groups below the bound. Those that one post alone holds need not return.
+    by_phrase = Window.partitionBy("entity")
+    rare = held.join(common, "entity", "left_anti")
+    numbered = rare.withColumn("holder", F.dense_rank().over(by_phrase.orderBy("post", "twitter_query")))
+    shared = numbered.select(*held.columns, F.max("holder").over(by_phrase).alias("rare_df")).where("rare_df > 1")
+
+    # A post is shuffled once, as a line of words, which is much smaller than their array.
     tasks = max(occurrences // _PHRASES_PER_TASK, posts.sparkSession.sparkContext.defaultParallelism)
-    dealt = worded.repartition(tasks, "post")
+    lines = worded.where("size(words) > 0").withColumn("words", F.array_join("words", " "))
+    dealt = lines.repartition(tasks, "post").withColumn("words", F.split("words", " "))
     listed = dealt.select("post", "twitter_query", F.explode(phrases).alias("entity")).where("entity IS NOT NULL")
-    frequencies = listed.groupBy(listed.columns).agg(F.count("*").alias("tf"))
-    frequencies = frequencies.join(F.broadcast(common), "entity", "left")
-
-    def leaders(rows: DataFrame) -> DataFrame:
-        score = F.col("tf") * F.log(measured["posts"] / F.col("df"))
-        return top_k(rows.withColumn("score", F.rint(score * 1e6) / 1e6), ["post"], [F.desc("score"), "entity"], count)
 
-    # Common phrases are ranked where their post lies. Only the others travel to be counted, in groups below the bound.
-    settled = leaders(frequencies.where("df IS NOT NULL")).select(frequencies.columns)
-    rare = frequencies.where("df IS NULL").withColumn("df", F.count("*").over(Window.partitionBy("entity")))
-    best = leaders(settled.union(rare))
+    # Both sides are dealt alike, so counting and ranking their union takes no further shuffle.
+    gathered = listed.unionByName(shared.repartition(tasks, "post"), allowMissingColumns=True)
+    frequencies = gathered.groupBy(held.columns).agg(
+        F.count_if(F.isnull("rare_df")).alias("tf"), F.max("rare_df").alias("rare_df")
+    )
+    score = F.col("tf") * F.log(measured["posts"] / F.coalesce("df", "rare_df", F.lit(1)))
+    scored = frequencies.join(common, "entity", "left").withColumn("score", F.rint(score * 1e6) / 1e6)
+    best = top_k(scored, ["post"], [F.desc("score"), "entity"], count)
     return best.selectExpr("string(post) AS pk_id", "twitter_query", "entity", "score", "rank")
 
 

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide how the jobs behave on large input."""
 
+import math
 import re
 
 import pytest
@@ -17,8 +18,9 @@ from buzzloom.sources.landing import holds_something, split_into_posts
 from buzzloom.sources.search_service import SearchService, stored_searches
 from buzzloom.sources.tables import read_current_posts, read_table
 from buzzloom.streaming.stream_job import StreamJob
-from tests.building import Inbox, post, settings
+from tests.building import Inbox, frame, post, settings
 from tests.comparing import rows_of
+from tests.measuring import counting_work
 
 
 @pytest.fixture
@@ -68,6 +70,33 @@ def test_tf_idf_shuffles_no_join_and_is_the_same_however_few_phrases_are_broadca
     assert rows_of(phrases.keywords_tfidf(spark, sample_dir)) == rows_of(scored)
 
 
+def test_tf_idf_shuffles_a_post_once_and_sends_no_unique_or_common_phrase_back_to_it(spark):
+    text = "concat('kiln fire hail ice word', id) AS text"
+    posts = spark.range(1000, numPartitions=2).selectExpr("string(id) AS pk_id", "'kilnworks' AS twitter_query", text)
+    with counting_work(spark) as work:
+        assert len(phrases.rarest_phrases(posts).collect()) == 5000
+    # Each post travels once, and its two unique phrases twice: to find the common ones, and to count the rare ones.
+    assert work["rows_shuffled"] // 1000 == 5
+
+
+@pytest.mark.parametrize(("broadcast_keys", "holders_of_ice"), [(1000, 2), (1, 1)])
+def test_tf_idf_of_null_empty_and_repeated_posts(spark, monkeypatch, broadcast_keys, holders_of_ice):
+    def score(tf, df):
+        return round(tf * math.log(len(texts) / df), 6)
+
+    # Made-up posts. The rows of a repeated id count as one holder of a rare phrase, and as two of a common one.
+    texts = [("1", "Kiln, kiln"), ("2", "kiln"), ("3", None), ("4", ""), ("5", "a !"), (None, "kiln")]
+    texts += [("6", "ice")] * 2
+    posts = frame(spark, "pk_id STRING, text STRING", texts).withColumn("twitter_query", F.lit("kilnworks"))
+    monkeypatch.setattr(phrases, "MAX_BROADCAST_KEYS", broadcast_keys)
+    assert rows_of(phrases.rarest_phrases(posts).select("pk_id", "rank", "entity", "score")) == [
+        ("1", 1, "kiln", score(2, 2)),
+        ("1", 2, "kiln kiln", score(1, 1)),
+        ("2", 1, "kiln", score(1, 2)),
+        ("6", 1, "ice", score(2, holders_of_ice)),
+    ]
+
+
 def test_null_keys_of_a_look_up_are_spread_over_tasks(spark):
     facts, details = spark.range(8000).selectExpr("id", "nullif(id % 100, id % 100) AS key"), spark.range(9).toDF("key")
     unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
