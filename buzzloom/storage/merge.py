@@ -24,7 +24,7 @@ def upsert_latest(
     """
     rows = rows.to(table.schema)
     if not table.version and deleted is None:
-        return table.put(latest_per_key(table.in_ranges(rows), table.range_keys, sequence), batch)
+        return table.put(latest_per_key(table.in_ranges(rows), table.range_keys, sequence), batch, ranged=True)
 
     # Offered rows, stored rows and deletions meet in one shuffle. `_sign` is what a row would do to the table.
     rivals = rows.withColumn(SIGN, F.lit(1))
@@ -34,7 +34,7 @@ def upsert_latest(
         rivals = rivals.unionByName(table.lookup(rivals.select(table.keys)).withColumn(SIGN, F.lit(-1)))
     precedence = Window.partitionBy(table.range_keys).orderBy(F.isnotnull(SIGN), *map(F.desc, sequence), SIGN)
     ranked = table.in_ranges(rivals).withColumn("_wins", F.row_number().over(precedence) == 1)
-    return table.put(ranked.where(f"{SIGN} = IF(_wins, 1, -1)"), batch)
+    return table.put(ranked.where(f"{SIGN} = IF(_wins, 1, -1)"), batch, ranged=True)
 
 
 def insert_new(table: KeyedTable, rows: DataFrame, batch: Batch | None = None) -> DataFrame:

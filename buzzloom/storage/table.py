@@ -121,7 +121,7 @@ class Table:
         earlier = {name for old in versions if old < head.version for name in self._read_commit(old).folders}
         return [f"{self.path}/{name}" for name in sorted(earlier - head.folders.keys())]
 
-    def _write(self, rows: DataFrame, batch: Batch | None, keep: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, batch: Batch | None, keep: bool, ranged: bool = False) -> DataFrame:
         """Publish the next version. A repeat of the last batch gets back the rows it stored before."""
         head = self._head()
         if batch and batch.number <= (applied := head.applied.get(batch.stream, -1)):
@@ -129,7 +129,7 @@ class Table:
 
         version = head.version + 1
         kept = self._compact(head.folders) if keep else {}
-        folder, staged = _version_folder(version), self._stage(rows, version)
+        folder, staged = _version_folder(version), self._stage(rows, version, ranged)
         commit = _Commit(
             version,
             folders={**kept, folder: self._files.size(staged)},
@@ -154,7 +154,7 @@ class Table:
     def _merged_rows(self, folders: list[str], is_whole_table: bool) -> DataFrame:
         return self._scan(folders).hint("rebalance")
 
-    def _stage(self, rows: DataFrame, version: int) -> str:
+    def _stage(self, rows: DataFrame, version: int, ranged: bool) -> str:
         staged = staging_folder(self.path)
         rows.to(self.schema).write.parquet(staged)
         return staged
@@ -237,14 +237,17 @@ class KeyedTable(Table):
         rows = matching(rows, wanted)
         return self._visible(self._newest(rows) if len(folders) > 1 else rows)
 
-    def put(self, rows: DataFrame, batch: Batch | None = None, withdraw: DataFrame | None = None) -> DataFrame:
+    def put(
+        self, rows: DataFrame, batch: Batch | None = None, withdraw: DataFrame | None = None, ranged: bool = False
+    ) -> DataFrame:
         """Store rows under their keys and return the changes.
 
         A key in `withdraw`, or in a row whose `_sign` is -1, is removed unless this write also puts it.
+        A large write is read back to see if it needs sorting, unless it is `ranged`: already cut as by `in_ranges`.
         """
         if withdraw is not None:
             rows = _signed(rows).unionByName(withdraw.withColumn(SIGN, F.lit(-1)), allowMissingColumns=True)
-        return self._write(rows, batch, keep=True)
+        return self._write(rows, batch, keep=True, ranged=ranged)
 
     def in_ranges(self, rows: DataFrame) -> DataFrame:
         """Deal rows out by ranges of the table's keys, adding what they lack of `range_keys`.
@@ -266,11 +269,11 @@ class KeyedTable(Table):
             rows = rows.where(f"{SIGN} > 0")
         return rows.orderBy(_BLOCK, *self.keys)
 
-    def _stage(self, rows: DataFrame, version: int) -> str:
+    def _stage(self, rows: DataFrame, version: int, ranged: bool) -> str:
         stamped = _signed(rows).withColumns({VERSION: F.lit(version), _BLOCK: F.expr(self._block_sql())})
         draft = staging_folder(self.path)
         stamped.to(self._file_schema()).sortWithinPartitions(_BLOCK).write.parquet(draft)
-        if self._files.size(draft) < PRUNE_FROM_BYTES:
+        if ranged or self._files.size(draft) < PRUNE_FROM_BYTES:
             return draft
         drafted = self.spark.read.schema(self._file_schema()).parquet(draft)
         if not _is_scattered(drafted):

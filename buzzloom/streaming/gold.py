@@ -77,7 +77,9 @@ class GoldTable(Follower):
     def process(self, changes: DataFrame, batch: Batch) -> None:
         withdrawn = changes.where(f"{SIGN} < 0").select("pk_id")
         if not (count := withdrawn.count()):
-            self.table.put(self._derive(changes.select(self._reads)), batch)
+            # The posts of a single silver write keep its ranges, unless a model is so large that it is joined.
+            derived = self._derive(changes.select(self._reads))
+            self.table.put(derived, batch, ranged=batch.number == self.offset + 1 and not _moves_rows(derived))
             return
         # A post that lost no row is new, and has one. It is derived where it is read, in the silver table's ranges.
         withdrawn = broadcast_if_few(withdrawn, count)
@@ -220,6 +222,12 @@ def time_features_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return _caught_up(GoldTable.time_features(load_silver(spark, data_dir, folder), f"{folder}/time_features"))
 
 
+def _moves_rows(rows: DataFrame) -> bool:
+    """Whether computing the rows may send some of them from one task to another."""
+    [(plan,)] = rows.sparkSession.sql("EXPLAIN SELECT * FROM {rows}", rows=rows).collect()
+    return "Exchange" in plan
+
+
 def _caught_up(gold: GoldTable) -> DataFrame:
     gold.catch_up()
     return gold.table.read()

@@ -16,7 +16,7 @@ from buzzloom.sources.tables import read_table, stream_table
 from buzzloom.storage.silver_table import ORDERING_COLUMNS, SilverTable, checked_versions
 from buzzloom.storage.table import Batch
 from buzzloom.storage.workspace import new_folder
-from buzzloom.streaming.stream_job import StreamJob, cached
+from buzzloom.streaming.stream_job import StreamJob, cached, fill_cache
 from buzzloom.topics import HASHTAG, TECHNOLOGIES, Source
 
 
@@ -74,6 +74,7 @@ class SilverLoad(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
+            fill_cache(rows)
             self.silver.merge(rows, batch)
 
 

@@ -1,13 +1,19 @@
 """How much a gold table moves to follow the silver table. The posts and notices are made up."""
 
+from itertools import pairwise
+
+from pyspark.sql import functions as F
+
 from buzzloom.models.classifiers import plug_in
 from buzzloom.models.registry import ModelRegistry
 from buzzloom.models.scoring import BY_TECHNOLOGY, Labeller
+from buzzloom.storage import table as table_module
+from buzzloom.storage.silver_table import SilverTable
 from buzzloom.storage.table import SIGN
 from buzzloom.streaming.deletions import DeletingLoad
 from buzzloom.streaming.gold import GoldTable, PredictionTable
 from buzzloom.streaming.silver import SilverLoad
-from tests.building import Inbox, at, frame, post
+from tests.building import Inbox, at, frame, post, settings
 from tests.comparing import rows_of
 from tests.measuring import counting_work
 
@@ -85,3 +91,48 @@ def test_classifiers_that_were_fitted_together_are_read_in_one_scan(spark, folde
         parameters = registry.parameters(versions).collect()
     assert {row["label_set"] for row in parameters} == set(names)
     assert work["rows_read"] == len(parameters)
+
+
+def test_a_load_reads_its_batch_before_its_writers_start(spark, folder, monkeypatch):
+    def merge(silver, versions, batch):
+        with counting_work(spark) as work:
+            merged.append(versions.count())
+        merged.append(work["rows_read"] // 1000)
+
+    inbox, merged = Inbox(spark, folder), []
+    inbox.deliver(*map(post, range(1000)))
+    monkeypatch.setattr(SilverTable, "merge", merge)
+    SilverLoad.from_rows(inbox.stream, f"{folder}/silver").catch_up()
+    assert merged == [1000, 0]
+
+
+def test_large_writes_are_not_read_back_and_may_hold_odd_rows_or_none(spark, folder, monkeypatch):
+    monkeypatch.setattr(table_module, "PRUNE_FROM_BYTES", 0)
+    inbox = Inbox(spark, folder)
+    load = SilverLoad.from_rows(inbox.stream, f"{folder}/silver")
+    gold = GoldTable(load.silver, f"{folder}/gold", lambda posts: posts, ("pk_id", "text"), "Texts")
+    inbox.deliver(*map(post, range(1000)), post(1), post(1000, text=None), post(1001, edit_history_tweet_ids=None))
+    with counting_work(spark) as work:
+        load.catch_up()
+        gold.catch_up()
+
+    inbox.deliver(post(1002, query_name="another search"))
+    load.catch_up()
+    gold.catch_up()
+    assert dict(rows_of(gold.table.read().groupBy("text").count())) == {"kiln fire": 1000, None: 1}
+    assert rows_of(load.silver.log.read().select("batch", "rows_read", "rows_rejected")) == [(0, 1003, 1), (1, 0, 0)]
+    assert work["rows_read"] // 1000 == 2
+
+
+def test_a_large_gold_write_that_a_model_has_scattered_is_still_cut_into_ranges(spark, folder, monkeypatch):
+    monkeypatch.setattr(table_module, "PRUNE_FROM_BYTES", 0)
+    inbox = Inbox(spark, folder)
+    load = SilverLoad.from_rows(inbox.stream, f"{folder}/silver")
+    gold = GoldTable(load.silver, f"{folder}/gold", lambda posts: posts.repartition(8), ("pk_id", "text"), "Texts")
+    inbox.deliver(*(post(number << 35) for number in range(1000)))
+    load.catch_up()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        gold.catch_up()
+    files, key = gold.table.read().groupBy(F.input_file_name()), F.col("pk_id").cast("bigint")
+    spans = sorted(row[1:] for row in files.agg(F.min(key), F.max(key)).collect())
+    assert len(spans) > 1 and all(earlier[1] < later[0] for earlier, later in pairwise(spans))
